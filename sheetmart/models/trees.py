@@ -1,0 +1,139 @@
+"""The NumPy steps of the one-feature forest. They see Spark's aggregates, never its rows."""
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+
+class Tree(NamedTuple):
+    """A step function: leaf i covers the values above `cuts[i - 1]` and up to `cuts[i]`."""
+
+    cuts: np.ndarray
+    prices: np.ndarray
+
+    def predict(self, values: np.ndarray) -> np.ndarray:
+        """The price of the leaf that covers each value."""
+        return self.prices[np.searchsorted(self.cuts, values)]
+
+
+def trees_of(table: pa.Table) -> list[Tree]:
+    """The rows of a table with `cuts` and `prices` lists, in the order of `tree_no`."""
+    table = table.sort_by("tree_no")
+    lists = zip(table["cuts"], table["prices"])
+    return [Tree(cuts.values.to_numpy(), prices.values.to_numpy()) for cuts, prices in lists]
+
+
+def mean_prediction(trees: Sequence[Tree], values: np.ndarray) -> np.ndarray:
+    """The trees' mean, kept between their extremes so that rounding cannot leave the range."""
+    votes = np.stack([tree.predict(values) for tree in trees])
+    return votes.mean(axis=0).clip(votes.min(axis=0), votes.max(axis=0))
+
+
+def midpoints(points: np.ndarray) -> np.ndarray:
+    """A cut between each two neighbouring points: at or above the lower, below the upper."""
+    middle = points[:-1] / 2 + points[1:] / 2
+    return np.where(middle < points[1:], middle, points[:-1])
+
+
+def resample(
+    batches: Iterable[pa.RecordBatch], grid: np.ndarray, trees: int
+) -> Iterator[pa.RecordBatch]:
+    """Turn counted (model, feature, target) cells into bootstrap sums per tree and grid point.
+
+    A bootstrap draws each row Poisson(1) times, so a cell of n equal rows is drawn Poisson(n)
+    times. Batches that are sorted by model and feature shrink the most.
+    """
+    edges = midpoints(grid)
+    for batch in filter(len, batches):
+        points = np.searchsorted(edges, batch["feature"].to_numpy())
+        models = batch["model"].dictionary_encode("encode").indices.to_numpy()
+        starts = np.flatnonzero(np.diff(points, prepend=-1) | np.diff(models, prepend=-1))
+        targets = batch["target"].to_numpy()
+        draws = _poisson(batch["rows"].to_numpy(), _uniforms(batch["hash"].to_numpy(), trees))
+        each_tree = np.repeat(starts, trees)
+        yield pa.record_batch(
+            {
+                "model": batch["model"].take(each_tree),
+                "tree_no": np.tile(np.arange(1, trees + 1, dtype="int32"), len(starts)),
+                "point": points[each_tree].astype("int32"),
+                "weight": np.add.reduceat(draws, starts).ravel(),
+                "total": np.add.reduceat(draws * targets[:, None], starts).ravel(),
+                "low": np.repeat(np.minimum.reduceat(targets, starts), trees),
+                "high": np.repeat(np.maximum.reduceat(targets, starts), trees),
+            }
+        )
+
+
+def grow(sample: pa.Table, grid: np.ndarray, depths: Sequence[int | None]) -> pa.Table:
+    """One tree for each depth limit, from one tree's bootstrap sums.
+
+    Without a limit there is nothing to search: the tree ends with a leaf per drawn point.
+    """
+    sample = sample.sort_by("point")
+    columns = [sample[name].to_numpy().copy() for name in ("point", "weight", "total", "low", "high")]
+    points, weights, totals, lows, highs = columns
+    if not weights.any():
+        # From a handful of rows nothing may be drawn at all; such a tree gets a single row.
+        chosen = sample["tree_no"][0].as_py() % len(sample)
+        weights[chosen], totals[chosen] = 1, lows[chosen]
+    points, weights, totals, lows, highs = [column[weights > 0] for column in columns]
+
+    levels = _cut_levels(weights, totals, max(depth or 0 for depth in depths))
+    grown = []
+    for depth in depths:
+        is_cut = levels <= (math.inf if depth is None else depth)
+        starts = np.flatnonzero(np.append(True, is_cut))
+        means = np.add.reduceat(totals, starts) / np.add.reduceat(weights, starts)
+        prices = means.clip(np.minimum.reduceat(lows, starts), np.maximum.reduceat(highs, starts))
+        grown.append(Tree(midpoints(grid[points])[is_cut], prices))
+    trees = sample.select(["model", "tree_no"]).take([0] * len(depths))
+    trees = trees.append_column("max_depth", pa.array(depths, pa.int32()))
+    for name, lists in zip(Tree._fields, zip(*grown)):
+        trees = trees.append_column(name, pa.array(lists, pa.list_(pa.float64())))
+    return trees
+
+
+def _cut_levels(weights: np.ndarray, totals: np.ndarray, max_depth: int) -> np.ndarray:
+    """The level at which a least-squares tree cuts each gap between points, or infinity."""
+    weight_to, total_to = np.append(0, weights.cumsum()), np.append(0, totals.cumsum())
+    gaps = np.arange(1, len(weights))
+    levels = np.full(len(gaps), math.inf)
+    for level in range(1, max_depth + 1):
+        uncut = gaps[levels > level]
+        borders = np.concatenate([[0], gaps[levels < level], [len(weights)]])
+        nodes = np.searchsorted(borders, uncut)
+        start, end = borders[nodes - 1], borders[nodes]
+        left, right = weight_to[uncut] - weight_to[start], weight_to[end] - weight_to[uncut]
+        step = (total_to[uncut] - total_to[start]) / left - (total_to[end] - total_to[uncut]) / right
+        best_first = np.lexsort((-(step**2) * left * right / (left + right), nodes))
+        winners = best_first[np.diff(nodes[best_first], prepend=0) > 0]
+        levels[uncut[winners] - 1] = level
+    return levels
+
+
+def _uniforms(hashes: np.ndarray, count: int) -> np.ndarray:
+    """`count` numbers in [0, 1) per hash, by the SplitMix64 generator.
+
+    They depend on the hash alone, so neither partitioning nor a retried task changes a forest.
+    """
+    steps = np.arange(1, count + 1, dtype="uint64") * np.uint64(0x9E3779B97F4A7C15)
+    state = hashes.astype("uint64")[:, None] + steps
+    state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((state ^ (state >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53
+
+
+def _poisson(means: np.ndarray, uniforms: np.ndarray) -> np.ndarray:
+    """Invert the Poisson distribution for each row of uniforms, with one table per mean."""
+    draws = np.empty(uniforms.shape)
+    for mean in np.unique(means):
+        reach = int(9 * math.sqrt(mean)) + 12
+        counts = np.arange(max(0, mean - reach), mean + reach)
+        log_mass = np.append(0, np.log(mean / counts[1:]).cumsum())
+        mass_to = np.exp(log_mass - log_mass.max()).cumsum()
+        rows = means == mean
+        draws[rows] = counts[np.searchsorted(mass_to / mass_to[-1], uniforms[rows], "right")]
+    return draws
