@@ -90,7 +90,8 @@ def apply_edits(
                 draft.merge(name, newer_edits(rows, warehouse.read(name)), "row_id")
         _, edited_lines = draft.before_and_after("revenue_edits")
         former_profiles, edited_profiles = draft.before_and_after("profiles")
-        if edited_lines.isEmpty() and edited_profiles.isEmpty():
+        is_logged = all(f"{name}_changes" in warehouse.tables for name in log_changes)
+        if is_logged and edited_lines.isEmpty() and edited_profiles.isEmpty():
             draft.discard()
             return
         _merge_edits(warehouse, draft, edited_lines, users_of(former_profiles, edited_profiles))
@@ -190,8 +191,9 @@ def _merge_edits(
     rejoined = purchases.unionByName(_stored_purchases(remaining, reprofiled))
     draft.merge("fact", _facts(rejoined, profiles), "revenue_row_id", delete=edited)
 
-    leavers = users_of(replaced).join(users_of(remaining), "user_id", "left_anti")
-    draft.merge("dim_user", _users(users_of(purchases, reprofiled), profiles), "user_id", leavers)
+    leavers = measured(users_of(replaced).join(users_of(remaining), "user_id", "left_anti"))
+    buyers = users_of(purchases, reprofiled.join(leavers, "user_id", "left_anti"))
+    draft.merge("dim_user", _users(buyers, profiles), "user_id", delete=leavers)
 
     # Only a category whose first row was edited has to look through the facts for its next one.
     orphans, products = edited_and_untouched("dim_product")
