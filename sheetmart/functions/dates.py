@@ -14,8 +14,7 @@ def month_start(name: str = "date") -> Column:
     return F.trunc(day_of(name), "month").alias("month_start")
 
 
-def epoch_micros(name: str) -> Column:
-    """Wall-clock microseconds since 1970: an integer that sorts as the timestamp does."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    seconds = (F.col(name).cast("timestamp_ntz") - epoch).cast("decimal(19, 6)")
-    return (seconds * 1_000_000).cast("long")
+def time_order(name: str) -> list[Column]:
+    """Two integers that sort as a timestamp does: its day and the microsecond within that day."""
+    since_midnight = F.col(name).cast("timestamp_ntz") - day_of(name).cast("timestamp_ntz")
+    return [F.unix_date(day_of(name)), (since_midnight * 1_000_000).cast("long")]

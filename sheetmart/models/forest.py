@@ -6,7 +6,7 @@ and sums them per tree and grid point. Each tree is then grown from at most `max
 Any number of forests, such as one per fold or category, train in the same two scans.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,10 +45,14 @@ class Forest:
 
     trees: Sequence[Tree]
 
-    def predict(self, feature: str = DURATION) -> Column:
-        """The mean of the trees. They are merged first, so a row costs one binary search."""
+    def merged(self) -> Tree:
+        """The mean of the trees as a single step function."""
         cuts = np.unique(np.concatenate([tree.cuts for tree in self.trees]))
-        return _step_function(Tree(cuts, mean_prediction(self.trees, np.append(cuts, np.inf))), feature)
+        return Tree(cuts, mean_prediction(self.trees, np.append(cuts, np.inf)))
+
+    def predict(self, feature: str = DURATION) -> Column:
+        """The forest's prediction, at the cost of one binary search per row."""
+        return _step_function(self.merged(), feature)
 
     def predict_by_tree(self, feature: str = DURATION) -> Column:
         """An array with each tree's `own` prediction and the `running` mean of the trees so far."""
@@ -125,10 +129,12 @@ def grow_trees(
     grid: np.ndarray,
     settings: ForestSettings,
     depths: Sequence[int] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Train a forest for each value of `model`: a row per `model`, `tree_no` and `max_depth`.
 
-    Several `depths` cost no more than one, as they are cuts through the same trees.
+    Several `depths` cost no more than one, as they are cuts through the same trees. A row stands
+    for `weight` equal rows.
     """
     depths, tree_count = depths or [settings.max_depth], settings.trees
     resample, grow = trees.resample, trees.grow
@@ -137,7 +143,7 @@ def grow_trees(
     target = F.when(is_finite, target).otherwise(F.raise_error("a forest needs finite values"))
     cells = (
         rows.groupBy(model.alias("model"), feature.alias("feature"), target.alias("target"))
-        .agg(F.count("*").alias("rows"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("rows"))
         .withColumn("hash", F.xxhash64(F.lit(settings.seed), "model", "feature", "target"))
     )
     tree_key = f"model {cells.schema['model'].dataType.simpleString()}, tree_no int"
@@ -157,6 +163,21 @@ def grow_trees(
     )
 
 
+def predict_by_choice(forests: Mapping[int, Forest], choice: str, feature: str) -> Column:
+    """The prediction of the forest whose key is in the column `choice`."""
+    merged = {key: forest.merged() for key, forest in forests.items()}
+
+    @F.arrow_udf(DoubleType())
+    def look_up(choices: pa.Array, values: pa.Array) -> pa.Array:
+        choices, values = choices.to_numpy(), values.to_numpy()
+        prices = np.full(len(values), np.nan)
+        for key, steps in merged.items():
+            prices[choices == key] = steps.predict(values[choices == key])
+        return pa.array(prices)
+
+    return look_up(choice, feature)
+
+
 def predict_by_model(grown: DataFrame, points: DataFrame, feature: str, name: str) -> DataFrame:
     """Add each `model`'s own prediction to its points, or null if it has no forest.
 

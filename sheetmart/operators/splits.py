@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmart.functions.dates import epoch_micros
+from sheetmart.functions.dates import time_order
 from sheetmart.operators.ranking import RankCuts
 from sheetmart.schema import SEED
 
@@ -43,7 +43,7 @@ def time_split(
     rows: DataFrame, time: str, ids: Sequence[str], share: float = HOLDOUT_SHARE
 ) -> DataFrame:
     """Mark the newest `share` of the rows, rounded up, in `is_holdout`. Ties go by `ids`."""
-    cuts = RankCuts(rows, [epoch_micros(time), *map(F.col, ids)])
+    cuts = RankCuts(rows, [*time_order(time), *map(F.col, ids)])
     (is_older,) = cuts.among_first(cuts.total - _holdout_size(cuts.total, share))
     return rows.withColumn("is_holdout", ~is_older)
 

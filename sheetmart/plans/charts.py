@@ -21,7 +21,15 @@ from sheetmart.operators.summaries import (
     value_range,
 )
 from sheetmart.plans.master import Master
-from sheetmart.schema import DURATION, MEASURES, PRICE, SOURCE_ORDER, USER_ATTRIBUTES
+from sheetmart.schema import (
+    ACTUAL,
+    DURATION,
+    MEASURES,
+    PREDICTED,
+    PRICE,
+    SOURCE_ORDER,
+    USER_ATTRIBUTES,
+)
 from sheetmart.session import in_parallel
 from sheetmart.sources.scratch import materialize
 
@@ -136,18 +144,18 @@ def chart_tables(fact: DataFrame, users: DataFrame, scored: DataFrame) -> dict[s
 
 def with_identity_line(scored: DataFrame) -> DataFrame:
     """Add the ends of the line of perfect predictions, which spans the actual prices."""
-    low, high = value_range(scored, "actual_price").first()
+    low, high = value_range(scored, ACTUAL).first()
     return scored.withColumns({"line_min": F.lit(low), "line_max": F.lit(high)})
 
 
 def chart_marks(tables: Mapping[str, DataFrame]) -> DataFrame:
     """All of `chart_tables` in one long layout, with a row for each bar, point or line."""
-    line = value_range(tables["actual_vs_predicted"], "actual_price")
+    line = value_range(tables["actual_vs_predicted"], ACTUAL)
     axes = {
         "price_histogram": {"lower_edge": "x", "upper_edge": "x_end", "row_count": "y"},
         "price_duration_points": {PRICE: "x", DURATION: "y"},
         "users_by_age_group": {"age_group": "label", "user_count": "y"},
-        "actual_vs_predicted": {"actual_price": "x", "predicted_price": "y"},
+        "actual_vs_predicted": {ACTUAL: "x", PREDICTED: "y"},
         "identity_line": {"low": "x", "high": "x_end"},
     }
     marks = [

@@ -24,6 +24,7 @@ from sheetmart.schema import (
     DURATION,
     FACT_COLUMNS,
     KEY_COLUMNS,
+    NO_PROFILE,
     PRICE,
     PRODUCT_COLUMNS,
     SOURCE_ORDER,
@@ -166,12 +167,12 @@ def _next_load(
     draft.append("profiles", new_profiles)
     draft.append("fact", _facts(purchases, profiles))
 
-    known = warehouse.read("dim_user").select("user_id")
-    late = measured(users_of(new_profiles).join(known, "user_id", "left_semi"))
+    known = warehouse.read("dim_user")
+    late = _stored_users(warehouse, users_of(new_profiles))
     outdated = _stored_purchases(warehouse.read("fact"), late)
     draft.merge("fact", _facts(outdated, profiles), "revenue_row_id")
-    new_buyers = users_of(purchases).join(known, "user_id", "left_anti")
-    draft.merge("dim_user", _users(new_buyers.union(late), profiles), "user_id")
+    buyers = users_of(purchases).join(known, "user_id", "left_anti").union(late.select("user_id"))
+    draft.merge("dim_user", _users(buyers, profiles), "user_id")
     products = _products(warehouse.read("dim_product"), purchases)
     draft.merge("dim_product", products, "product_category")
 
@@ -180,7 +181,7 @@ def _merge_edits(
     warehouse: Warehouse, draft: Transaction, edited_lines: DataFrame, reprofiled: DataFrame
 ) -> None:
     purchases, profiles = purchases_of(edited_lines), draft.read("profiles")
-    reprofiled = measured(reprofiled.join(warehouse.read("dim_user"), "user_id", "left_semi"))
+    reprofiled = _stored_users(warehouse, reprofiled)
     edited = edited_lines.select(F.col("row_id").alias("revenue_row_id"))
 
     def edited_and_untouched(table: str) -> list[DataFrame]:
@@ -210,10 +211,17 @@ def _profile_lines(profiles: DataFrame) -> DataFrame:
     return unedited(profiles).select(*PROFILE_LINE_COLUMNS)
 
 
+def _stored_users(warehouse: Warehouse, users: DataFrame) -> DataFrame:
+    """Those of the users who have facts, with the `first_profile` that the facts were built on."""
+    stored = warehouse.read("dim_user").join(users, "user_id", "left_semi")
+    return measured(stored.select("user_id", F.col("profile_row_id").alias("first_profile")))
+
+
 def _stored_purchases(fact: DataFrame, users: DataFrame) -> DataFrame:
-    """The purchases behind these users' facts, without the copies that profiles made."""
-    purchases = fact.select("revenue_row_id", *PURCHASE_COLUMNS)
-    return matching(purchases, users, "revenue_row_id").distinct()
+    """The purchases behind these users' facts: each is the copy made for the first profile."""
+    facts = balanced_join(fact, users, "user_id", "inner", left_id="revenue_row_id")
+    firsts = facts.where(F.col("profile_row_id") == F.col("first_profile"))
+    return firsts.select("revenue_row_id", *PURCHASE_COLUMNS)
 
 
 def _master(purchases: DataFrame, profiles: DataFrame) -> Master:
@@ -225,8 +233,8 @@ def _facts(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _users(buyers: DataFrame, profiles: DataFrame) -> DataFrame:
-    attributes = _master(buyers, profiles).first_profiles(*USER_ATTRIBUTES)
-    return impute_categorical(buyers.join(attributes, "user_id", "left"))
+    attributes = _master(buyers, profiles).first_profiles("profile_row_id", *USER_ATTRIBUTES)
+    return impute_categorical(buyers.join(attributes, "user_id", "left")).fillna(NO_PROFILE)
 
 
 def _products(*candidates: DataFrame) -> DataFrame:

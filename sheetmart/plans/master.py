@@ -123,8 +123,7 @@ class Master:
     def first_profiles(self, *columns: str) -> DataFrame:
         """Per key, those of `columns` that profiles supply, from the key's first profile row."""
         _, others = self._by_side(columns)
-        profiles = self.profiles.select(self.key, "profile_row_id", *others)
-        return dedupe_first(profiles, [self.key], ["profile_row_id"]).drop("profile_row_id")
+        return dedupe_first(self.profiles, [self.key], ["profile_row_id"]).select(self.key, *others)
 
     def _by_side(self, columns: tuple[str, ...]) -> tuple[list[str], list[str]]:
         wanted = [name for name in columns if name != self.key]

@@ -9,12 +9,11 @@ from sheetmart.operators.joins import balanced_join
 from sheetmart.operators.sizes import measured
 from sheetmart.operators.splits import train_test_split
 from sheetmart.plans.master import Master
-from sheetmart.schema import DURATION, PRICE, SOURCE_ORDER
+from sheetmart.schema import ACTUAL, DURATION, PREDICTED, PRICE, SOURCE_ORDER
 from sheetmart.sources.scratch import materialize
 from sheetmart.sources.warehouse import Warehouse
 
 MODEL_TABLE = "price_forest"
-ACTUAL, PREDICTED = "actual_price", "predicted_price"
 
 
 def examples(master: Master, *columns: str) -> DataFrame:

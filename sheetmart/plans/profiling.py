@@ -1,45 +1,40 @@
 """Column profiles of the raw sources, before any cleaning."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmart.functions.text import folded
 from sheetmart.functions.values import nan_as_null
+from sheetmart.operators.columns import stacked
 from sheetmart.schema import MEASURES
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, from one scan: gaps, exact distinct values, the top count and a measure's range."""
-    types = dict(rows.dtypes)
-    # Values keep their own type, in one slot per type, so that no cast can merge two of them.
-    slots = {f"slot_{i}": kind for i, kind in enumerate(sorted({types[name] for name in columns}))}
-
-    def entry(place: int, name: str):
-        value = nan_as_null(rows, name)
-        filled = [(value if kind == types[name] else F.lit(None)).alias(slot) for slot, kind in slots.items()]
-        measure = (value if name in MEASURES else F.lit(None)).cast("double").alias("measure")
-        return F.struct(F.lit(place).alias("place"), measure, *filled)
-
-    entries = rows.select(F.inline(F.array(*map(entry, range(len(columns)), columns))))
-    is_missing = F.greatest(F.lit(False), *[F.col(slot).isNotNull() for slot in slots]) == F.lit(False)
-    values = entries.groupBy("place", "measure", *slots).count().withColumn("is_missing", is_missing)
-    every_column = rows.sparkSession.range(0, len(columns), numPartitions=1).toDF("place")
-    count, missing = F.col("count"), F.col("is_missing")
-    profile = (
-        values.unionByName(every_column, allowMissingColumns=True)
-        .groupBy(F.get(F.lit(list(columns)), F.col("place").cast("int")).alias("column_name"))
-        .agg(
-            F.sum(count).alias("row_count"),
-            F.sum(F.when(missing, count)).alias("missing_count"),
-            F.count_if(~missing).alias("distinct_count"),
-            F.max(F.when(~missing, count)).alias("top_count"),
-            F.min("measure").alias("min_value"),
-            F.max("measure").alias("max_value"),
-        )
+    """Per column, from one scan: gaps, exact distinct values, top count and a measure's range."""
+    values = rows.select(*[nan_as_null(rows, name).alias(name) for name in columns])
+    measures = [F.col(name).cast("double") for name in columns if name in MEASURES]
+    counts = values.groupingSets([[name] for name in columns], *columns).agg(
+        F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in columns]).alias("column_name"),
+        F.count("*").alias("rows"),
     )
-    return profile.fillna(0, ["row_count", "missing_count", "top_count"])
+    is_filled = reduce(operator.or_, [F.col(name).isNotNull() for name in columns])
+    measure = F.coalesce(*measures, F.lit(None).cast("double"))
+    # An empty table has no counts, yet each of its columns gets a line.
+    names = rows.sparkSession.createDataFrame(pa.table({"column_name": list(columns)}))
+    lines = stacked([counts, names]).groupBy("column_name")
+    return lines.agg(
+        F.sum("rows").alias("row_count"),
+        F.sum(F.when(~is_filled, F.col("rows"))).alias("missing_count"),
+        F.count_if(is_filled).alias("distinct_count"),
+        F.max(F.when(is_filled, F.col("rows"))).alias("top_count"),
+        F.min(measure).alias("min_value"),
+        F.max(measure).alias("max_value"),
+    ).fillna(0, ["row_count", "missing_count", "top_count"])
 
 
 def category_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

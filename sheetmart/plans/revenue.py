@@ -11,7 +11,7 @@ from sheetmart.plans.master import Master
 from sheetmart.plans.star import product_dimension
 from sheetmart.schema import DURATION, KEY_COLUMNS, PRICE, PRODUCT_COLUMNS
 
-SEGMENT = ("age_group", "region")
+SEGMENT = ("age_group", "region", "revenue_model")
 
 
 def fact_totals() -> list[Column]:
@@ -36,33 +36,43 @@ def monthly_revenue_by_product(master: Master) -> DataFrame:
 def revenue_by_segment(master: Master) -> DataFrame:
     """Fact rows, buyers, revenue and mean duration by age group, region and revenue model.
 
-    All eight subtotals are given. A user has one age group and region, so buyers add up along
-    those two; only the total over revenue models needs rows of its own, and nothing is distinct.
+    All eight subtotals are sums of the finest cells. A user has one age group and one region, so
+    buyers add up along those; across revenue models, only one of a user's rows is counted.
     """
     products = measured(product_dimension(master.purchases).select(*PRODUCT_COLUMNS))
     purchases = master.purchases.select("revenue_row_id", "user_id", "product_category", PRICE)
-    purchases = balanced_join(purchases, products, "product_category", left_id="revenue_row_id")
-    spending = purchases.groupingSets(
-        [["user_id", "revenue_model"], ["user_id"]], "user_id", "revenue_model"
-    ).agg(F.count("*").alias("purchases"), F.sum(PRICE).alias("spent"))
-    users = impute_numeric(master.profiles).groupBy("user_id").agg(
-        *[F.min_by(name, "profile_row_id").alias(name) for name in SEGMENT],
+    turn = F.row_number().over(Window.partitionBy("user_id").orderBy("revenue_model"))
+    spending = (
+        balanced_join(purchases, products, "product_category", left_id="revenue_row_id")
+        .groupBy("user_id", "revenue_model")
+        .agg(F.count("*").alias("purchases"), F.sum(PRICE).alias("spent"))
+        .withColumn("stands_for_user", turn == 1)
+    )
+    profiles = impute_numeric(master.profiles).groupBy("user_id")
+    users = profiles.agg(
+        *[F.min_by(name, "profile_row_id").alias(name) for name in ("age_group", "region")],
         F.count("*").alias("copies"),
         F.sum(DURATION).alias("minutes"),
     )
-    rows = impute_categorical(spending.join(users, "user_id", "left"), SEGMENT)
-    fact_rows = F.sum(F.col("purchases") * F.col("copies"))
-    subsets = [[*subset, "revenue_model"] for subset in (SEGMENT, SEGMENT[:1], SEGMENT[1:], ())]
-    return (
-        rows.fillna({"copies": 1, "minutes": 0})
-        .groupingSets(subsets, *SEGMENT, "revenue_model")
+    cells = (
+        impute_categorical(spending.join(users, "user_id", "left"))
+        .fillna({"copies": 1, "minutes": 0})
+        .groupBy(*SEGMENT)
         .agg(
-            fact_rows.alias("fact_rows"),
-            F.count("*").alias("buyers"),
-            F.sum(F.col("spent") * F.col("copies")).alias("revenue_pkr"),
-            (F.sum(F.col("purchases") * F.col("minutes")) / fact_rows).alias("mean_duration_min"),
+            F.sum(F.col("purchases") * F.col("copies")).alias("facts"),
+            F.count("*").alias("model_buyers"),
+            F.count_if("stands_for_user").alias("users"),
+            F.sum(F.col("spent") * F.col("copies")).alias("revenue"),
+            F.sum(F.col("purchases") * F.col("minutes")).alias("minutes"),
         )
     )
+    spans_models = F.grouping("revenue_model") == 1
+    return cells.cube(*SEGMENT).agg(
+        F.sum("facts").alias("fact_rows"),
+        F.when(spans_models, F.sum("users")).otherwise(F.sum("model_buyers")).alias("buyers"),
+        F.sum("revenue").alias("revenue_pkr"),
+        (F.sum("minutes") / F.sum("facts")).alias("mean_duration_min"),
+    )
 
 
 def payment_status_mix(master: Master) -> DataFrame:

@@ -10,8 +10,8 @@ from sheetmart.operators.summaries import value_range
 from sheetmart.plans import experiments, pricing
 from sheetmart.plans.charts import with_identity_line
 from sheetmart.plans.master import Master
-from sheetmart.plans.pricing import ACTUAL, PREDICTED, holdout, split_examples, training
-from sheetmart.schema import DURATION, PRICE, SOURCE_ORDER
+from sheetmart.plans.pricing import holdout, split_examples, training
+from sheetmart.schema import ACTUAL, DURATION, PREDICTED, PRICE, SOURCE_ORDER
 from sheetmart.sources.tables import read_sources
 from sheetmart.sources.warehouse import Warehouse, publish
 

@@ -5,6 +5,8 @@ NO_PROFILE = -1
 
 PRICE = "price_pkr"
 DURATION = "session_duration_min"
+ACTUAL = "actual_price"
+PREDICTED = "predicted_price"
 
 # A revenue row that lacks one of the keys is dropped; the two ids become 64-bit integers.
 KEY_COLUMNS = ("transaction_id", "user_id", "date")

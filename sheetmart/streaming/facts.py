@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from sheetmart.models.forest import Forest
 from sheetmart.plans.master import Master
-from sheetmart.plans.pricing import ACTUAL, PREDICTED, with_predictions
-from sheetmart.schema import DURATION, FACT_COLUMNS, PRICE, SOURCE_ORDER
+from sheetmart.plans.pricing import with_predictions
+from sheetmart.schema import ACTUAL, DURATION, FACT_COLUMNS, PREDICTED, PRICE, SOURCE_ORDER
 from sheetmart.sources.warehouse import Transaction
 from sheetmart.streaming.sink import StreamSink
 
