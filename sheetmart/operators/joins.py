@@ -1,11 +1,10 @@
 """Equi-joins that stay balanced when one key holds a large share of either side."""
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
@@ -14,8 +13,10 @@ from sheetmart.operators.headers import SUFFIXES, suffix_shared
 from sheetmart.operators.sizes import estimated_bytes, fits_broadcast, measured
 from sheetmart.session import in_parallel
 
-# A hot key is cut until each piece is at most this fraction of an average shuffle partition.
-PIECE_SHARE = 0.5
+# A key is hot if it alone would fill this share of an average shuffle partition.
+HOT_SHARE = 0.25
+# A hot key's pieces are placed by hash, so they must be small for the partitions to come out even.
+PIECE_SHARE = 1 / 32
 # Hot keys are looked for in a sample of about this size. It steers the plan, never the result.
 SAMPLE_BYTES = 2**20
 MIN_SAMPLE_SHARE = 0.001
@@ -40,7 +41,6 @@ def balanced_join(
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a balanced join is 'left' or 'inner', not {how!r}")
-    output = left.columns + [name for name in right.columns if name != key]
     if not nulls_match:
         right = right.where(F.col(key).isNotNull())
     right = right.withColumnRenamed(key, "_right_key")
@@ -50,24 +50,7 @@ def balanced_join(
         return left.join(F.broadcast(right), matches, how).drop("_right_key")
     if fits_broadcast(left):
         right = right.join(F.broadcast(left.select(key)), matches, "left_semi")
-
-    hot_left, hot_right = in_parallel(
-        left.sparkSession,
-        [partial(_hot_keys, left, key), lambda: right_id and _hot_keys(right, "_right_key")],
-    )
-    if hot_left:
-        left = _dealt(left, key, hot_left, left_id, "_left_piece")
-        right = _copied(right, "_right_key", hot_left, "_for_left_piece").drop("_pieces")
-        matches &= F.col("_left_piece") == F.col("_for_left_piece")
-    if hot_right:
-        right = _dealt(right, "_right_key", hot_right, right_id, "_right_piece")
-        left = _copied(left, key, hot_right, "_for_right_piece")
-        matches &= F.col("_right_piece") == F.col("_for_right_piece")
-    joined = left.join(right, matches, how)
-    if hot_right:
-        # A copied row has matches, so a copy that was sent to an empty piece is no unmatched row.
-        joined = joined.where((F.col("_pieces") == 1) | F.col("_right_piece").isNotNull())
-    return joined.drop(*[name for name in joined.columns if name not in output])
+    return _salted_join(left, right, key, matches, how, left_id, right_id).drop("_right_key")
 
 
 def matching(rows: DataFrame, keys: DataFrame, row_id: str) -> DataFrame:
@@ -89,8 +72,8 @@ def left_join_suffixed(
     """
     require_comparable(left.schema[left_on], right.schema[right_on])
 
-    def prepared(rows: DataFrame, key: str, names: list[str], salt: str) -> DataFrame:
-        return rows.select("*", nan_as_null(rows, key), row_id).toDF(*names, "_key", salt)
+    def prepared(rows: DataFrame, key: str, names: list[str], id_copy: str) -> DataFrame:
+        return rows.select("*", nan_as_null(rows, key), row_id).toDF(*names, "_key", id_copy)
 
     left_names, right_names = suffix_shared(left.columns, right.columns, suffixes)
     return balanced_join(
@@ -109,10 +92,39 @@ def require_comparable(left: StructField, right: StructField) -> None:
         raise TypeError(f"cannot join {left.simpleString()} to {right.simpleString()}")
 
 
+def _salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    matches: Column,
+    how: str,
+    left_id: str,
+    right_id: str | None,
+) -> DataFrame:
+    hot_left, hot_right = in_parallel(
+        left.sparkSession,
+        lambda: _hot_keys(left, key),
+        lambda: _hot_keys(right, "_right_key") if right_id else None,
+    )
+    if hot_left is not None:
+        left = _dealt(left, key, hot_left, left_id, "_left_piece")
+        right = _copied(right, "_right_key", hot_left, "_left_target").drop("_pieces")
+        matches &= F.col("_left_piece") == F.col("_left_target")
+    if hot_right is not None:
+        right = _dealt(right, "_right_key", hot_right, right_id, "_right_piece")
+        left = _copied(left, key, hot_right, "_right_target")
+        matches &= F.col("_right_piece") == F.col("_right_target")
+    joined = left.join(right, matches, how)
+    if hot_right is not None:
+        # A copied row has matches, so a copy that was sent to an empty piece is no unmatched row.
+        joined = joined.where((F.col("_pieces") == 1) | F.col("_right_piece").isNotNull())
+    return joined.drop("_pieces", "_left_piece", "_left_target", "_right_piece", "_right_target")
+
+
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The keys that need more than one piece, or None. There are fewer of them than `slots`."""
+    """The hot keys, at most a few per shuffle partition, with their number of pieces; or None."""
     spark = rows.sparkSession
-    slots = int(int(spark.conf.get("spark.sql.shuffle.partitions")) / PIECE_SHARE)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = rows.select(F.col(key).alias("_hot_key"))
     share = min(1.0, max(MIN_SAMPLE_SHARE, SAMPLE_BYTES / (estimated_bytes(keys) + 1)))
     total_then_largest = (
@@ -120,13 +132,14 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
         .rollup("_hot_key")
         .agg(F.grouping("_hot_key").alias("is_total"), F.count("*").alias("rows"))
         .orderBy(F.desc("is_total"), F.desc("rows"))
-        .limit(slots + 1)
+        .limit(1 + int(partitions / HOT_SHARE))
         .toArrow()
     )
-    counts = total_then_largest["rows"].to_numpy()
-    pieces = np.minimum(counts[1:], np.ceil(counts[1:] / counts[:1] * slots)).astype("int32")
+    total, counts = np.split(total_then_largest["rows"].to_numpy(), [1])
+    loads = counts / total * partitions
+    pieces = np.minimum(counts, np.ceil(loads / PIECE_SHARE)).astype("int32")
     hot = pa.table({"_hot_key": total_then_largest["_hot_key"][1:], "_pieces": pieces})
-    hot = hot.filter(pieces > 1)
+    hot = hot.filter((loads > HOT_SHARE) & (pieces > 1))
     return F.broadcast(spark.createDataFrame(hot)) if hot.num_rows else None
 
 

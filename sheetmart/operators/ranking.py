@@ -41,7 +41,7 @@ class RankCuts:
         if not all(1 <= count <= self.total for count in counts):
             raise ValueError(f"cannot cut {self.total} rows after {counts}")
         searches = [partial(_key_at, self._keys, count, self._buckets, 0) for count in counts]
-        return [self._up_to(last) for last in in_parallel(self._keys.sparkSession, searches)]
+        return [self._up_to(last) for last in in_parallel(self._keys.sparkSession, *searches)]
 
     def _up_to(self, last: Sequence[int]) -> Column:
         condition = F.lit(True)

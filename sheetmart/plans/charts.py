@@ -57,7 +57,7 @@ def price_duration_grid(master: Master, bins: int = BIN_COUNT) -> DataFrame:
     points = master.weighted(*MEASURES).groupBy(*MEASURES).agg(F.sum("copies").alias("copies"))
     points = materialize(points)
     searches = [partial(histogram_bounds, points, column) for column in (PRICE, DURATION)]
-    prices, durations = in_parallel(points.sparkSession, searches)
+    prices, durations = in_parallel(points.sparkSession, *searches)
     axes = {"price": (PRICE, prices), "duration": (DURATION, durations)}
     return grid_counts(points, axes, bins, "copies")
 

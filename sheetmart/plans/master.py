@@ -15,13 +15,7 @@ from sheetmart.operators.columns import (
 from sheetmart.operators.dedupe import dedupe_first
 from sheetmart.operators.joins import balanced_join, require_comparable
 from sheetmart.operators.sizes import measured
-from sheetmart.schema import (
-    KEY_COLUMNS,
-    MASTER_COLUMNS,
-    NO_PROFILE,
-    OPTIONAL_COLUMNS,
-    SOURCE_ORDER,
-)
+from sheetmart.schema import KEY_COLUMNS, MASTER_COLUMNS, NO_PROFILE, OPTIONAL_COLUMNS, SOURCE_ORDER
 from sheetmart.sources.tables import read_sources
 
 
@@ -30,6 +24,14 @@ def purchases_of(revenue: DataFrame) -> DataFrame:
     return clean_revenue(revenue).withColumnRenamed("row_id", "revenue_row_id")
 
 
+def with_copies(purchases: DataFrame, variants: DataFrame) -> DataFrame:
+    """Purchases joined to `Master.profile_variants`; each row stands for `copies` master rows."""
+    key, *columns, _ = variants.columns
+    spread_by = columns[0] if columns else None
+    joined = balanced_join(purchases, variants, key, left_id="revenue_row_id", right_id=spread_by)
+    return impute_missing_values(joined).fillna(1, ["copies"])
+
+
 @dataclass(frozen=True)
 class Master:
     """The two sides of the master table, joined only as far as a result needs.
@@ -60,12 +62,12 @@ class Master:
             }
         )
         require_comparable(revenue.schema["user_id"], profiles.schema["user_id"])
-        others = [name for name in profiles.columns if name not in revenue.columns]
         key = "user_id"
         if dict(revenue.dtypes)[key] != "bigint":
             # Ids are matched as they were read: user 3.9 misses profile 3, yet becomes user 3.
             key = "user_id_as_read"
             revenue = revenue.withColumn(key, F.col("user_id"))
+        others = [name for name in profiles.columns if name not in revenue.columns]
         profiles = profiles.select("row_id", "user_id", *map(quoted, others))
         return cls(purchases_of(revenue), profiles.toDF("profile_row_id", key, *others), key)
 
@@ -95,30 +97,24 @@ class Master:
         return joined.select(*SOURCE_ORDER, *columns)
 
     def weighted(self, *columns: str) -> DataFrame:
-        """Like `rows`, but a purchase's rows that agree in `columns` are one row with `copies`.
-
-        Without profile columns, only the few users with repeated profiles take part in the join.
-        """
+        """Like `rows`, but a purchase's rows that agree in `columns` are one row with `copies`."""
         own, others = self._by_side(columns)
-        variants = self.profiles.groupBy(self.key, *others).agg(F.count("*").alias("copies"))
-        joined = balanced_join(
-            self.purchases.select("revenue_row_id", self.key, *own),
-            measured(variants if others else variants.where(F.col("copies") > 1)),
-            self.key,
-            left_id="revenue_row_id",
-            right_id=others[0] if others else None,
-        )
-        joined = impute_missing_values(joined).fillna(1, ["copies"])
-        return joined.select("revenue_row_id", *columns, "copies")
+        purchases = self.purchases.select("revenue_row_id", self.key, *own)
+        rows = with_copies(purchases, self.profile_variants(*others))
+        return rows.select("revenue_row_id", *columns, "copies")
 
     def values(self, *columns: str) -> DataFrame:
-        """Every combination of `columns` at least once, with `revenue_row_id`, for ranges and firsts.
+        """Every combination of `columns` at least once; without a join if purchases have them."""
+        _, others = self._by_side(columns)
+        return (self.weighted(*columns) if others else self.purchases).select(*columns)
+
+    def profile_variants(self, *columns: str) -> DataFrame:
+        """Per key and values of some profile columns, the number of such profiles as `copies`.
 
-        There is no join at all if the purchases have these columns.
+        Without columns, only the few users with repeated profiles matter and are given.
         """
-        _, others = self._by_side(columns)
-        rows = self.weighted(*columns) if others else self.purchases
-        return rows.select("revenue_row_id", *columns)
+        variants = self.profiles.groupBy(self.key, *columns).agg(F.count("*").alias("copies"))
+        return measured(variants if columns else variants.where(F.col("copies") > 1))
 
     def first_profiles(self, *columns: str) -> DataFrame:
         """Per key, those of `columns` that profiles supply, from the key's first profile row."""

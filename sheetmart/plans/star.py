@@ -90,7 +90,7 @@ def check_star(star: Star) -> None:
             raise ValueError(f"{dimension} has {fault.entries} rows for {key} {fault[key]!r}")
 
     checks = [partial(check, dimension, key) for dimension, key in DIMENSION_KEYS.items()]
-    in_parallel(star["fact"].sparkSession, checks)
+    in_parallel(star["fact"].sparkSession, *checks)
 
 
 def facts_with_dimensions(star: Star) -> DataFrame:

@@ -1,12 +1,11 @@
 """Jobs that produce chart data and revenue reports."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetmart.operators import ranking, summaries
-from sheetmart.plans import charts, pricing, revenue
+from sheetmart.plans import charts, revenue
 from sheetmart.plans.master import Master
+from sheetmart.plans.pricing import scored_holdout, split_examples
 from sheetmart.plans.star import leading_part, user_dimension
 from sheetmart.schema import DURATION, MEASURES, PRICE, SOURCE_ORDER
 from sheetmart.session import in_parallel
@@ -19,8 +18,8 @@ def chart_datasets(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Publish the data of all four charts from one state of the inputs, and return their marks."""
     master, warehouse = Master.read(spark, data_dir), Warehouse(spark, output_dir)
     ages = user_dimension(master).select("age_group")
-    split, users = in_parallel(spark, [partial(pricing.split_examples, master), partial(materialize, ages)])
-    tables = charts.chart_tables(split, users, pricing.scored_holdout(split))
+    split, users = in_parallel(spark, lambda: split_examples(master), lambda: materialize(ages))
+    tables = charts.chart_tables(split, users, scored_holdout(split))
     with warehouse.transaction() as draft:
         for name, rows in tables.items():
             draft.replace(name, rows)

@@ -1,6 +1,6 @@
 """The Spark session that the jobs are tuned for, and ways to run code through it."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from types import ModuleType
 
@@ -26,7 +26,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable]) -> list:
+def in_parallel(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions side by side, in the caller's job group."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:

@@ -10,7 +10,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
-        self._location = location
+        self.location = location
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -32,18 +32,25 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create the file so that readers see all of it or nothing. It must not exist yet."""
-        draft = SharedPath(self._spark, f"{self._location}.{uuid.uuid4().hex}.draft")._path
+        draft = SharedPath(self._spark, f"{self.location}.{uuid.uuid4().hex}.draft")._path
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
-            raise FileExistsError(f"another job has written {self._location}")
+            raise FileExistsError(f"another job has written {self.location}")
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that goes away when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._location)
+
+class TemporaryFolder(SharedPath):
+    """A new folder of a random name under `parent`, gone at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/sheetmart-{uuid.uuid4().hex}")
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that was written to it."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -2,16 +2,34 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetmart.sources.files import SharedPath
+from sheetmart.sources.files import TemporaryFolder
+
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that all executors can reach and that lasts as long as the application."""
-    return f"{_own_folder(spark, _shared_root(spark))}/{label}-{uuid.uuid4().hex}"
+    """An unused path that all executors can reach. It is cleared away when the application ends."""
+    folder = _scoped_folder.get() or _application_folder(spark, _shared_root(spark))
+    return f"{folder.location}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Clear away the block's scratch tables as it ends, so an endless stream piles none up."""
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    outer = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,7 +54,5 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 @cache
-def _own_folder(spark: SparkSession, root: str) -> str:
-    folder = f"{root}/sheetmart-{uuid.uuid4().hex}"
-    SharedPath(spark, folder).create_temporary_folder()
-    return folder
+def _application_folder(spark: SparkSession, root: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, root)

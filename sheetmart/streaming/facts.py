@@ -1,5 +1,7 @@
 """Streams that append a row for each arriving purchase."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,21 +15,23 @@ from sheetmart.streaming.sink import StreamSink
 
 def append_facts(sink: StreamSink, revenue: DataFrame, profiles: DataFrame) -> DataFrame:
     """Clean arriving revenue rows, join them to the fixed profiles and append them to `fact`."""
+    master = Master.of(revenue, profiles)
 
     def write(draft: Transaction, batch: DataFrame) -> None:
-        draft.append("fact", Master.of(batch, profiles).rows(*FACT_COLUMNS))
+        draft.append("fact", replace(master, purchases=batch).rows(*FACT_COLUMNS))
 
-    return sink.run("fact", revenue, write)
+    return sink.run("fact", master.purchases, write)
 
 
 def score_prices(
     sink: StreamSink, revenue: DataFrame, profiles: DataFrame, forest: Forest
 ) -> DataFrame:
     """Append each arriving master row to `scored_prices` with the forest's prediction."""
+    master = Master.of(revenue, profiles)
     residual = (F.col(ACTUAL) - F.col(PREDICTED)).alias("residual")
 
     def write(draft: Transaction, batch: DataFrame) -> None:
-        scored = with_predictions(Master.of(batch, profiles).rows(DURATION, PRICE), forest)
+        scored = with_predictions(replace(master, purchases=batch).rows(DURATION, PRICE), forest)
         draft.append("scored_prices", scored.select(*SOURCE_ORDER, ACTUAL, PREDICTED, residual))
 
-    return sink.run("scored_prices", revenue, write)
+    return sink.run("scored_prices", master.purchases, write)

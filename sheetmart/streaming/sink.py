@@ -4,8 +4,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from sheetmart.sources.scratch import scratch_scope
 from sheetmart.sources.warehouse import Transaction, Warehouse
 
 
@@ -39,7 +39,7 @@ class StreamSink:
                 # Stateful operators store their state only when the batch is consumed.
                 batch.write.format("noop").mode("append").save()
                 return
-            with warehouse.transaction() as draft:
+            with scratch_scope(warehouse.spark), warehouse.transaction() as draft:
                 write(draft, batch)
                 draft.progress[marker] = batch_id
 
@@ -52,6 +52,5 @@ class StreamSink:
             query.stop()
         if marker not in warehouse.progress:
             # Nothing has arrived yet, but readers should find empty tables instead of none.
-            columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in stream.schema]
-            publish(warehouse.spark.range(0).select(*columns), -1)
+            publish(warehouse.spark.createDataFrame([], stream.schema).limit(0), -1)
         return warehouse.read(name)

@@ -17,7 +17,7 @@ from sheetmart.operators.edits import newer_edits, unedited, users_of
 from sheetmart.operators.joins import matching
 from sheetmart.operators.sizes import measured
 from sheetmart.operators.summaries import BIN_COUNT, histogram
-from sheetmart.plans.master import Master
+from sheetmart.plans.master import Master, with_copies
 from sheetmart.plans.revenue import fact_totals
 from sheetmart.schema import PRICE
 from sheetmart.sources.warehouse import Transaction
@@ -28,30 +28,34 @@ LATE_AFTER_DAYS = 2
 
 def update_daily_revenue(sink: StreamSink, revenue: DataFrame, profiles: DataFrame) -> DataFrame:
     """Keep `daily_revenue` per purchase day and category; late rows count on their own day."""
+    master = Master.of(revenue, profiles)
+    repeats = master.profile_variants()
     delay = F.date_diff(day_of("loaded_at"), day_of("date"))
     late_rows = F.sum(F.when(delay >= LATE_AFTER_DAYS, F.col("copies")).otherwise(0))
 
     def write(draft: Transaction, batch: DataFrame) -> None:
-        rows = Master.of(batch, profiles).weighted("date", "product_category", PRICE, "loaded_at")
+        rows = with_copies(batch, repeats)
         days = rows.groupBy(day_of("date").alias("purchase_day"), "product_category")
         totals = days.agg(*fact_totals(), late_rows.alias("late_rows"))
         _add_to(draft, "daily_revenue", totals, ["purchase_day", "product_category"])
 
-    return sink.run("daily_revenue", revenue, write)
+    return sink.run("daily_revenue", master.purchases, write)
 
 
 def update_price_histogram(
     sink: StreamSink, revenue: DataFrame, profiles: DataFrame, bins: int = BIN_COUNT
 ) -> DataFrame:
     """Keep `price_histogram` exact. A new extreme moves all bins, so rows are counted per price."""
+    master = Master.of(revenue, profiles)
+    repeats = master.profile_variants()
 
     def write(draft: Transaction, batch: DataFrame) -> None:
-        prices = Master.of(batch, profiles).weighted(PRICE).groupBy(PRICE)
+        prices = with_copies(batch, repeats).groupBy(PRICE)
         _add_to(draft, "price_counts", prices.agg(F.sum("copies").alias("fact_rows")), [PRICE])
         counts = draft.read("price_counts")
         draft.replace("price_histogram", histogram(counts, PRICE, bins, "fact_rows"))
 
-    return sink.run("price_histogram", revenue, write)
+    return sink.run("price_histogram", master.purchases, write)
 
 
 def update_age_groups(
