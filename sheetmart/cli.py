@@ -25,8 +25,8 @@ def jobs() -> dict[str, Callable]:
     return {
         name: job
         for module in JOB_MODULES
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 

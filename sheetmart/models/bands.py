@@ -28,7 +28,8 @@ def price_bands(rows: DataFrame, weight: str, levels: int = LEVELS) -> DataFrame
         F.min(price).alias("low"),
         F.max(price).alias("high"),
     )
-    points = materialize(points.repartitionByRange(DURATION).withColumn("range", F.spark_partition_id()))
+    ranged = points.repartitionByRange(DURATION).withColumn("range", F.spark_partition_id())
+    points = materialize(ranged)
     cuts: list[float] = []
     for _ in range(levels):
         cuts = sorted(cuts + _best_cuts(points.withColumn("band_no", _band_no(cuts))))
@@ -72,18 +73,20 @@ def _pieces(points: DataFrame) -> DataFrame:
 
 
 def _best_cuts(points: DataFrame) -> list[float]:
+    """Each band's cut with the greatest gain, which is the squared error that the cut removes."""
     piece = Window.partitionBy("band_no", "range").orderBy(DURATION)
     band_rows, band_total = F.col("band_rows"), F.col("band_total")
     left_rows = (F.col("rows_before") + F.sum("rows").over(piece)).cast("double")
     left_total = F.col("total_before") + F.sum("total").over(piece)
     excess = left_total - left_rows * band_total / band_rows
+    gain = F.try_divide(squared(excess) * band_rows, left_rows * (band_rows - left_rows))
     following = F.coalesce(F.lead(DURATION).over(piece), "next_start")
     candidates = points.join(F.broadcast(_pieces(points)), ["band_no", "range"]).select(
         "band_no",
         "range",
         DURATION,
         ((F.col(DURATION) + following) / 2).alias("cut"),
-        F.try_divide(squared(excess) * band_rows, left_rows * (band_rows - left_rows)).alias("gain"),
+        gain.alias("gain"),
         (F.col("band_squares") - squared(band_total) / band_rows).alias("band_error"),
     )
     # A cut that ties with its band's best also ties with the best of its own range.

@@ -35,7 +35,8 @@ def leave_one_out_scores(rows: DataFrame, by: str) -> DataFrame:
     pooled = balanced_join(cells, pools, DURATION, left_id=by)
     pool_rows = F.coalesce("pool_rows", F.lit(everyone.rows))
     offset = F.col("mean") - F.coalesce("pool_mean", F.lit(everyone.mean))
-    errors = F.col("rows") * (F.col("variance") + squared(offset)) * squared(pool_rows / (pool_rows - 1))
+    stretch = pool_rows / (pool_rows - 1)
+    errors = F.col("rows") * (F.col("variance") + squared(offset)) * squared(stretch)
 
     def of_group(name: str) -> Column:
         return F.max(F.when(~has_duration, F.col(name)))

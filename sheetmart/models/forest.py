@@ -90,17 +90,19 @@ class Forest:
         return cls([Tree(cuts[:-1], values) for cuts, values in zip(ends, prices)])
 
 
-def fit_forest(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
-    """Train one forest on all of the rows."""
-    grown = grow_trees(rows, F.lit(0), feature_grid(rows, settings), settings)
-    return Forest(trees_of(grown.toArrow()))
+def fit_forest(
+    rows: DataFrame, settings: ForestSettings = ForestSettings(), grid: np.ndarray | None = None
+) -> Forest:
+    """Train one forest on all of the rows. Passing their `feature_grid` saves a scan."""
+    grid = feature_grid(rows, settings) if grid is None else grid
+    return Forest(trees_of(grow_trees(rows, F.lit(0), grid, settings).toArrow()))
 
 
 def collect_forests(grown: DataFrame, by: str) -> dict[int, Forest]:
     """The forests in a result of `grow_trees`, for a column `by` with a few known values."""
     table = grown.toArrow()
-    labels = table[by].to_numpy()
-    return {int(label): Forest(trees_of(table.filter(labels == label))) for label in np.unique(labels)}
+    keys = table[by].to_numpy()
+    return {int(key): Forest(trees_of(table.filter(keys == key))) for key in np.unique(keys)}
 
 
 def feature_grid(rows: DataFrame, settings: ForestSettings) -> np.ndarray:
@@ -151,6 +153,8 @@ def grow_trees(
         lambda batches: resample(batches, grid, tree_count),
         f"{tree_key}, point int, weight double, total double, low double, high double",
     )
+    # The draws leave each task summed already, so one shuffle by tree serves both steps below.
+    draws = draws.repartition(rows.sparkSession.sparkContext.defaultParallelism, "model", "tree_no")
     samples = draws.groupBy("model", "tree_no", "point").agg(
         F.sum("weight").alias("weight"),
         F.sum("total").alias("total"),

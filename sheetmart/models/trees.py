@@ -72,8 +72,8 @@ def grow(sample: pa.Table, grid: np.ndarray, depths: Sequence[int | None]) -> pa
 
     Without a limit there is nothing to search: the tree ends with a leaf per drawn point.
     """
-    sample = sample.sort_by("point")
-    columns = [sample[name].to_numpy().copy() for name in ("point", "weight", "total", "low", "high")]
+    sums = sample.select(["point", "weight", "total", "low", "high"]).sort_by("point")
+    columns = [column.to_numpy().copy() for column in sums.columns]
     points, weights, totals, lows, highs = columns
     if not weights.any():
         # From a handful of rows nothing may be drawn at all; such a tree gets a single row.
@@ -107,8 +107,10 @@ def _cut_levels(weights: np.ndarray, totals: np.ndarray, max_depth: int) -> np.n
         nodes = np.searchsorted(borders, uncut)
         start, end = borders[nodes - 1], borders[nodes]
         left, right = weight_to[uncut] - weight_to[start], weight_to[end] - weight_to[uncut]
-        step = (total_to[uncut] - total_to[start]) / left - (total_to[end] - total_to[uncut]) / right
-        best_first = np.lexsort((-(step**2) * left * right / (left + right), nodes))
+        left_mean = (total_to[uncut] - total_to[start]) / left
+        right_mean = (total_to[end] - total_to[uncut]) / right
+        gains = (left_mean - right_mean) ** 2 * left * right / (left + right)
+        best_first = np.lexsort((-gains, nodes))
         winners = best_first[np.diff(nodes[best_first], prepend=0) > 0]
         levels[uncut[winners] - 1] = level
     return levels

@@ -11,7 +11,9 @@ from sheetmart.functions.values import integer_id, is_present, nan_as_null, quot
 from sheetmart.schema import CATEGORIES, ID_COLUMNS, KEY_COLUMNS, MEASURES, UNKNOWN
 
 
-def impute_numeric(rows: DataFrame, columns: Sequence[str] = MEASURES, fill: float = 0) -> DataFrame:
+def impute_numeric(
+    rows: DataFrame, columns: Sequence[str] = MEASURES, fill: float = 0
+) -> DataFrame:
     """Put `fill` where a listed column is null or NaN. Columns that are absent are skipped."""
     return _filled(rows, columns, "double", float(fill))
 

@@ -1,4 +1,4 @@
-"""Edits to sheet lines: each replaces the line `row_id` whole, and the greatest `update_id` wins."""
+"""Edits to sheet lines: each replaces line `row_id` whole, and the greatest `update_id` wins."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -59,6 +59,7 @@ def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str)
     ids = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     ranged = materialize(rows.orderBy(*order).withColumns(ids))
     ranges = ranged.groupBy("_range").agg(F.count("*").alias("rows"), F.max("_id").alias("last_id"))
+    # There is one row per shuffle partition in this window and in the broadcast.
     last_number = F.sum("rows").over(Window.orderBy("_range"))
     offsets = ranges.select("_range", (last_number - F.col("last_id")).alias("_offset"))
     numbered = ranged.join(F.broadcast(offsets), "_range")

@@ -1,7 +1,7 @@
 """Splits and samples of exact size that depend on row ids and a seed, never on storage order.
 
-`ids` are integer columns without nulls that together identify a row. The splits read their input
-several times, so materialize one that is costly to compute.
+`ids` are columns of integers, or of structs of integers, that together identify a row. The splits
+read their input several times, so materialize one that is costly to compute.
 """
 
 import math
@@ -9,10 +9,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sheetmart.functions.dates import time_order
 from sheetmart.operators.ranking import RankCuts
-from sheetmart.schema import SEED
+from sheetmart.schema import NO_PROFILE, SEED
 
 HOLDOUT_SHARE = 0.2
 
@@ -25,7 +26,7 @@ def train_test_split(
     name: str = "is_holdout",
 ) -> DataFrame:
     """Mark a random `share` of the rows, rounded up. Splits of different names are independent."""
-    return rows.withColumn(name, _is_drawn(rows, _shuffled(ids, seed, name), share))
+    return rows.withColumn(name, _is_drawn(rows, _shuffled(rows, ids, seed, name), share))
 
 
 def group_split(
@@ -35,22 +36,22 @@ def group_split(
 
     The mark is a condition on the group's id, so a large group needs no join and causes no skew.
     """
-    groups = rows.select(group).distinct()
-    return rows.withColumn("is_holdout", _is_drawn(groups, _shuffled([group], seed, "group"), share))
+    groups, order = rows.select(group).distinct(), _shuffled(rows, [group], seed, "group")
+    return rows.withColumn("is_holdout", _is_drawn(groups, order, share))
 
 
 def time_split(
     rows: DataFrame, time: str, ids: Sequence[str], share: float = HOLDOUT_SHARE
 ) -> DataFrame:
     """Mark the newest `share` of the rows, rounded up, in `is_holdout`. Ties go by `ids`."""
-    cuts = RankCuts(rows, [*time_order(time), *map(F.col, ids)])
+    cuts = RankCuts(rows, [*time_order(time), *_integers(rows, ids)])
     (is_older,) = cuts.among_first(cuts.total - _holdout_size(cuts.total, share))
     return rows.withColumn("is_holdout", ~is_older)
 
 
 def assign_folds(rows: DataFrame, ids: Sequence[str], folds: int, seed: int = SEED) -> DataFrame:
     """Deal the rows at random into `fold` 1 to `folds`, whose sizes differ by at most one."""
-    cuts = RankCuts(rows, _shuffled(ids, seed, "fold"))
+    cuts = RankCuts(rows, _shuffled(rows, ids, seed, "fold"))
     if cuts.total < folds:
         raise ValueError(f"{cuts.total} rows are too few for {folds} folds")
     ends = cuts.among_first(*[cuts.total * fold // folds for fold in range(1, folds)])
@@ -65,7 +66,7 @@ def sample_exactly(
     `at_least` is a lower bound on the number of rows. With it, only about twice the sample's size
     leaves the tasks, instead of `size` rows from each. The sample is the same either way.
     """
-    order = _shuffled(ids, seed, "sample")
+    order = _shuffled(rows, ids, seed, "sample")
     # The chance that fewer than `size` rows pass this filter is below 1e-100.
     expected = 2 * size + 1000
     if at_least > expected:
@@ -73,8 +74,20 @@ def sample_exactly(
     return rows.orderBy(*order).limit(size)
 
 
-def _shuffled(ids: Sequence[str], seed: int, purpose: str) -> list[Column]:
-    return [F.xxhash64(F.lit(f"{purpose}:{seed}"), *ids), *map(F.col, ids)]
+def _integers(rows: DataFrame, ids: Sequence[str]) -> list[Column]:
+    columns = []
+    for name in ids:
+        parts = rows.schema[name].dataType
+        if isinstance(parts, StructType):
+            columns += [F.coalesce(F.col(name)[part], F.lit(NO_PROFILE)) for part in parts.names]
+        else:
+            columns.append(F.col(name))
+    return columns
+
+
+def _shuffled(rows: DataFrame, ids: Sequence[str], seed: int, purpose: str) -> list[Column]:
+    integers = _integers(rows, ids)
+    return [F.xxhash64(F.lit(f"{purpose}:{seed}"), *integers), *integers]
 
 
 def _is_drawn(rows: DataFrame, order: Sequence[Column], share: float) -> Column:

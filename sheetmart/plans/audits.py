@@ -49,7 +49,7 @@ def load_reconciliation(revenue: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def imputation_report(revenue: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per filled column: master rows with a gap, without a profile, or already at the fill value."""
+    """Per column: master rows with a gap, without a profile, or already at the fill value."""
     revenue_columns, profile_columns = (PRICE, *REVENUE_CATEGORIES), (DURATION, *PROFILE_CATEGORIES)
     users = _gaps_per_user(drop_missing_keys(revenue), revenue_columns, "kept_rows").join(
         _gaps_per_user(profiles, profile_columns, "profile_rows"), "user_id", "left"

@@ -36,7 +36,7 @@ from sheetmart.sources.scratch import materialize
 SAMPLE_POINTS = 2000
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 # The rank of an estimated percentile is off by at most the group's size over this number.
-PERCENTILE_ACCURACY = 1000
+SKETCH_SIZE = 1000
 
 
 def price_histogram(master: Master, bins: int = BIN_COUNT) -> DataFrame:
@@ -63,7 +63,7 @@ def price_duration_grid(master: Master, bins: int = BIN_COUNT) -> DataFrame:
 
 
 def price_duration_trend(master: Master) -> DataFrame:
-    """The least-squares line of price on duration and their correlation, by category and overall."""
+    """Least-squares line and correlation of price on duration, by category and overall."""
     moments = (
         master.rows("product_category", *MEASURES)
         .rollup("product_category")
@@ -96,7 +96,7 @@ def scatter_sample(master: Master, size: int = SAMPLE_POINTS) -> DataFrame:
 def measure_quantiles(master: Master, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Percentiles of price and duration from mergeable sketches, by category and overall."""
     shares = [percentile / 100 for percentile in percentiles]
-    sketches = [F.percentile_approx(name, shares, PERCENTILE_ACCURACY).alias(name) for name in MEASURES]
+    sketches = [F.percentile_approx(name, shares, SKETCH_SIZE).alias(name) for name in MEASURES]
     groups = master.rows("product_category", *MEASURES).rollup("product_category")
     estimates = (
         groups.agg(F.count("*").alias("row_count"), *sketches)

@@ -46,7 +46,7 @@ def fact_without_repeats(master: Master) -> DataFrame:
 
 
 def product_conflicts(purchases: DataFrame) -> DataFrame:
-    """Every revenue model of the categories that have several, and which one the dimension holds."""
+    """Every revenue model of the categories that have several, and which is in the dimension."""
     pairs = purchases.groupBy(*PRODUCT_COLUMNS).agg(
         F.count("*").alias("row_count"), F.min("revenue_row_id").alias("first_row_id")
     )

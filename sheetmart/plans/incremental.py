@@ -1,8 +1,8 @@
 """A stored star that follows new deliveries and edited lines without being rebuilt.
 
 Each step writes only the rows it changes and publishes all tables in one transaction. To make that
-possible, the warehouse also keeps the profile lines and the last edit of each revenue line, and
-facts carry their source row ids, revenue model and `update_id`.
+possible, the warehouse also keeps the current `profiles` and each revenue line's last edit in
+`revenue_edits`. Facts carry their revenue model and `update_id`, users their first profile's id.
 """
 
 from collections.abc import Sequence
@@ -11,15 +11,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmart.functions.dates import month_start
-from sheetmart.operators.changes import CHANGE_KINDS, row_changes
+from sheetmart.operators.changes import row_changes
 from sheetmart.operators.cleaning import impute_categorical
 from sheetmart.operators.columns import stacked
 from sheetmart.operators.edits import newer_edits, unedited, users_of
 from sheetmart.operators.joins import balanced_join, matching
 from sheetmart.operators.sizes import measured
 from sheetmart.plans.master import Master, purchases_of
-from sheetmart.plans.star import DIMENSION_KEYS, Star, product_dimension
+from sheetmart.plans.star import DIMENSION_KEYS, product_dimension
 from sheetmart.schema import (
     DURATION,
     FACT_COLUMNS,
@@ -29,7 +28,6 @@ from sheetmart.schema import (
     PRODUCT_COLUMNS,
     SOURCE_ORDER,
     STAR_TABLES,
-    UNKNOWN,
     USER_ATTRIBUTES,
     USER_COLUMNS,
 )
@@ -41,8 +39,8 @@ ROW_KEYS = {"fact": SOURCE_ORDER, **{name: (key,) for name, key in DIMENSION_KEY
 
 
 def create_star(warehouse: Warehouse, revenue: DataFrame, profiles: DataFrame) -> None:
-    """Store the star of the unedited lines, unless the warehouse has one already."""
-    if "fact" not in warehouse.tables:
+    """Store the star of the unedited lines, unless the warehouse maintains one already."""
+    if "revenue_edits" not in warehouse.tables:
         with warehouse.transaction() as draft:
             _first_load(draft, revenue, profiles)
 
@@ -96,59 +94,13 @@ def apply_edits(
             draft.discard()
             return
         _merge_edits(warehouse, draft, edited_lines, users_of(former_profiles, edited_profiles))
+        draft.progress["edited"] = True
         for name in log_changes:
             values = [column for column in STAR_TABLES[name] if column not in ROW_KEYS[name]]
             changes = row_changes(*draft.before_and_after(name), ROW_KEYS[name], values)
             draft.replace(f"{name}_changes", changes)
 
 
-def change_summary(warehouse: Warehouse) -> DataFrame:
-    """Per table, how many rows the last logged edits inserted, updated, deleted and left alone."""
-
-    def summary(name: str) -> DataFrame:
-        present = warehouse.read(name).select(F.lit("present").alias("change"))
-        marks = present.union(warehouse.read(f"{name}_changes").select("change"))
-        counts = {kind: F.count_if(F.col("change") == kind) for kind in ("present", *CHANGE_KINDS)}
-        return marks.agg(
-            F.lit(name).alias("table_name"),
-            *[counts[kind].alias(kind) for kind in CHANGE_KINDS],
-            (counts["present"] - counts["inserted"] - counts["updated"]).alias("unchanged"),
-        )
-
-    return stacked(map(summary, STAR_TABLES))
-
-
-def user_summary(warehouse: Warehouse) -> DataFrame:
-    """Each stored user, whether the last logged edits changed them, and totals of their facts."""
-    totals = warehouse.read("fact").groupBy("user_id").agg(
-        F.count("*").alias("fact_rows"), F.sum(DURATION).alias("duration_total_min")
-    )
-    changes = warehouse.read("dim_user_changes").select("user_id", "change")
-    users = warehouse.read("dim_user").join(changes, "user_id", "left").join(totals, "user_id")
-    changed = F.col("change").isNotNull().alias("changed")
-    return users.select(*USER_COLUMNS, changed, "fact_rows", "duration_total_min")
-
-
-def monthly_summary(star: Star) -> DataFrame:
-    """Per month: fact totals, buyers, and how much of both the dimensions leave 'Unknown'."""
-    products = measured(star["dim_product"].select(*PRODUCT_COLUMNS))
-    facts = star["fact"].select("revenue_row_id", *FACT_COLUMNS)
-    facts = balanced_join(facts, products, "product_category", "inner", left_id="revenue_row_id")
-    buyers = facts.groupBy(month_start(), "user_id").agg(
-        F.count("*").alias("fact_rows"),
-        F.sum(PRICE).alias("revenue_pkr"),
-        F.sum(DURATION).alias("duration_total_min"),
-        F.count_if(F.col("revenue_model") == UNKNOWN).alias("unknown_model_rows"),
-    )
-    months = buyers.join(star["dim_user"], "user_id").groupBy("month_start")
-    return months.agg(
-        *[F.sum(name).alias(name) for name in ("fact_rows", "revenue_pkr", "duration_total_min")],
-        F.count("*").alias("buyers"),
-        F.count_if(F.col("age_group") == UNKNOWN).alias("unknown_age_buyers"),
-        F.sum("unknown_model_rows").alias("unknown_model_rows"),
-    )
-
-
 def _first_load(draft: Transaction, revenue: DataFrame, profiles: DataFrame) -> None:
     lines, profiles = _revenue_lines(revenue), _profile_lines(profiles)
     purchases = purchases_of(lines)
@@ -162,6 +114,10 @@ def _first_load(draft: Transaction, revenue: DataFrame, profiles: DataFrame) ->
 def _next_load(
     warehouse: Warehouse, draft: Transaction, revenue: DataFrame, new_profiles: DataFrame
 ) -> None:
+    if "edited" in warehouse.progress:
+        # A line that lands after one of its edits was merged is outdated on arrival.
+        revenue = revenue.join(warehouse.read("revenue_edits"), "row_id", "left_anti")
+        new_profiles = new_profiles.join(warehouse.read("profiles"), "row_id", "left_anti")
     purchases, new_profiles = purchases_of(_revenue_lines(revenue)), _profile_lines(new_profiles)
     profiles = warehouse.read("profiles").unionByName(new_profiles)
     draft.append("profiles", new_profiles)
@@ -225,7 +181,8 @@ def _stored_purchases(fact: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _master(purchases: DataFrame, profiles: DataFrame) -> Master:
-    return Master(purchases, profiles.drop("update_id").withColumnRenamed("row_id", "profile_row_id"))
+    profiles = profiles.drop("update_id").withColumnRenamed("row_id", "profile_row_id")
+    return Master(purchases, profiles)
 
 
 def _facts(purchases: DataFrame, profiles: DataFrame) -> DataFrame:

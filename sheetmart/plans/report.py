@@ -7,14 +7,12 @@ from sheetmart.models.forest import fit_forest
 from sheetmart.operators.columns import stacked
 from sheetmart.operators.splits import train_test_split
 from sheetmart.plans.charts import chart_tables
-from sheetmart.plans.ingest import LAYOUTS, checked_sheets, land_sheets, landed_master
+from sheetmart.plans.ingest import checked_sheets, land_sources, landed_master
 from sheetmart.plans.pricing import MODEL_TABLE, holdout, model_scores, training, with_predictions
 from sheetmart.plans.star import previews, write_star
-from sheetmart.schema import DURATION, NO_PROFILE, PRICE
+from sheetmart.schema import DURATION, PRICE, SOURCE_ORDER
 from sheetmart.sources.warehouse import Transaction, Warehouse
 
-ROW_IDS = ("revenue_workbook_id", "revenue_row_no", "profile_workbook_id", "profile_row_no")
-
 
 def build_report(warehouse: Warehouse, workbooks: DataFrame) -> None:
     """Run the stages that have not yet finished for exactly these workbooks.
@@ -57,7 +55,7 @@ def _fingerprint(workbooks: DataFrame) -> str:
 
 def _ingest(draft: Transaction, workbooks: DataFrame) -> None:
     draft.replace("sheets", checked_sheets(workbooks))
-    land_sheets(draft, draft.read("sheets"), LAYOUTS)
+    land_sources(draft, draft.read("sheets"))
 
 
 def _star(draft: Transaction) -> None:
@@ -65,9 +63,8 @@ def _star(draft: Transaction) -> None:
 
 
 def _model(draft: Transaction) -> None:
-    facts = draft.read("fact").select("revenue_row_id.*", "profile_row_id.*", DURATION, PRICE)
-    facts = facts.toDF(*ROW_IDS, DURATION, PRICE).fillna(NO_PROFILE, list(ROW_IDS))
-    split = train_test_split(facts, ROW_IDS)
+    facts = draft.read("fact").select(*SOURCE_ORDER, DURATION, PRICE)
+    split = train_test_split(facts, SOURCE_ORDER)
     forest = fit_forest(training(split))
     draft.replace(MODEL_TABLE, forest.leaves(facts.sparkSession))
     draft.replace("holdout_predictions", with_predictions(holdout(split), forest))

@@ -76,7 +76,7 @@ def revenue_by_segment(master: Master) -> DataFrame:
 
 
 def payment_status_mix(master: Master) -> DataFrame:
-    """Fact rows and revenue per category and payment status, with the share of the category's rows."""
+    """Fact rows and revenue per category and payment status, and its share of the category."""
     pairs = master.weighted("product_category", "payment_status", PRICE)
     pairs = pairs.groupBy("product_category", "payment_status").agg(*fact_totals())
     category_rows = F.sum("fact_rows").over(Window.partitionBy("product_category"))

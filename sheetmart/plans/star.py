@@ -122,8 +122,10 @@ def leading_part(
     purchases = master.purchases
     if not set(keys) <= set(purchases.columns):
         return master
-    candidates = [purchases, *[first_values(purchases, key, [], "revenue_row_id") for key in keys]]
-    ids = stacked(rows.select("revenue_row_id").orderBy("revenue_row_id").limit(count) for rows in candidates)
-    leading = materialize(purchases.join(F.broadcast(ids), "revenue_row_id", "left_semi"))
+    order = "revenue_row_id"
+    candidates = [purchases, *[first_values(purchases, key, [], order) for key in keys]]
+    ids = stacked(rows.select(order).orderBy(order).limit(count) for rows in candidates)
+    leading = materialize(purchases.join(F.broadcast(ids), order, "left_semi"))
     buyers = F.broadcast(leading.select(master.key))
-    return Master(leading, measured(master.profiles.join(buyers, master.key, "left_semi")), master.key)
+    profiles = measured(master.profiles.join(buyers, master.key, "left_semi"))
+    return Master(leading, profiles, master.key)

@@ -15,7 +15,7 @@ from sheetmart.sources.tables import read_sources, read_table
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every row and rupee between the revenue source and the facts, per delivery day."""
+    """Account for every row and rupee between the source and the facts, per delivery day."""
     return audits.load_reconciliation(*read_sources(spark, data_dir))
 
 
@@ -41,7 +41,8 @@ def heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find transaction ids that the source repeats, and tell plain copies from conflicts."""
-    return conflicts.repeated_transactions(purchases_of(read_table(spark, data_dir, "revenue_rows")))
+    revenue = read_table(spark, data_dir, "revenue_rows")
+    return conflicts.repeated_transactions(purchases_of(revenue))
 
 
 def fact_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

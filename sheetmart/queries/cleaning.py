@@ -32,7 +32,7 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_duplicate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join raw outlet rows to profiles without suffixes; of two like-named columns the left stays."""
+    """Join raw outlet rows to profiles without suffixes, keeping the outlet's shared columns."""
     outlets = read_table(spark, data_dir, "outlet_revenue")
     profiles = read_table(spark, data_dir, "user_profiles")
     joined = joins.left_join_suffixed(outlets, profiles, "user_id", "user_id", suffixes=("", ""))
@@ -88,4 +88,5 @@ def cast_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's first whole profile row, so that a join cannot multiply transactions."""
-    return dedupe.dedupe_first(read_table(spark, data_dir, "user_profiles"), ["user_id"], ["row_id"])
+    profiles = read_table(spark, data_dir, "user_profiles")
+    return dedupe.dedupe_first(profiles, ["user_id"], ["row_id"])

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetmart.plans import incremental
-from sheetmart.plans.star import read_star
+from sheetmart.plans import incremental, star_reports
 from sheetmart.schema import FACT_COLUMNS, SOURCE_ORDER, STAR_TABLES
 from sheetmart.sources.tables import read_sources, read_table
 from sheetmart.sources.warehouse import Warehouse
@@ -16,7 +15,7 @@ def append_star_loads(
     sources, warehouse = read_sources(spark, data_dir), Warehouse(spark, output_dir)
     for cutoff in incremental.load_times(*sources, loads):
         incremental.load_until(warehouse, *sources, cutoff)
-    return incremental.monthly_summary(read_star(warehouse))
+    return star_reports.monthly_summary(warehouse)
 
 
 def merge_revenue_updates(
@@ -35,7 +34,7 @@ def merge_profile_updates(
     warehouse = _stored_star(spark, data_dir, output_dir)
     edits = read_table(spark, data_dir, "profile_updates")
     incremental.apply_edits(warehouse, profile_edits=edits, log_changes=["dim_user"])
-    return incremental.user_summary(warehouse)
+    return star_reports.user_summary(warehouse)
 
 
 def refresh_star_changes(
@@ -45,7 +44,7 @@ def refresh_star_changes(
     warehouse = _stored_star(spark, data_dir, output_dir)
     edits = [read_table(spark, data_dir, name) for name in ("revenue_updates", "profile_updates")]
     incremental.apply_edits(warehouse, *edits, log_changes=list(STAR_TABLES))
-    return incremental.change_summary(warehouse)
+    return star_reports.change_summary(warehouse)
 
 
 def _stored_star(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:

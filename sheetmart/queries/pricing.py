@@ -22,7 +22,7 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark exactly a fifth of the master rows, rounded up, as the holdout: at random, repeatably."""
+    """Mark a random but repeatable fifth of the master rows, rounded up, as the holdout."""
     return split_examples(Master.read(spark, data_dir))
 
 
@@ -61,7 +61,7 @@ def price_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_random_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train the forest and save it as `price_forest`, a table of every tree's duration intervals."""
+    """Train the forest and save it as `price_forest`, a table of each tree's duration bands."""
     warehouse = Warehouse(spark, output_dir)
     pricing.train_and_save(warehouse, Master.read(spark, data_dir))
     return warehouse.read(pricing.MODEL_TABLE)
@@ -131,5 +131,5 @@ def forest_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank session duration and the attributes by how much the all-feature forest relies on each."""
+    """Rank session duration and the attributes by how much the all-feature forest uses each."""
     return experiments.feature_importance(Master.read(spark, data_dir))

@@ -102,5 +102,5 @@ def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of each category's revenue rests on each payment status; the load drops none."""
+    """Show how much of each category's revenue rests on each payment status."""
     return revenue.payment_status_mix(Master.read(spark, data_dir))

@@ -1,8 +1,9 @@
 WITH edited_users AS (
     SELECT user_id,
-        coalesce(COLUMNS('^(age_group|gender|region|educational_board|primary_subject)$'), 'Unknown'),
+        coalesce(COLUMNS('age_group|gender|region|educational_board|primary_subject'), 'Unknown'),
         count(*) OVER buyer AS fact_rows,
-        sum(if(NOT isnan(session_duration_min), session_duration_min, 0)) OVER buyer duration_total_min
+        sum(if(NOT isnan(session_duration_min), session_duration_min, 0)) OVER buyer
+            AS duration_total_min
     FROM purchases LEFT JOIN edited_profiles USING (user_id)
     WINDOW buyer AS (PARTITION BY user_id)
     QUALIFY row_number() OVER (buyer ORDER BY row_id) = 1

@@ -13,7 +13,8 @@ bins AS (
     FROM (SELECT *, unnest(range(20)) AS bin FROM ranges)
 ),
 binned AS (
-    FROM points JOIN bins USING (axis) WHERE value >= lower_edge AND (value < upper_edge OR bin = 19)
+    FROM points JOIN bins USING (axis)
+    WHERE value >= lower_edge AND (value < upper_edge OR bin = 19)
 )
 SELECT x.bin AS price_bin, y.bin AS duration_bin, x.lower_edge AS price_from,
     x.upper_edge AS price_to, y.lower_edge AS duration_from, y.upper_edge AS duration_to,

@@ -1,5 +1,6 @@
 WITH ranges AS (
-    SELECT product_category, CASE WHEN min(price_pkr) = max(price_pkr) THEN 0.5 ELSE 0 END AS margin,
+    SELECT product_category,
+        CASE WHEN min(price_pkr) = max(price_pkr) THEN 0.5 ELSE 0 END AS margin,
         min(price_pkr) - margin AS low, max(price_pkr) + margin AS high
     FROM master
     GROUP BY product_category

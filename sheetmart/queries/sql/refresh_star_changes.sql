@@ -1,6 +1,6 @@
 WITH edited_master AS (
     SELECT r.*, coalesce(p.row_id, -1) AS profile_row_id,
-        coalesce(COLUMNS('^(age_group|gender|region|educational_board|primary_subject)$'), 'Unknown'),
+        coalesce(COLUMNS('age_group|gender|region|educational_board|primary_subject'), 'Unknown'),
         if(NOT isnan(session_duration_min), session_duration_min, 0) AS session_duration_min
     FROM edited_purchases r LEFT JOIN edited_profiles p USING (user_id)
 ),

@@ -50,7 +50,7 @@ def dim_product(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def star_schema_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Check and publish all three tables at once, and return the facts joined to both dimensions."""
+    """Check and publish all three tables at once; return the facts joined to both dimensions."""
     master, warehouse = Master.read(spark, data_dir), Warehouse(spark, output_dir)
     with warehouse.transaction() as draft:
         star.write_star(draft, master)

@@ -43,7 +43,7 @@ class SharedPath:
 
 
 class TemporaryFolder(SharedPath):
-    """A new folder of a random name under `parent`, gone at the latest when the application ends."""
+    """A new, randomly named folder in `parent`, removed at the latest as the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent}/sheetmart-{uuid.uuid4().hex}")

@@ -37,7 +37,7 @@ class StoredTable:
 
 
 class Warehouse:
-    """The tables under `path` as of their last commit. Without a path they live in scratch space."""
+    """The tables under `path` as of their last commit. Without one they are in scratch space."""
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
@@ -91,7 +91,8 @@ class Warehouse:
         return rows.drop("_version", "_deleted")
 
     def _scan(self, table: StoredTable, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(table.schema).add("_version", "long").add("_deleted", "boolean")
+        schema = StructType.fromJson(table.schema)
+        schema.add("_version", "long").add("_deleted", "boolean")
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in folders])
 
     def _commit_file(self, version: int) -> SharedPath:
@@ -170,8 +171,8 @@ class Transaction:
 
     def _table_for(self, name: str, rows: DataFrame) -> StoredTable:
         table = self.tables.get(name) or StoredTable(rows.schema.jsonValue())
-        stored = {column.name: column.dataType for column in StructType.fromJson(table.schema)}
-        if {name: kind.simpleString() for name, kind in stored.items()} != dict(rows.dtypes):
+        stored = StructType.fromJson(table.schema)
+        if {column.name: column.dataType.simpleString() for column in stored} != dict(rows.dtypes):
             raise ValueError(f"the columns {rows.dtypes} do not fit the stored table {name}")
         return table
 

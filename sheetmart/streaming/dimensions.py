@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sheetmart.operators.cleaning import drop_missing_keys, has_keys, impute_categorical
 from sheetmart.operators.columns import stacked
+from sheetmart.operators.sizes import measured
 from sheetmart.plans.master import purchases_of
 from sheetmart.schema import REVENUE_COLUMNS, USER_ATTRIBUTES
 from sheetmart.sources.warehouse import Transaction
@@ -48,24 +49,26 @@ def upsert_products(sink: StreamSink, revenue: DataFrame) -> DataFrame:
 def upsert_edited_lines(sink: StreamSink, edits: DataFrame) -> DataFrame:
     """Keep the latest version of each edited revenue line in `edited_lines`, and count versions.
 
-    Redeliveries are recognised by the table `seen_edits`. Streaming deduplication would do that too,
-    but sends all copies of an edit to one task, while an aggregate thins them where they are read.
+    Redeliveries are recognised by the table `seen_edits`. Streaming deduplication would send all
+    copies of an edit to one task, while a batch aggregate thins them where they are read.
     """
-    warehouse = sink.warehouse
-    version = F.struct("update_id", *REVENUE_COLUMNS)
+    latest = F.max_by(F.struct("update_id", *REVENUE_COLUMNS), "update_id").alias("latest")
 
     def write(draft: Transaction, batch: DataFrame) -> None:
-        fresh = batch.select("row_id", "update_id", *REVENUE_COLUMNS).dropDuplicates(["update_id"])
-        earlier = []
-        if "edited_lines" in warehouse.tables:
-            fresh = fresh.join(warehouse.read("seen_edits"), "update_id", "left_anti")
-            earlier = [warehouse.read("edited_lines").join(fresh.select("row_id").distinct(), "row_id")]
-        lines = stacked([fresh.withColumn("versions", F.lit(1)), *earlier]).groupBy("row_id").agg(
-            F.max_by(version, "update_id").alias("latest"), F.sum("versions").alias("versions")
+        fresh, earlier = batch.dropDuplicates(["update_id"]), []
+        if "edited_lines" in draft.tables:
+            fresh = measured(fresh.join(draft.read("seen_edits"), "update_id", "left_anti"))
+            touched = fresh.select("row_id").distinct()
+            earlier.append(draft.read("edited_lines").join(touched, "row_id", "left_semi"))
+        lines = (
+            stacked([fresh.withColumn("versions", F.lit(1)), *earlier])
+            .groupBy("row_id")
+            .agg(latest, F.sum("versions").alias("versions"))
+            .select("row_id", "latest.*", "versions")
         )
-        lines = lines.select("row_id", "latest.*", "versions")
-        columns = [*lines.columns[:-1], has_keys(lines).alias("is_kept"), "versions"]
-        draft.merge("edited_lines", lines.select(*columns), "row_id")
+        is_kept = has_keys(lines).alias("is_kept")
+        lines = lines.select("row_id", "update_id", *REVENUE_COLUMNS, is_kept, "versions")
+        draft.merge("edited_lines", lines, "row_id")
         draft.append("seen_edits", fresh.select("update_id"))
 
-    return sink.run("edited_lines", edits, write)
+    return sink.run("edited_lines", edits.select("row_id", "update_id", *REVENUE_COLUMNS), write)

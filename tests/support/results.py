@@ -12,11 +12,16 @@ from sheetmart.queries.sql import statement
 
 def run_sql(data_dir: str, name: str) -> pa.Table:
     """The rows of a job's DuckDB statement over a data folder."""
+    return run_statement(data_dir, statement(name))
+
+
+def run_statement(data_dir: str, sql: str) -> pa.Table:
+    """The rows of any DuckDB statement, with the data folder's tables as views."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.read_parquet(str(files)).create_view(path.stem)
-        return database.sql(statement(name)).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def tuples(rows: DataFrame) -> list[tuple]:
@@ -42,7 +47,7 @@ def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
-    return [(column.name, getattr(column.type, "value_type", column.type)) for column in table.schema]
+    return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
 
 def _rows(table: pa.Table) -> list[tuple]:

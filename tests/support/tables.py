@@ -90,7 +90,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         return profile(row_id, user(2), minutes(), loaded_at=moment(), **texts)
 
     def outlet_line(row_id: int) -> dict:
-        typed = {"transaction_id": pick(TYPED_IDS), "date": pick([None, " ", "today", "09/03/2025"])}
+        typed = {"transaction_id": pick(TYPED_IDS), "date": pick([None, " ", "now", "09/03/2025"])}
         till = {"payment_status": pick([None, 10, 90]), "region": pick(TEXTS)}
         return revenue_line(row_id) | typed | till | {"session_duration_min": minutes()}
 

@@ -31,12 +31,13 @@ def test_loads_resume_after_a_stop_wherever_the_cuts_lie(spark, odd_dir, tmp_pat
 
 
 @pytest.mark.parametrize("seed", [2, 3])
-def test_edits_may_arrive_in_any_order_on_top_of_loads(spark, tmp_path, seed):
+def test_edits_and_loads_may_come_in_any_order(spark, tmp_path, seed):
     tables = odd_tables(seed)
     data_dir = write_tables(tmp_path / "source", tables)
-    jobs.append_star_loads(spark, data_dir, tmp_path / "star", loads=2)
-    warehouse = Warehouse(spark, tmp_path / "star")
-    for part in ("update_id % 3 = 2", "update_id % 3 > 0", "update_id % 3 = 0"):
+    sources, warehouse = read_sources(spark, data_dir), Warehouse(spark, tmp_path / "star")
+    parts = ["update_id % 3 = 2", "update_id % 3 > 0", "update_id % 3 = 0"]
+    for cutoff, part in zip(incremental.load_times(*sources, 3), parts):
+        incremental.load_until(warehouse, *sources, cutoff)
         edits = [read_table(spark, data_dir, name).where(part) for name in EDITS.values()]
         incremental.apply_edits(warehouse, *edits)
 
@@ -44,7 +45,8 @@ def test_edits_may_arrive_in_any_order_on_top_of_loads(spark, tmp_path, seed):
         in_order = tables[name] + sorted(tables[EDITS[name]], key=lambda edit: edit["update_id"])
         return list({line["row_id"]: line for line in in_order}.values())
 
-    assert_star_of(warehouse, write_tables(tmp_path / "edited", {name: edited(name) for name in EDITS}))
+    rebuilt = write_tables(tmp_path / "edited", {name: edited(name) for name in EDITS})
+    assert_star_of(warehouse, rebuilt)
 
 
 @pytest.mark.parametrize(

@@ -58,8 +58,9 @@ def test_workbooks_are_ingested_once(spark, tmp_path, sample_dir):
     tables = {"workbooks": pq.read_table(f"{sample_dir}/workbooks.parquet").to_pylist()}
     log = run_in_three_deliveries(spark, tmp_path, "stream_workbook_ingest", tables)
     assert_same_rows(log, streams.stream_workbook_ingest(spark, sample_dir, tmp_path / "whole"))
+    stopped, whole = Warehouse(spark, tmp_path / "output"), Warehouse(spark, tmp_path / "whole")
     for table in ("purchases", "refused_workbooks"):
-        assert_same_rows(*[Warehouse(spark, tmp_path / run).read(table) for run in ("output", "whole")])
+        assert_same_rows(stopped.read(table), whole.read(table))
 
 
 def test_scoring_keeps_its_model_across_restarts(spark, tmp_path, odd_dir):

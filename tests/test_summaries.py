@@ -21,7 +21,13 @@ def column_of(spark, values):
 
 @pytest.mark.parametrize(
     "values",
-    [[i / 100 for i in range(101)], [5.0] * 3, [], [-0.1, 0.7, 0.3, 1e9], [i * 0.35 for i in range(21)]],
+    [
+        [i / 100 for i in range(101)],
+        [i * 0.35 for i in range(21)],
+        [-0.1, 0.7, 0.3, 1e9],
+        [5.0] * 3,
+        [],
+    ],
 )
 @pytest.mark.parametrize("bins", [1, 20])
 def test_histogram_equals_numpy(spark, values, bins):

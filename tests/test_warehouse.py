@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sheetmart.queries import cleaning, star
 from sheetmart.sources import warehouse as storage
-from sheetmart.sources.scratch import materialize, scratch_path
+from sheetmart.sources.scratch import materialize, scratch_path, scratch_scope
 from sheetmart.sources.warehouse import Warehouse, publish
 from tests.support.results import assert_same_rows, run_sql
 
@@ -39,7 +39,8 @@ def test_merges_replace_all_rows_of_a_key_and_survive_reopening(spark, tmp_path,
 
 def test_failed_write_publishes_no_table(spark, tmp_path, pairs):
     publish(pairs((1, "old")), "t", tmp_path)
-    with pytest.raises(Exception, match="broken"), Warehouse(spark, tmp_path).transaction() as draft:
+    writer = Warehouse(spark, tmp_path)
+    with pytest.raises(Exception, match="broken"), writer.transaction() as draft:
         draft.replace("t", pairs((1, "new")))
         draft.replace("u", spark.range(1).select(F.raise_error("broken").cast("int").alias("x")))
     warehouse = Warehouse(spark, tmp_path)
@@ -57,7 +58,8 @@ def test_second_writer_is_refused(spark, tmp_path, pairs):
 
 def test_rows_must_fit_the_stored_table(spark, tmp_path, pairs):
     publish(pairs((1, "a")), "t", tmp_path)
-    with pytest.raises(ValueError, match="do not fit"), Warehouse(spark, tmp_path).transaction() as draft:
+    writer = Warehouse(spark, tmp_path)
+    with pytest.raises(ValueError, match="do not fit"), writer.transaction() as draft:
         draft.append("t", spark.range(1))
 
 
@@ -95,6 +97,14 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert Path(stored.removeprefix("file://")).is_relative_to(shared)
 
 
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inner,) = materialize(outer.coalesce(1)).inputFiles()
+    assert not Path(inner.removeprefix("file://")).exists()
+    assert outer.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

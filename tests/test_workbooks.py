@@ -8,6 +8,9 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from sheetmart.plans.ingest import read_excel
+from sheetmart.plans.master import Master
+from sheetmart.plans.pricing import split_examples
 from sheetmart.queries import streams, workbooks
 from sheetmart.schema import (
     CATEGORIES,
@@ -262,11 +265,13 @@ def test_stream_logs_each_revenue_file(spark, data_dir, tmp_path):
 def test_refusals_and_misfits_are_reported(spark, awkward_dir, tmp_path):
     workbooks.ingest_revenue_workbooks(spark, awkward_dir, tmp_path)
     warehouse = Warehouse(spark, tmp_path)
-    reasons = dict(tuples(warehouse.read("refused_workbooks").select("workbook_id", "reason")))
+    refused = warehouse.read("revenue_refused_workbooks")
+    reasons = dict(tuples(refused.select("workbook_id", "reason")))
     assert sorted(reasons) == [6, 7, 8, 9, 10]
     assert reasons[7].startswith("lacks User_ID, transaction_id, date, price_pkr")
+    misfits = warehouse.read("revenue_misfit_cells").where("workbook_id = -4")
     assert_same_rows(
-        warehouse.read("misfit_cells").where("workbook_id = -4").drop("workbook_id", "cell_type"),
+        misfits.select("row_no", "column_name", "text"),
         [(3, "price_pkr", "free"), (7, "transaction_id", "T1"), (7, "price_pkr", " 12")],
     )
 
@@ -292,3 +297,19 @@ def test_files_in_folders_are_numbered_by_path(spark, tmp_path, any_size):
         (tmp_path / name).write_bytes(workbook(rows))
     lines = workbooks.ingest_revenue_workbooks(spark, str(tmp_path))
     assert_same_rows(lines.select("workbook_id", "transaction_id"), [(2, 101.0), (3, 105.0)])
+
+
+def test_single_files_of_any_layout_make_a_master_table(spark, tmp_path):
+    sales = [[*REVENUE_HEADERS, "Session Duration Min", "Row ID"]]
+    sales += [[7, 2, DAY, 9.5, "Video", None, 12, "a"], [], [8, 5, DAY, "N/A"]]
+    people = [[*PROFILE_HEADERS[:2], *PROFILE_HEADERS[3:]], [2, "13-15"], [2, "16-18"]]
+    for name, content in [("sales", workbook(sales)), ("people", workbook(people)), ("bad", b"?")]:
+        (tmp_path / f"{name}.xlsx").write_bytes(content)
+    tables = [read_excel(spark, f"{tmp_path}/{name}.xlsx") for name in ("sales", "people")]
+    master = Master.of(*tables)
+    shown = ["transaction_id", "date", "price_pkr", "session_duration_min", "age_group"]
+    expected = [(7, DAY, 9.5, 12.0, "13-15"), (7, DAY, 9.5, 12.0, "16-18")]
+    assert_same_rows(master.rows().select(*shown), [*expected, (8, DAY, 0.0, 0.0, "Unknown")])
+    assert split_examples(master).where("is_holdout").count() == 1
+    with pytest.raises(ValueError, match="bad.xlsx is no readable workbook"):
+        read_excel(spark, str(tmp_path))
