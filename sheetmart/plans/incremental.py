@@ -7,6 +7,7 @@ possible, the warehouse also keeps the current `profiles` and each revenue line'
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,7 +126,7 @@ def _next_load(
 
     known = warehouse.read("dim_user")
     late = _stored_users(warehouse, users_of(new_profiles))
-    outdated = _stored_purchases(warehouse.read("fact"), late)
+    outdated = _stored_purchases(warehouse, late)
     draft.merge("fact", _facts(outdated, profiles), "revenue_row_id")
     buyers = users_of(purchases).join(known, "user_id", "left_anti").union(late.select("user_id"))
     draft.merge("dim_user", _users(buyers, profiles), "user_id")
@@ -140,24 +141,30 @@ def _merge_edits(
     reprofiled = _stored_users(warehouse, reprofiled)
     edited = edited_lines.select(F.col("row_id").alias("revenue_row_id"))
 
-    def edited_and_untouched(table: str) -> list[DataFrame]:
-        stored = warehouse.read(table)
-        return [stored.join(edited, "revenue_row_id", how) for how in ("left_semi", "left_anti")]
+    def touched(rows: DataFrame) -> DataFrame:
+        return rows.join(edited, "revenue_row_id", "left_semi")
 
-    replaced, remaining = edited_and_untouched("fact")
-    rejoined = purchases.unionByName(_stored_purchases(remaining, reprofiled))
-    draft.merge("fact", _facts(rejoined, profiles), "revenue_row_id", delete=edited)
+    def untouched(rows: DataFrame) -> DataFrame:
+        return rows.join(edited, "revenue_row_id", "left_anti")
 
-    leavers = measured(users_of(replaced).join(users_of(remaining), "user_id", "left_anti"))
-    buyers = users_of(purchases, reprofiled.join(leavers, "user_id", "left_anti"))
-    draft.merge("dim_user", _users(buyers, profiles), "user_id", delete=leavers)
+    def remaining_facts(keys: DataFrame) -> DataFrame:
+        has_key = partial(matching, keys=keys, row_id="revenue_row_id")
+        return untouched(warehouse.read("fact", has_key))
+
+    rejoined = purchases.unionByName(untouched(_stored_purchases(warehouse, reprofiled)))
+    draft.merge("fact", _facts(rejoined, profiles), "revenue_row_id", delete=edited)
 
     # Only a category whose first row was edited has to look through the facts for its next one.
-    orphans, products = edited_and_untouched("dim_product")
-    successors = matching(remaining, orphans.select("product_category"), "revenue_row_id")
-    products = _products(products, successors, purchases)
+    stored = warehouse.read("dim_product")
+    orphans = touched(stored).select("product_category")
+    products = _products(untouched(stored), remaining_facts(orphans), purchases)
     draft.merge("dim_product", products, "product_category", delete=orphans)
 
+    at_risk = measured(users_of(warehouse.read("fact", touched)))
+    leavers = measured(at_risk.join(users_of(remaining_facts(at_risk)), "user_id", "left_anti"))
+    buyers = users_of(purchases, reprofiled.join(leavers, "user_id", "left_anti"))
+    draft.merge("dim_user", _users(buyers, profiles), "user_id", delete=leavers)
+
 
 def _revenue_lines(revenue: DataFrame) -> DataFrame:
     return unedited(revenue).select("row_id", *PURCHASE_COLUMNS)
@@ -173,11 +180,14 @@ def _stored_users(warehouse: Warehouse, users: DataFrame) -> DataFrame:
     return measured(stored.select("user_id", F.col("profile_row_id").alias("first_profile")))
 
 
-def _stored_purchases(fact: DataFrame, users: DataFrame) -> DataFrame:
+def _stored_purchases(warehouse: Warehouse, users: DataFrame) -> DataFrame:
     """The purchases behind these users' facts: each is the copy made for the first profile."""
-    facts = balanced_join(fact, users, "user_id", "inner", left_id="revenue_row_id")
-    firsts = facts.where(F.col("profile_row_id") == F.col("first_profile"))
-    return firsts.select("revenue_row_id", *PURCHASE_COLUMNS)
+
+    def first_copies(facts: DataFrame) -> DataFrame:
+        owned = balanced_join(facts, users, "user_id", "inner", left_id="revenue_row_id")
+        return owned.where(F.col("profile_row_id") == F.col("first_profile"))
+
+    return warehouse.read("fact", first_copies).select("revenue_row_id", *PURCHASE_COLUMNS)
 
 
 def _master(purchases: DataFrame, profiles: DataFrame) -> Master:

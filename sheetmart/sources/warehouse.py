@@ -9,7 +9,7 @@ Nothing is ever deleted, and a warehouse has one writer at a time.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -25,6 +25,8 @@ from sheetmart.sources.scratch import scratch_path
 # Readers resolve merges with one join; after this many, the table is rewritten without them.
 MAX_PENDING_MERGES = 32
 
+Pick = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -35,6 +37,23 @@ class StoredTable:
     merged: list[str] = field(default_factory=list)
     key: str | None = None
 
+    def rows(self, spark: SparkSession, root: str, pick: Pick | None = None) -> DataFrame:
+        """The rows that no later merge has superseded."""
+        rows = self.scan(spark, root, self.appended + self.merged).where("_deleted IS NULL")
+        if pick:
+            rows = pick(rows)
+        if self.merged:
+            newer = self.scan(spark, root, self.merged).select(self.key, "_version")
+            is_older = F.coalesce("_version", F.lit(0)) < F.col("_newer")
+            is_superseded = (F.col(self.key) == F.col("_key")) & is_older
+            rows = rows.join(newer.toDF("_key", "_newer"), is_superseded, "left_anti")
+        return rows.drop("_version", "_deleted")
+
+    def scan(self, spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+        """Some folders as they are, with each row's commit `_version` and `_deleted` mark."""
+        schema = StructType.fromJson(self.schema).add("_version", "long").add("_deleted", "boolean")
+        return spark.read.schema(schema).parquet(*[f"{root}/{folder}" for folder in folders])
+
 
 class Warehouse:
     """The tables under `path` as of their last commit. Without one they are in scratch space."""
@@ -50,11 +69,15 @@ class Warehouse:
             self.tables = {name: StoredTable(**table) for name, table in commit["tables"].items()}
             self.progress = commit["progress"]
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table. Later commits do not affect the DataFrame."""
+    def read(self, name: str, pick: Pick | None = None) -> DataFrame:
+        """The current rows of a table. Later commits do not affect the DataFrame.
+
+        `pick` selects some of the rows, say by a join. It is applied before merges are resolved,
+        which spares the rest of a large table that shuffle.
+        """
         if name not in self.tables:
             raise KeyError(f"{self.path} has no table {name}")
-        return self._rows(self.tables[name])
+        return self.tables[name].rows(self.spark, self.path, pick)
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
@@ -72,29 +95,13 @@ class Warehouse:
         self.compact(MAX_PENDING_MERGES)
 
     def compact(self, pending_merges: int = 1) -> None:
-        """Rewrite as one plain folder each table that has at least so many merges to resolve."""
+        """Rewrite as one folder each table with at least so many pending merges; 0 means all."""
         due = [name for name, table in self.tables.items() if len(table.merged) >= pending_merges]
         if due:
             with self.transaction() as draft:
                 for name in due:
                     draft.replace(name, self.read(name))
 
-    def _rows(self, table: StoredTable) -> DataFrame:
-        rows = self._scan(table, table.appended + table.merged)
-        if table.merged:
-            newer = self._scan(table, table.merged).select(
-                F.col(table.key).alias("_key"), F.col("_version").alias("_newer")
-            )
-            is_older = F.coalesce("_version", F.lit(0)) < F.col("_newer")
-            rows = rows.where(F.col("_deleted").isNull())
-            rows = rows.join(newer, (F.col(table.key) == F.col("_key")) & is_older, "left_anti")
-        return rows.drop("_version", "_deleted")
-
-    def _scan(self, table: StoredTable, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        schema.add("_version", "long").add("_deleted", "boolean")
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in folders])
-
     def _commit_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/_commits/{version:010d}.json")
 
@@ -146,7 +153,7 @@ class Transaction:
     def read(self, name: str) -> DataFrame:
         """The table as it will be published."""
         self.wait(name)
-        return self._warehouse._rows(self.tables[name])
+        return self.tables[name].rows(self._warehouse.spark, self._warehouse.path)
 
     def before_and_after(self, name: str) -> tuple[DataFrame, DataFrame]:
         """The rows that this transaction's merge takes out of a table, and those it puts in."""
@@ -154,7 +161,7 @@ class Transaction:
         table, stored = self.tables[name], self._warehouse.read(name)
         if table.merged == self._warehouse.tables[name].merged:
             return stored.limit(0), stored.limit(0)
-        written = self._warehouse._scan(table, table.merged[-1:])
+        written = table.scan(self._warehouse.spark, self._warehouse.path, table.merged[-1:])
         before = stored.join(written.select(table.key), table.key, "left_semi")
         return before, written.where(F.col("_deleted").isNull()).drop("_version", "_deleted")
 
