@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.functions.metrics import squared
@@ -13,6 +13,54 @@ LEVELS = 4
 # Cuts whose remaining squared error agrees to this relative precision tie; the lowest wins.
 TIE_TOLERANCE = 1e-12
 
+# A piece is the part of a band in one range, so there are at most ranges + bands of them.
+# A cut's gain is the squared error that it removes from its band.
+BEST_CUTS = """
+WITH pieces AS (
+    SELECT band_no, range_no,
+        sum(sum(n)) OVER band AS band_n,
+        sum(sum(total)) OVER band AS band_total,
+        sum(sum(squares)) OVER band AS band_squares,
+        min(min(low)) OVER band < max(max(high)) OVER band AS prices_differ,
+        coalesce(sum(sum(n)) OVER earlier, 0) AS n_before,
+        coalesce(sum(sum(total)) OVER earlier, 0) AS total_before,
+        lead(min(duration)) OVER (PARTITION BY band_no ORDER BY range_no) AS next_duration
+    FROM {points}
+    GROUP BY band_no, range_no
+    WINDOW band AS (PARTITION BY band_no),
+        earlier AS (
+            PARTITION BY band_no ORDER BY range_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        )
+),
+cuts AS (
+    SELECT /*+ BROADCAST(pieces) */ band_no, range_no, band_n, band_total, band_squares,
+        (duration + coalesce(lead(duration) OVER piece, next_duration)) / 2 AS cut,
+        double(n_before + sum(n) OVER piece) AS left_n,
+        total_before + sum(total) OVER piece AS left_total
+    FROM {points} JOIN pieces USING (band_no, range_no)
+    WHERE prices_differ
+    WINDOW piece AS (PARTITION BY band_no, range_no ORDER BY duration)
+),
+gains AS (
+    SELECT band_no, range_no, cut, band_squares - band_total * band_total / band_n AS error,
+        pow(left_total - left_n * band_total / band_n, 2) * band_n / (left_n * (band_n - left_n))
+            AS gain
+    FROM cuts
+    WHERE cut IS NOT NULL
+),
+-- Whatever ties with the best cut of its band also ties with the best of its own piece.
+finalists AS (
+    SELECT band_no, error, gain, min(cut) AS cut
+    FROM (SELECT *, max(gain) OVER (PARTITION BY band_no, range_no) AS best FROM gains)
+    WHERE best - gain <= :tolerance * abs(error - gain)
+    GROUP BY band_no, range_no, error, gain
+)
+SELECT min(cut) AS cut
+FROM (SELECT *, max(gain) OVER (PARTITION BY band_no) AS best FROM finalists)
+WHERE best - gain <= :tolerance * abs(error - gain)
+GROUP BY band_no
+"""
+
 
 def price_bands(rows: DataFrame, weight: str, levels: int = LEVELS) -> DataFrame:
     """Split every band at its least-squares cut, `levels` times. A row counts `weight` times.
@@ -21,82 +69,30 @@ def price_bands(rows: DataFrame, weight: str, levels: int = LEVELS) -> DataFrame
     ranges, and running sums restart in each range, so no task has to see a whole band.
     """
     count, price = F.col(weight), F.col(PRICE)
-    points = rows.groupBy(DURATION).agg(
-        F.sum(count).alias("rows"),
+    points = rows.groupBy(F.col(DURATION).alias("duration")).agg(
+        F.sum(count).alias("n"),
         F.sum(count * price).alias("total"),
         F.sum(count * squared(price)).alias("squares"),
         F.min(price).alias("low"),
         F.max(price).alias("high"),
     )
-    ranged = points.repartitionByRange(DURATION).withColumn("range", F.spark_partition_id())
-    points = materialize(ranged)
-    cuts: list[float] = []
+    ranged = points.repartitionByRange("duration").withColumn("range_no", F.spark_partition_id())
+    points, cuts = materialize(ranged), []
     for _ in range(levels):
-        cuts = sorted(cuts + _best_cuts(points.withColumn("band_no", _band_no(cuts))))
+        banded = _with_band_no(points, cuts)
+        best = rows.sparkSession.sql(BEST_CUTS, {"tolerance": TIE_TOLERANCE}, points=banded)
+        cuts = sorted(cuts + [band.cut for band in best.collect()])
 
-    bands = points.groupBy(_band_no(cuts).alias("band_no")).agg(
-        F.sum("rows").alias("row_count"), (F.sum("total") / F.sum("rows")).alias("mean_price")
-    )
     borders = F.lit([None, *cuts, None]).cast("array<double>")
-    return bands.select(
-        "band_no",
+    bands = _with_band_no(points, cuts).groupBy("band_no")
+    return bands.agg(
         F.get(borders, F.col("band_no") - 1).alias("duration_from"),
         F.get(borders, "band_no").alias("duration_to"),
-        "row_count",
-        "mean_price",
+        F.sum("n").alias("row_count"),
+        (F.sum("total") / F.sum("n")).alias("mean_price"),
     )
 
 
-def _band_no(cuts: Sequence[float]) -> Column:
-    return sum(((F.col(DURATION) > cut).cast("int") for cut in cuts), F.lit(1))
-
-
-def _pieces(points: DataFrame) -> DataFrame:
-    """Each range's place within each band that can be split: at most ranges + bands rows."""
-    pieces = points.groupBy("band_no", "range").agg(
-        *[F.sum(name).alias(name) for name in ("rows", "total", "squares")],
-        F.min("low").alias("low"),
-        F.max("high").alias("high"),
-        F.min(DURATION).alias("start"),
-    )
-    band = Window.partitionBy("band_no")
-    earlier = band.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    placed = pieces.select(
-        "band_no",
-        "range",
-        *[F.sum(name).over(band).alias(f"band_{name}") for name in ("rows", "total", "squares")],
-        *[F.sum(name).over(earlier).alias(f"{name}_before") for name in ("rows", "total")],
-        F.lead("start").over(band.orderBy("range")).alias("next_start"),
-        (F.min("low").over(band) < F.max("high").over(band)).alias("prices_differ"),
-    )
-    return placed.where("prices_differ").fillna(0, ["rows_before", "total_before"])
-
-
-def _best_cuts(points: DataFrame) -> list[float]:
-    """Each band's cut with the greatest gain, which is the squared error that the cut removes."""
-    piece = Window.partitionBy("band_no", "range").orderBy(DURATION)
-    band_rows, band_total = F.col("band_rows"), F.col("band_total")
-    left_rows = (F.col("rows_before") + F.sum("rows").over(piece)).cast("double")
-    left_total = F.col("total_before") + F.sum("total").over(piece)
-    excess = left_total - left_rows * band_total / band_rows
-    gain = F.try_divide(squared(excess) * band_rows, left_rows * (band_rows - left_rows))
-    following = F.coalesce(F.lead(DURATION).over(piece), "next_start")
-    candidates = points.join(F.broadcast(_pieces(points)), ["band_no", "range"]).select(
-        "band_no",
-        "range",
-        DURATION,
-        ((F.col(DURATION) + following) / 2).alias("cut"),
-        gain.alias("gain"),
-        (F.col("band_squares") - squared(band_total) / band_rows).alias("band_error"),
-    )
-    # A cut that ties with its band's best also ties with the best of its own range.
-    for group in (["band_no", "range"], ["band_no"]):
-        best = F.max("gain").over(Window.partitionBy(*group))
-        slack = TIE_TOLERANCE * F.abs(F.col("band_error") - best)
-        candidates = (
-            candidates.withColumn("ties", F.col("gain") >= best - slack)
-            .where("ties")
-            .groupBy(*group, "gain", "band_error")
-            .agg(F.min("cut").alias("cut"))
-        )
-    return [cut for _, cut in candidates.groupBy("band_no").agg(F.min("cut")).collect()]
+def _with_band_no(points: DataFrame, cuts: Sequence[float]) -> DataFrame:
+    passed = F.filter(F.lit(list(cuts)).cast("array<double>"), lambda cut: cut < F.col("duration"))
+    return points.withColumn("band_no", F.size(passed) + 1)

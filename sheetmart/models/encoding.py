@@ -1,0 +1,81 @@
+"""A few codes per feature, however many values it has, for trees that need small categories."""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from sheetmart.models.forest import ForestSettings, fit_forest
+from sheetmart.operators.joins import balanced_join
+from sheetmart.operators.sizes import measured
+from sheetmart.schema import DURATION, PRICE
+from sheetmart.session import in_parallel
+from sheetmart.sources.scratch import materialize
+
+CODES_PER_FEATURE = 32
+# Codes 0 to 10 are price levels, a quarter of a standard deviation apart and centred on the mean.
+AVERAGE_LEVEL = 5
+LEVEL_WIDTH = 0.25
+OWN_CODES = CODES_PER_FEATURE - (2 * AVERAGE_LEVEL + 1)
+# A value's level is found as if it had this many more rows of average price.
+PRIOR_ROWS = 10
+
+
+def code_column(feature: str) -> str:
+    """The name of the column with a feature's codes."""
+    return f"{feature}_code"
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """Codes durations by band, an attribute's frequent values singly and its others by price."""
+
+    bands: Bucketizer
+    codes: Mapping[str, DataFrame]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, attributes: Sequence[str], seed: int) -> "Encoder":
+        """Learn the codes from training rows."""
+        fits = lambda: _duration_bands(rows, seed), lambda: _attribute_codes(rows, attributes)
+        return cls(*in_parallel(rows.sparkSession, *fits))
+
+    def encode(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """Add a code column per feature. A value that training never saw is of average price."""
+        for attribute, codes in self.codes.items():
+            rows = balanced_join(rows, codes, attribute, left_id=row_id)
+        return self.bands.transform(rows.fillna(AVERAGE_LEVEL, list(map(code_column, self.codes))))
+
+
+def _duration_bands(rows: DataFrame, seed: int) -> Bucketizer:
+    """Cut the duration where a shallow tree sees the price change; quantiles miss the tail."""
+    depth = int(math.log2(CODES_PER_FEATURE))
+    (tree,) = fit_forest(rows, ForestSettings(trees=1, seed=seed, max_depth=depth)).trees
+    splits = [-math.inf, *(tree.cuts.tolist() or [0.0]), math.inf]
+    return Bucketizer(splits=splits, inputCol=DURATION, outputCol=code_column(DURATION))
+
+
+def _attribute_codes(rows: DataFrame, attributes: Sequence[str]) -> dict[str, DataFrame]:
+    mean, deviation = rows.agg(F.avg(PRICE), F.stddev_pop(PRICE)).first()
+    values = materialize(
+        rows.unpivot([PRICE], list(attributes), "attribute", "value")
+        .groupBy("attribute", "value")
+        .agg(F.count("*").alias("rows"), F.sum(F.col(PRICE) - mean).alias("excess"))
+    )
+    place = F.row_number().over(Window.partitionBy("attribute").orderBy(F.desc("rows"), "value"))
+    ranked = values.select("attribute", "value", place.alias("place"))
+    frequent = F.broadcast(ranked.where(F.col("place") <= OWN_CODES))
+
+    steps = F.col("excess") / (F.col("rows") + PRIOR_ROWS) / (LEVEL_WIDTH * deviation or 1.0)
+    level = F.greatest(F.lit(0), F.least(F.lit(2 * AVERAGE_LEVEL), AVERAGE_LEVEL + F.rint(steps)))
+    code = F.coalesce(CODES_PER_FEATURE - F.col("place"), level).cast("int").alias("code")
+    coded = values.join(frequent, ["attribute", "value"], "left")
+    coded = materialize(coded.select("attribute", "value", code))
+
+    def codes_of(name: str) -> DataFrame:
+        own = coded.where(F.col("attribute") == name).select("value", "code")
+        return measured(own.toDF(name, code_column(name)))
+
+    return {name: codes_of(name) for name in attributes}

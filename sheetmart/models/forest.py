@@ -1,13 +1,14 @@
-"""A random forest on one feature, trained by aggregation instead of a pass per tree level.
+"""The price forest on session duration, trained by aggregation instead of a pass per tree level.
 
-A regression tree on one feature needs only a weight and a target sum per feature value. So Spark
-counts the rows per (feature, target), draws the bootstrap weights of all trees from these counts,
+A regression tree on one feature needs only a weight and a price sum per feature value. So Spark
+counts the rows per (duration, price), draws the bootstrap weights of all trees from these counts,
 and sums them per tree and grid point. Each tree is then grown from at most `max_points` sums.
 Any number of forests, such as one per fold or category, train in the same two scans.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from sheetmart.models import trees
-from sheetmart.models.trees import Tree, mean_prediction, midpoints, trees_of
-from sheetmart.schema import DURATION, PRICE, SEED
+from sheetmart.models.trees import Tree, grow, mean_prediction, midpoints, resample, trees_of
+from sheetmart.schema import DURATION, PREDICTED, PRICE, SEED
 from sheetmart.session import ship_with_tasks
 
 ship_with_tasks(trees)
@@ -27,12 +28,10 @@ ship_with_tasks(trees)
 class ForestSettings:
     """Trees are grown in full unless `max_depth` is set.
 
-    Splits are exact for a feature with up to `max_points` distinct values. Beyond that every row
-    still trains, but at the nearest of so many values.
+    Splits are exact for up to `max_points` distinct durations. Beyond that every row still trains,
+    but at the nearest of so many durations.
     """
 
-    feature: str = DURATION
-    target: str = PRICE
     trees: int = 100
     seed: int = SEED
     max_depth: int | None = None
@@ -50,11 +49,11 @@ class Forest:
         cuts = np.unique(np.concatenate([tree.cuts for tree in self.trees]))
         return Tree(cuts, mean_prediction(self.trees, np.append(cuts, np.inf)))
 
-    def predict(self, feature: str = DURATION) -> Column:
+    def predict(self) -> Column:
         """The forest's prediction, at the cost of one binary search per row."""
-        return _step_function(self.merged(), feature)
+        return _step_function(self.merged())
 
-    def predict_by_tree(self, feature: str = DURATION) -> Column:
+    def predict_by_tree(self) -> Column:
         """An array with each tree's `own` prediction and the `running` mean of the trees so far."""
         members = self.trees
 
@@ -65,7 +64,7 @@ class Forest:
             pairs = pa.StructArray.from_arrays([own.ravel(), running.ravel()], ["own", "running"])
             return pa.ListArray.from_arrays(np.arange(len(values) + 1) * len(members), pairs)
 
-        return tree_predictions(feature)
+        return tree_predictions(DURATION)
 
     def leaves(self, spark: SparkSession) -> DataFrame:
         """The whole model as a table of duration intervals; null marks an open end."""
@@ -93,9 +92,9 @@ class Forest:
 def fit_forest(
     rows: DataFrame, settings: ForestSettings = ForestSettings(), grid: np.ndarray | None = None
 ) -> Forest:
-    """Train one forest on all of the rows. Passing their `feature_grid` saves a scan."""
-    grid = feature_grid(rows, settings) if grid is None else grid
-    return Forest(trees_of(grow_trees(rows, F.lit(0), grid, settings).toArrow()))
+    """Train one forest on all of the rows. Passing their `duration_grid` saves a scan."""
+    grid = duration_grid(rows, settings) if grid is None else grid
+    return Forest(trees_of(grow_trees(rows, grid, settings).toArrow()))
 
 
 def collect_forests(grown: DataFrame, by: str) -> dict[int, Forest]:
@@ -105,85 +104,58 @@ def collect_forests(grown: DataFrame, by: str) -> dict[int, Forest]:
     return {int(key): Forest(trees_of(table.filter(keys == key))) for key in np.unique(keys)}
 
 
-def feature_grid(rows: DataFrame, settings: ForestSettings) -> np.ndarray:
-    """The sorted feature values between which trees may cut.
+def duration_grid(rows: DataFrame, settings: ForestSettings) -> np.ndarray:
+    """The sorted durations between which trees may cut.
 
-    If there are too many, a seeded lottery in which each value has a ticket per row chooses them.
-    Unlike a quantile sketch, it gives the same grid however the rows are partitioned.
+    If there are too many, a seeded lottery in which each has a ticket per row chooses them. Unlike
+    a quantile sketch, it gives the same grid however the rows are partitioned.
     """
-    counts = rows.groupBy(F.col(settings.feature).cast("double").alias("value")).count()
-    lot = F.pmod(F.xxhash64(F.lit(settings.seed), "value"), 2**53) / F.col("count")
-    winners = counts.orderBy(lot, "value").limit(settings.max_points).toArrow()
-    grid = np.sort(winners["value"].to_numpy())
+    lot = F.pmod(F.xxhash64(F.lit(settings.seed), DURATION), 2**53) / F.col("count")
+    winners = rows.groupBy(DURATION).count().orderBy(lot, DURATION).limit(settings.max_points)
+    grid = np.sort(winners.toArrow()[DURATION].to_numpy())
     if not len(grid) or not np.isfinite(grid).all():
-        raise ValueError(f"a forest needs rows, all with a finite {settings.feature}")
+        raise ValueError("a forest needs rows, all with a finite duration")
     return grid
 
 
-def nearest_point(grid: np.ndarray, feature: str) -> Column:
-    """The grid value that is closest to the feature; the lower one on ties."""
-    return _step_function(Tree(midpoints(grid), grid), feature)
+def nearest_point(grid: np.ndarray) -> Column:
+    """The grid's duration that is closest to a row's; the lower one on ties."""
+    return _step_function(Tree(midpoints(grid), grid))
 
 
 def grow_trees(
-    rows: DataFrame,
-    model: Column,
-    grid: np.ndarray,
-    settings: ForestSettings,
-    depths: Sequence[int] | None = None,
-    weight: str | None = None,
+    rows: DataFrame, grid: np.ndarray, settings: ForestSettings, depths: Sequence[int] = ()
 ) -> DataFrame:
-    """Train a forest for each value of `model`: a row per `model`, `tree_no` and `max_depth`.
+    """Train forests, giving a row per `model`, `tree_no` and `max_depth`.
 
-    Several `depths` cost no more than one, as they are cuts through the same trees. A row stands
-    for `weight` equal rows.
+    If the rows have a `model` column, each of its values gets a forest; if they have `copies`, each
+    counts that often. Several `depths` cost no more than one: they are cuts through the same trees.
     """
-    depths, tree_count = depths or [settings.max_depth], settings.trees
-    resample, grow = trees.resample, trees.grow
-    feature, target = F.col(settings.feature).cast("double"), F.col(settings.target).cast("double")
-    is_finite = (F.abs(feature) < np.inf) & (F.abs(target) < np.inf)
-    target = F.when(is_finite, target).otherwise(F.raise_error("a forest needs finite values"))
-    cells = (
-        rows.groupBy(model.alias("model"), feature.alias("feature"), target.alias("target"))
-        .agg((F.sum(weight) if weight else F.count("*")).alias("rows"))
-        .withColumn("hash", F.xxhash64(F.lit(settings.seed), "model", "feature", "target"))
-    )
-    tree_key = f"model {cells.schema['model'].dataType.simpleString()}, tree_no int"
-    draws = cells.sortWithinPartitions("model", "feature").mapInArrow(
-        lambda batches: resample(batches, grid, tree_count),
-        f"{tree_key}, point int, weight double, total double, low double, high double",
-    )
-    # The draws leave each task summed already, so one shuffle by tree serves both steps below.
-    draws = draws.repartition(rows.sparkSession.sparkContext.defaultParallelism, "model", "tree_no")
-    samples = draws.groupBy("model", "tree_no", "point").agg(
-        F.sum("weight").alias("weight"),
-        F.sum("total").alias("total"),
-        F.min("low").alias("low"),
-        F.max("high").alias("high"),
-    )
-    return samples.groupBy("model", "tree_no").applyInArrow(
+    sums = _bootstrap_sums(rows, grid, settings)
+    depths = depths or [settings.max_depth]
+    return sums.groupBy("model", "tree_no").applyInArrow(
         lambda sample: grow(sample, grid, depths),
-        f"{tree_key}, max_depth int, cuts array<double>, prices array<double>",
+        f"{_tree_key(sums)}, max_depth int, cuts array<double>, prices array<double>",
     )
 
 
-def predict_by_choice(forests: Mapping[int, Forest], choice: str, feature: str) -> Column:
+def predict_by_choice(forests: Mapping[int, Forest], choice: str) -> Column:
     """The prediction of the forest whose key is in the column `choice`."""
     merged = {key: forest.merged() for key, forest in forests.items()}
 
     @F.arrow_udf(DoubleType())
-    def look_up(choices: pa.Array, values: pa.Array) -> pa.Array:
-        choices, values = choices.to_numpy(), values.to_numpy()
-        prices = np.full(len(values), np.nan)
+    def look_up(choices: pa.Array, durations: pa.Array) -> pa.Array:
+        choices, durations = choices.to_numpy(), durations.to_numpy()
+        prices = np.full(len(durations), np.nan)
         for key, steps in merged.items():
-            prices[choices == key] = steps.predict(values[choices == key])
+            prices[choices == key] = steps.predict(durations[choices == key])
         return pa.array(prices)
 
-    return look_up(choice, feature)
+    return look_up(choice, DURATION)
 
 
-def predict_by_model(grown: DataFrame, points: DataFrame, feature: str, name: str) -> DataFrame:
-    """Add each `model`'s own prediction to its points, or null if it has no forest.
+def predict_by_model(grown: DataFrame, points: DataFrame) -> DataFrame:
+    """Add each `model`'s own `predicted_price` to its points, or null if it has no forest.
 
     No forest leaves the executors, so there may be any number of them. A model's points meet its
     trees in one task: aggregate rows by `nearest_point` first, which bounds their number.
@@ -191,18 +163,47 @@ def predict_by_model(grown: DataFrame, points: DataFrame, feature: str, name: st
 
     def predict(members: pa.Table, places: pa.Table) -> pa.Table:
         if not len(members):
-            return places.append_column(name, pa.nulls(len(places), pa.float64()))
-        prices = mean_prediction(trees_of(members), places[feature].to_numpy())
-        return places.append_column(name, pa.array(prices))
+            return places.append_column(PREDICTED, pa.nulls(len(places), pa.float64()))
+        prices = mean_prediction(trees_of(members), places[DURATION].to_numpy())
+        return places.append_column(PREDICTED, pa.array(prices))
 
-    schema = StructType([*points.schema, StructField(name, DoubleType())])
+    schema = StructType([*points.schema, StructField(PREDICTED, DoubleType())])
     return grown.groupBy("model").cogroup(points.groupBy("model")).applyInArrow(predict, schema)
 
 
-def _step_function(steps: Tree, feature: str) -> Column:
+def _bootstrap_sums(rows: DataFrame, grid: np.ndarray, settings: ForestSettings) -> DataFrame:
+    """Per model, tree and grid point: the drawn `weight`, its price `total` and the price range."""
+    model = F.col("model") if "model" in rows.columns else F.lit(0)
+    copies = F.col("copies") if "copies" in rows.columns else F.lit(1)
+    is_finite = (F.abs(DURATION) < np.inf) & (F.abs(PRICE) < np.inf)
+    price = F.when(is_finite, F.col(PRICE)).otherwise(F.raise_error("a forest needs finite values"))
+    cells = (
+        rows.groupBy(model.alias("model"), F.col(DURATION).alias("feature"), price.alias("target"))
+        .agg(F.sum(copies).alias("rows"))
+        .withColumn("hash", F.xxhash64(F.lit(settings.seed), "model", "feature", "target"))
+    )
+    draws = cells.sortWithinPartitions("model", "feature").mapInArrow(
+        partial(resample, grid=grid, trees=settings.trees),
+        f"{_tree_key(cells)}, point int, weight double, total double, low double, high double",
+    )
+    # The draws leave each task summed already, so one shuffle by tree serves summing and growing.
+    draws = draws.repartition(rows.sparkSession.sparkContext.defaultParallelism, "model", "tree_no")
+    return draws.groupBy("model", "tree_no", "point").agg(
+        F.sum("weight").alias("weight"),
+        F.sum("total").alias("total"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+    )
+
+
+def _tree_key(rows: DataFrame) -> str:
+    return f"model {dict(rows.dtypes)['model']}, tree_no int"
+
+
+def _step_function(steps: Tree) -> Column:
     @F.arrow_udf(DoubleType())
-    def look_up(values: pa.Array) -> pa.Array:
-        numbers = values.to_numpy(zero_copy_only=False)
-        return pa.array(steps.predict(numbers), mask=np.isnan(numbers))
+    def look_up(durations: pa.Array) -> pa.Array:
+        values = durations.to_numpy(zero_copy_only=False)
+        return pa.array(steps.predict(values), mask=np.isnan(values))
 
-    return look_up(feature)
+    return look_up(DURATION)

@@ -131,6 +131,7 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
         keys.sample(share, seed=0)
         .rollup("_hot_key")
         .agg(F.grouping("_hot_key").alias("is_total"), F.count("*").alias("rows"))
+        .where(F.col("rows") > 1)
         .orderBy(F.desc("is_total"), F.desc("rows"))
         .limit(1 + int(partitions / HOT_SHARE))
         .toArrow()
@@ -139,7 +140,7 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     loads = counts / total * partitions
     pieces = np.minimum(counts, np.ceil(loads / PIECE_SHARE)).astype("int32")
     hot = pa.table({"_hot_key": total_then_largest["_hot_key"][1:], "_pieces": pieces})
-    hot = hot.filter((loads > HOT_SHARE) & (pieces > 1))
+    hot = hot.filter(loads > HOT_SHARE)
     return F.broadcast(spark.createDataFrame(hot)) if hot.num_rows else None
 
 

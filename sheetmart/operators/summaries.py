@@ -54,7 +54,7 @@ def histogram(
     """
     limits = _as_columns(bounds or histogram_bounds(rows, column), "low", "high")
     one_range = rows.sparkSession.range(0, 1, numPartitions=1).withColumns(limits)
-    return _count_bins(rows.withColumns(limits), one_range, column, [], bins, weight)
+    return _count_bins(rows.withColumns(limits), one_range, column, [], bins, weight).orderBy("bin")
 
 
 def histogram_by(

@@ -7,7 +7,7 @@ from sheetmart.functions.values import id_outcome, integer_id
 from sheetmart.operators import cleaning, columns, dedupe, joins
 from sheetmart.plans.audits import rejected_rows
 from sheetmart.schema import KEY_COLUMNS, PRICE
-from sheetmart.sources.tables import read_sources, read_table
+from sheetmart.sources.tables import read_sources, read_table, read_tables
 from sheetmart.sources.warehouse import Warehouse
 
 
@@ -33,8 +33,7 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_duplicate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join raw outlet rows to profiles without suffixes, keeping the outlet's shared columns."""
-    outlets = read_table(spark, data_dir, "outlet_revenue")
-    profiles = read_table(spark, data_dir, "user_profiles")
+    outlets, profiles = read_tables(spark, data_dir, "outlet_revenue", "user_profiles")
     joined = joins.left_join_suffixed(outlets, profiles, "user_id", "user_id", suffixes=("", ""))
     return columns.drop_duplicate_columns(joined)
 

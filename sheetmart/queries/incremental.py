@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetmart.plans import incremental, star_reports
 from sheetmart.schema import FACT_COLUMNS, SOURCE_ORDER, STAR_TABLES
-from sheetmart.sources.tables import read_sources, read_table
+from sheetmart.sources.tables import read_sources, read_table, read_tables
 from sheetmart.sources.warehouse import Warehouse
 
 
@@ -42,7 +42,7 @@ def refresh_star_changes(
 ) -> DataFrame:
     """Apply both kinds of edits at once, store the rows that changed, and count them per table."""
     warehouse = _stored_star(spark, data_dir, output_dir)
-    edits = [read_table(spark, data_dir, name) for name in ("revenue_updates", "profile_updates")]
+    edits = read_tables(spark, data_dir, "revenue_updates", "profile_updates")
     incremental.apply_edits(warehouse, *edits, log_changes=list(STAR_TABLES))
     return star_reports.change_summary(warehouse)
 

@@ -6,7 +6,7 @@ from sheetmart.operators.cleaning import drop_missing_keys, has_integer_ids
 from sheetmart.plans import star
 from sheetmart.plans.master import Master, purchases_of
 from sheetmart.schema import FACT_COLUMNS, PRODUCT_COLUMNS, USER_COLUMNS
-from sheetmart.sources.tables import read_table
+from sheetmart.sources.tables import read_table, read_tables
 from sheetmart.sources.warehouse import Warehouse, publish
 
 
@@ -22,8 +22,8 @@ def outlet_master_table(
 
     Their ids are typed by hand; rows whose id is no integer are written to `refused_outlet_rows`.
     """
-    outlets = drop_missing_keys(read_table(spark, data_dir, "outlet_revenue"))
-    profiles = read_table(spark, data_dir, "user_profiles")
+    outlets, profiles = read_tables(spark, data_dir, "outlet_revenue", "user_profiles")
+    outlets = drop_missing_keys(outlets)
     master = Master.of(outlets.where(has_integer_ids(outlets)), profiles)
     publish(outlets.where(~has_integer_ids(outlets)), "refused_outlet_rows", output_dir)
     return master.rows()

@@ -3,8 +3,11 @@
 A data folder holds each table as `<name>.parquet`, which is one file or a folder of files.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sheetmart.session import in_parallel
 from sheetmart.sources.files import SharedPath
 
 _REVENUE_LINE = (
@@ -39,9 +42,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several landed tables, whose files are listed side by side."""
+    return in_parallel(spark, *[partial(read_table, spark, data_dir, name) for name in names])
+
+
+def read_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The landed revenue rows and profile rows."""
-    return read_table(spark, data_dir, "revenue_rows"), read_table(spark, data_dir, "user_profiles")
+    return read_tables(spark, data_dir, "revenue_rows", "user_profiles")
 
 
 def stream_table(

@@ -43,7 +43,7 @@ class StoredTable:
         if pick:
             rows = pick(rows)
         if self.merged:
-            newer = self.scan(spark, root, self.merged).select(self.key, "_version")
+            newer = self.scan(spark, root, self.merged).groupBy(self.key).max("_version")
             is_older = F.coalesce("_version", F.lit(0)) < F.col("_newer")
             is_superseded = (F.col(self.key) == F.col("_key")) & is_older
             rows = rows.join(newer.toDF("_key", "_newer"), is_superseded, "left_anti")

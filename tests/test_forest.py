@@ -3,8 +3,11 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from sheetmart.functions.metrics import r2_score
 from sheetmart.models import trees
 from sheetmart.models.forest import Forest, ForestSettings, fit_forest
 from sheetmart.schema import DURATION, PRICE
@@ -95,3 +98,18 @@ def test_saving_and_loading_changes_no_prediction(spark):
 def test_unusable_rows_are_refused(spark, durations, prices):
     with pytest.raises(Exception, match="finite"):
         fit_forest(examples(spark, durations, prices))
+
+
+def test_scores_agree_with_mllib_and_with_the_mean_per_duration(spark):
+    chance = np.random.default_rng(0)
+    x = chance.integers(0, 30, 10_000)
+    y = 20 * x + chance.uniform(0, 500, len(x))
+    train, test = examples(spark, x[:8000], y[:8000]), examples(spark, x[8000:], y[8000:])
+    means = train.groupBy(DURATION).agg(F.avg(PRICE).alias("mean"))
+    assembler = VectorAssembler(inputCols=[DURATION], outputCol="features")
+    regressor = RandomForestRegressor(labelCol=PRICE, numTrees=100, maxDepth=30, seed=42)
+    scored = regressor.fit(assembler.transform(train)).transform(assembler.transform(test))
+    scored = scored.join(means, DURATION).withColumn("own", fit_forest(train).predict())
+    scores = [r2_score(PRICE, name) for name in ("own", "mean", "prediction")]
+    own, *others = scored.agg(*scores).first()
+    assert others == pytest.approx([own, own], abs=0.001)
