@@ -23,6 +23,10 @@ from sheetmart.session import ship_with_tasks
 
 ship_with_tasks(trees)
 
+SUM_COLUMNS = (
+    "grove int, point int, weights array<double>, totals array<double>, low double, high double"
+)
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -132,10 +136,10 @@ def grow_trees(
     counts that often. Several `depths` cost no more than one: they are cuts through the same trees.
     """
     sums = _bootstrap_sums(rows, grid, settings)
-    depths = depths or [settings.max_depth]
-    return sums.groupBy("model", "tree_no").applyInArrow(
-        lambda sample: grow(sample, grid, depths),
-        f"{_tree_key(sums)}, max_depth int, cuts array<double>, prices array<double>",
+    count, depths = settings.trees, depths or [settings.max_depth]
+    return sums.groupBy("model", "grove").applyInArrow(
+        lambda grove: grow(grove, grid, count, depths),
+        _with_model(sums, "tree_no int, max_depth int, cuts array<double>, prices array<double>"),
     )
 
 
@@ -172,7 +176,7 @@ def predict_by_model(grown: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def _bootstrap_sums(rows: DataFrame, grid: np.ndarray, settings: ForestSettings) -> DataFrame:
-    """Per model, tree and grid point: the drawn `weight`, its price `total` and the price range."""
+    """Per model, grove and grid point: each tree's drawn rows and price total, and the range."""
     model = F.col("model") if "model" in rows.columns else F.lit(0)
     copies = F.col("copies") if "copies" in rows.columns else F.lit(1)
     is_finite = (F.abs(DURATION) < np.inf) & (F.abs(PRICE) < np.inf)
@@ -184,20 +188,23 @@ def _bootstrap_sums(rows: DataFrame, grid: np.ndarray, settings: ForestSettings)
     )
     draws = cells.sortWithinPartitions("model", "feature").mapInArrow(
         partial(resample, grid=grid, trees=settings.trees),
-        f"{_tree_key(cells)}, point int, weight double, total double, low double, high double",
+        _with_model(cells, SUM_COLUMNS),
     )
-    # The draws leave each task summed already, so one shuffle by tree serves summing and growing.
-    draws = draws.repartition(rows.sparkSession.sparkContext.defaultParallelism, "model", "tree_no")
-    return draws.groupBy("model", "tree_no", "point").agg(
-        F.sum("weight").alias("weight"),
-        F.sum("total").alias("total"),
+
+    def summed_by_tree(name: str) -> Column:
+        sums = [F.expr(f"sum({name}[{tree}])") for tree in range(trees.GROVE_SIZE)]
+        return F.array(*sums).alias(name)
+
+    return draws.groupBy("model", "grove", "point").agg(
+        summed_by_tree("weights"),
+        summed_by_tree("totals"),
         F.min("low").alias("low"),
         F.max("high").alias("high"),
     )
 
 
-def _tree_key(rows: DataFrame) -> str:
-    return f"model {dict(rows.dtypes)['model']}, tree_no int"
+def _with_model(rows: DataFrame, columns: str) -> str:
+    return f"model {dict(rows.dtypes)['model']}, {columns}"
 
 
 def _step_function(steps: Tree) -> Column:

@@ -7,6 +7,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+# Trees travel in groves of this many, which shares Spark's cost per row and per group among them.
+GROVE_SIZE = 10
+
+_LIST = pa.list_(pa.float64())
+_GROWN = pa.schema({"tree_no": pa.int32(), "max_depth": pa.int32(), "cuts": _LIST, "prices": _LIST})
+
 
 class Tree(NamedTuple):
     """A step function: leaf i covers the values above `cuts[i - 1]` and up to `cuts[i]`."""
@@ -19,6 +25,16 @@ class Tree(NamedTuple):
         return self.prices[np.searchsorted(self.cuts, values)]
 
 
+class _Sample(NamedTuple):
+    """One tree's view of the data, by rising feature value."""
+
+    values: np.ndarray
+    weights: np.ndarray
+    totals: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+
 def trees_of(table: pa.Table) -> list[Tree]:
     """The rows of a table with `cuts` and `prices` lists, in the order of `tree_no`."""
     table = table.sort_by("tree_no")
@@ -41,59 +57,71 @@ def midpoints(points: np.ndarray) -> np.ndarray:
 def resample(
     batches: Iterable[pa.RecordBatch], grid: np.ndarray, trees: int
 ) -> Iterator[pa.RecordBatch]:
-    """Turn counted (model, feature, target) cells into bootstrap sums per tree and grid point.
+    """Turn counted (model, feature, target) cells into bootstrap sums per grove and grid point.
 
     A bootstrap draws each row Poisson(1) times, so a cell of n equal rows is drawn Poisson(n)
     times. Batches that are sorted by model and feature shrink the most.
     """
-    edges = midpoints(grid)
+    edges, groves = midpoints(grid), math.ceil(trees / GROVE_SIZE)
+
+    def by_grove(sums: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, GROVE_SIZE), sums.ravel())
+
     for batch in filter(len, batches):
         points = np.searchsorted(edges, batch["feature"].to_numpy())
         models = batch["model"].dictionary_encode("encode").indices.to_numpy()
         starts = np.flatnonzero(np.diff(points, prepend=-1) | np.diff(models, prepend=-1))
         targets = batch["target"].to_numpy()
-        draws = _poisson(batch["rows"].to_numpy(), _uniforms(batch["hash"].to_numpy(), trees))
-        each_tree = np.repeat(starts, trees)
+        uniforms = _uniforms(batch["hash"].to_numpy(), groves * GROVE_SIZE)
+        draws = _poisson(batch["rows"].to_numpy(), uniforms)
         yield pa.record_batch(
             {
-                "model": batch["model"].take(each_tree),
-                "tree_no": np.tile(np.arange(1, trees + 1, dtype="int32"), len(starts)),
-                "point": points[each_tree].astype("int32"),
-                "weight": np.add.reduceat(draws, starts).ravel(),
-                "total": np.add.reduceat(draws * targets[:, None], starts).ravel(),
-                "low": np.repeat(np.minimum.reduceat(targets, starts), trees),
-                "high": np.repeat(np.maximum.reduceat(targets, starts), trees),
+                "model": batch["model"].take(starts.repeat(groves)),
+                "grove": np.tile(np.arange(groves, dtype="int32"), len(starts)),
+                "point": points[starts].repeat(groves).astype("int32"),
+                "weights": by_grove(np.add.reduceat(draws, starts)),
+                "totals": by_grove(np.add.reduceat(draws * targets[:, None], starts)),
+                "low": np.minimum.reduceat(targets, starts).repeat(groves),
+                "high": np.maximum.reduceat(targets, starts).repeat(groves),
             }
         )
 
 
-def grow(sample: pa.Table, grid: np.ndarray, depths: Sequence[int | None]) -> pa.Table:
-    """One tree for each depth limit, from one tree's bootstrap sums.
-
-    Without a limit there is nothing to search: the tree ends with a leaf per drawn point.
-    """
-    sums = sample.select(["point", "weight", "total", "low", "high"]).sort_by("point")
-    columns = [column.to_numpy().copy() for column in sums.columns]
-    points, weights, totals, lows, highs = columns
-    if not weights.any():
+def grow(sums: pa.Table, grid: np.ndarray, trees: int, depths: Sequence[int | None]) -> pa.Table:
+    """Each tree of one grove at each depth limit, from the grove's bootstrap sums."""
+    sums = sums.sort_by("point")
+    points, lows, highs = [sums[name].to_numpy() for name in ("point", "low", "high")]
+    weights, totals = [
+        sums[name].combine_chunks().flatten().to_numpy().reshape(-1, GROVE_SIZE).T
+        for name in ("weights", "totals")
+    ]
+    numbers = range(sums["grove"][0].as_py() * GROVE_SIZE + 1, trees + 1)
+    grown = []
+    for tree_no, weight, total in zip(numbers, weights, totals):
+        sample = _Sample(grid[points], weight, total, lows, highs)
+        for depth, tree in _pruned(sample, tree_no, depths):
+            grown.append({"tree_no": tree_no, "max_depth": depth, **tree._asdict()})
+    table = pa.Table.from_pylist(grown, _GROWN)
+    return table.add_column(0, "model", pa.repeat(sums["model"][0], len(table)))
+
+
+def _pruned(
+    sample: _Sample, tree_no: int, depths: Sequence[int | None]
+) -> Iterator[tuple[int | None, Tree]]:
+    """Without a depth limit there is nothing to search: each drawn point ends in its own leaf."""
+    drawn = np.flatnonzero(sample.weights)
+    if not len(drawn):
         # From a handful of rows nothing may be drawn at all; such a tree gets a single row.
-        chosen = sample["tree_no"][0].as_py() % len(sample)
-        weights[chosen], totals[chosen] = 1, lows[chosen]
-    points, weights, totals, lows, highs = [column[weights > 0] for column in columns]
-
+        drawn = [tree_no % len(sample.weights)]
+        sample = sample._replace(weights=np.ones_like(sample.weights), totals=sample.lows)
+    values, weights, totals, lows, highs = [column[drawn] for column in sample]
     levels = _cut_levels(weights, totals, max(depth or 0 for depth in depths))
-    grown = []
     for depth in depths:
         is_cut = levels <= (math.inf if depth is None else depth)
         starts = np.flatnonzero(np.append(True, is_cut))
         means = np.add.reduceat(totals, starts) / np.add.reduceat(weights, starts)
         prices = means.clip(np.minimum.reduceat(lows, starts), np.maximum.reduceat(highs, starts))
-        grown.append(Tree(midpoints(grid[points])[is_cut], prices))
-    trees = sample.select(["model", "tree_no"]).take([0] * len(depths))
-    trees = trees.append_column("max_depth", pa.array(depths, pa.int32()))
-    for name, lists in zip(Tree._fields, zip(*grown)):
-        trees = trees.append_column(name, pa.array(lists, pa.list_(pa.float64())))
-    return trees
+        yield depth, Tree(midpoints(values)[is_cut], prices)
 
 
 def _cut_levels(weights: np.ndarray, totals: np.ndarray, max_depth: int) -> np.ndarray:

@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
     }
     session = build_session(settings)
     session.sparkContext.setLogLevel("OFF")

@@ -36,9 +36,10 @@ def brute_force_cuts(x: np.ndarray, y: np.ndarray, depth: int) -> list[float]:
 def test_tree_from_sums_equals_a_tree_from_rows(seed):
     chance = np.random.default_rng(seed)
     grid, points, y = np.arange(60) * 1.5, chance.integers(0, 60, 150), chance.normal(size=150)
-    sums = {"weight": np.bincount(points, minlength=60) * 1.0, "total": np.bincount(points, y, 60)}
-    fixed = {"model": [0] * 60, "tree_no": [1] * 60, "low": [-9.0] * 60, "high": [9.0] * 60}
-    grown = trees.grow(pa.table({"point": np.arange(60), **sums, **fixed}), grid, [1, 3, 30, None])
+    sums = {"weights": np.bincount(points, minlength=60), "totals": np.bincount(points, y, 60)}
+    sums = {name: [[float(x)] * trees.GROVE_SIZE for x in values] for name, values in sums.items()}
+    fixed = {"model": [0] * 60, "grove": [0] * 60, "low": [-9.0] * 60, "high": [9.0] * 60}
+    grown = trees.grow(pa.table({"point": range(60), **sums, **fixed}), grid, 1, [1, 3, 30, None])
     for row, depth in zip(grown.to_pylist(), [1, 3, 30, 60]):
         assert row["cuts"] == brute_force_cuts(grid[points], y, depth)
         leaves = np.searchsorted(row["cuts"], grid[points])
@@ -50,7 +51,7 @@ def test_a_cell_is_drawn_as_often_as_its_rows_would_be(rows):
     grid, hashes = np.arange(500.0), np.random.default_rng(0).integers(-(2**63), 2**63, 500)
     cells = {"model": [0] * 500, "feature": grid, "target": grid, "rows": [rows] * 500}
     (batch,) = trees.resample([pa.record_batch({**cells, "hash": hashes})], grid, 100)
-    draws = batch["weight"].to_numpy()
+    draws = batch["weights"].flatten().to_numpy()
     assert abs(draws.mean() - rows) < 4 * (rows / len(draws)) ** 0.5
     assert draws.var() == pytest.approx(rows, rel=0.04)
     assert (draws == 0).mean() == pytest.approx(np.exp(-rows), abs=0.01)
