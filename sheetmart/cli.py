@@ -56,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("job", choices=jobs(), metavar="job", help="one of the jobs below")
     parser.add_argument("data_dir", help="folder with the landed tables or the workbook folders")
-    parser.add_argument("--output", help="warehouse folder for the tables that the job produces")
+    parser.add_argument("--output", help="warehouse folder; without it no table outlasts the run")
     parser.add_argument("--every", help='keep a stream running at this interval, e.g. "5 minutes"')
     parser.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
     return parser

@@ -136,7 +136,8 @@ class Transaction:
     def merge(self, name: str, rows: DataFrame, key: str, delete: DataFrame | None = None) -> None:
         """Delete the stored rows whose `key` occurs in `rows` or in `delete`, then add `rows`.
 
-        Only the change is written, however large the table is. Keys must not be null.
+        Only the change is written, however large the table is. Keys must not be null, and a
+        transaction merges into a table once.
         """
         if name not in self.tables:
             self.append(name, rows)

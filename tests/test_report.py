@@ -1,6 +1,7 @@
 """The whole program from workbooks to chart data, and its command line."""
 
 import math
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -69,3 +70,8 @@ def test_command_line_stores_the_result_of_a_job_without_outputs(spark, tiny_dir
     assert_same_rows(stored, run_sql(tiny_dir, "price_histogram"))
     with pytest.raises(SystemExit):
         cli.main(["price_histogram", tiny_dir, "--every", "1 minute"])
+
+
+def test_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in cli.jobs() if f"`{name}`" not in readme] == []

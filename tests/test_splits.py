@@ -93,6 +93,12 @@ def test_holdout_of_the_sample_tables_favours_no_group(spark, sample_dir):
     assert pricing.holdout_price_range(spark, sample_dir).first() == (prices.min(), prices.max())
 
 
+def test_scatter_sample_of_few_rows_is_all_of_them(spark, odd_dir, any_size):
+    sample = reports.scatter_sample(spark, odd_dir)
+    expected = run_sql(odd_dir, "select_features")
+    assert_same_rows(sample.select(*expected.column_names), expected)
+
+
 def test_scatter_sample_has_the_distribution_of_all_rows(spark, sample_dir):
     sample = reports.scatter_sample(spark, sample_dir).toPandas()
     rows = run_sql(sample_dir, "select_features").to_pandas()

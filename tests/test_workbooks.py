@@ -262,6 +262,14 @@ def test_stream_logs_each_revenue_file(spark, data_dir, tmp_path):
     assert stored.dropna().count() == sum(line[3] for line in expected)
 
 
+def test_report_on_awkward_files(spark, awkward_dir, as_if_large, tmp_path):
+    summary = workbooks.workbooks_to_report(spark, awkward_dir, tmp_path).first()
+    assert summary[:7] == (1212, 4, 4, -5, 1000, 2, 243)
+    assert summary.r2 > 0.9
+    refused = Warehouse(spark, tmp_path).read("refused_workbooks")
+    assert sorted(row.workbook_id for row in refused.collect()) == [6, 7, 8, 9, 10, 13]
+
+
 def test_refusals_and_misfits_are_reported(spark, awkward_dir, tmp_path):
     workbooks.ingest_revenue_workbooks(spark, awkward_dir, tmp_path)
     warehouse = Warehouse(spark, tmp_path)
