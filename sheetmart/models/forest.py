@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -48,6 +48,11 @@ class Forest:
 
     trees: Sequence[Tree]
 
+    @classmethod
+    def of(cls, grown: DataFrame) -> "Forest":
+        """Load a forest from its table of trees."""
+        return cls(trees_of(grown.toArrow()))
+
     def merged(self) -> Tree:
         """The mean of the trees as a single step function."""
         cuts = np.unique(np.concatenate([tree.cuts for tree in self.trees]))
@@ -70,35 +75,28 @@ class Forest:
 
         return tree_predictions(DURATION)
 
-    def leaves(self, spark: SparkSession) -> DataFrame:
-        """The whole model as a table of duration intervals; null marks an open end."""
-        sizes = [len(tree.prices) for tree in self.trees]
-        starts = np.concatenate([np.append(np.nan, tree.cuts) for tree in self.trees])
-        table = {
-            "tree_no": np.repeat(np.arange(1, len(sizes) + 1, dtype="int32"), sizes),
-            "leaf_no": np.concatenate([np.arange(1, size + 1, dtype="int32") for size in sizes]),
-            "duration_from": pa.array(starts, from_pandas=True),
-            "duration_to": pa.array(np.roll(starts, -1), from_pandas=True),
-            "leaf_price": np.concatenate([tree.prices for tree in self.trees]),
-        }
-        return spark.createDataFrame(pa.table(table))
 
-    @classmethod
-    def from_leaves(cls, leaves: DataFrame) -> "Forest":
-        """Load a forest from the table that `leaves` gave."""
-        table = leaves.toArrow().sort_by([("tree_no", "ascending"), ("leaf_no", "ascending")])
-        firsts = np.flatnonzero(table["leaf_no"].to_numpy() == 1)[1:]
-        ends = np.split(table["duration_to"].to_numpy(), firsts)
-        prices = np.split(table["leaf_price"].to_numpy(), firsts)
-        return cls([Tree(cuts[:-1], values) for cuts, values in zip(ends, prices)])
-
-
-def fit_forest(
-    rows: DataFrame, settings: ForestSettings = ForestSettings(), grid: np.ndarray | None = None
-) -> Forest:
-    """Train one forest on all of the rows. Passing their `duration_grid` saves a scan."""
-    grid = duration_grid(rows, settings) if grid is None else grid
-    return Forest(trees_of(grow_trees(rows, grid, settings).toArrow()))
+def fit_trees(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Train one forest and give it as a table with a row per tree, ready to be stored."""
+    grown = grow_trees(rows, duration_grid(rows, settings), settings)
+    return grown.select("tree_no", "cuts", "prices")
+
+
+def fit_forest(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
+    """Train one forest, ready to predict."""
+    return Forest.of(fit_trees(rows, settings))
+
+
+def leaves_of(grown: DataFrame) -> DataFrame:
+    """Every leaf of a table of trees as a duration interval; null marks an open end."""
+    place = F.col("place")
+    return grown.select("*", F.posexplode("prices").alias("place", "leaf_price")).select(
+        "tree_no",
+        (place + 1).alias("leaf_no"),
+        F.get("cuts", place - 1).alias("duration_from"),
+        F.get("cuts", place).alias("duration_to"),
+        "leaf_price",
+    )
 
 
 def collect_forests(grown: DataFrame, by: str) -> dict[int, Forest]:

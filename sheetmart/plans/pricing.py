@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.functions.metrics import exact_mean, mean_squared_error, r2_score, squared
-from sheetmart.models.forest import Forest, ForestSettings, fit_forest
+from sheetmart.models.forest import Forest, ForestSettings, fit_forest, fit_trees
 from sheetmart.operators.joins import balanced_join
 from sheetmart.operators.sizes import measured
 from sheetmart.operators.splits import train_test_split
@@ -98,14 +98,13 @@ def growth_curve(rows: DataFrame, forest: Forest) -> DataFrame:
 
 
 def train_and_save(warehouse: Warehouse, master: Master) -> None:
-    """Train the forest on the rows outside the holdout and store it as its table of leaves."""
-    forest = fit_forest(training(split_examples(master)))
+    """Train the forest on the rows outside the holdout and store its trees."""
     with warehouse.transaction() as draft:
-        draft.replace(MODEL_TABLE, forest.leaves(warehouse.spark))
+        draft.replace(MODEL_TABLE, fit_trees(training(split_examples(master))))
 
 
 def saved_forest(warehouse: Warehouse, master: Master) -> Forest:
     """Load the stored forest. A warehouse without one gets it from `train_and_save` first."""
     if MODEL_TABLE not in warehouse.tables:
         train_and_save(warehouse, master)
-    return Forest.from_leaves(warehouse.read(MODEL_TABLE))
+    return Forest.of(warehouse.read(MODEL_TABLE))

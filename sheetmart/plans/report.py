@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmart.models.forest import fit_forest
+from sheetmart.models.forest import Forest, fit_trees
 from sheetmart.operators.columns import stacked
 from sheetmart.operators.splits import train_test_split
 from sheetmart.plans.charts import chart_tables
@@ -65,8 +65,8 @@ def _star(draft: Transaction) -> None:
 def _model(draft: Transaction) -> None:
     facts = draft.read("fact").select(*SOURCE_ORDER, DURATION, PRICE)
     split = train_test_split(facts, SOURCE_ORDER)
-    forest = fit_forest(training(split))
-    draft.replace(MODEL_TABLE, forest.leaves(facts.sparkSession))
+    draft.replace(MODEL_TABLE, fit_trees(training(split)))
+    forest = Forest.of(draft.read(MODEL_TABLE))
     draft.replace("holdout_predictions", with_predictions(holdout(split), forest))
     draft.replace("model_scores", model_scores(split, draft.read("holdout_predictions")))
 

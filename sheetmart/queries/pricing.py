@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetmart.models.bands import price_bands
 from sheetmart.models.baseline import leave_one_out_scores
-from sheetmart.models.forest import fit_forest
+from sheetmart.models.forest import fit_forest, leaves_of
 from sheetmart.operators.cleaning import impute_numeric
 from sheetmart.operators.summaries import value_range
 from sheetmart.plans import experiments, pricing
@@ -61,10 +61,10 @@ def price_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_random_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train the forest and save it as `price_forest`, a table of each tree's duration bands."""
+    """Train the forest, save it as `price_forest` and list its leaves as duration intervals."""
     warehouse = Warehouse(spark, output_dir)
     pricing.train_and_save(warehouse, Master.read(spark, data_dir))
-    return warehouse.read(pricing.MODEL_TABLE)
+    return leaves_of(warehouse.read(pricing.MODEL_TABLE))
 
 
 def predict_holdout_prices(spark: SparkSession, data_dir: str) -> DataFrame:

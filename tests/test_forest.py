@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from sheetmart.functions.metrics import r2_score
 from sheetmart.models import trees
-from sheetmart.models.forest import Forest, ForestSettings, fit_forest
+from sheetmart.models.forest import Forest, ForestSettings, fit_forest, fit_trees, leaves_of
 from sheetmart.schema import DURATION, PRICE
+from sheetmart.sources.scratch import materialize
 from tests.support.results import assert_same_rows
 
 
@@ -61,12 +62,12 @@ def test_forest_depends_on_the_seed_but_not_on_partitions(spark, configure):
     chance = np.random.default_rng(0)
     rows = examples(spark, chance.integers(0, 200, 3000), chance.integers(0, 9, 3000))
     settings = ForestSettings(trees=5, max_points=50)
-    leaves = fit_forest(rows, settings).leaves(spark)
+    leaves = leaves_of(materialize(fit_trees(rows, settings)))
     assert leaves.groupBy("tree_no").sum("leaf_price").drop("tree_no").distinct().count() == 5
     configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
-    assert_same_rows(fit_forest(rows.repartition(7), settings).leaves(spark), leaves)
-    other = fit_forest(rows, ForestSettings(trees=5, max_points=50, seed=1)).leaves(spark)
+    assert_same_rows(leaves_of(fit_trees(rows.repartition(7), settings)), leaves)
+    other = leaves_of(fit_trees(rows, ForestSettings(trees=5, max_points=50, seed=1)))
     assert not other.exceptAll(leaves).isEmpty()
 
 
@@ -90,9 +91,9 @@ def test_tiny_input_gives_all_trees_and_exact_constant_predictions(spark, durati
 
 def test_saving_and_loading_changes_no_prediction(spark):
     chance = np.random.default_rng(0)
-    forest = fit_forest(examples(spark, chance.uniform(size=80), chance.uniform(size=80)))
-    loaded = Forest.from_leaves(forest.leaves(spark).repartition(4))
-    assert all(map(np.array_equal, loaded.merged(), forest.merged()))
+    grown = fit_trees(examples(spark, chance.uniform(size=80), chance.uniform(size=80)))
+    loaded = Forest.of(materialize(grown.repartition(4)))
+    assert all(map(np.array_equal, loaded.merged(), Forest.of(grown).merged()))
 
 
 @pytest.mark.parametrize(("durations", "prices"), [([], []), ([np.inf], [1]), ([1], [np.nan])])
