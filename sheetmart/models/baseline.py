@@ -12,41 +12,45 @@ from sheetmart.sources.scratch import materialize
 def leave_one_out_scores(rows: DataFrame, by: str) -> DataFrame:
     """Error and R squared of the yardstick per value of `by` and, where that is null, overall.
 
-    A row whose duration is unique is predicted by all other rows. Leaving a row out of a pool of n
-    stretches its distance from the pool's mean by n / (n - 1), so one aggregate of the rows is
-    enough and no prediction is ever computed.
+    One aggregate of the rows is enough, and no prediction is ever computed. Its cells have a null
+    in each column that they span, so neither `by` nor the duration may have gaps.
     """
-    cells = rows.groupingSets([[by, DURATION], [DURATION], [by], []], by, DURATION).agg(
+    cells = rows.cube(by, DURATION).agg(
         F.count("*").alias("rows"),
         exact_mean(PRICE).alias("mean"),
         F.var_pop(PRICE).alias("variance"),
         F.min(PRICE).alias("low"),
         F.max(PRICE).alias("high"),
     )
-    cells = materialize(cells)
-    has_group, has_duration = F.col(by).isNotNull(), F.col(DURATION).isNotNull()
-    everyone = cells.where(~has_group & ~has_duration).first()
-    if everyone is None or everyone.rows < 2:
-        raise ValueError("leaving one row out needs at least two rows")
-
-    pools = cells.where(~has_group & (F.col("rows") > 1)).select(
-        DURATION, F.col("rows").alias("pool_rows"), F.col("mean").alias("pool_mean")
-    )
-    pooled = balanced_join(cells, pools, DURATION, left_id=by)
-    pool_rows = F.coalesce("pool_rows", F.lit(everyone.rows))
-    offset = F.col("mean") - F.coalesce("pool_mean", F.lit(everyone.mean))
-    stretch = pool_rows / (pool_rows - 1)
-    errors = F.col("rows") * (F.col("variance") + squared(offset)) * squared(stretch)
+    groups = _with_squared_errors(materialize(cells), by).groupBy(by)
+    spans_durations = F.col(DURATION).isNull()
 
     def of_group(name: str) -> Column:
-        return F.max(F.when(~has_duration, F.col(name)))
+        return F.max(F.when(spans_durations, F.col(name)))
 
-    mse = F.sum(F.when(has_duration, errors)) / of_group("rows")
+    mse = F.sum(F.when(~spans_durations, F.col("squared_errors"))) / of_group("rows")
     is_constant = of_group("low") == of_group("high")
-    return pooled.groupBy(by).agg(
+    return groups.agg(
         of_group("rows").alias("row_count"),
         mse.alias("mse"),
         r2_from(mse, of_group("variance"), of_group("rows"), is_constant).alias("r2"),
         of_group("low").alias("actual_min"),
         of_group("high").alias("actual_max"),
     )
+
+
+def _with_squared_errors(cells: DataFrame, by: str) -> DataFrame:
+    """Add the sum of the squared errors of each cell's rows.
+
+    A row's pool is all rows of its duration or, if it is alone there, all rows. Leaving it out of a
+    pool of n stretches its distance from the pool's mean by n / (n - 1).
+    """
+    pools = cells.where(F.col(by).isNull() & (F.col("rows") > 1)).select(DURATION, "rows", "mean")
+    everyone = pools.where(F.col(DURATION).isNull()).first()
+    if everyone is None:
+        raise ValueError("leaving one row out needs at least two rows")
+    pools = pools.toDF(DURATION, "pool_rows", "pool_mean")
+    size = F.coalesce("pool_rows", F.lit(everyone.rows))
+    offset = F.col("mean") - F.coalesce("pool_mean", F.lit(everyone.mean))
+    errors = F.col("rows") * (F.col("variance") + squared(offset)) * squared(size / (size - 1))
+    return balanced_join(cells, pools, DURATION, left_id=by).withColumn("squared_errors", errors)

@@ -6,8 +6,9 @@ possible, the warehouse also keeps the current `profiles` and each revenue line'
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,18 +84,20 @@ def apply_edits(
 
     For each table named in `log_changes`, the rows that change are stored as `<table>_changes`.
     """
-    edits = {"revenue_edits": revenue_edits, "profiles": profile_edits}
+    feeds = {"revenue_edits": revenue_edits, "profiles": profile_edits}
     with warehouse.transaction() as draft:
-        for name, rows in edits.items():
+        for name, rows in feeds.items():
             if rows is not None:
                 draft.merge(name, newer_edits(rows, warehouse.read(name)), "row_id")
-        _, edited_lines = draft.before_and_after("revenue_edits")
-        former_profiles, edited_profiles = draft.before_and_after("profiles")
+        _, revenue_lines = draft.before_and_after("revenue_edits")
+        edits = _Edits(warehouse, revenue_lines, *draft.before_and_after("profiles"))
         is_logged = all(f"{name}_changes" in warehouse.tables for name in log_changes)
-        if is_logged and edited_lines.isEmpty() and edited_profiles.isEmpty():
+        if is_logged and edits.revenue_lines.isEmpty() and edits.new_profiles.isEmpty():
             draft.discard()
             return
-        _merge_edits(warehouse, draft, edited_lines, users_of(former_profiles, edited_profiles))
+        edits.merge_facts(draft)
+        edits.merge_users(draft)
+        edits.merge_products(draft)
         draft.progress["edited"] = True
         for name in log_changes:
             values = [column for column in STAR_TABLES[name] if column not in ROW_KEYS[name]]
@@ -134,36 +137,57 @@ def _next_load(
     draft.merge("dim_product", products, "product_category")
 
 
-def _merge_edits(
-    warehouse: Warehouse, draft: Transaction, edited_lines: DataFrame, reprofiled: DataFrame
-) -> None:
-    purchases, profiles = purchases_of(edited_lines), draft.read("profiles")
-    reprofiled = _stored_users(warehouse, reprofiled)
-    edited = edited_lines.select(F.col("row_id").alias("revenue_row_id"))
-
-    def touched(rows: DataFrame) -> DataFrame:
-        return rows.join(edited, "revenue_row_id", "left_semi")
-
-    def untouched(rows: DataFrame) -> DataFrame:
-        return rows.join(edited, "revenue_row_id", "left_anti")
-
-    def remaining_facts(keys: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class _Edits:
+    """Fresh edits, and what they mean for each table of the star that `warehouse` still holds."""
+
+    warehouse: Warehouse
+    revenue_lines: DataFrame
+    old_profiles: DataFrame
+    new_profiles: DataFrame
+
+    def merge_facts(self, draft: Transaction) -> None:
+        """Facts depend on a profile's owner and duration only; other edits leave them alone."""
+        versions = stacked([self.old_profiles, self.new_profiles])
+        differing = versions.groupBy("row_id", "user_id", DURATION).count().where("count = 1")
+        users = _stored_users(self.warehouse, users_of(differing))
+        outdated = self._untouched(_stored_purchases(self.warehouse, users))
+        facts = _facts(self._purchases.unionByName(outdated), draft.read("profiles"))
+        draft.merge("fact", facts, "revenue_row_id", delete=self._row_ids)
+
+    def merge_products(self, draft: Transaction) -> None:
+        """Only a category whose first row was edited looks through the facts for its next one."""
+        stored = self.warehouse.read("dim_product")
+        orphans = self._touched(stored).select("product_category")
+        products = _products(self._untouched(stored), self._remaining(orphans), self._purchases)
+        draft.merge("dim_product", products, "product_category", delete=orphans)
+
+    def merge_users(self, draft: Transaction) -> None:
+        """Users join with a purchase, leave with their last one, and follow their profiles."""
+        at_risk = measured(users_of(self.warehouse.read("fact", self._touched)))
+        leavers = measured(at_risk.join(users_of(self._remaining(at_risk)), "user_id", "left_anti"))
+        reprofiled = _stored_users(self.warehouse, users_of(self.old_profiles, self.new_profiles))
+        buyers = users_of(self._purchases, reprofiled.join(leavers, "user_id", "left_anti"))
+        draft.merge("dim_user", _users(buyers, draft.read("profiles")), "user_id", delete=leavers)
+
+    @cached_property
+    def _purchases(self) -> DataFrame:
+        return purchases_of(self.revenue_lines)
+
+    @cached_property
+    def _row_ids(self) -> DataFrame:
+        return self.revenue_lines.select(F.col("row_id").alias("revenue_row_id"))
+
+    def _touched(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._row_ids, "revenue_row_id", "left_semi")
+
+    def _untouched(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._row_ids, "revenue_row_id", "left_anti")
+
+    def _remaining(self, keys: DataFrame) -> DataFrame:
+        """The stored facts with one of these keys whose revenue line was not edited."""
         has_key = partial(matching, keys=keys, row_id="revenue_row_id")
-        return untouched(warehouse.read("fact", has_key))
-
-    rejoined = purchases.unionByName(untouched(_stored_purchases(warehouse, reprofiled)))
-    draft.merge("fact", _facts(rejoined, profiles), "revenue_row_id", delete=edited)
-
-    # Only a category whose first row was edited has to look through the facts for its next one.
-    stored = warehouse.read("dim_product")
-    orphans = touched(stored).select("product_category")
-    products = _products(untouched(stored), remaining_facts(orphans), purchases)
-    draft.merge("dim_product", products, "product_category", delete=orphans)
-
-    at_risk = measured(users_of(warehouse.read("fact", touched)))
-    leavers = measured(at_risk.join(users_of(remaining_facts(at_risk)), "user_id", "left_anti"))
-    buyers = users_of(purchases, reprofiled.join(leavers, "user_id", "left_anti"))
-    draft.merge("dim_user", _users(buyers, profiles), "user_id", delete=leavers)
+        return self._untouched(self.warehouse.read("fact", has_key))
 
 
 def _revenue_lines(revenue: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from importlib.resources import files
 
 def statement(name: str) -> str:
     """The complete SQL for one job: the shared definitions followed by its own file."""
-    folder = files(__name__)
-    return f"{(folder / '_shared.sql').read_text()}FROM (\n{(folder / f'{name}.sql').read_text()})"
+    shared, own = [(files(__name__) / f"{part}.sql").read_text() for part in ("_shared", name)]
+    return f"{shared}SELECT * FROM (\n{own})"
 
 
 def statement_names() -> list[str]:

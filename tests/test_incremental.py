@@ -1,10 +1,11 @@
 """A star that is grown and edited step by step equals one that is rebuilt, also after stops."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from sheetmart.plans import incremental
 from sheetmart.queries import incremental as jobs
-from sheetmart.schema import STAR_TABLES
+from sheetmart.schema import FACT_COLUMNS, STAR_TABLES
 from sheetmart.sources.tables import read_sources, read_table
 from sheetmart.sources.warehouse import Warehouse
 from tests.support.results import assert_same_rows, run_sql
@@ -68,3 +69,13 @@ def test_merge_writes_only_the_rows_it_changes(spark, sample_dir, tmp_path):
     incremental.apply_edits(warehouse, read_table(spark, sample_dir, "revenue_updates"))
     (folder,) = warehouse.tables["fact"].merged
     assert spark.read.parquet(f"{tmp_path}/{folder}").count() < warehouse.read("fact").count() / 10
+
+
+def test_editing_an_attribute_rewrites_no_facts(spark, odd_dir, tmp_path):
+    (revenue, profiles), warehouse = read_sources(spark, odd_dir), Warehouse(spark, tmp_path)
+    incremental.create_star(warehouse, revenue, profiles)
+    moves = profiles.withColumns({"update_id": F.col("row_id"), "region": F.lit("South")})
+    incremental.apply_edits(warehouse, profile_edits=moves)
+    assert_same_rows(warehouse.read("fact").select(*FACT_COLUMNS), run_sql(odd_dir, "fact_table"))
+    assert spark.read.parquet(f"{tmp_path}/{warehouse.tables['fact'].merged[0]}").isEmpty()
+    assert {user.region for user in warehouse.read("dim_user").collect()} == {"South", "Unknown"}
