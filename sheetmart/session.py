@@ -1,10 +1,11 @@
 """The Spark session that the jobs are tuned for, and ways to run code through it."""
 
+import pickle
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from types import ModuleType
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -40,3 +41,18 @@ def in_parallel(spark: SparkSession, *actions: Callable) -> list:
 def ship_with_tasks(module: ModuleType) -> None:
     """Send a module's code along with the tasks that use it, so executors need no installation."""
     cloudpickle.register_pickle_by_value(module)
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of a shipped module. Each Python worker unpacks it once and keeps it."""
+    return spark.sparkContext.broadcast(_Packed(value))
+
+
+class _Packed:
+    """Unpickles as its value. Spark's own pickling would only name the value's class."""
+
+    def __init__(self, value: object) -> None:
+        self._content = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._content,)

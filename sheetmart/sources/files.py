@@ -22,6 +22,10 @@ class SharedPath:
         """Whether a file or folder of this name exists."""
         return self._system.exists(self._path)
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, as other libraries and machines need it."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def read_text(self) -> str:
         """The whole content of a small UTF-8 file."""
         stream = self._system.open(self._path)

@@ -1,6 +1,6 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetmart.sources.files import TemporaryFolder
 
+SCRATCH_VARIABLE = "SHEETMART_SCRATCH_DIR"
+
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -44,13 +46,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if context.master.startswith("local"):
-        return tempfile.gettempdir()
-    raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    """The checkpoint folder; where none is set, the folder that the caller or Spark SQL names."""
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or os.environ.get(SCRATCH_VARIABLE)
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+    return root.rstrip("/")
 
 
 @cache
