@@ -46,13 +46,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    """The checkpoint folder; where none is set, the folder that the caller or Spark SQL names."""
-    root = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or os.environ.get(SCRATCH_VARIABLE)
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    """The checkpoint folder. Only a local session may do without, and name another folder."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and context.master.startswith("local"):
+        root = os.environ.get(SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 

@@ -11,7 +11,7 @@ from tests.support import tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": os.environ.get("TEST_SPARK_MASTER", "local[*]"),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
