@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.llm.batches import Batches
-from sheetmart.operators.ranking import with_running_sum
+from sheetmart.operators.sequences import along_order
 from sheetmart.sources.scratch import materialize
 
 # Points find their source by an equi-join on cells of 2^12 neighbouring points.
@@ -30,7 +30,8 @@ def source_schedule(sources: DataFrame) -> DataFrame:
     sources = sources.where("blocks > 0").select("source_no", "blocks")
     total = sources.agg(F.sum("blocks")).first()[0] or 0
     digits = max(total - 1, 0).bit_length()
-    shares = with_running_sum(sources, ["source_no"], "blocks", "high")
+    shares = along_order(sources, [], ["source_no"], sums=["blocks"])
+    shares = shares.withColumnRenamed("blocks_so_far", "high")
     shares = shares.withColumn("low", F.col("high") - F.col("blocks"))
     cells = F.sequence(F.shiftright("low", _CELL_BITS), F.shiftright(F.col("high") - 1, _CELL_BITS))
     shares = materialize(shares.withColumn("cell", F.explode(cells)))
