@@ -40,8 +40,12 @@ class PivotIndex:
     seed: int = 42
 
     def permutations(self, vectors: np.ndarray) -> np.ndarray:
-        """The `nearest` pivots of each row, nearest first."""
-        shape = self.pivots, vectors.shape[1]
+        """The `nearest` pivots of each row, nearest first.
+
+        Short vectors get fewer pivots, which would otherwise lie closer together than linked pairs.
+        """
+        length = vectors.shape[1]
+        shape = max(self.nearest, min(self.pivots, 8 << length // 2)), length
         pivots = _unit(np.random.default_rng(self.seed).standard_normal(shape)).astype(np.float32)
         found = []
         for rows in np.array_split(vectors, len(vectors) * self.pivots // _SCORES_AT_ONCE + 1):
