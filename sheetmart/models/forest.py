@@ -1,214 +1,133 @@
-"""The price forest on session duration, trained by aggregation instead of a pass per tree level.
+"""The price forest on session duration, with trees grown in full and kept as a table of leaves.
 
-A regression tree on one feature needs only a weight and a price sum per feature value. So Spark
-counts the rows per (duration, price), draws the bootstrap weights of all trees from these counts,
-and sums them per tree and grid point. Each tree is then grown from at most `max_points` sums.
-Any number of forests, such as one per fold or category, train in the same two scans.
+A full regression tree on one feature ends with a leaf for every value that its sample drew, cut
+midway to the drawn neighbours. So there is nothing to search: Spark sums the bootstrap draws per
+tree and duration and looks up each duration's neighbours. Any number of forests, such as one per
+fold or category, train in the same scan, and no task or driver needs all durations.
 """
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from sheetmart.models import trees
-from sheetmart.models.trees import Tree, grow, mean_prediction, midpoints, resample, trees_of
-from sheetmart.schema import DURATION, PREDICTED, PRICE, SEED
-from sheetmart.session import ship_with_tasks
+from sheetmart.models.bootstrap import ForestSettings, cells_of, sums_by_duration
+from sheetmart.operators.joins import balanced_join
+from sheetmart.operators.sequences import along_order
+from sheetmart.operators.sizes import fits_broadcast
+from sheetmart.schema import DURATION, PREDICTED
+from sheetmart.sources.scratch import materialize
 
-ship_with_tasks(trees)
-
-SUM_COLUMNS = (
-    "grove int, point int, weights array<double>, totals array<double>, low double, high double"
-)
-
-
-@dataclass(frozen=True)
-class ForestSettings:
-    """Trees are grown in full unless `max_depth` is set.
-
-    Splits are exact for up to `max_points` distinct durations. Beyond that every row still trains,
-    but at the nearest of so many durations.
-    """
-
-    trees: int = 100
-    seed: int = SEED
-    max_depth: int | None = None
-    max_points: int = 4096
+LEAF_COLUMNS = ("tree_no", "leaf_no", "duration_from", "duration_to", "leaf_price")
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A trained forest. Its size is bounded by its settings, whatever it was trained on."""
-
-    trees: Sequence[Tree]
-
-    @classmethod
-    def of(cls, grown: DataFrame) -> "Forest":
-        """Load a forest from its table of trees."""
-        return cls(trees_of(grown.toArrow()))
-
-    def merged(self) -> Tree:
-        """The mean of the trees as a single step function."""
-        cuts = np.unique(np.concatenate([tree.cuts for tree in self.trees]))
-        return Tree(cuts, mean_prediction(self.trees, np.append(cuts, np.inf)))
-
-    def predict(self) -> Column:
-        """The forest's prediction, at the cost of one binary search per row."""
-        return _step_function(self.merged())
-
-    def predict_by_tree(self) -> Column:
-        """An array with each tree's `own` prediction and the `running` mean of the trees so far."""
-        members = self.trees
-
-        @F.arrow_udf("array<struct<own double, running double>>")
-        def tree_predictions(values: pa.Array) -> pa.Array:
-            own = np.column_stack([tree.predict(values.to_numpy()) for tree in members])
-            running = own.cumsum(axis=1) / np.arange(1, len(members) + 1)
-            pairs = pa.StructArray.from_arrays([own.ravel(), running.ravel()], ["own", "running"])
-            return pa.ListArray.from_arrays(np.arange(len(values) + 1) * len(members), pairs)
-
-        return tree_predictions(DURATION)
+    """A trained forest, given by its stored table of leaves."""
+
+    leaves: DataFrame
+
+    def predict(self, rows: DataFrame, row_id: str = "revenue_row_id") -> DataFrame:
+        """The rows with `predicted_price`.
+
+        A forest of a checked size goes to the rows, where it costs one binary search each. A larger
+        one prices their distinct durations, and the result is joined back.
+        """
+        if self._steps is not None:
+            return rows.withColumn(PREDICTED, _step_function(*self._steps))
+        prices = mean_votes(self.votes(rows)).drop("model")
+        return balanced_join(rows, materialize(prices), DURATION, left_id=row_id)
+
+    def votes(self, rows: DataFrame) -> DataFrame:
+        """Each tree's `vote` on each distinct duration of the rows."""
+        return votes_on(*[table.withColumn("model", F.lit(0)) for table in (self.leaves, rows)])
+
+    @cached_property
+    def _steps(self) -> tuple[np.ndarray, np.ndarray] | None:
+        """The mean of the trees as one step function, unless the forest is too large to send."""
+        if not fits_broadcast(self.leaves):
+            return None
+        leaves = self.leaves.toArrow().to_pandas().sort_values("leaf_no")
+        if leaves.empty:
+            raise ValueError("a forest needs rows, all with finite values")
+        ends = np.unique(leaves.duration_to.fillna(np.inf))
+        total, low, high = 0.0, np.inf, -np.inf
+        for _, tree in leaves.groupby("tree_no"):
+            vote = tree.leaf_price.to_numpy()[np.searchsorted(tree.duration_to[:-1], ends)]
+            total, low, high = total + vote, np.minimum(low, vote), np.maximum(high, vote)
+        return ends[:-1], np.clip(total / leaves.tree_no.max(), low, high)
 
 
 def fit_trees(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
-    """Train one forest and give it as a table with a row per tree, ready to be stored."""
-    grown = grow_trees(rows, duration_grid(rows, settings), settings)
-    return grown.select("tree_no", "cuts", "prices")
+    """Train one forest and give its leaves, ready to be stored."""
+    return grow_forests(rows.withColumn("model", F.lit(0)), settings).select(*LEAF_COLUMNS)
 
 
 def fit_forest(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
     """Train one forest, ready to predict."""
-    return Forest.of(fit_trees(rows, settings))
-
-
-def leaves_of(grown: DataFrame) -> DataFrame:
-    """Every leaf of a table of trees as a duration interval; null marks an open end."""
-    place = F.col("place")
-    return grown.select("*", F.posexplode("prices").alias("place", "leaf_price")).select(
-        "tree_no",
-        (place + 1).alias("leaf_no"),
-        F.get("cuts", place - 1).alias("duration_from"),
-        F.get("cuts", place).alias("duration_to"),
-        "leaf_price",
-    )
+    return Forest(materialize(fit_trees(rows, settings)))
 
 
-def collect_forests(grown: DataFrame, by: str) -> dict[int, Forest]:
-    """The forests in a result of `grow_trees`, for a column `by` with a few known values."""
-    table = grown.toArrow()
-    keys = table[by].to_numpy()
-    return {int(key): Forest(trees_of(table.filter(keys == key))) for key in np.unique(keys)}
+def grow_forests(rows: DataFrame, settings: ForestSettings) -> DataFrame:
+    """The leaves of a forest for each integer `model` of the rows.
 
-
-def duration_grid(rows: DataFrame, settings: ForestSettings) -> np.ndarray:
-    """The sorted durations between which trees may cut.
-
-    If there are too many, a seeded lottery in which each has a ticket per row chooses them. Unlike
-    a quantile sketch, it gives the same grid however the rows are partitioned.
+    A leaf covers the durations above `duration_from` and up to `duration_to`; null is an open end.
     """
-    lot = F.pmod(F.xxhash64(F.lit(settings.seed), DURATION), 2**53) / F.col("count")
-    winners = rows.groupBy(DURATION).count().orderBy(lot, DURATION).limit(settings.max_points)
-    grid = np.sort(winners.toArrow()[DURATION].to_numpy())
-    if not len(grid) or not np.isfinite(grid).all():
-        raise ValueError("a forest needs rows, all with a finite duration")
-    return grid
-
-
-def nearest_point(grid: np.ndarray) -> Column:
-    """The grid's duration that is closest to a row's; the lower one on ties."""
-    return _step_function(Tree(midpoints(grid), grid))
-
-
-def grow_trees(
-    rows: DataFrame, grid: np.ndarray, settings: ForestSettings, depths: Sequence[int] = ()
-) -> DataFrame:
-    """Train forests, giving a row per `model`, `tree_no` and `max_depth`.
-
-    If the rows have a `model` column, each of its values gets a forest; if they have `copies`, each
-    counts that often. Several `depths` cost no more than one: they are cuts through the same trees.
-    """
-    sums = _bootstrap_sums(rows, grid, settings)
-    count, depths = settings.trees, depths or [settings.max_depth]
-    return sums.groupBy("model", "grove").applyInArrow(
-        lambda grove: grow(grove, grid, count, depths),
-        _with_model(sums, "tree_no int, max_depth int, cuts array<double>, prices array<double>"),
+    sums = sums_by_duration(cells_of(rows, ["model", DURATION], settings.seed), settings.trees)
+    is_drawn = F.col("weight") > 0
+    marks = {"drawn": F.when(is_drawn, F.col(DURATION)), "leaves": is_drawn.cast("int")}
+    sums = sums.withColumns({**marks, "durations": F.lit(1)})
+    placed = along_order(sums, ["model", "tree_no"], [DURATION], ["leaves", "durations"], ["drawn"])
+    # From a handful of rows nothing may be drawn at all; such a tree gets a single row.
+    stands_in = (F.col("durations_so_far") == 1) & F.col("next_drawn").isNull()
+    price = F.least("high", F.greatest("low", F.try_divide("total", "weight")))
+    return placed.where(is_drawn | stands_in).select(
+        "model",
+        "tree_no",
+        F.greatest("leaves_so_far", F.lit(1)).cast("int").alias("leaf_no"),
+        midpoint(F.col("previous_drawn"), F.col(DURATION)).alias("duration_from"),
+        midpoint(F.col(DURATION), F.col("next_drawn")).alias("duration_to"),
+        price.alias("leaf_price"),
     )
 
 
-def predict_by_choice(forests: Mapping[int, Forest], choice: str) -> Column:
-    """The prediction of the forest whose key is in the column `choice`."""
-    merged = {key: forest.merged() for key, forest in forests.items()}
+def votes_on(leaves: DataFrame, points: DataFrame) -> DataFrame:
+    """For each distinct `model` and duration of the points, the `vote` of each of its trees.
 
-    @F.arrow_udf(DoubleType())
-    def look_up(choices: pa.Array, durations: pa.Array) -> pa.Array:
-        choices, durations = choices.to_numpy(), durations.to_numpy()
-        prices = np.full(len(durations), np.nan)
-        for key, steps in merged.items():
-            prices[choices == key] = steps.predict(durations[choices == key])
-        return pa.array(prices)
-
-    return look_up(choice, DURATION)
-
-
-def predict_by_model(grown: DataFrame, points: DataFrame) -> DataFrame:
-    """Add each `model`'s own `predicted_price` to its points, or null if it has no forest.
-
-    No forest leaves the executors, so there may be any number of them. A model's points meet its
-    trees in one task: aggregate rows by `nearest_point` first, which bounds their number.
+    Sorted among a tree's stored leaves, a duration comes right after the leaf that covers it.
     """
+    (trees,) = leaves.agg(F.max("tree_no")).first()
+    tree_no = F.explode(F.sequence(F.lit(1), F.lit(trees or 1))).alias("tree_no")
+    asked = points.select("model", DURATION).dropna().distinct().select("*", tree_no)
+    start = F.coalesce("duration_from", F.lit(-np.inf))
+    # A duration that equals a cut belongs to the leaf before, unless there is none.
+    turn = F.when(F.col("duration_from").isNull(), -1).otherwise(1)
+    starts = leaves.select("model", start, "tree_no", turn, "leaf_price")
+    mixed = asked.withColumns({"turn": F.lit(0), "price": F.lit(None)}).union(starts)
+    placed = along_order(mixed, ["model", "tree_no"], [DURATION, "turn"], neighbours=["price"])
+    vote = F.col("previous_price").alias("vote")
+    return placed.where("turn = 0").select("model", DURATION, "tree_no", vote)
 
-    def predict(members: pa.Table, places: pa.Table) -> pa.Table:
-        if not len(members):
-            return places.append_column(PREDICTED, pa.nulls(len(places), pa.float64()))
-        prices = mean_prediction(trees_of(members), places[DURATION].to_numpy())
-        return places.append_column(PREDICTED, pa.array(prices))
-
-    schema = StructType([*points.schema, StructField(PREDICTED, DoubleType())])
-    return grown.groupBy("model").cogroup(points.groupBy("model")).applyInArrow(predict, schema)
-
-
-def _bootstrap_sums(rows: DataFrame, grid: np.ndarray, settings: ForestSettings) -> DataFrame:
-    """Per model, grove and grid point: each tree's drawn rows and price total, and the range."""
-    model = F.col("model") if "model" in rows.columns else F.lit(0)
-    copies = F.col("copies") if "copies" in rows.columns else F.lit(1)
-    is_finite = (F.abs(DURATION) < np.inf) & (F.abs(PRICE) < np.inf)
-    price = F.when(is_finite, F.col(PRICE)).otherwise(F.raise_error("a forest needs finite values"))
-    cells = (
-        rows.groupBy(model.alias("model"), F.col(DURATION).alias("feature"), price.alias("target"))
-        .agg(F.sum(copies).alias("rows"))
-        .withColumn("hash", F.xxhash64(F.lit(settings.seed), "model", "feature", "target"))
-    )
-    draws = cells.sortWithinPartitions("model", "feature").mapInArrow(
-        partial(resample, grid=grid, trees=settings.trees),
-        _with_model(cells, SUM_COLUMNS),
-    )
 
-    def summed_by_tree(name: str) -> Column:
-        sums = [F.expr(f"sum({name}[{tree}])") for tree in range(trees.GROVE_SIZE)]
-        return F.array(*sums).alias(name)
-
-    return draws.groupBy("model", "grove", "point").agg(
-        summed_by_tree("weights"),
-        summed_by_tree("totals"),
-        F.min("low").alias("low"),
-        F.max("high").alias("high"),
-    )
+def mean_votes(votes: DataFrame) -> DataFrame:
+    """The trees' mean, kept between their extremes so that rounding cannot leave the range."""
+    mean = F.least(F.max("vote"), F.greatest(F.min("vote"), F.avg("vote")))
+    return votes.groupBy("model", DURATION).agg(mean.alias(PREDICTED))
 
 
-def _with_model(rows: DataFrame, columns: str) -> str:
-    return f"model {dict(rows.dtypes)['model']}, {columns}"
+def midpoint(lower: Column, upper: Column) -> Column:
+    """A cut between two values: at or above the lower, below the upper. Null if either is."""
+    middle = lower / 2 + upper / 2
+    return F.when(middle >= upper, lower).otherwise(middle)
 
 
-def _step_function(steps: Tree) -> Column:
-    @F.arrow_udf(DoubleType())
+def _step_function(cuts: np.ndarray, prices: np.ndarray) -> Column:
+    @F.arrow_udf("double")
     def look_up(durations: pa.Array) -> pa.Array:
         values = durations.to_numpy(zero_copy_only=False)
-        return pa.array(steps.predict(values), mask=np.isnan(values))
+        return pa.array(prices[np.searchsorted(cuts, values)], mask=np.isnan(values))
 
     return look_up(DURATION)

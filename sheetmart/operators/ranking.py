@@ -66,23 +66,6 @@ def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str)
     return numbered.withColumn(name, F.col("_id") + F.col("_offset")).drop(*ids, "_offset")
 
 
-def with_running_sum(
-    rows: DataFrame, order: Sequence[Column | str], value: str, name: str
-) -> DataFrame:
-    """Sum `value` up to and including each row of a total order, without one task seeing all."""
-    rows = measured(rows)
-    if fits_broadcast(rows):
-        return rows.withColumn(name, F.sum(value).over(Window.orderBy(*order)))
-    ranged = materialize(rows.orderBy(*order).withColumn("_range", F.spark_partition_id()))
-    ranges = ranged.groupBy("_range").agg(F.sum(value).alias("total"))
-    # There is one row per shuffle partition in this window and in the broadcast.
-    before = F.sum("total").over(Window.orderBy("_range")) - F.col("total")
-    offsets = F.broadcast(ranges.select("_range", before.alias("_before")))
-    within = F.sum(value).over(Window.partitionBy("_range").orderBy(*order))
-    summed = ranged.join(offsets, "_range").withColumn(name, F.col("_before") + within)
-    return summed.drop("_range", "_before")
-
-
 def head(rows: DataFrame, order: Sequence[Column | str], count: int = 5) -> DataFrame:
     """The first `count` rows in the given order, with their place in `line_no`."""
     first = rows.orderBy(*order).limit(count)

@@ -1,12 +1,11 @@
 """The price model's life: split the facts, train, save, predict and score."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetmart.functions.metrics import exact_mean, mean_squared_error, r2_score, squared
-from sheetmart.models.forest import Forest, ForestSettings, fit_forest, fit_trees
-from sheetmart.operators.joins import balanced_join
-from sheetmart.operators.sizes import measured
+from sheetmart.functions.metrics import exact_mean, mean_squared_error, r2_from, r2_score, squared
+from sheetmart.models.bootstrap import ForestSettings
+from sheetmart.models.forest import Forest, fit_forest, fit_trees
 from sheetmart.operators.splits import train_test_split
 from sheetmart.plans.master import Master
 from sheetmart.schema import ACTUAL, DURATION, PREDICTED, PRICE, SOURCE_ORDER
@@ -38,7 +37,7 @@ def holdout(split: DataFrame) -> DataFrame:
 
 def with_predictions(rows: DataFrame, forest: Forest) -> DataFrame:
     """The rows with their price as `actual_price` and the forest's as `predicted_price`."""
-    return rows.withColumnRenamed(PRICE, ACTUAL).withColumn(PREDICTED, forest.predict())
+    return forest.predict(rows.withColumnRenamed(PRICE, ACTUAL))
 
 
 def scored_holdout(split: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
@@ -46,11 +45,21 @@ def scored_holdout(split: DataFrame, settings: ForestSettings = ForestSettings()
     return with_predictions(holdout(split), fit_forest(training(split), settings))
 
 
-def priced_by_category(master: Master) -> DataFrame:
-    """Every master row with its category's mean price as the prediction, as a price list would."""
-    rows = examples(master, "product_category").withColumnRenamed(PRICE, ACTUAL)
-    means = measured(rows.groupBy("product_category").agg(exact_mean(ACTUAL).alias(PREDICTED)))
-    return balanced_join(rows, means, "product_category", left_id="revenue_row_id")
+def category_mean_scores(master: Master) -> DataFrame:
+    """`mse` and `r2` of pricing every master row at its category's mean, as a price list would.
+
+    The error within a category is its variance, so one aggregate with a grand total gives both.
+    """
+    is_constant = (F.min(PRICE) == F.max(PRICE)).alias("is_constant")
+    groups = master.rows("product_category", PRICE).rollup("product_category")
+    groups = groups.agg(*price_moments(), is_constant)
+    is_total = F.col("product_category").isNull()
+    rows, variance, is_constant = [
+        F.max(F.when(is_total, F.col(name))) for name in ("rows", "variance", "is_constant")
+    ]
+    mse = F.sum(F.when(~is_total, F.col("rows") * F.col("variance"))) / rows
+    r2 = r2_from(mse, variance, F.coalesce(rows, F.lit(0)), is_constant)
+    return groups.agg(mse.alias("mse"), r2.alias("r2"))
 
 
 def price_mse() -> Column:
@@ -82,23 +91,24 @@ def price_moments() -> list[Column]:
     return [F.count("*").alias("rows"), mean, variance]
 
 
-def total_squared_error(predicted: str) -> Column:
+def total_squared_error(predicted: Column) -> Column:
     """Aggregate over groups with `price_moments`: the sum of their rows' squared errors."""
-    return F.sum(F.col("rows") * (F.col("variance") + squared(F.col("mean") - F.col(predicted))))
+    return F.sum(F.col("rows") * (F.col("variance") + squared(F.col("mean") - predicted)))
 
 
 def growth_curve(rows: DataFrame, forest: Forest) -> DataFrame:
     """The error on `rows` of each tree alone and of the mean of the trees up to it."""
-    durations = rows.groupBy(DURATION).agg(*price_moments())
-    votes = durations.select("*", F.posexplode(forest.predict_by_tree()).alias("place", "vote"))
-    return votes.groupBy((F.col("place") + 1).alias("tree_count")).agg(
-        (total_squared_error("vote.running") / F.sum("rows")).alias("mse"),
-        (total_squared_error("vote.own") / F.sum("rows")).alias("tree_mse"),
+    durations = materialize(rows.groupBy(DURATION).agg(*price_moments()))
+    running = F.avg("vote").over(Window.partitionBy(DURATION).orderBy("tree_no"))
+    votes = forest.votes(durations).withColumn("running", running).join(durations, DURATION)
+    return votes.groupBy(F.col("tree_no").alias("tree_count")).agg(
+        (total_squared_error(F.col("running")) / F.sum("rows")).alias("mse"),
+        (total_squared_error(F.col("vote")) / F.sum("rows")).alias("tree_mse"),
     )
 
 
 def train_and_save(warehouse: Warehouse, master: Master) -> None:
-    """Train the forest on the rows outside the holdout and store its trees."""
+    """Train the forest on the rows outside the holdout and store its leaves."""
     with warehouse.transaction() as draft:
         draft.replace(MODEL_TABLE, fit_trees(training(split_examples(master))))
 
@@ -107,4 +117,4 @@ def saved_forest(warehouse: Warehouse, master: Master) -> Forest:
     """Load the stored forest. A warehouse without one gets it from `train_and_save` first."""
     if MODEL_TABLE not in warehouse.tables:
         train_and_save(warehouse, master)
-    return Forest.of(warehouse.read(MODEL_TABLE))
+    return Forest(warehouse.read(MODEL_TABLE))

@@ -66,7 +66,7 @@ def _model(draft: Transaction) -> None:
     facts = draft.read("fact").select(*SOURCE_ORDER, DURATION, PRICE)
     split = train_test_split(facts, SOURCE_ORDER)
     draft.replace(MODEL_TABLE, fit_trees(training(split)))
-    forest = Forest.of(draft.read(MODEL_TABLE))
+    forest = Forest(draft.read(MODEL_TABLE))
     draft.replace("holdout_predictions", with_predictions(holdout(split), forest))
     draft.replace("model_scores", model_scores(split, draft.read("holdout_predictions")))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetmart.models.bands import price_bands
 from sheetmart.models.baseline import leave_one_out_scores
-from sheetmart.models.forest import fit_forest, leaves_of
+from sheetmart.models.forest import fit_forest
 from sheetmart.operators.cleaning import impute_numeric
 from sheetmart.operators.summaries import value_range
 from sheetmart.plans import experiments, pricing
@@ -39,12 +39,12 @@ def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_mean_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean squared error of pricing every master row at its category's mean."""
-    return pricing.priced_by_category(Master.read(spark, data_dir)).agg(pricing.price_mse())
+    return pricing.category_mean_scores(Master.read(spark, data_dir)).select("mse")
 
 
 def category_mean_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of the price variance that the product category alone explains."""
-    return pricing.priced_by_category(Master.read(spark, data_dir)).agg(pricing.price_r2())
+    return pricing.category_mean_scores(Master.read(spark, data_dir)).select("r2")
 
 
 def regression_tree_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def fit_random_forest(
     """Train the forest, save it as `price_forest` and list its leaves as duration intervals."""
     warehouse = Warehouse(spark, output_dir)
     pricing.train_and_save(warehouse, Master.read(spark, data_dir))
-    return leaves_of(warehouse.read(pricing.MODEL_TABLE))
+    return warehouse.read(pricing.MODEL_TABLE)
 
 
 def predict_holdout_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def predict_profile_prices(
     (revenue, profiles), warehouse = read_sources(spark, data_dir), Warehouse(spark, output_dir)
     forest = pricing.saved_forest(warehouse, Master.of(revenue, profiles))
     rows = impute_numeric(profiles.select("row_id", "user_id", DURATION))
-    return publish(rows.withColumn(PREDICTED, forest.predict()), "profile_prices", warehouse.path)
+    return publish(forest.predict(rows, "row_id"), "profile_prices", warehouse.path)
 
 
 def forest_errors_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
-"""The one-feature forest against brute force, and its independence of partitioning."""
+"""The forests against brute force, and their independence of partitioning and of size."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.ml.feature import VectorAssembler
@@ -8,9 +9,11 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from sheetmart.functions.metrics import r2_score
-from sheetmart.models import trees
-from sheetmart.models.forest import Forest, ForestSettings, fit_forest, fit_trees, leaves_of
-from sheetmart.schema import DURATION, PRICE
+from sheetmart.models.bootstrap import ForestSettings, cells_of, draw_counts, draws
+from sheetmart.models.forest import Forest, fit_forest, fit_trees
+from sheetmart.models.growth import TASK_CELLS, grow_forest
+from sheetmart.models.subtrees import Stop
+from sheetmart.schema import DURATION, PREDICTED, PRICE, SEED
 from sheetmart.sources.scratch import materialize
 from tests.support.results import assert_same_rows
 
@@ -20,86 +23,124 @@ def examples(spark, durations, prices):
     return spark.createDataFrame(pa.table(table))
 
 
-def brute_force_cuts(x: np.ndarray, y: np.ndarray, depth: int) -> list[float]:
-    values = np.unique(x)
-    if depth == 0 or len(values) == 1:
-        return []
-
-    def error(cut):
-        return sum(len(side) * side.var() for side in (y[x <= cut], y[x > cut]))
-
-    cut = min((values[1:] + values[:-1]) / 2, key=error)
-    below, above = [brute_force_cuts(x[side], y[side], depth - 1) for side in (x <= cut, x > cut)]
-    return [*below, cut, *above]
+def samples(rows, keys: list[str], trees: int) -> list[pd.DataFrame]:
+    """Each tree's bootstrap sample, row by row."""
+    cells = cells_of(rows, keys, SEED).withColumn("draws", draws(trees)).toArrow().to_pandas()
+    return [cells.loc[cells.index.repeat(counts)] for counts in np.stack(cells.draws).T]
+
+
+def brute_force_price(sample: pd.DataFrame, row: dict, attributes: list[str], stop: Stop) -> float:
+    """Walk down a least-squares tree, trying every split on the rows themselves."""
+    level = 0
+    while not stop.ends(level, len(sample)):
+        values = np.unique(sample[DURATION])
+        cuts = (values[1:] + values[:-1]) / 2
+        splits = [(sample[DURATION] <= cut, row[DURATION] <= cut) for cut in cuts]
+        for name in attributes:
+            order = sample.groupby(name)[PRICE].mean().sort_values().index
+            for size in range(1, len(order)):
+                left = sample[name].isin(order[:size])
+                known = row[name] in order
+                splits.append((left, row[name] in order[:size] if known else left.mean() >= 0.5))
+        if not splits:
+            break
+        prices = sample[PRICE].to_numpy()
+        errors = [sum(prices[s].var() * s.sum() for s in (left, ~left)) for left, _ in splits]
+        left, goes_left = splits[np.argmin(errors)]
+        sample, level = sample[(left == goes_left).to_numpy()], level + 1
+    return sample[PRICE].mean()
+
+
+def test_full_trees_from_sums_equal_trees_from_rows(spark, any_size):
+    chance = np.random.default_rng(0)
+    rows = examples(spark, chance.integers(0, 20, 50) * 1.5, chance.normal(size=50))
+    asked = examples(spark, [-np.inf, *np.arange(-1, 40) * 0.75, np.inf], range(43))
+    drawn = samples(rows.withColumn("model", F.lit(0)), ["model", DURATION], 2)
+    for row in fit_forest(rows, ForestSettings(trees=2)).predict(asked, PRICE).collect():
+        votes = [brute_force_price(sample, row, [], Stop()) for sample in drawn]
+        assert row[PREDICTED] == pytest.approx(np.mean(votes))
 
 
-@pytest.mark.parametrize("seed", range(5))
-def test_tree_from_sums_equals_a_tree_from_rows(seed):
-    chance = np.random.default_rng(seed)
-    grid, points, y = np.arange(60) * 1.5, chance.integers(0, 60, 150), chance.normal(size=150)
-    sums = {"weights": np.bincount(points, minlength=60), "totals": np.bincount(points, y, 60)}
-    sums = {name: [[float(x)] * trees.GROVE_SIZE for x in values] for name, values in sums.items()}
-    fixed = {"model": [0] * 60, "grove": [0] * 60, "low": [-9.0] * 60, "high": [9.0] * 60}
-    grown = trees.grow(pa.table({"point": range(60), **sums, **fixed}), grid, 1, [1, 3, 30, None])
-    for row, depth in zip(grown.to_pylist(), [1, 3, 30, 60]):
-        assert row["cuts"] == brute_force_cuts(grid[points], y, depth)
-        leaves = np.searchsorted(row["cuts"], grid[points])
-        assert row["prices"] == pytest.approx(np.bincount(leaves, y) / np.bincount(leaves))
+@pytest.mark.parametrize("task_cells", [TASK_CELLS, 150])
+def test_searched_trees_equal_trees_from_rows_wherever_they_grow(spark, task_cells):
+    chance = np.random.default_rng(0)
+    durations, kinds = chance.integers(0, 12, 425) * 1.5, chance.integers(0, 6, 425)
+    prices = durations * (kinds % 3) + 9 * (kinds % 2) + chance.normal(size=425)
+    table = pd.DataFrame({DURATION: durations, "kind": kinds.astype(str), PRICE: prices})
+    table.loc[420:, "kind"], table.loc[410:, DURATION] = "unseen", durations[410:] + 0.75
+    rows, asked = spark.createDataFrame(table[:400]), spark.createDataFrame(table[400:])
+    stops, settings = [Stop(1), Stop(3), Stop(min_rows=60)], ForestSettings(trees=2)
+    grown = grow_forest(rows, asked, ["kind"], stops, settings, task_cells)
+    drawn = samples(rows, [DURATION, "kind"], 2)
+    for row in grown.predict(asked, PRICE).collect():
+        votes = [[brute_force_price(own, row, ["kind"], stop) for own in drawn] for stop in stops]
+        assert row[PREDICTED] == pytest.approx(np.mean(votes, axis=1))
+    assert grown.best_stop() == 2
+    spread = sum(len(own) * own[PRICE].var(ddof=0) for own in drawn)
+    assert 0 < grown.gains(0).sum() < 0.9 * spread < grown.gains(2).sum() < spread
+
+
+def test_a_large_node_that_cannot_be_split_is_a_leaf(spark):
+    rows, asked = examples(spark, [5] * 60, range(60)), examples(spark, [9], [0])
+    one, other = [
+        grow_forest(rows, asked, (), [Stop()], ForestSettings(3), cells).predict(asked, PRICE)
+        for cells in (TASK_CELLS, 10)
+    ]
+    assert one.first()[PREDICTED] == pytest.approx(other.first()[PREDICTED])
 
 
 @pytest.mark.parametrize("rows", [1, 7, 10**9])
 def test_a_cell_is_drawn_as_often_as_its_rows_would_be(rows):
-    grid, hashes = np.arange(500.0), np.random.default_rng(0).integers(-(2**63), 2**63, 500)
-    cells = {"model": [0] * 500, "feature": grid, "target": grid, "rows": [rows] * 500}
-    (batch,) = trees.resample([pa.record_batch({**cells, "hash": hashes})], grid, 100)
-    draws = batch["weights"].flatten().to_numpy()
-    assert abs(draws.mean() - rows) < 4 * (rows / len(draws)) ** 0.5
-    assert draws.var() == pytest.approx(rows, rel=0.04)
-    assert (draws == 0).mean() == pytest.approx(np.exp(-rows), abs=0.01)
+    hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 500)
+    counts = draw_counts(hashes, np.full(500, rows), 100).ravel()
+    assert abs(counts.mean() - rows) < 4 * (rows / len(counts)) ** 0.5
+    assert counts.var() == pytest.approx(rows, rel=0.04)
+    assert (counts == 0).mean() == pytest.approx(np.exp(-rows), abs=0.01)
 
 
-def test_forest_depends_on_the_seed_but_not_on_partitions(spark, configure):
+def test_forest_depends_on_the_seed_but_not_on_partitions_or_size(spark, configure):
     chance = np.random.default_rng(0)
-    rows = examples(spark, chance.integers(0, 200, 3000), chance.integers(0, 9, 3000))
-    settings = ForestSettings(trees=5, max_points=50)
-    leaves = leaves_of(materialize(fit_trees(rows, settings)))
+    rows = examples(spark, chance.integers(0, 2000, 3000), chance.integers(0, 9, 3000))
+    settings = ForestSettings(trees=5)
+    leaves = materialize(fit_trees(rows, settings))
     assert leaves.groupBy("tree_no").sum("leaf_price").drop("tree_no").distinct().count() == 5
     configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
-    assert_same_rows(leaves_of(fit_trees(rows.repartition(7), settings)), leaves)
-    other = leaves_of(fit_trees(rows, ForestSettings(trees=5, max_points=50, seed=1)))
-    assert not other.exceptAll(leaves).isEmpty()
+    assert_same_rows(fit_trees(rows.repartition(7), settings), leaves)
+    assert not fit_trees(rows, ForestSettings(trees=5, seed=1)).exceptAll(leaves).isEmpty()
 
 
-def test_continuous_feature_gives_a_bounded_and_accurate_model(spark):
+def test_continuous_feature_keeps_every_drawn_value(spark):
     chance = np.random.default_rng(0)
-    x = chance.uniform(0, 10, 20_000)
-    rows = examples(spark, x, np.sin(x) + chance.normal(0, 0.1, len(x)))
-    forest = fit_forest(rows, ForestSettings(max_points=256))
-    assert max(len(tree.prices) for tree in forest.trees) <= 256
-    unseen = chance.uniform(0, 10, 1000)
-    assert np.mean((forest.merged().predict(unseen) - np.sin(unseen)) ** 2) < 0.002
+    x, unseen = chance.uniform(0, 10, 20_000), chance.uniform(0, 10, 1000)
+    forest = fit_forest(examples(spark, x, np.sin(300 * x)), ForestSettings(trees=10))
+    assert forest.leaves.count() == pytest.approx(10 * len(x) * (1 - np.exp(-1)), rel=0.01)
+    scored = forest.predict(examples(spark, unseen, np.sin(300 * unseen)), PRICE)
+    assert scored.agg(r2_score(PRICE, PREDICTED)).first()[0] > 0.98
 
 
 @pytest.mark.parametrize("durations", [[5], [5, 5, 6], [0.3, 0.1 + 0.2]])
 def test_tiny_input_gives_all_trees_and_exact_constant_predictions(spark, durations):
     rows = examples(spark, durations, [0.1] * len(durations))
     forest = fit_forest(rows)
-    assert len(forest.trees) == 100
-    assert rows.where(forest.predict() != F.col(PRICE)).isEmpty()
+    assert forest.leaves.where("leaf_no = 1").count() == 100
+    assert forest.predict(rows).where(F.col(PREDICTED) != F.col(PRICE)).isEmpty()
 
 
 def test_saving_and_loading_changes_no_prediction(spark):
     chance = np.random.default_rng(0)
-    grown = fit_trees(examples(spark, chance.uniform(size=80), chance.uniform(size=80)))
-    loaded = Forest.of(materialize(grown.repartition(4)))
-    assert all(map(np.array_equal, loaded.merged(), Forest.of(grown).merged()))
+    rows = examples(spark, chance.uniform(size=80), chance.uniform(size=80))
+    forest = fit_forest(rows)
+    loaded = Forest(materialize(forest.leaves.repartition(4)))
+    assert loaded.predict(rows).collect() == forest.predict(rows).collect()
 
 
 @pytest.mark.parametrize(("durations", "prices"), [([], []), ([np.inf], [1]), ([1], [np.nan])])
 def test_unusable_rows_are_refused(spark, durations, prices):
+    rows = examples(spark, durations, prices)
     with pytest.raises(Exception, match="finite"):
-        fit_forest(examples(spark, durations, prices))
+        fit_forest(rows).predict(rows)
 
 
 def test_scores_agree_with_mllib_and_with_the_mean_per_duration(spark):
@@ -111,7 +152,7 @@ def test_scores_agree_with_mllib_and_with_the_mean_per_duration(spark):
     assembler = VectorAssembler(inputCols=[DURATION], outputCol="features")
     regressor = RandomForestRegressor(labelCol=PRICE, numTrees=100, maxDepth=30, seed=42)
     scored = regressor.fit(assembler.transform(train)).transform(assembler.transform(test))
-    scored = scored.join(means, DURATION).withColumn("own", fit_forest(train).predict())
-    scores = [r2_score(PRICE, name) for name in ("own", "mean", "prediction")]
+    scored = fit_forest(train).predict(scored.join(means, DURATION))
+    scores = [r2_score(PRICE, name) for name in (PREDICTED, "mean", "prediction")]
     own, *others = scored.agg(*scores).first()
     assert others == pytest.approx([own, own], abs=0.001)
