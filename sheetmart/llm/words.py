@@ -67,11 +67,6 @@ class Words:
         begins, ends = self.offsets[starts].tolist(), (self.offsets[starts + length] - 1).tolist()
         return map(self.joined.__getitem__, map(slice, begins, ends))
 
-    def to_arrow(self) -> pa.Array:
-        """All words, each with the space that follows it."""
-        buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.joined)]
-        return pa.Array.from_buffers(pa.large_string(), len(self), buffers)
-
     def texts_without(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The original texts less the disjoint word ranges `[start, end)` and what lies within."""
         data = np.frombuffer(self._source, np.uint8)
