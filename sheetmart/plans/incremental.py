@@ -1,8 +1,12 @@
 """A stored star that follows new deliveries and edited lines without being rebuilt.
 
 Each step writes only the rows it changes and publishes all tables in one transaction. To make that
-possible, the warehouse also keeps the current `profiles` and each revenue line's last edit in
-`revenue_edits`. Facts carry their revenue model and `update_id`, users their first profile's id.
+possible, the warehouse also keeps the current `profiles`, each revenue line's last edit in
+`revenue_edits`, and the ids of all lines that were ever loaded in `loaded_lines`.
+
+Facts are stored in ranges of `revenue_row_id`, and carry their revenue model and `update_id`. Users
+carry their first profile's id, their number of purchases and a span of row ids that holds them. So
+a step reads only the ranges of the facts that it may change.
 """
 
 from collections.abc import Sequence
@@ -10,7 +14,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.operators.changes import row_changes
@@ -33,10 +37,14 @@ from sheetmart.schema import (
     USER_ATTRIBUTES,
     USER_COLUMNS,
 )
+from sheetmart.session import in_parallel
+from sheetmart.sources.scratch import materialize
 from sheetmart.sources.warehouse import Transaction, Warehouse
 
+LINE = "revenue_row_id"
 PURCHASE_COLUMNS = (*KEY_COLUMNS, PRICE, *PRODUCT_COLUMNS, "update_id")
 PROFILE_LINE_COLUMNS = ("row_id", *USER_COLUMNS, DURATION, "update_id")
+SOURCES = ("revenue", "profiles")
 ROW_KEYS = {"fact": SOURCE_ORDER, **{name: (key,) for name, key in DIMENSION_KEYS.items()}}
 
 
@@ -45,6 +53,7 @@ def create_star(warehouse: Warehouse, revenue: DataFrame, profiles: DataFrame) -
     if "revenue_edits" not in warehouse.tables:
         with warehouse.transaction() as draft:
             _first_load(draft, revenue, profiles)
+            draft.progress["loaded_until"] = _mark(*load_times(revenue, profiles, 1))
 
 
 def load_times(revenue: DataFrame, profiles: DataFrame, loads: int) -> list[datetime]:
@@ -59,19 +68,23 @@ def load_times(revenue: DataFrame, profiles: DataFrame, loads: int) -> list[date
 def load_until(
     warehouse: Warehouse, revenue: DataFrame, profiles: DataFrame, cutoff: datetime
 ) -> None:
-    """Add the lines that landed after the last finished load, up to and including `cutoff`."""
-    done, until = warehouse.progress.get("loaded_until"), cutoff.isoformat(" ", "microseconds")
-    if done and until <= done:
-        return
-    is_due = F.col("loaded_at") <= F.lit(until).cast("timestamp_ntz")
-    if done:
-        is_due &= F.col("loaded_at") > F.lit(done).cast("timestamp_ntz")
+    """Add every line that landed up to and including `cutoff` and that no load has taken yet.
+
+    That includes lines which turn up only after a load has passed their `loaded_at`.
+    """
+    done, until = warehouse.progress.get("loaded_until", ""), _mark(cutoff)
+    sources = dict(zip(SOURCES, (revenue, profiles)))
     with warehouse.transaction() as draft:
-        if done:
-            _next_load(warehouse, draft, revenue.where(is_due), profiles.where(is_due))
+        if "revenue_edits" not in warehouse.tables:
+            _first_load(draft, *[lines.where(_landed_by(until)) for lines in sources.values()])
         else:
-            _first_load(draft, revenue.where(is_due), profiles.where(is_due))
-        draft.progress["loaded_until"] = until
+            searches = [partial(_missed, warehouse, *source, done) for source in sources.items()]
+            missed = in_parallel(warehouse.spark, *searches)
+            if until <= done and all(lines.isEmpty() for lines in missed):
+                return
+            due = [lines.where(_landed_by(until) & ~_landed_by(done)) for lines in sources.values()]
+            _next_load(warehouse, draft, *map(stacked, zip(due, missed)))
+        draft.progress["loaded_until"] = max(done, until)
 
 
 def apply_edits(
@@ -88,16 +101,16 @@ def apply_edits(
     with warehouse.transaction() as draft:
         for name, rows in feeds.items():
             if rows is not None:
-                draft.merge(name, newer_edits(rows, warehouse.read(name)), "row_id")
+                applied = warehouse.read(name, near=rows.select("row_id"))
+                draft.merge(name, newer_edits(rows, applied), "row_id")
         _, revenue_lines = draft.before_and_after("revenue_edits")
         edits = _Edits(warehouse, revenue_lines, *draft.before_and_after("profiles"))
         is_logged = all(f"{name}_changes" in warehouse.tables for name in log_changes)
         if is_logged and edits.revenue_lines.isEmpty() and edits.new_profiles.isEmpty():
             draft.discard()
             return
-        edits.merge_facts(draft)
-        edits.merge_users(draft)
-        edits.merge_products(draft)
+        merges = edits.merge_facts, edits.merge_users, edits.merge_products
+        in_parallel(warehouse.spark, *[partial(merge, draft) for merge in merges])
         draft.progress["edited"] = True
         for name in log_changes:
             values = [column for column in STAR_TABLES[name] if column not in ROW_KEYS[name]]
@@ -105,19 +118,42 @@ def apply_edits(
             draft.replace(f"{name}_changes", changes)
 
 
+def _mark(moment: datetime) -> str:
+    return moment.isoformat(" ", "microseconds")
+
+
+def _landed_by(mark: str) -> Column:
+    return F.col("loaded_at") <= F.lit(mark).cast("timestamp_ntz")
+
+
+def _line_ids(*sources: DataFrame) -> DataFrame:
+    named = zip(SOURCES, sources)
+    return stacked(lines.select(F.lit(name).alias("source"), "row_id") for name, lines in named)
+
+
+def _missed(warehouse: Warehouse, source: str, lines: DataFrame, done: str) -> DataFrame:
+    """The lines up to the mark that were never loaded. Ids are joined only if checksums differ."""
+    passed = lines.where(_landed_by(done))
+    loaded = warehouse.read("loaded_lines").where(F.col("source") == source).select("row_id")
+    unmatched = passed.select("row_id").union(loaded).agg(F.bit_xor(F.xxhash64("row_id"))).first()
+    return measured(passed.join(loaded, "row_id", "left_anti")) if unmatched[0] else lines.limit(0)
+
+
 def _first_load(draft: Transaction, revenue: DataFrame, profiles: DataFrame) -> None:
     lines, profiles = _revenue_lines(revenue), _profile_lines(profiles)
     purchases = purchases_of(lines)
-    draft.replace("fact", _facts(purchases, profiles))
-    draft.replace("dim_user", _users(users_of(purchases), profiles))
+    draft.replace("fact", _facts(purchases, profiles), LINE)
+    draft.replace("dim_user", _users(_buyers(_tallied(purchases)), profiles))
     draft.replace("dim_product", product_dimension(purchases))
-    draft.replace("profiles", profiles)
-    draft.replace("revenue_edits", lines.limit(0))
+    draft.replace("profiles", profiles, "row_id")
+    draft.replace("revenue_edits", lines.limit(0), "row_id")
+    draft.replace("loaded_lines", _line_ids(revenue, profiles))
 
 
 def _next_load(
     warehouse: Warehouse, draft: Transaction, revenue: DataFrame, new_profiles: DataFrame
 ) -> None:
+    draft.append("loaded_lines", _line_ids(revenue, new_profiles))
     if "edited" in warehouse.progress:
         # A line that lands after one of its edits was merged is outdated on arrival.
         revenue = revenue.join(warehouse.read("revenue_edits"), "row_id", "left_anti")
@@ -126,16 +162,14 @@ def _next_load(
     profiles = warehouse.read("profiles").unionByName(new_profiles)
     draft.append("profiles", new_profiles)
     draft.append("fact", _facts(purchases, profiles))
-
-    known = warehouse.read("dim_user")
-    late = _stored_users(warehouse, users_of(new_profiles))
-    outdated = _stored_purchases(warehouse, late)
-    draft.merge("fact", _facts(outdated, profiles), "revenue_row_id")
-    buyers = users_of(purchases).join(known, "user_id", "left_anti").union(late.select("user_id"))
-    draft.merge("dim_user", _users(buyers, profiles), "user_id")
     products = _products(warehouse.read("dim_product"), purchases)
     draft.merge("dim_product", products, "product_category")
 
+    known = _stored_users(warehouse, users_of(purchases, new_profiles))
+    draft.merge("dim_user", _users(_buyers(known, _tallied(purchases)), profiles), "user_id")
+    outdated = _stored_purchases(warehouse, users_of(new_profiles))
+    draft.merge("fact", _facts(outdated, profiles), LINE)
+
 
 @dataclass(frozen=True)
 class _Edits:
@@ -150,25 +184,30 @@ class _Edits:
         """Facts depend on a profile's owner and duration only; other edits leave them alone."""
         versions = stacked([self.old_profiles, self.new_profiles])
         differing = versions.groupBy("row_id", "user_id", DURATION).count().where("count = 1")
-        users = _stored_users(self.warehouse, users_of(differing))
-        outdated = self._untouched(_stored_purchases(self.warehouse, users))
+        outdated = self._untouched(_stored_purchases(self.warehouse, users_of(differing)))
         facts = _facts(self._purchases.unionByName(outdated), draft.read("profiles"))
-        draft.merge("fact", facts, "revenue_row_id", delete=self._row_ids)
+        draft.merge("fact", facts, LINE, delete=self._row_ids)
 
     def merge_products(self, draft: Transaction) -> None:
-        """Only a category whose first row was edited looks through the facts for its next one."""
+        """Only a category whose first row was edited looks through later facts for its next one."""
         stored = self.warehouse.read("dim_product")
-        orphans = self._touched(stored).select("product_category")
-        products = _products(self._untouched(stored), self._remaining(orphans), self._purchases)
-        draft.merge("dim_product", products, "product_category", delete=orphans)
+        orphans = materialize(self._touched(stored))
+        names = orphans.select("product_category")
+        later = orphans.select(LINE, F.lit(2**63 - 1).alias("last"))
+        own = self.warehouse.read("fact", partial(matching, keys=names, row_id=LINE), near=later)
+        products = _products(self._untouched(stored), self._untouched(own), self._purchases)
+        draft.merge("dim_product", products, "product_category", delete=names)
 
     def merge_users(self, draft: Transaction) -> None:
         """Users join with a purchase, leave with their last one, and follow their profiles."""
-        at_risk = measured(users_of(self.warehouse.read("fact", self._touched)))
-        leavers = measured(at_risk.join(users_of(self._remaining(at_risk)), "user_id", "left_anti"))
-        reprofiled = _stored_users(self.warehouse, users_of(self.old_profiles, self.new_profiles))
-        buyers = users_of(self._purchases, reprofiled.join(leavers, "user_id", "left_anti"))
-        draft.merge("dim_user", _users(buyers, draft.read("profiles")), "user_id", delete=leavers)
+        replaced = self.warehouse.read("fact", self._touched, near=self._row_ids)
+        replaced = measured(replaced.select(LINE, "user_id").distinct())
+        affected = users_of(replaced, self._purchases, self.old_profiles, self.new_profiles)
+        known = _stored_users(self.warehouse, affected)
+        buyers = _buyers(known, _tallied(replaced, -1), _tallied(self._purchases))
+        buyers = materialize(buyers)
+        users = _users(buyers.where("purchases > 0"), draft.read("profiles"))
+        draft.merge("dim_user", users, "user_id", delete=buyers.where("purchases = 0"))
 
     @cached_property
     def _purchases(self) -> DataFrame:
@@ -176,18 +215,13 @@ class _Edits:
 
     @cached_property
     def _row_ids(self) -> DataFrame:
-        return self.revenue_lines.select(F.col("row_id").alias("revenue_row_id"))
+        return self.revenue_lines.select(F.col("row_id").alias(LINE))
 
     def _touched(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._row_ids, "revenue_row_id", "left_semi")
+        return rows.join(self._row_ids, LINE, "left_semi")
 
     def _untouched(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._row_ids, "revenue_row_id", "left_anti")
-
-    def _remaining(self, keys: DataFrame) -> DataFrame:
-        """The stored facts with one of these keys whose revenue line was not edited."""
-        has_key = partial(matching, keys=keys, row_id="revenue_row_id")
-        return self._untouched(self.warehouse.read("fact", has_key))
+        return rows.join(self._row_ids, LINE, "left_anti")
 
 
 def _revenue_lines(revenue: DataFrame) -> DataFrame:
@@ -198,20 +232,34 @@ def _profile_lines(profiles: DataFrame) -> DataFrame:
     return unedited(profiles).select(*PROFILE_LINE_COLUMNS)
 
 
+def _tallied(purchases: DataFrame, sign: int = 1) -> DataFrame:
+    """Each purchase as an entry to its user's number of `purchases` and span of row ids."""
+    span = F.col(LINE).alias("first_line"), F.col(LINE).alias("last_line")
+    return purchases.select("user_id", F.lit(sign).alias("purchases"), *span)
+
+
+def _buyers(*entries: DataFrame) -> DataFrame:
+    """The entries summed up for each user. A span only ever widens."""
+    span = F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line")
+    return stacked(entries).groupBy("user_id").agg(F.sum("purchases").alias("purchases"), *span)
+
+
 def _stored_users(warehouse: Warehouse, users: DataFrame) -> DataFrame:
-    """Those of the users who have facts, with the `first_profile` that the facts were built on."""
-    stored = warehouse.read("dim_user").join(users, "user_id", "left_semi")
-    return measured(stored.select("user_id", F.col("profile_row_id").alias("first_profile")))
+    """Those of the users who have facts."""
+    return warehouse.read("dim_user", lambda stored: stored.join(users, "user_id", "left_semi"))
 
 
 def _stored_purchases(warehouse: Warehouse, users: DataFrame) -> DataFrame:
     """The purchases behind these users' facts: each is the copy made for the first profile."""
+    users = _stored_users(warehouse, users).withColumnRenamed("profile_row_id", "first_profile")
+    users = measured(users.select("user_id", "first_profile", "first_line", "last_line"))
 
     def first_copies(facts: DataFrame) -> DataFrame:
-        owned = balanced_join(facts, users, "user_id", "inner", left_id="revenue_row_id")
+        owned = balanced_join(facts, users, "user_id", "inner", left_id=LINE)
         return owned.where(F.col("profile_row_id") == F.col("first_profile"))
 
-    return warehouse.read("fact", first_copies).select("revenue_row_id", *PURCHASE_COLUMNS)
+    facts = warehouse.read("fact", first_copies, near=users.select("first_line", "last_line"))
+    return facts.select(LINE, *PURCHASE_COLUMNS)
 
 
 def _master(purchases: DataFrame, profiles: DataFrame) -> Master:
@@ -229,5 +277,5 @@ def _users(buyers: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _products(*candidates: DataFrame) -> DataFrame:
-    rows = [table.select("revenue_row_id", *PRODUCT_COLUMNS) for table in candidates]
+    rows = [table.select(LINE, *PRODUCT_COLUMNS) for table in candidates]
     return product_dimension(stacked(rows))

@@ -19,11 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sheetmart.operators.pruning import covering
+from sheetmart.operators.sizes import estimated_bytes, fits_broadcast
 from sheetmart.sources.files import SharedPath
 from sheetmart.sources.scratch import scratch_path
 
-# Readers resolve merges with one join; after this many, the table is rewritten without them.
+# A table is compacted once it has this many merged folders, or this many appended ones.
 MAX_PENDING_MERGES = 32
+MAX_APPENDED_FOLDERS = 32
+# It is rewritten whole only when its merges have grown to this share of it, which pays for it.
+REWRITE_SHARE = 0.25
 
 Pick = Callable[[DataFrame], DataFrame]
 
@@ -37,16 +42,28 @@ class StoredTable:
     merged: list[str] = field(default_factory=list)
     key: str | None = None
 
-    def rows(self, spark: SparkSession, root: str, pick: Pick | None = None) -> DataFrame:
+    @property
+    def is_crowded(self) -> bool:
+        """Whether the table has too many folders."""
+        return len(self.merged) >= MAX_PENDING_MERGES or len(self.appended) >= MAX_APPENDED_FOLDERS
+
+    def rows(
+        self,
+        spark: SparkSession,
+        root: str,
+        pick: Pick | None = None,
+        near: DataFrame | None = None,
+    ) -> DataFrame:
         """The rows that no later merge has superseded."""
         rows = self.scan(spark, root, self.appended + self.merged).where("_deleted IS NULL")
-        if pick:
-            rows = pick(rows)
+        can_skip = near is not None and (self.key, "bigint") in rows.dtypes
+        is_near = covering(self.key, near) if can_skip and not fits_broadcast(rows) else F.lit(True)
+        rows = pick(rows.where(is_near)) if pick else rows.where(is_near)
         if self.merged:
-            newer = self.scan(spark, root, self.merged).groupBy(self.key).max("_version")
+            newer = self.scan(spark, root, self.merged).where(is_near)
+            newer = newer.groupBy(self.key).max("_version").toDF("_key", "_newer")
             is_older = F.coalesce("_version", F.lit(0)) < F.col("_newer")
-            is_superseded = (F.col(self.key) == F.col("_key")) & is_older
-            rows = rows.join(newer.toDF("_key", "_newer"), is_superseded, "left_anti")
+            rows = rows.join(newer, (F.col(self.key) == F.col("_key")) & is_older, "left_anti")
         return rows.drop("_version", "_deleted")
 
     def scan(self, spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
@@ -69,15 +86,16 @@ class Warehouse:
             self.tables = {name: StoredTable(**table) for name, table in commit["tables"].items()}
             self.progress = commit["progress"]
 
-    def read(self, name: str, pick: Pick | None = None) -> DataFrame:
+    def read(self, name: str, pick: Pick | None = None, near: DataFrame | None = None) -> DataFrame:
         """The current rows of a table. Later commits do not affect the DataFrame.
 
         `pick` selects some of the rows, say by a join. It is applied before merges are resolved,
-        which spares the rest of a large table that shuffle.
+        which spares the rest of a large table that shuffle. `near` holds integer keys, or spans of
+        them, outside of which no row is wanted. Tables are sorted by key, so most is then skipped.
         """
         if name not in self.tables:
             raise KeyError(f"{self.path} has no table {name}")
-        return self.tables[name].rows(self.spark, self.path, pick)
+        return self.tables[name].rows(self.spark, self.path, pick, near)
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
@@ -92,15 +110,18 @@ class Warehouse:
         commit = json.dumps({"tables": tables, "progress": draft.progress})
         self._commit_file(self.version + 1).create_text(commit)
         self.version, self.tables, self.progress = self.version + 1, draft.tables, draft.progress
-        self.compact(MAX_PENDING_MERGES)
-
-    def compact(self, pending_merges: int = 1) -> None:
-        """Rewrite as one folder each table with at least so many pending merges; 0 means all."""
-        due = [name for name, table in self.tables.items() if len(table.merged) >= pending_merges]
-        if due:
+        crowded = [name for name, table in self.tables.items() if table.is_crowded]
+        if crowded:
             with self.transaction() as draft:
-                for name in due:
-                    draft.replace(name, self.read(name))
+                for name in crowded:
+                    draft.fold(name)
+
+    def compact(self) -> None:
+        """Rewrite every table that has merges, so that readers need not resolve them."""
+        with self.transaction() as draft:
+            for name, table in self.tables.items():
+                if table.merged:
+                    draft.replace(name, self.read(name), table.key)
 
     def _commit_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/_commits/{version:010d}.json")
@@ -123,14 +144,15 @@ class Transaction:
         self._pool = pool
         self._writes: list[tuple[str, Future]] = []
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make `rows` the table's only rows."""
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), [self._write(name, rows)])
+    def replace(self, name: str, rows: DataFrame, key: str | None = None) -> None:
+        """Make `rows` the table's only rows. With a `key`, each file gets one range of it."""
+        folder = self._write(name, rows.repartitionByRange(key) if key else rows, key)
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), [folder], key=key)
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, key: str | None = None) -> None:
         """Add rows to the table, creating it if necessary."""
-        table = self._table_for(name, rows)
-        folder = self._write(name, self._stamped(rows))
+        table = self._table_for(name, rows, key)
+        folder = self._write(name, self._stamped(rows), table.key)
         self.tables[name] = replace(table, appended=[*table.appended, folder])
 
     def merge(self, name: str, rows: DataFrame, key: str, delete: DataFrame | None = None) -> None:
@@ -140,21 +162,44 @@ class Transaction:
         transaction merges into a table once.
         """
         if name not in self.tables:
-            self.append(name, rows)
+            self.append(name, rows, key)
             return
-        table = self._table_for(name, rows)
-        if table.key not in (None, key):
-            raise ValueError(f"table {name} is merged by {table.key}, not by {key}")
+        table = self._table_for(name, rows, key)
         if delete is not None:
             marks = delete.select(key, F.lit(True).alias("_deleted"))
             rows = rows.unionByName(marks, allowMissingColumns=True)
-        folder = self._write(name, self._stamped(rows))
-        self.tables[name] = replace(table, merged=[*table.merged, folder], key=key)
-
-    def read(self, name: str) -> DataFrame:
-        """The table as it will be published."""
+        folder = self._write(name, self._stamped(rows), key)
+        self.tables[name] = replace(table, merged=[*table.merged, folder])
+
+    def fold(self, name: str) -> None:
+        """Give a table fewer folders, at a cost that follows what was written to it of late."""
+        table, spark, root = self.tables[name], self._warehouse.spark, self._warehouse.path
+
+        def size(*folders: str) -> int:
+            return estimated_bytes(table.scan(spark, root, list(folders)))
+
+        def folded(folders: list[str], limit: int) -> list[str]:
+            """An older folder stays as long as it is larger than all later ones together."""
+            if len(folders) < limit:
+                return folders
+            kept = 0
+            while kept < limit // 2 and size(folders[kept]) > size(*folders[kept + 1 :]):
+                kept += 1
+            rows = table.scan(spark, root, folders[kept:])
+            rows = rows.repartitionByRange(table.key) if table.key else rows.hint("rebalance")
+            return [*folders[:kept], self._write(name, rows, table.key)]
+
+        if table.merged and size(*table.merged) >= REWRITE_SHARE * size(*table.appended):
+            self.replace(name, self.read(name), table.key)
+        else:
+            appended = folded(table.appended, MAX_APPENDED_FOLDERS)
+            merged = folded(table.merged, MAX_PENDING_MERGES)
+            self.tables[name] = replace(table, appended=appended, merged=merged)
+
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """The table as it will be published; `near` is as in `Warehouse.read`."""
         self.wait(name)
-        return self.tables[name].rows(self._warehouse.spark, self._warehouse.path)
+        return self.tables[name].rows(self._warehouse.spark, self._warehouse.path, near=near)
 
     def before_and_after(self, name: str) -> tuple[DataFrame, DataFrame]:
         """The rows that this transaction's merge takes out of a table, and those it puts in."""
@@ -163,7 +208,8 @@ class Transaction:
         if table.merged == self._warehouse.tables[name].merged:
             return stored.limit(0), stored.limit(0)
         written = table.scan(self._warehouse.spark, self._warehouse.path, table.merged[-1:])
-        before = stored.join(written.select(table.key), table.key, "left_semi")
+        keys = written.select(table.key)
+        before = self._warehouse.read(name, near=keys).join(keys, table.key, "left_semi")
         return before, written.where(F.col("_deleted").isNull()).drop("_version", "_deleted")
 
     def discard(self) -> None:
@@ -177,17 +223,20 @@ class Transaction:
             if name in (None, table):
                 write.result()
 
-    def _table_for(self, name: str, rows: DataFrame) -> StoredTable:
+    def _table_for(self, name: str, rows: DataFrame, key: str | None) -> StoredTable:
         table = self.tables.get(name) or StoredTable(rows.schema.jsonValue())
+        if key and table.key not in (None, key):
+            raise ValueError(f"table {name} is merged by {table.key}, not by {key}")
         stored = StructType.fromJson(table.schema)
         if {column.name: column.dataType.simpleString() for column in stored} != dict(rows.dtypes):
             raise ValueError(f"the columns {rows.dtypes} do not fit the stored table {name}")
-        return table
+        return replace(table, key=key or table.key)
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_version", F.lit(self._warehouse.version + 1).cast("long"))
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, key: str | None) -> str:
+        rows = rows.sortWithinPartitions(key) if key else rows
         folder = f"{name}/{self._warehouse.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         write = inheritable_thread_target(rows.sparkSession)(rows.write.parquet)
         self._writes.append((name, self._pool.submit(write, f"{self._warehouse.path}/{folder}")))

@@ -1,5 +1,6 @@
 """A star that is grown and edited step by step equals one that is rebuilt, also after stops."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from sheetmart.sources.tables import read_sources, read_table
 from sheetmart.sources.warehouse import Warehouse
 from tests.support.results import assert_same_rows, run_sql
 from tests.support.stops import stopped_at_commit
-from tests.support.tables import odd_tables, write_tables
+from tests.support.tables import odd_tables, profile, purchase, write_tables
 
 EDITS = {"revenue_rows": "revenue_updates", "user_profiles": "profile_updates"}
 
@@ -21,6 +22,16 @@ def assert_star_of(warehouse: Warehouse, data_dir: str) -> None:
         assert_same_rows(warehouse.read(name).select(*columns), expected)
 
 
+def edited_folder(folder, tables: dict[str, list[dict]]) -> str:
+    """A data folder whose source tables have all edits applied."""
+
+    def edited(name: str) -> list[dict]:
+        in_order = tables[name] + sorted(tables[EDITS[name]], key=lambda edit: edit["update_id"])
+        return list({line["row_id"]: line for line in in_order}.values())
+
+    return write_tables(folder, {name: edited(name) for name in EDITS})
+
+
 def test_loads_resume_after_a_stop_wherever_the_cuts_lie(spark, odd_dir, tmp_path):
     with stopped_at_commit(3):
         jobs.append_star_loads(spark, odd_dir, tmp_path, loads=7)
@@ -41,13 +52,50 @@ def test_edits_and_loads_may_come_in_any_order(spark, tmp_path, seed):
         incremental.load_until(warehouse, *sources, cutoff)
         edits = [read_table(spark, data_dir, name).where(part) for name in EDITS.values()]
         incremental.apply_edits(warehouse, *edits)
-
-    def edited(name: str) -> list[dict]:
-        in_order = tables[name] + sorted(tables[EDITS[name]], key=lambda edit: edit["update_id"])
-        return list({line["row_id"]: line for line in in_order}.values())
-
-    rebuilt = write_tables(tmp_path / "edited", {name: edited(name) for name in EDITS})
-    assert_star_of(warehouse, rebuilt)
+    assert_star_of(warehouse, edited_folder(tmp_path / "edited", tables))
+
+
+def test_a_load_after_a_merge_keeps_the_edits_and_takes_lines_that_landed_late(spark, tmp_path):
+    tables = odd_tables()
+    for name in EDITS:
+        newest = max(line["loaded_at"] for other in EDITS for line in tables[other])
+        tables[name][0]["loaded_at"] = tables[name][1]["loaded_at"] = newest
+    tables["profile_updates"] = []
+    data_dir = write_tables(tmp_path, tables | {name: tables[name][::2] for name in EDITS})
+    jobs.merge_revenue_updates(spark, data_dir, tmp_path / "star")
+    write_tables(tmp_path, {name: tables[name][1::2] for name in EDITS})
+    for _ in range(2):
+        jobs.append_star_loads(spark, data_dir, tmp_path / "star")
+        assert Warehouse(spark, tmp_path / "star").version == 3
+    assert_star_of(Warehouse(spark, tmp_path / "star"), edited_folder(tmp_path / "edited", tables))
+
+
+def test_a_few_edits_read_and_write_only_their_ranges(spark, tmp_path, as_if_large):
+    tables = {
+        "revenue_rows": [purchase(line, line // 10) for line in range(4000)],
+        "user_profiles": [profile(user, user) for user in range(400)],
+        "revenue_updates": [purchase(2000, 7, update_id=1), purchase(2001, None, update_id=2)],
+        "profile_updates": [profile(201, 201, 99.0, update_id=1)],
+    }
+    data_dir, warehouse = write_tables(tmp_path, tables), Warehouse(spark, tmp_path / "star")
+    incremental.create_star(warehouse, *read_sources(spark, data_dir))
+    elsewhere = {
+        file: file.read_bytes()
+        for file in tmp_path.glob("star/fact/*/*.parquet")
+        if not {2000, 2019} & set(pq.read_table(file)["revenue_row_id"].to_pylist())
+    }
+    assert len(elsewhere) >= 6
+    # Corrupted on purpose: only the footers of these files stay readable.
+    for file, content in elsewhere.items():
+        footer = pq.read_metadata(file).serialized_size + 8
+        file.write_bytes(bytes(len(content) - footer) + content[-footer:])
+        file.with_name(f".{file.name}.crc").unlink()
+    jobs.refresh_star_changes(spark, data_dir, warehouse.path)
+    for file, content in elsewhere.items():
+        file.write_bytes(content)
+    warehouse = Warehouse(spark, warehouse.path)
+    assert_star_of(warehouse, edited_folder(tmp_path / "edited", tables))
+    assert len(pq.read_table(f"{warehouse.path}/{warehouse.tables['fact'].merged[0]}")) == 13
 
 
 @pytest.mark.parametrize(

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from sheetmart.operators.pruning import covering
 from sheetmart.queries import cleaning, star
 from sheetmart.sources import warehouse as storage
 from sheetmart.sources.scratch import materialize, scratch_path, scratch_scope
@@ -73,6 +74,27 @@ def test_many_merges_are_compacted(spark, tmp_path, pairs, monkeypatch):
     assert_same_rows(warehouse.read("t"), [(0, "4"), (1, "5")])
 
 
+def test_small_merges_are_folded_and_a_large_table_stays(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_PENDING_MERGES", 3)
+    publish(spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS value"), "t", tmp_path)
+    warehouse = Warehouse(spark, tmp_path)
+    large = warehouse.tables["t"].appended
+    for step in range(5):
+        with warehouse.transaction() as draft:
+            draft.merge("t", pairs((step % 2, str(step))), "key", delete=pairs((2 + step, "")))
+    assert warehouse.tables["t"].appended == large and len(warehouse.tables["t"].merged) < 3
+    assert_same_rows(warehouse.read("t").where("key < 7"), [(0, "4"), (1, "3")])
+    warehouse.compact()
+    assert not warehouse.tables["t"].merged and warehouse.read("t").count() == 19_995
+
+
+@pytest.mark.parametrize("keys", [[], [5, 9], [-(2**63), *range(0, 3000, 7), 2**63 - 1]])
+def test_covering_ranges_hold_every_key(spark, keys):
+    rows = spark.createDataFrame([(key,) for key in [*keys, 2**40]], "key long")
+    is_near = covering("key", rows.where(F.col("key") != 2**40))
+    assert_same_rows(rows.where(is_near), [(key,) for key in keys])
+
+
 def test_rerun_replaces_the_star_and_deletes_nothing(spark, tmp_path, tiny_dir, odd_dir):
     star.star_schema_load(spark, tiny_dir, tmp_path)
     files = set(tmp_path.rglob("*.parquet"))
