@@ -31,13 +31,15 @@ def balanced_join(
     left_id: str,
     right_id: str | None = None,
     nulls_match: bool = False,
+    hot_right: pa.Table | None = None,
 ) -> DataFrame:
     """Left or inner join on the one column that both sides have.
 
     A right side of checked size is broadcast. Otherwise both sides are shuffled, and each hot key
     is salted: its rows on the crowded side are dealt into pieces by the hash of `left_id` or
     `right_id`, and its rows on the other side are copied to every piece. Leave `right_id` out when
-    the right side has one row per key.
+    the right side has one row per key. A right side that is joined again and again can bring its
+    `hot_keys` as `hot_right`.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a balanced join is 'left' or 'inner', not {how!r}")
@@ -50,7 +52,12 @@ def balanced_join(
         return left.join(F.broadcast(right), matches, how).drop("_right_key")
     if fits_broadcast(left):
         right = right.join(F.broadcast(left.select(key)), matches, "left_semi")
-    return _salted_join(left, right, key, matches, how, left_id, right_id).drop("_right_key")
+    hot = in_parallel(
+        left.sparkSession,
+        lambda: hot_keys(left, key),
+        lambda: hot_keys(right, "_right_key") if right_id and hot_right is None else hot_right,
+    )
+    return _salted_join(left, right, key, matches, how, left_id, right_id, hot).drop("_right_key")
 
 
 def matching(rows: DataFrame, keys: DataFrame, row_id: str) -> DataFrame:
@@ -100,12 +107,10 @@ def _salted_join(
     how: str,
     left_id: str,
     right_id: str | None,
+    hot: Sequence[pa.Table | None],
 ) -> DataFrame:
-    hot_left, hot_right = in_parallel(
-        left.sparkSession,
-        lambda: _hot_keys(left, key),
-        lambda: _hot_keys(right, "_right_key") if right_id else None,
-    )
+    create = left.sparkSession.createDataFrame
+    hot_left, hot_right = [F.broadcast(create(keys)) if keys else None for keys in hot]
     if hot_left is not None:
         left = _dealt(left, key, hot_left, left_id, "_left_piece")
         right = _copied(right, "_right_key", hot_left, "_left_target").drop("_pieces")
@@ -121,10 +126,9 @@ def _salted_join(
     return joined.drop("_pieces", "_left_piece", "_left_target", "_right_piece", "_right_target")
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The hot keys, at most a few per shuffle partition, with their number of pieces; or None."""
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+def hot_keys(rows: DataFrame, key: str) -> pa.Table:
+    """The hot keys, at most a few per shuffle partition, with their number of pieces."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = rows.select(F.col(key).alias("_hot_key"))
     share = min(1.0, max(MIN_SAMPLE_SHARE, SAMPLE_BYTES / (estimated_bytes(keys) + 1)))
     total_then_largest = (
@@ -140,8 +144,7 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     loads = counts / total * partitions
     pieces = np.minimum(counts, np.ceil(loads / PIECE_SHARE)).astype("int32")
     hot = pa.table({"_hot_key": total_then_largest["_hot_key"][1:], "_pieces": pieces})
-    hot = hot.filter(loads > HOT_SHARE)
-    return F.broadcast(spark.createDataFrame(hot)) if hot.num_rows else None
+    return hot.filter(loads > HOT_SHARE)
 
 
 def _with_pieces(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The master table: cleaned transactions joined to every profile row of their user."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +14,8 @@ from sheetmart.operators.columns import (
     require_columns,
 )
 from sheetmart.operators.dedupe import dedupe_first
-from sheetmart.operators.joins import balanced_join, require_comparable
-from sheetmart.operators.sizes import measured
+from sheetmart.operators.joins import balanced_join, hot_keys, require_comparable
+from sheetmart.operators.sizes import fits_broadcast, measured
 from sheetmart.schema import KEY_COLUMNS, MASTER_COLUMNS, NO_PROFILE, OPTIONAL_COLUMNS, SOURCE_ORDER
 from sheetmart.sources.tables import read_sources
 
@@ -43,6 +44,7 @@ class Master:
     purchases: DataFrame
     profiles: DataFrame
     key: str = "user_id"
+    hot_profiles: pa.Table | None = None
 
     @classmethod
     def of(cls, revenue: DataFrame, profiles: DataFrame) -> "Master":
@@ -82,6 +84,12 @@ class Master:
         supplied = self.purchases.columns + self.profiles.columns
         return [name for name in MASTER_COLUMNS if name in supplied]
 
+    def for_many_batches(self) -> "Master":
+        """The same sides, with the hot keys of the profiles found once and not in each join."""
+        if fits_broadcast(self.profiles):
+            return self
+        return replace(self, hot_profiles=hot_keys(self.profiles.dropna(subset=self.key), self.key))
+
     def rows(self, *columns: str) -> DataFrame:
         """One row per purchase and matching profile: the two row ids and `columns`, or all."""
         columns = columns or self.columns
@@ -92,6 +100,7 @@ class Master:
             self.key,
             left_id="revenue_row_id",
             right_id="profile_row_id",
+            hot_right=self.hot_profiles,
         )
         joined = impute_missing_values(joined).fillna(NO_PROFILE, ["profile_row_id"])
         return joined.select(*SOURCE_ORDER, *columns)

@@ -57,9 +57,10 @@ def upsert_edited_lines(sink: StreamSink, edits: DataFrame) -> DataFrame:
     def write(draft: Transaction, batch: DataFrame) -> None:
         fresh, earlier = batch.dropDuplicates(["update_id"]), []
         if "edited_lines" in draft.tables:
-            fresh = measured(fresh.join(draft.read("seen_edits"), "update_id", "left_anti"))
+            seen = draft.read("seen_edits", near=batch.select("update_id"))
+            fresh = measured(fresh.join(seen, "update_id", "left_anti"))
             touched = fresh.select("row_id").distinct()
-            earlier.append(draft.read("edited_lines").join(touched, "row_id", "left_semi"))
+            earlier.append(draft.read("edited_lines", touched).join(touched, "row_id", "left_semi"))
         lines = (
             stacked([fresh.withColumn("versions", F.lit(1)), *earlier])
             .groupBy("row_id")
@@ -69,6 +70,6 @@ def upsert_edited_lines(sink: StreamSink, edits: DataFrame) -> DataFrame:
         is_kept = has_keys(lines).alias("is_kept")
         lines = lines.select("row_id", "update_id", *REVENUE_COLUMNS, is_kept, "versions")
         draft.merge("edited_lines", lines, "row_id")
-        draft.append("seen_edits", fresh.select("update_id"))
+        draft.append("seen_edits", fresh.select("update_id"), "update_id")
 
     return sink.run("edited_lines", edits.select("row_id", "update_id", *REVENUE_COLUMNS), write)

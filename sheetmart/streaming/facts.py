@@ -15,7 +15,7 @@ from sheetmart.streaming.sink import StreamSink
 
 def append_facts(sink: StreamSink, revenue: DataFrame, profiles: DataFrame) -> DataFrame:
     """Clean arriving revenue rows, join them to the fixed profiles and append them to `fact`."""
-    master = Master.of(revenue, profiles)
+    master = Master.of(revenue, profiles).for_many_batches()
 
     def write(draft: Transaction, batch: DataFrame) -> None:
         draft.append("fact", replace(master, purchases=batch).rows(*FACT_COLUMNS))
@@ -27,7 +27,7 @@ def score_prices(
     sink: StreamSink, revenue: DataFrame, profiles: DataFrame, forest: Forest
 ) -> DataFrame:
     """Append each arriving master row to `scored_prices` with the forest's prediction."""
-    master = Master.of(revenue, profiles)
+    master = Master.of(revenue, profiles).for_many_batches()
     residual = (F.col(ACTUAL) - F.col(PREDICTED)).alias("residual")
 
     def write(draft: Transaction, batch: DataFrame) -> None:

@@ -4,9 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from sheetmart.queries import streams
-from sheetmart.sources.tables import stream_table
-from sheetmart.sources.warehouse import Warehouse
+from sheetmart.sources.tables import read_table, stream_table
+from sheetmart.sources.warehouse import MAX_APPENDED_FOLDERS, Warehouse
 from sheetmart.streaming.dimensions import upsert_products
+from sheetmart.streaming.facts import append_facts
 from sheetmart.streaming.sink import StreamSink
 from tests.support.results import assert_same_rows, run_sql
 from tests.support.stops import stopped_at_commit
@@ -80,3 +81,15 @@ def test_backlog_is_worked_through_in_batches(spark, tmp_path, odd_dir):
         write_tables(tmp_path, {"revenue_rows": odd_tables()["revenue_rows"][part::3]})
     assert_same_rows(upsert_products(sink, arriving), run_sql(odd_dir, "stream_dim_product"))
     assert sink.warehouse.progress == {"stream_dim_product": 2}
+
+
+def test_a_hundred_batches_leave_few_folders_and_the_same_rows(spark, tmp_path, odd_dir):
+    revenue = odd_tables()["revenue_rows"]
+    for part in range(100):
+        write_tables(tmp_path, {"revenue_rows": revenue[part::100]})
+    sink = StreamSink(Warehouse(spark, tmp_path / "output"))
+    arriving = stream_table(spark, str(tmp_path), "revenue_rows", files_per_batch=1)
+    facts = append_facts(sink, arriving, read_table(spark, odd_dir, "user_profiles"))
+    assert sink.warehouse.progress == {"stream_fact": 99}
+    assert len(sink.warehouse.tables["fact"].appended) < MAX_APPENDED_FOLDERS
+    assert_same_rows(facts, run_sql(odd_dir, "stream_fact_table"))
