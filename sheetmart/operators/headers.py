@@ -26,14 +26,3 @@ def suffix_shared(
         [name + suffix if name in shared else name for name in names]
         for names, suffix in zip((left, right), suffixes)
     ]
-
-
-def master_names(revenue: Sequence[str], profiles: Sequence[str]) -> list[str | None]:
-    """What each revenue header, then each profile header, is called once the two are joined.
-
-    None marks a column that is lost. Only profile headers are normalised before the join, so a
-    revenue `Region` hides the profile's `region`, while a revenue `region` gets both suffixed.
-    """
-    left, right = suffix_shared(revenue, [normalize_name(header) for header in profiles])
-    joined = left + right
-    return leftmost([None if name == "user_id_user" else normalize_name(name) for name in joined])

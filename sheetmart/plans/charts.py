@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.functions.dates import month_start
@@ -117,8 +117,9 @@ def user_attribute_counts(users: DataFrame) -> DataFrame:
     """The user dimension's rows per value of each attribute, and their share of all users."""
     values = users.unpivot([], list(USER_ATTRIBUTES), "column_name", "attribute_value")
     counts = values.groupBy("column_name", "attribute_value").agg(F.count("*").alias("user_count"))
-    everyone = F.sum("user_count").over(Window.partitionBy("column_name"))
-    return counts.withColumn("share", F.col("user_count") / everyone)
+    totals = F.broadcast(counts.groupBy("column_name").agg(F.sum("user_count").alias("users")))
+    shares = counts.join(totals, "column_name")
+    return shares.withColumn("share", F.col("user_count") / F.col("users")).drop("users")
 
 
 def monthly_users_by_age_group(master: Master) -> DataFrame:

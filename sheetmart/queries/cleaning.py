@@ -17,8 +17,10 @@ def left_join_suffixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_column_if_exists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the raw join without the profile side's copy of the key."""
-    return columns.drop_column_if_exists(left_join_suffixed(spark, data_dir), "user_id_user")
+    """Give the raw join to the profiles that have a key, without their copy of that key."""
+    revenue, profiles = _with_keyed_profiles(spark, data_dir, "revenue_rows")
+    joined = joins.left_join_suffixed(revenue, profiles, "user_id", "user_id")
+    return columns.drop_column_if_exists(joined, "user_id_user")
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +35,7 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_duplicate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join raw outlet rows to profiles without suffixes, keeping the outlet's shared columns."""
-    outlets, profiles = read_tables(spark, data_dir, "outlet_revenue", "user_profiles")
+    outlets, profiles = _with_keyed_profiles(spark, data_dir, "outlet_revenue")
     joined = joins.left_join_suffixed(outlets, profiles, "user_id", "user_id", suffixes=("", ""))
     return columns.drop_duplicate_columns(joined)
 
@@ -89,3 +91,9 @@ def dedupe_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's first whole profile row, so that a join cannot multiply transactions."""
     profiles = read_table(spark, data_dir, "user_profiles")
     return dedupe.dedupe_first(profiles, ["user_id"], ["row_id"])
+
+
+def _with_keyed_profiles(spark: SparkSession, data_dir: str, name: str) -> list[DataFrame]:
+    """A table and the profiles that have a user, as the others would pair with all keyless rows."""
+    rows, profiles = read_tables(spark, data_dir, name, "user_profiles")
+    return [rows, profiles.dropna(subset="user_id")]

@@ -41,13 +41,15 @@ products AS (
     FROM purchases
     QUALIFY row_number() OVER (PARTITION BY product_category ORDER BY revenue_row_id) = 1
 ),
-raw_join AS (
-    SELECT
-        r.* RENAME (row_id AS row_id_revenue, user_id AS user_id_revenue,
-            remarks AS remarks_revenue, loaded_at AS loaded_at_revenue),
-        p.* RENAME (row_id AS row_id_user, user_id AS user_id_user,
-            remarks AS remarks_user, loaded_at AS loaded_at_user)
-    FROM revenue_rows r LEFT JOIN user_profiles p ON r.user_id IS NOT DISTINCT FROM p.user_id
+suffixed_revenue AS (
+    SELECT * RENAME (row_id AS row_id_revenue, user_id AS user_id_revenue,
+        remarks AS remarks_revenue, loaded_at AS loaded_at_revenue)
+    FROM revenue_rows
+),
+suffixed_profiles AS (
+    SELECT * RENAME (row_id AS row_id_user, user_id AS user_id_user,
+        remarks AS remarks_user, loaded_at AS loaded_at_user)
+    FROM user_profiles
 ),
 edited_revenue AS (
     FROM (FROM revenue_rows UNION ALL BY NAME FROM revenue_updates)
