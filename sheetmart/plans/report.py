@@ -17,8 +17,12 @@ from sheetmart.sources.warehouse import Transaction, Warehouse
 def build_report(warehouse: Warehouse, workbooks: DataFrame) -> None:
     """Run the stages that have not yet finished for exactly these workbooks.
 
-    Each stage reads only what earlier ones stored, so a stopped run resumes where it was.
+    Each stage reads only what earlier ones stored, so a stopped run resumes where it was. A file
+    is decoded only if its `stamp` is new. Workbooks that come without one are stamped by content.
     """
+    if "stamp" not in workbooks.columns:
+        digest = F.concat_ws("\n", "workbook_id", "path", "kind", F.sha2("content", 256))
+        workbooks = workbooks.withColumn("stamp", digest)
     stages = {
         "ingest": lambda draft: _ingest(draft, workbooks),
         "star": _star,
@@ -49,12 +53,17 @@ def report_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def _fingerprint(workbooks: DataFrame) -> str:
-    digest = F.bit_xor(F.xxhash64("workbook_id", "path", "kind", "content"))
+    digest = F.bit_xor(F.xxhash64("workbook_id", "stamp"))
     return "{} files, digest {}".format(*workbooks.agg(F.count("*"), digest).first())
 
 
 def _ingest(draft: Transaction, workbooks: DataFrame) -> None:
-    draft.replace("sheets", checked_sheets(workbooks))
+    decoded = []
+    if "report_ingest" in draft.progress:
+        stored = draft.read("sheets").drop("workbook_id")
+        decoded.append(stored.join(workbooks.select("stamp", "workbook_id"), "stamp"))
+        workbooks = workbooks.join(stored.where("block_no = 0"), "stamp", "left_anti")
+    draft.replace("sheets", stacked([checked_sheets(workbooks), *decoded]))
     land_sources(draft, draft.read("sheets"))
 
 

@@ -4,7 +4,6 @@ Beside their published columns, the tables carry the ids of the source rows they
 """
 
 from collections.abc import Iterable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,6 @@ from sheetmart.schema import (
     USER_ATTRIBUTES,
     USER_COLUMNS,
 )
-from sheetmart.session import in_parallel
 from sheetmart.sources.scratch import materialize
 from sheetmart.sources.warehouse import Transaction, Warehouse
 
@@ -81,16 +79,15 @@ def read_star(store: Warehouse | Transaction) -> Star:
 
 def check_star(star: Star) -> None:
     """Fail unless dimension keys are unique and every fact row finds its user and product."""
-
-    def check(dimension: str, key: str) -> None:
-        wanted = star["fact"].select(key, F.lit(0).alias("entries"))
-        keys = wanted.union(star[dimension].select(key, F.lit(1)))
-        entries = keys.groupBy(key).agg(F.sum("entries").alias("entries"))
-        if fault := entries.where(F.col("entries") != 1).orderBy(key).first():
-            raise ValueError(f"{dimension} has {fault.entries} rows for {key} {fault[key]!r}")
-
-    checks = [partial(check, dimension, key) for dimension, key in DIMENSION_KEYS.items()]
-    in_parallel(star["fact"].sparkSession, *checks)
+    keys, entry = list(DIMENSION_KEYS.values()), F.lit(True).alias("entry")
+    entries = [star[name].select(key, entry) for name, key in DIMENSION_KEYS.items()]
+    rows = stacked([star["fact"].select(*keys), *entries])
+    by_each_key = rows.groupingSets([[key] for key in keys], *keys)
+    counts = by_each_key.agg(F.count("entry").alias("entries"))
+    faults = counts.dropna("all", subset=keys).where("entries != 1")
+    if fault := faults.orderBy(*map(F.asc_nulls_last, keys)).first():
+        name, key = next(item for item in DIMENSION_KEYS.items() if fault[item[1]] is not None)
+        raise ValueError(f"{name} has {fault.entries} rows for {key} {fault[key]!r}")
 
 
 def facts_with_dimensions(star: Star) -> DataFrame:

@@ -34,14 +34,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
     """Compute the rows once and continue from a stored copy.
 
-    Unlike a cache, the copy outlives lost executors, and Spark knows its true size.
+    Unlike a cache, the copy outlives lost executors, and Spark knows its true size. With `by`,
+    a column of a few plain names, a reader of one of them skips the others.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -5,12 +5,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sheetmart import cli
 from sheetmart.models.baseline import leave_one_out_scores
+from sheetmart.plans.report import build_report
 from sheetmart.queries import workbooks
 from sheetmart.schema import PRICE, STAR_TABLES
 from sheetmart.sources.warehouse import Warehouse
+from sheetmart.sources.workbooks import delivered_workbooks
 from tests.support.results import assert_same_rows, run_sql
 from tests.support.stops import stopped_at_commit
 
@@ -59,6 +62,16 @@ def test_report_on_files_runs_again_only_when_they_change(spark, tiny_dir, tmp_p
     assert run().read("fact").count() == 2 * first.read("fact").count()
 
 
+def test_only_files_with_a_new_stamp_are_decoded(spark, tiny_dir, tmp_path):
+    files, report = delivered_workbooks(spark, tiny_dir), Warehouse(spark, tmp_path)
+    build_report(report, files)
+    facts = report.read("fact").count()
+    renamed = {"stamp": F.reverse("stamp"), "workbook_id": -1 - F.col("workbook_id")}
+    more = files.where("kind = 'revenue'").withColumns(renamed)
+    build_report(report, files.withColumn("content", F.lit(b"never read")).union(more))
+    assert report.read("fact").count() == 2 * facts
+
+
 def test_report_needs_fact_rows(spark, empty_dir):
     with pytest.raises(ValueError, match="one side empty"):
         workbooks.workbooks_to_report(spark, empty_dir)

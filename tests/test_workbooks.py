@@ -15,7 +15,9 @@ from sheetmart.queries import streams, workbooks
 from sheetmart.schema import (
     CATEGORIES,
     FACT_COLUMNS,
+    MASTER_COLUMNS,
     MEASURES,
+    OPTIONAL_COLUMNS,
     PROFILE_COLUMNS,
     REVENUE_COLUMNS,
     USER_COLUMNS,
@@ -251,6 +253,61 @@ def test_star_from_workbooks(spark, data_dir):
     assert_same_rows(found, list(expected.itertuples(index=False, name=None)))
 
 
+def either_side_rows(data_dir: str) -> list[tuple]:
+    def keyed(kind: str) -> list[File]:
+        files = [file for file in files_in(data_dir, kind) if "user_id" in file.columns]
+        return [file for file in files if kind != "revenue" or "User_ID" in file.headers.values()]
+
+    def lines(kind: str, other: str) -> list[tuple[tuple, dict]]:
+        found, types = [], fixed_types(MASTER_COLUMNS)
+        for file in keyed(kind):
+            lacking = set(types) - {*OPTIONAL_COLUMNS, *file.columns}
+            if any(lacking <= set(partner.columns) for partner in keyed(other)):
+                own = {name: at for name, at in file.columns.items() if name in types}
+                for row_no, cells in file.rows.items():
+                    values = {name: types[name](cells.get(at)) for name, at in own.items()}
+                    found.append(((file.id, row_no), values))
+        return found
+
+    people, rows = defaultdict(list), []
+    for line in lines("profiles", "revenue"):
+        people[line[1]["user_id"]].append(line)
+    for place, sale in lines("revenue", "profiles"):
+        for other_place, person in people[sale["user_id"]] or [((-1, -1), {})]:
+            filled = {name: value for name, value in (person | sale).items() if value is not None}
+            row = dict.fromkeys(MEASURES, 0.0) | dict.fromkeys(CATEGORIES, "Unknown") | filled
+            if len(row) == len(MASTER_COLUMNS):
+                number, user, *others = [row[name] for name in MASTER_COLUMNS]
+                rows.append((*place, *other_place, int(number), int(user), *others))
+    return rows
+
+
+def test_either_side_load(spark, data_dir):
+    found = workbooks.either_side_workbook_load(spark, data_dir)
+    assert_same_rows(found, either_side_rows(data_dir))
+
+
+def test_columns_may_change_sides_from_file_to_file(spark, tmp_path):
+    timed = [*REVENUE_HEADERS, "Session Duration Min", "Region"]
+    untimed = [name for name in PROFILE_HEADERS if "Duration" not in name]
+    sheets = [
+        ("revenue", [timed, [1, 1, DAY, 5, "Video", "Once", 12.5, None]]),
+        ("revenue", [REVENUE_HEADERS, [2, 1, DAY, 6, "Video", "Monthly"]]),
+        ("revenue", [["Session Duration Min", *REVENUE_HEADERS[:-1]], [7, 3, 1, DAY]]),
+        ("revenue", [[name.lower() for name in timed], [4, 1, DAY]]),
+        ("profiles", [[*untimed, "Revenue Model"], [1, "13-15", "F", "North", "B", "Art", "Free"]]),
+    ]
+    files = [delivery(i, kind, workbook(rows)) for i, (kind, rows) in enumerate(sheets)]
+    data_dir = write_tables(tmp_path, {"workbooks": files})
+    rows = workbooks.either_side_workbook_load(spark, data_dir, tmp_path / "mart")
+    shown = rows.select("transaction_id", "session_duration_min", "region", "revenue_model")
+    assert_same_rows(shown, [(1, 12.5, "Unknown", "Once"), (3, 7.0, "North", "Free")])
+    mart = Warehouse(spark, tmp_path / "mart")
+    assert tuples(mart.read("dim_user").select("age_group", "region")) == [("13-15", "Unknown")]
+    reasons = [(1, "lacks session_duration_min"), (3, "lacks User_ID")]
+    assert_same_rows(mart.read("refused_workbooks").select("workbook_id", "reason"), reasons)
+
+
 def test_stream_logs_each_revenue_file(spark, data_dir, tmp_path):
     expected = []
     for file in files_in(data_dir, "revenue"):
@@ -307,6 +364,15 @@ def test_files_in_folders_are_numbered_by_path(spark, tmp_path, any_size):
     assert_same_rows(lines.select("workbook_id", "transaction_id"), [(2, 101.0), (3, 105.0)])
 
 
+def test_every_file_in_a_folder_is_reported(spark, tmp_path):
+    (tmp_path / "revenue").mkdir()
+    contents = {"a.xlsx": workbook(SALES), "B 100%.XLSX": workbook(SALES[:2]), "empty+.xlsx": b""}
+    for name, content in {**contents, "notes.txt": b"no workbook"}.items():
+        (tmp_path / "revenue" / name).write_bytes(content)
+    found = workbooks.validate_workbooks(spark, str(tmp_path)).select("workbook_id", "status")
+    assert_same_rows(found, [(1, "ok"), (2, "ok"), (3, "unreadable")])
+
+
 def test_single_files_of_any_layout_make_a_master_table(spark, tmp_path):
     sales = [[*REVENUE_HEADERS, "Session Duration Min", "Row ID"]]
     sales += [[7, 2, DAY, 9.5, "Video", None, 12, "a"], [], [8, 5, DAY, "N/A"]]
