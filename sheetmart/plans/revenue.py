@@ -81,3 +81,28 @@ def payment_status_mix(master: Master) -> DataFrame:
     pairs = pairs.groupBy("product_category", "payment_status").agg(*fact_totals())
     category_rows = F.sum("fact_rows").over(Window.partitionBy("product_category"))
     return pairs.withColumn("row_share", F.col("fact_rows") / category_rows)
+
+
+def cohort_retention(master: Master) -> DataFrame:
+    """Follow the buyers who first bought in each month: how many return, and what they bring.
+
+    Purchases are summed per user and month before anything else, so no user has more rows than the
+    calendar has months.
+    """
+    months = master.purchases.groupBy(master.key, month_start()).agg(F.sum(PRICE).alias("spent"))
+    months = months.join(master.profile_variants(), master.key, "left").fillna(1, "copies")
+    cohort = F.min("month_start").over(Window.partitionBy(master.key))
+    since = F.months_between("month_start", "cohort_month").cast("int").alias("months_since")
+    revenue = F.sum(F.col("spent") * F.col("copies")).alias("revenue_pkr")
+    cells = months.withColumn("cohort_month", cohort).groupBy("cohort_month", since)
+    so_far = Window.partitionBy("cohort_month").orderBy("months_since")
+    cohort_users = F.first("active_users").over(so_far)
+    return cells.agg(F.count("*").alias("active_users"), revenue).select(
+        "cohort_month",
+        "months_since",
+        cohort_users.alias("cohort_users"),
+        "active_users",
+        (F.col("active_users") / cohort_users).alias("retention"),
+        "revenue_pkr",
+        (F.sum("revenue_pkr").over(so_far) / cohort_users).alias("cumulative_pkr_per_user"),
+    )

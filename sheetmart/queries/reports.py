@@ -104,3 +104,8 @@ def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each category's revenue rests on each payment status."""
     return revenue.payment_status_mix(Master.read(spark, data_dir))
+
+
+def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each month's new buyers over time: how many buy again, and their revenue so far."""
+    return revenue.cohort_retention(Master.read(spark, data_dir))

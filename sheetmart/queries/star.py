@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetmart.operators.cleaning import drop_missing_keys, has_integer_ids
-from sheetmart.plans import star
+from sheetmart.plans import history, star
 from sheetmart.plans.master import Master, purchases_of
 from sheetmart.schema import FACT_COLUMNS, PRODUCT_COLUMNS, USER_COLUMNS
 from sheetmart.sources.tables import read_table, read_tables
@@ -41,6 +41,19 @@ def dim_user(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return publish(users, "dim_user", output_dir).select(*USER_COLUMNS)
 
 
+def dim_user_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish every version of each buyer, and book each purchase on the one valid at its date."""
+    tables = read_tables(spark, data_dir, "revenue_rows", "user_profiles", "profile_updates")
+    purchases, warehouse = purchases_of(tables[0]), Warehouse(spark, output_dir)
+    with warehouse.transaction() as draft:
+        draft.replace("dim_user_history", history.user_versions(purchases, *tables[1:]))
+        booked = history.book_purchases(purchases, draft.read("dim_user_history"))
+        draft.replace("versioned_purchases", booked)
+    return history.version_totals(*map(warehouse.read, ("dim_user_history", "versioned_purchases")))
+
+
 def dim_product(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish `dim_product`: each category with the revenue model of its first purchase."""
     products = star.product_dimension(purchases_of(read_table(spark, data_dir, "revenue_rows")))
