@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from sheetmart.queries import (
     audits,
@@ -20,21 +21,24 @@ from sheetmart.sources.warehouse import publish
 JOB_MODULES = (workbooks, star, cleaning, audits, reports, pricing, incremental, streams)
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     """Every job by its function's name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run the job that the arguments name and print the start of its result."""
-    parser = _parser()
+    known = jobs(modules)
+    parser = _parser(known)
     given = parser.parse_args(arguments)
-    job = jobs()[given.job]
+    job = known[given.job]
     accepted = inspect.signature(job).parameters
     if given.every and "every" not in accepted:
         parser.error(f"{given.job} is no stream, so --every does not apply")
@@ -46,15 +50,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(given.show)
 
 
-def _parser() -> argparse.ArgumentParser:
-    purposes = [f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs().items()]
+def _parser(known: dict[str, Callable]) -> argparse.ArgumentParser:
+    purposes = [f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in known.items()]
     parser = argparse.ArgumentParser(
         prog="sheetmart",
         description=__doc__,
         epilog="\n".join(["jobs:", *purposes]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=jobs(), metavar="job", help="one of the jobs below")
+    parser.add_argument("job", choices=known, metavar="job", help="one of the jobs below")
     parser.add_argument("data_dir", help="folder with the landed tables or the workbook folders")
     parser.add_argument("--output", help="warehouse folder; without it no table outlasts the run")
     parser.add_argument("--every", help='keep a stream running at this interval, e.g. "5 minutes"')
