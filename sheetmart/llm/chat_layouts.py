@@ -78,8 +78,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """For every row: `conv_id`, `position`, `fingerprint`, `layout` and `turns` of role and text.
 
     `records` has `conv_id`, the record's `position` in its conversation, and the `record` as JSON
-    text or as a struct. A missing role or text is empty. A record that fits no layout keeps its
-    fingerprint but has null turns, and a null or broken one has no fingerprint either.
+    text or as a struct, whose null fields count as absent. A missing role or text is empty. A
+    record that fits no layout has null turns, and a null or broken one has no fingerprint either.
     """
     is_text = isinstance(records.select("record").schema[0].dataType, StringType)
     text = F.col("record") if is_text else F.to_json("record")

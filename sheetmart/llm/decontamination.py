@@ -24,7 +24,7 @@ from sheetmart.session import broadcast_with_code
 from sheetmart.sources.scratch import materialize
 
 WINDOW_WORDS = 10
-# Hashes in one broadcast set, which makes 64 MB. A larger benchmark takes one scan for each set.
+# Hashes in one broadcast set, which makes 80 MB. A larger benchmark takes one scan for each set.
 SET_SIZE = 8_000_000
 _WORDS = word_rule(ascii_except(string.ascii_letters + string.digits), lower=True)
 _SCANNED = "doc_id long, n_words long, hits array<struct<start: int, phrase: string>>"

@@ -5,6 +5,8 @@ cut into blocks. A low-discrepancy schedule gives every slot of the mix to a sou
 slot of a source is joined to its n-th block. Only ids and sizes are shuffled, never texts.
 """
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,6 +107,19 @@ def tokens_taken(sizes: DataFrame, pieces: DataFrame) -> DataFrame:
     return sizes.join(taken, "doc_id", "left").fillna(0, "taken")
 
 
+def mix_report(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
+    """What a mix of the corpus's own size in words takes of each document, and its source's target.
+
+    The sources, in their order, get the `weights` by turns. Repeated rows count once.
+    """
+    sizes = word_sizes(docs)
+    weight = F.lit(list(weights))[((F.col("source_no") - 1) % len(weights)).cast("int")]
+    targets = with_targets(source_sizes(sizes).withColumn("weight", weight))
+    taken = tokens_taken(sizes, mix(sizes, targets))
+    report = balanced_join(taken, targets, "source", "inner", left_id="doc_id", nulls_match=True)
+    return report.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
 def mixed_documents(docs: DataFrame, taken: DataFrame) -> DataFrame:
     """Each document with all its columns, once for every time that the mix takes half or more."""
     name = unused_name(docs, "copies")

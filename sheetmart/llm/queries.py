@@ -16,9 +16,11 @@ from sheetmart.llm import (
     substring_dedup,
     token_files,
 )
+from sheetmart.llm.chat_layouts import canonical_turns
+from sheetmart.llm.chat_template import format_conversations
 from sheetmart.llm.text_likelihood import TextModel
 from sheetmart.llm.tokenizing import TextEncoder
-from sheetmart.operators.joins import balanced_join
+from sheetmart.operators.columns import stacked
 from sheetmart.sources.scratch import scratch_path
 from sheetmart.sources.tables import read_table, read_tables
 
@@ -28,6 +30,14 @@ SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 64
 
 
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format all conversations, given as a row for each turn, as training text with a loss mask."""
+    turns = read_table(spark, data_dir, "conversations")
+    record = F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"})
+    records = turns.select("conv_id", F.col("turn").alias("position"), record.alias("record"))
+    return format_conversations(canonical_turns(records))
+
+
 def tokenized_documents(
     spark: SparkSession,
     data_dir: str,
@@ -45,18 +55,7 @@ def tokenized_documents(
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their weights, and report how many words it takes of each document."""
-    return mix_report(read_table(spark, data_dir, "documents"))
-
-
-def mix_report(docs: DataFrame) -> DataFrame:
-    """The mix of the corpus's own size in which sources weigh `SOURCE_WEIGHTS` by turns."""
-    sizes = mixing.word_sizes(docs)
-    turn = ((F.col("source_no") - 1) % len(SOURCE_WEIGHTS)).cast("int")
-    sources = mixing.source_sizes(sizes).withColumn("weight", F.lit(list(SOURCE_WEIGHTS))[turn])
-    targets = mixing.with_targets(sources)
-    taken = mixing.tokens_taken(sizes, mixing.mix(sizes, targets))
-    report = balanced_join(taken, targets, "source", "inner", left_id="doc_id", nulls_match=True)
-    return report.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mixing.mix_report(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,10 +114,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Identify the language of every web page, with a text model learnt from the documents."""
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify the language of every web page and document; each row has the id of one of them."""
     documents, pages = read_tables(spark, data_dir, "documents", "pages")
-    return language_id.page_languages(pages, TextModel.fit(documents))
+    model = TextModel.fit(documents)
+    of_pages = language_id.page_languages(pages, model)
+    found = stacked([of_pages, language_id.document_languages(documents, model)])
+    return found.select("doc_id", "page_id", "language", "confidence", "text_language")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

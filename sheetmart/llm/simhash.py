@@ -69,7 +69,9 @@ def group_fingerprints(
     """
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     buckets = _buckets(nodes, radius, bucket_limit).repartition("bucket")
-    links = buckets.sortWithinPartitions("bucket").mapInArrow(partial(_links, radius=radius), LINKS)
+    # A fixed order makes a retried task find the same spanning forest.
+    buckets = buckets.sortWithinPartitions("bucket", "node")
+    links = buckets.mapInArrow(partial(_links, radius=radius), LINKS)
     components = nodes.join(connected_components(links), "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")
     )

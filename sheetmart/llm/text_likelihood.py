@@ -45,12 +45,8 @@ class TextModel:
         `max_languages` most frequent languages. Without labelled rows the model knows no language.
         """
         rows = texts_of(labelled, "lang").where("lang IS NOT NULL")
-        rows = rows.withColumn("draw", F.xxhash64("doc_id"))
-        frequent = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-        place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        drawn = rows.withColumn("place", place).where(F.col("place") <= per_language)
-        last_draws = drawn.groupBy("lang").max("draw")
-        last_draws = dict(last_draws.join(frequent.limit(max_languages), "lang", "semi").collect())
+        rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53)
+        last_draws = _last_draws(rows, per_language, max_languages)
         languages = tuple(sorted(last_draws))
         counts = np.zeros((len(languages), 2**_BUCKET_BITS))
         if languages:
@@ -78,6 +74,19 @@ class TextModel:
         return scores, counts
 
 
+def _last_draws(rows: DataFrame, per_language: int, max_languages: int) -> dict[str, float]:
+    """For each frequent language, the greatest of its `per_language` smallest draws.
+
+    Draws are uniform, so only about twice that many rows need to be ranked to find it.
+    """
+    frequent = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
+    counted = rows.join(F.broadcast(frequent), "lang")
+    likely = counted.where(F.col("draw") * F.col("count") <= 2 * per_language + 30)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = likely.withColumn("place", place).where(F.col("place") <= per_language)
+    return dict(drawn.groupBy("lang").max("draw").collect())
+
+
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every gram of the texts' lower-cased words, and each text's number of grams."""
     words = Words(pc.utf8_lower(texts), _LETTERS)

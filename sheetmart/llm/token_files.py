@@ -5,6 +5,7 @@ attempt writes under names of its own, and Spark commits the manifest rows of on
 file left by a lost executor is therefore never read.
 """
 
+import re
 import uuid
 from array import array
 from collections.abc import Iterator
@@ -43,7 +44,7 @@ def write_token_files(
     spark = docs.sparkSession
     write = partial(
         _write_files,
-        folder=SharedPath(spark, folder).uri(),
+        folder=_arrow_uri(spark, folder),
         # A broadcast value lasts as long as its worker, and so do the words that it remembers.
         encoder=broadcast_with_code(spark, encoder),
         file_bytes=file_bytes,
@@ -70,12 +71,16 @@ def read_token_files(
     if wanted is not None:
         files = _requests(files, wanted)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    read = partial(_read_files, folder=SharedPath(spark, folder).uri(), packed=packed)
+    read = partial(_read_files, folder=_arrow_uri(spark, folder), packed=packed)
     ids = "binary" if packed else "array<int>"
     dealt = files.repartitionByRange(tasks, "file").sortWithinPartitions("file")
     return dealt.mapInArrow(read, f"doc_id long, start long, n_tokens long, token_ids {ids}")
 
 
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return re.sub("^s3[an]:", "s3:", SharedPath(spark, folder).uri())
+
+
 def _requests(files: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each wanted id with the manifest rows of the files that can hold it."""
     bounds = files.select("file", "first_doc_id", "last_doc_id").toArrow().sort_by("file")

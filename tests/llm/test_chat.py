@@ -3,13 +3,17 @@
 import hashlib
 import json
 
+import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sheetmart import cli
+from sheetmart.llm import queries
 from sheetmart.llm.chat_audit import read_back
 from sheetmart.llm.chat_layouts import LAYOUTS, Layout, Turns, canonical_turns, layout_census
 from sheetmart.llm.chat_template import escape, format_conversations, parse_turns, unescape
+from sheetmart.sources.warehouse import Warehouse
 from tests.llm import corpora
 from tests.support.results import assert_same_rows
 
@@ -101,3 +105,11 @@ def test_odd_and_long_conversations_are_read_back_exactly(spark, as_if_large):
         said = "".join(text or "" for role, text in turns if role == "assistant")
         expected.append((conv_id, len(turns), sha256(listed), len(said), sha256(said)))
     assert_same_rows(read_back(formatted).drop("formatted_chars"), expected)
+
+
+def test_command_line_formats_the_sample_conversations(spark, tiny_dir, tmp_path):
+    cli.main(["chat_texts", tiny_dir, "--output", str(tmp_path)], [queries])
+    stored = sorted(Warehouse(spark, tmp_path).read("chat_texts").collect())
+    given = pq.read_table(f"{tiny_dir}/conversations.parquet").to_pydict()
+    expected = sorted(zip(*[given[name] for name in ("conv_id", "turn", "role", "text")]))
+    assert parse_turns("".join(row.text for row in stored)) == [turn[2:] for turn in expected]

@@ -16,7 +16,7 @@ from tests.support.results import assert_same_rows
 
 @pytest.fixture(scope="module")
 def nothing_dir(tiny_dir, tmp_path_factory):
-    names = "documents", "embeddings", "pages", "benchmark"
+    names = "documents", "embeddings", "pages", "benchmark", "conversations"
     tables = {name: pq.read_schema(f"{tiny_dir}/{name}.parquet").empty_table() for name in names}
     return corpora.data_folder(tmp_path_factory.mktemp("nothing"), **tables)
 
@@ -46,6 +46,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny_dir, tmp_path):
 @pytest.mark.parametrize(
     "job",
     [
+        queries.chat_texts,
         queries.tokenized_documents,
         queries.source_mix,
         queries.embedding_duplicates,
@@ -53,7 +54,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny_dir, tmp_path):
         queries.document_shards,
         queries.secret_spans,
         queries.benchmark_overlap,
-        queries.page_languages,
+        queries.corpus_languages,
         queries.simhash_groups,
         corpus_pipeline.run,
     ],
