@@ -25,7 +25,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out or repeat each source's documents, up to three times, until it has its weight."""
-    return mixing.mixed_documents(docs, queries.mix_report(docs))
+    return mixing.mixed_documents(docs, mixing.mix_report(docs, queries.SOURCE_WEIGHTS))
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
