@@ -1,5 +1,8 @@
 """Texts to token ids with a vocabulary of the `tokenizers` library."""
 
+import os
+import struct
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +27,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         greatest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self.id_type = np.dtype("<u2" if greatest_id < 2**16 else "<u4")
-        self._end = np.array(end_id, self.id_type).tobytes()
+        self._end = self._packed([end_id])
         self._by_word = by_word
         self._known: dict[bytes, bytes] = {}
 
@@ -32,16 +35,21 @@ class TextEncoder:
         """The ids of a UTF-8 text, packed as `id_type`."""
         if not self._by_word:
             return self._tokenize([text])[0] + self._end
-        words = text.split()
-        packed = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(unknown, self._tokenize([words[place] for place in unknown])):
-            packed[place] = ids
-            if len(self._known) < REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED:
-                self._known[words[place]] = ids
-        return b"".join(packed) + self._end
+        words, known = text.split(), self._known
+        new = list(set(filterfalse(known.__contains__, words)))
+        known.update(zip(new, self._tokenize(new)))
+        ids = b"".join(map(known.__getitem__, words))
+        for word in new:
+            if len(known) > REMEMBERED_WORDS or len(word) > _LONGEST_REMEMBERED:
+                del known[word]
+        return ids + self._end
 
     def _tokenize(self, texts: list[bytes]) -> list[bytes]:
+        # Spark gives a task one core, on which the library's own threads would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         decoded = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
+        return [self._packed(encoding.ids) for encoding in encodings]
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.id_type.char}", *ids)
