@@ -13,11 +13,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmart.llm import spans
-from sheetmart.llm.batches import Batches, gathered, ranges, text_slices
+from sheetmart.llm.batches import Batches, as_lists, bounds_of, gathered, ranges, text_slices
 from sheetmart.llm.count_min import CountMin
 from sheetmart.llm.documents import texts_of
 from sheetmart.llm.words import BETWEEN_SPACES, RunHashes, Words
@@ -26,7 +27,7 @@ from sheetmart.sources.scratch import materialize
 WINDOW_WORDS = 50
 _ROWS_AT_ONCE = 400_000
 _STRETCHES = "doc_id long, start int, windows int, key long, seen_twice boolean"
-_WINDOWS = "high long, low long, doc_id long, start int, words int, known_repeat boolean"
+_WINDOWS = "high long, low long, doc_id long, starts array<int>"
 
 
 def remove_repeated_passages(
@@ -41,17 +42,22 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError(f"a window cannot have {window} words")
-    suspects = _spans_by_document(suspect_spans(docs, window, sketch))
+    suspects = suspect_spans(docs, window, sketch).groupBy("doc_id")
+    suspects = suspects.agg(F.collect_list(spans.span(F.col("start"), F.col("end"))).alias("spans"))
     # Both joins read this one shuffle of the texts.
     texts = texts_of(docs).repartition("doc_id")
-    windows = texts.join(suspects, "doc_id").mapInArrow(partial(_windows, window=window), _WINDOWS)
-    first_doc = F.min("doc_id").over(Window.partitionBy("high", "low", "known_repeat"))
+    # A fixed order makes a retried task combine its windows in the same way.
+    suspects = texts.join(suspects, "doc_id").sortWithinPartitions("doc_id")
+    windows = suspects.mapInArrow(partial(_windows, window=window), _WINDOWS)
+    covered = F.transform(F.collect_list("start"), lambda start: spans.span(start, start + window))
     repeats = (
-        windows.withColumn("first_doc", first_doc)
-        .where("known_repeat OR doc_id > first_doc")
-        .select("doc_id", "start", (F.col("start") + F.col("words")).alias("end"))
+        windows.withColumn("first_doc", F.min("doc_id").over(Window.partitionBy("high", "low")))
+        .where("low IS NULL OR doc_id > first_doc")
+        .select("doc_id", F.explode("starts").alias("start"))
+        .groupBy("doc_id")
+        .agg(covered.alias("spans"))
     )
-    marked = texts.join(_spans_by_document(repeats), "doc_id", "left")
+    marked = texts.join(repeats, "doc_id", "left")
     cut = spans.cut(F.col("text"), F.col("spans"), BETWEEN_SPACES)
     return marked.select("doc_id", cut.alias("cut")).select("doc_id", "cut.*")
 
@@ -70,11 +76,6 @@ def suspect_spans(
     return seen_twice.union(estimated.where("estimate > 1").select(*columns))
 
 
-def _spans_by_document(rows: DataFrame) -> DataFrame:
-    collected = F.collect_list(spans.span(F.col("start"), F.col("end")))
-    return rows.groupBy("doc_id").agg(collected.alias("spans"))
-
-
 def _stretches(batches: Batches, window: int) -> Batches:
     found = (_stretches_of(batch, window) for batch in text_slices(batches))
     for batch in gathered(found, _ROWS_AT_ONCE):
@@ -112,22 +113,29 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _windows(batches: Batches, window: int) -> Batches:
-    """The suspect windows, combined within the task before they are shuffled.
+    """The suspect windows, combined within the task so that it sends one row for each.
 
-    Only the smallest document of each window still has to be compared with other tasks. The others
-    are known repeats, and travel on as merged spans under a key of their own.
+    Only the smallest document of a window still has to be compared with those of other tasks.
     """
     digested = (_digests_of(batch, window) for batch in text_slices(batches))
     for batch in gathered(digested, _ROWS_AT_ONCE):
-        high, low, ids, starts = [column.to_numpy() for column in batch.columns]
-        order = np.lexsort((ids, low, high))
-        opens = np.append(True, (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0))
-        first = np.empty(len(batch), bool)
-        first[order] = ids[order] == ids[order[opens]][np.cumsum(opens) - 1]
-        sizes = np.full(first.sum(), window)
-        yield _window_rows(high[first], low[first], ids[first], starts[first], sizes, False)
-        ids, starts, ends = spans.merge(ids[~first], starts[~first], starts[~first] + window)
-        yield _window_rows(ids, starts, ids, starts, ends - starts, True)
+        ordered = batch.sort_by([(name, "ascending") for name in ("high", "low", "doc_id")])
+        high, low, ids, starts = [column.to_numpy() for column in ordered.columns]
+        opens = np.append(True, (np.diff(high) != 0) | (np.diff(low) != 0))
+        groups = np.cumsum(opens) - 1
+        first = ids == ids[opens][groups]
+        counts = np.bincount(groups[first])
+        yield _window_rows(high[opens], low[opens], ids[opens], starts[first], counts)
+        yield _known_repeats(ids[~first], starts[~first], window)
+
+
+def _known_repeats(ids: np.ndarray, starts: np.ndarray, window: int) -> pa.RecordBatch:
+    """As few windows as cover the same words, keyed by document and marked by a null `low`."""
+    ids, starts, ends = spans.merge(ids, starts, starts + window)
+    counts = (ends - starts + window - 1) // window
+    steps = window * ranges(np.zeros_like(counts), counts)
+    tiles = np.minimum(np.repeat(starts, counts) + steps, np.repeat(ends - window, counts))
+    return _window_rows(ids, pa.nulls(len(ids), pa.int64()), ids, tiles, counts)
 
 
 def _digests_of(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -142,20 +150,7 @@ def _digests_of(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
 
 def _window_rows(
-    high: np.ndarray,
-    low: np.ndarray,
-    ids: np.ndarray,
-    starts: np.ndarray,
-    sizes: np.ndarray,
-    known_repeat: bool,
+    high: np.ndarray, low: ArrayLike, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray
 ) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "high": high,
-            "low": low,
-            "doc_id": ids,
-            "start": starts.astype(np.int32),
-            "words": sizes.astype(np.int32),
-            "known_repeat": np.full(len(ids), known_repeat),
-        }
-    )
+    lists = as_lists(starts.astype(np.int32), bounds_of(counts))
+    return pa.record_batch({"high": high, "low": low, "doc_id": ids, "starts": lists})
