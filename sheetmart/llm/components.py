@@ -1,8 +1,8 @@
 """Connected components of a graph of any size.
 
-Rounds of large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and
-Beyond", 2014) turn every component into a star around its smallest node. Before each round, every
-task contracts a bounded share of the links with a union-find, which saves most of the rounds.
+Passes of large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and
+Beyond", 2014) turn every component into a star around its smallest node. Before each pass, every
+task contracts a bounded share of the links with a union-find, which saves most of the passes.
 """
 
 import math
@@ -24,8 +24,8 @@ LINKS_PER_TASK = 500_000
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each node that reaches a smaller one, the smallest that it reaches: `node` and `root`.
 
-    `links` has the same two columns, in either direction and with any repeats. Every round is
-    stored, so a lost executor costs one round at most.
+    `links` has the same two columns, in either direction and with any repeats. Every pass is
+    stored, so a lost executor costs one pass at most.
     """
     links = links.select("node", "root").where("node != root").distinct()
     while True:
