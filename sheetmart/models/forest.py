@@ -3,7 +3,7 @@
 A full regression tree on one feature ends with a leaf for every value that its sample drew, cut
 midway to the drawn neighbours. So there is nothing to search: Spark sums the bootstrap draws per
 tree and duration and looks up each duration's neighbours. Any number of forests, such as one per
-fold or category, train in the same scan, and no task or driver needs all durations.
+fold or category, train in the same scan, and no machine needs all durations.
 """
 
 from dataclasses import dataclass

@@ -135,12 +135,13 @@ def monthly_users_by_age_group(master: Master) -> DataFrame:
 
 def chart_tables(fact: DataFrame, users: DataFrame, scored: DataFrame) -> dict[str, DataFrame]:
     """The four charts' data by name, from stored facts, users and holdout predictions."""
-    return {
-        "price_duration_points": fact.select(PRICE, DURATION),
-        "actual_vs_predicted": with_identity_line(scored),
-        "price_histogram": histogram(fact, PRICE),
-        "users_by_age_group": users_by_age_group(users),
+    charts = {
+        "price_duration_points": partial(fact.select, PRICE, DURATION),
+        "actual_vs_predicted": partial(with_identity_line, scored),
+        "price_histogram": partial(histogram, fact, PRICE),
+        "users_by_age_group": partial(users_by_age_group, users),
     }
+    return dict(zip(charts, in_parallel(fact.sparkSession, *charts.values())))
 
 
 def with_identity_line(scored: DataFrame) -> DataFrame:

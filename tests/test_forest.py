@@ -75,7 +75,7 @@ def test_searched_trees_equal_trees_from_rows_wherever_they_grow(spark, task_cel
     for row in grown.predict(asked, PRICE).collect():
         votes = [[brute_force_price(own, row, ["kind"], stop) for own in drawn] for stop in stops]
         assert row[PREDICTED] == pytest.approx(np.mean(votes, axis=1))
-    assert grown.best_stop() == 2
+    assert grown.errors().argmin() == 2
     spread = sum(len(own) * own[PRICE].var(ddof=0) for own in drawn)
     assert 0 < grown.gains(0).sum() < 0.9 * spread < grown.gains(2).sum() < spread
 
