@@ -43,6 +43,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny_dir, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, data_dir), docs)
 
 
+@pytest.mark.parametrize(
+    ("stage", "expected"),
+    [
+        (corpus_pipeline.keep_known_languages, {0: 2, 1: 2, 4: 2}),
+        (corpus_pipeline.drop_near_duplicates, {0: 1, 2: 1, 4: 1}),
+        (corpus_pipeline.drop_benchmark_leaks, dict.fromkeys(range(5), 2)),
+        (corpus_pipeline.mix_sources, {0: 3, 1: 3, 4: 1}),
+        (corpus_pipeline.place_on_shards, {**dict.fromkeys(range(5), 2), None: 5}),
+    ],
+)
+def test_a_stage_on_odd_rows(spark, tiny_dir, stage, expected):
+    rows = [(0, "Some words", "en", None), (1, "some  words", None, "a"), (2, None, "en", "a")]
+    rows += [(3, "", None, None), (4, "other long words " * 100_000, "en", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs = corpora.cluttered(docs)
+    found = stage(spark, docs, tiny_dir).drop("shard").toArrow()
+    assert Counter(found["doc_id"].to_pylist()) == expected
+    assert found.column_names == docs.columns
+    assert {value for name in corpora.CLASHING for value in found[name].to_pylist()} == {"mine"}
+
+
 @pytest.mark.parametrize(
     "job",
     [
