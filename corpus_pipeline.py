@@ -1,4 +1,8 @@
-"""From raw documents to the shards of a training mix, in five stages."""
+"""From raw documents to the shards of a training mix, in five stages.
+
+Every stage reads texts of any length whole, turns an empty table into an empty one, and passes
+extra columns on, whatever their names. Rows without a `doc_id` do not get past the first four.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,27 +13,43 @@ from sheetmart.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the corpus's labelled languages."""
+    """Drop the documents that are not clearly in one of the corpus's labelled languages.
+
+    Null, empty and letterless texts go. A null `lang` or `source` is no reason to, and repeated
+    rows stay or go together.
+    """
     return language_id.keep_languages(docs, TextModel.fit(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints are linked within three bits."""
+    """Keep the first document of each group whose fingerprints are linked within three bits.
+
+    Null and empty texts are one group, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the data folder's benchmark."""
+    """Drop the documents that hold a passage of the data folder's benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source's documents, up to three times, until it has its weight."""
+    """Thin out or repeat each source's documents, up to three times, until it has its weight.
+
+    Null and wordless texts go, the null source is one like any other, and repeated rows count once.
+    """
     return mixing.mixed_documents(docs, mixing.mix_report(docs, queries.SOURCE_WEIGHTS))
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's `shard`, and bring the rows of a shard together."""
+    """Add each document's `shard`, and bring the rows of a shard together.
+
+    Every row stays, rows of equal or null id share a shard, and an earlier `shard` is replaced.
+    """
     return sharding.grouped_by_shard(sharding.assign_shards(docs, queries.SHARDS))
 
 
