@@ -3,8 +3,13 @@
 A vector is described by its nearest pivots in order. It is posted in an inverted list for every two
 of its very nearest. Vectors that meet in a list and share enough pivots are candidates, and a
 candidate pair is linked if its cosine, in double precision, reaches the threshold.
+
+A huge group of copies costs no more than its size. Equal vectors are indexed once. Those within
+half the threshold's angle of a crowded list's centre form a *clique*: the triangle inequality links
+them all, so they are counted and not compared.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, pairwise
@@ -21,6 +26,7 @@ from sheetmart.sources.scratch import materialize
 
 THRESHOLD = 0.98
 _SCORES_AT_ONCE = 2**21
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -68,17 +74,18 @@ def near_duplicate_vectors(
     """
     rows = _with_identity(vectors)
     members = materialize(rows.groupBy("vec_id").agg(F.max("identity").alias("identity")))
-    nodes = materialize(_described(rows, members, index))
-    tiles = _tiles(nodes, index).join(nodes.drop("identity", "space"), "node")
+    nodes = _with_cliques(materialize(_described(rows, members, index)), threshold, index)
+    tiles = _tiles(nodes, index).join(nodes.drop("identity", "space", "surely_linked"), "node")
     verify = partial(_verify, threshold=threshold, index=index)
     found = tiles.repartition("tile").sortWithinPartitions("tile", "side", "node")
     found = materialize(found.mapInArrow(verify, "node long, root long, links long"))
+    links = found.select("node", "root").union(nodes.select("node", "clique"))
     classes = (
         nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(connected_components(found), "node", "left")
+        .join(connected_components(links), "node", "left")
         .select(
             "identity",
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            (F.coalesce("links", F.lit(0)) + F.col("surely_linked") - 1).alias("n_links"),
             F.coalesce("root", "node").alias("root"),
         )
     )
@@ -125,30 +132,77 @@ def _described(rows: DataFrame, members: DataFrame, index: PivotIndex) -> DataFr
     return distinct.withColumn("permutation", permutation("embedding"))
 
 
-def _tiles(nodes: DataFrame, index: PivotIndex) -> DataFrame:
-    """The postings that have company, dealt into tiles of about two blocks at most.
-
-    A longer list is cut into blocks, and every two blocks form a tile, so no pair is lost.
-    """
+def _postings(nodes: DataFrame, index: PivotIndex) -> DataFrame:
+    """Every node once for each `list` that it is in, with the higher pivot of that as `second`."""
     posted = F.sort_array(F.slice("permutation", 1, index.posted))
     pairs = [
         F.struct(posted[i].alias("first"), posted[j].alias("second"))
         for i, j in combinations(range(index.posted), 2)
     ]
-    postings = nodes.select("node", "space", F.inline(F.array(*pairs))).select(
-        "node", "second", _key("first", "second", "space").alias("list")
+    postings = nodes.select("*", F.inline(F.array(*pairs)))
+    return postings.withColumn("list", _key("first", "second", "space"))
+
+
+def _with_cliques(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """Add the smallest node of each one's `clique`, or null, and the vectors `surely_linked`."""
+
+    @F.arrow_udf("array<double>")
+    def unit(lists: pa.Array) -> pa.Array:
+        return pa.array([_unit(row.values.to_numpy()[None])[0] for row in lists])
+
+    postings = _postings(nodes, index)
+    crowded = materialize(postings.groupBy("list").count().where(F.col("count") > index.block))
+    if crowded.isEmpty():
+        return nodes.selectExpr("*", "bigint(NULL) AS clique", "copies AS surely_linked")
+    longest = F.max_by("list", F.struct("count", "list")).alias("home")
+    homes = balanced_join(postings, crowded, "list", "inner", left_id="node")
+    housed = homes.groupBy("node").agg(longest).join(nodes, "node")
+    housed = materialize(housed.select("node", "copies", "home", unit("embedding").alias("unit")))
+    sums = housed.select("home", F.posexplode("unit")).groupBy("home", "pos").agg(F.sum("col"))
+    centre = F.sort_array(F.collect_list(F.struct("pos", "sum(col)")))["sum(col)"]
+    centres = materialize(sums.groupBy("home").agg(centre.alias("centre")))
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING
+    is_close = _dot("unit", "centre") > half_angle_cosine * F.sqrt(_dot("centre", "centre"))
+    close = balanced_join(housed, centres, "home", "inner", left_id="node").where(is_close)
+    totals = F.min("node").alias("clique"), F.sum("copies").alias("surely_linked")
+    cliques = materialize(close.groupBy("home").agg(*totals))
+    close = balanced_join(close.select("node", "home"), cliques, "home", "inner", left_id="node")
+    marked = nodes.join(close.drop("home"), "node", "left")
+    return materialize(marked.withColumn("surely_linked", F.coalesce("surely_linked", "copies")))
+
+
+def _tiles(nodes: DataFrame, index: PivotIndex) -> DataFrame:
+    """The postings that have company, dealt into tiles of about two blocks at most.
+
+    A longer list is cut into blocks, and every two blocks form a tile, so no pair is lost. A large
+    clique gets blocks of its own, which meet all others but not each other.
+    """
+    postings = _postings(nodes, index).select("node", "clique", "second", "list")
+    size = F.when(F.col("clique").isNotNull() & (F.col("count") > index.block), F.col("count"))
+    lengths = postings.groupBy("list", "clique").count().groupBy("list").agg(
+        F.max_by("clique", size).alias("largest"),
+        F.coalesce(F.max(size), F.lit(0)).alias("in_largest"),
+        F.sum("count").alias("length"),
     )
-    lengths = materialize(postings.groupBy("list").count().where("count > 1"))
-    blocks = F.ceil(F.col("count") / index.block)
-    own, other = F.pmod(F.xxhash64("node"), blocks), F.col("other")
+    lengths = materialize(lengths.where("length > greatest(1, in_largest)"))
+    outer_blocks = F.ceil((F.col("length") - F.col("in_largest")) / index.block)
+    inner_blocks = F.ceil(F.col("in_largest") / index.block)
+    is_inner, draw = F.col("clique") == F.col("largest"), F.xxhash64("node")
+    own = F.when(is_inner, outer_blocks + F.pmod(draw, inner_blocks))
+    own, other = own.otherwise(F.pmod(draw, outer_blocks)), F.col("other")
+    partners = outer_blocks + F.when(is_inner, 0).otherwise(inner_blocks)
     tile = _key(F.least(own, other), F.greatest(own, other), "list")
     return (
         balanced_join(postings, lengths, "list", "inner", left_id="node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(tile.alias("tile"), F.signum(own - other).alias("side"), "second", "node")
     )
 
 
+def _dot(left: str, right: str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+
 def _key(*parts: Column | str) -> Column:
     return F.concat_ws(":", *parts)
 
@@ -157,6 +211,7 @@ def _verify(batches: Batches, threshold: float, index: PivotIndex) -> Batches:
     """For each linked vector of a tile, its number of partners there and a link to their root."""
     for batch in whole_groups(batches, "tile"):
         nodes, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
+        cliques = batch["clique"].fill_null(batch["node"]).to_numpy()
         sides, seconds = batch["side"].to_numpy(), batch["second"].to_numpy()
         permutations, embeddings = to_matrix(batch["permutation"]), batch["embedding"]
         links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
@@ -166,6 +221,7 @@ def _verify(batches: Batches, threshold: float, index: PivotIndex) -> Batches:
             if len(left):
                 units = _unit(to_matrix(embeddings[tile]))
                 close = (units @ units.T)[left, right] >= threshold
+                close &= cliques[first + left] != cliques[first + right]
                 left, right, tile_roots = left[close], right[close], np.arange(end - first)
                 unite(tile_roots, left, right)
                 roots[tile] = first + tile_roots

@@ -1,15 +1,20 @@
 """The pivot index against all pairs of vectors."""
 
-from math import inf, nan
+from math import comb, inf, nan
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from sheetmart.llm import embedding_dedup
 from sheetmart.llm.embedding_dedup import PivotIndex, near_duplicate_vectors
 from tests.llm import corpora
 from tests.support.results import assert_same_rows
 
+# So many vectors at each cosine from one centre: a clique, and a rim that is only partly linked.
+RINGS = {1500: 0.998, 60: 0.982}
+
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -42,7 +47,7 @@ def test_pairs_just_above_the_threshold_are_found_and_those_below_are_not(spark,
     assert found.n_links.sum() >= 0.96 * linked.sum() >= 0.96 * 800
 
 
-def test_a_crowd_of_copies_is_cut_into_tiles_and_every_link_counted_once(spark, as_if_large):
+def test_every_link_of_a_crowd_of_copies_and_of_a_chain_is_counted_once(spark, as_if_large):
     chance = np.random.default_rng(0)
     centre = unit(chance.normal(size=(1, 64)))
     crowd = turned(centre.repeat(200, axis=0), 0.9995, chance)
@@ -58,6 +63,19 @@ def test_a_crowd_of_copies_is_cut_into_tiles_and_every_link_counted_once(spark,
     assert found.kept.equals(found.vec_id == found.component_id)
 
 
+@pytest.mark.parametrize(("block", "rim_blocks"), [(100, 1), (25, 3)])
+def test_a_clique_is_compared_only_with_what_lies_around_it(spark, monkeypatch, block, rim_blocks):
+    chance = np.random.default_rng(0)
+    centre = unit(chance.normal(size=(1, 64)))
+    rings = [turned(centre.repeat(size, 0), cosine, chance) for size, cosine in RINGS.items()]
+    monkeypatch.setattr(embedding_dedup, "_tiles", tiles := Mock(wraps=embedding_dedup._tiles))
+    index = PivotIndex(posted=8, block=block)
+    found, linked = search(spark, np.vstack(rings), np.zeros(sum(RINGS), int), index)
+    assert found.n_links.tolist() == linked.sum(axis=1).tolist()
+    postings = comb(index.posted, 2) * sum(RINGS)
+    assert tiles(*tiles.call_args.args).count() < 2 * rim_blocks * postings
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
     rows = [(vector, "a") for vector in unusable * 2] + [([1.0, 2.0], None)] * 2
