@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmart.llm import spans
-from sheetmart.llm.batches import Batches, as_lists, bounds_of, gathered, ranges, text_slices
+from sheetmart.llm.batches import Batches, gathered, ranges, text_slices
 from sheetmart.llm.count_min import CountMin
 from sheetmart.llm.documents import texts_of
 from sheetmart.llm.words import BETWEEN_SPACES, RunHashes, Words
@@ -27,7 +27,7 @@ from sheetmart.sources.scratch import materialize
 WINDOW_WORDS = 50
 _ROWS_AT_ONCE = 400_000
 _STRETCHES = "doc_id long, start int, windows int, key long, seen_twice boolean"
-_WINDOWS = "high long, low long, doc_id long, starts array<int>"
+_WINDOWS = "high long, low long, doc_id long, start int, words int"
 
 
 def remove_repeated_passages(
@@ -49,11 +49,14 @@ def remove_repeated_passages(
     # A fixed order makes a retried task combine its windows in the same way.
     suspects = texts.join(suspects, "doc_id").sortWithinPartitions("doc_id")
     windows = suspects.mapInArrow(partial(_windows, window=window), _WINDOWS)
+    # A span is shuffled as the starts of as few windows as cover it.
+    offsets = F.explode(F.sequence(F.lit(0), F.col("words") - 1, F.lit(window)))
     covered = F.transform(F.collect_list("start"), lambda start: spans.span(start, start + window))
     repeats = (
         windows.withColumn("first_doc", F.min("doc_id").over(Window.partitionBy("high", "low")))
         .where("low IS NULL OR doc_id > first_doc")
-        .select("doc_id", F.explode("starts").alias("start"))
+        .withColumn("offset", offsets)
+        .withColumn("start", F.col("start") + F.least("offset", F.col("words") - window))
         .groupBy("doc_id")
         .agg(covered.alias("spans"))
     )
@@ -113,9 +116,10 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _windows(batches: Batches, window: int) -> Batches:
-    """The suspect windows, combined within the task so that it sends one row for each.
+    """The spans of the suspect windows, combined within the task before they are shuffled.
 
-    Only the smallest document of a window still has to be compared with those of other tasks.
+    Only the smallest document of a window still has to be compared with those of other tasks. The
+    others are known repeats, and travel on under their document's id and a null `low`.
     """
     digested = (_digests_of(batch, window) for batch in text_slices(batches))
     for batch in gathered(digested, _ROWS_AT_ONCE):
@@ -124,18 +128,11 @@ def _windows(batches: Batches, window: int) -> Batches:
         opens = np.append(True, (np.diff(high) != 0) | (np.diff(low) != 0))
         groups = np.cumsum(opens) - 1
         first = ids == ids[opens][groups]
-        counts = np.bincount(groups[first])
-        yield _window_rows(high[opens], low[opens], ids[opens], starts[first], counts)
-        yield _known_repeats(ids[~first], starts[~first], window)
-
-
-def _known_repeats(ids: np.ndarray, starts: np.ndarray, window: int) -> pa.RecordBatch:
-    """As few windows as cover the same words, keyed by document and marked by a null `low`."""
-    ids, starts, ends = spans.merge(ids, starts, starts + window)
-    counts = (ends - starts + window - 1) // window
-    steps = window * ranges(np.zeros_like(counts), counts)
-    tiles = np.minimum(np.repeat(starts, counts) + steps, np.repeat(ends - window, counts))
-    return _window_rows(ids, pa.nulls(len(ids), pa.int64()), ids, tiles, counts)
+        owners, begins, ends = spans.merge(groups[first], starts[first], starts[first] + window)
+        rows = np.flatnonzero(opens)[owners]
+        yield _window_rows(high[rows], low[rows], ids[rows], begins, ends)
+        owners, begins, ends = spans.merge(ids[~first], starts[~first], starts[~first] + window)
+        yield _window_rows(owners, pa.nulls(len(owners), pa.int64()), owners, begins, ends)
 
 
 def _digests_of(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -150,7 +147,7 @@ def _digests_of(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
 
 def _window_rows(
-    high: np.ndarray, low: ArrayLike, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray
+    high: np.ndarray, low: ArrayLike, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> pa.RecordBatch:
-    lists = as_lists(starts.astype(np.int32), bounds_of(counts))
-    return pa.record_batch({"high": high, "low": low, "doc_id": ids, "starts": lists})
+    span = {"start": starts.astype(np.int32), "words": (ends - starts).astype(np.int32)}
+    return pa.record_batch({"high": high, "low": low, "doc_id": ids, **span})
