@@ -27,6 +27,7 @@ from sheetmart.session import broadcast_with_code
 from sheetmart.sources.files import SharedPath
 
 FILE_BYTES = 256 * 2**20
+_ENCODED_BYTES = 2**22
 _IDS_PER_BATCH = 2**20
 _MANIFEST = (
     "file string, first_doc_id long, last_doc_id long, documents long, tokens long, id_type string"
@@ -120,9 +121,8 @@ def _write_files(batches: Batches, folder: str, encoder: Broadcast, file_bytes:
 
 
 def _encoded(batches: Batches, encoder: TextEncoder) -> Iterator[tuple[int, bytes]]:
-    for batch in text_slices(batches):
-        texts = batch["text"].cast(pa.large_binary()).to_pylist()
-        yield from zip(batch["doc_id"].to_pylist(), map(encoder.encode, texts))
+    for batch in text_slices(batches, _ENCODED_BYTES):
+        yield from zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))
 
 
 def _read_files(batches: Batches, folder: str, packed: bool) -> Batches:

@@ -1,20 +1,23 @@
 """Texts to token ids with a vocabulary of the `tokenizers` library."""
 
 import os
-import struct
-from itertools import filterfalse
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# About 100 MB for each Python worker.
-REMEMBERED_WORDS = 690_000
+# About 200 MB for each Python worker.
+REMEMBERED_WORDS = 1_300_000
 _LONGEST_REMEMBERED = 48
+_DIVIDER = b" ~ "
+_WORDS_PER_CALL = 48
 
 
 class TextEncoder:
-    """Encodes a text, without special tokens, and closes it with `end_id`.
+    """Encodes texts, without special tokens, and closes each with `end_id`.
 
     The vocabulary travels inside the object, so executors need not see its file. Set `by_word` for
     a tokenizer that drops white space and never looks across it. Each distinct word is then
@@ -27,29 +30,51 @@ class TextEncoder:
         self._tokenizer.no_padding()
         greatest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self.id_type = np.dtype("<u2" if greatest_id < 2**16 else "<u4")
-        self._end = self._packed([end_id])
+        self._end = np.array(end_id, self.id_type).tobytes()
         self._by_word = by_word
+        divider = self._ids(_DIVIDER).tolist()
+        self._divider_id = divider[0] if len(divider) == 1 else -1
         self._known: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, packed as `id_type`."""
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, packed as `id_type`. A few megabytes at a time go fastest."""
         if not self._by_word:
-            return self._tokenize([text])[0] + self._end
-        words, known = text.split(), self._known
-        new = list(set(filterfalse(known.__contains__, words)))
-        known.update(zip(new, self._tokenize(new)))
-        ids = b"".join(map(known.__getitem__, words))
-        for word in new:
-            if len(known) > REMEMBERED_WORDS or len(word) > _LONGEST_REMEMBERED:
-                del known[word]
-        return ids + self._end
-
-    def _tokenize(self, texts: list[bytes]) -> list[bytes]:
+            return [self._ids(text).tobytes() + self._end for text in _as_bytes(texts)]
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        packed = pa.array(self._looked_up(_as_bytes(coded.dictionary)), pa.large_binary())
+        _, offsets, ids = packed.take(coded.indices).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[words.offsets].tolist()
+        return [ids[start:end].to_pybytes() + self._end for start, end in pairwise(bounds)]
+
+    def _looked_up(self, words: list[bytes]) -> list[bytes]:
+        known = self._known
+        packed = list(map(known.get, words))
+        unknown = [place for place, ids in enumerate(packed) if ids is None]
+        for first in range(0, len(unknown), _WORDS_PER_CALL):
+            places = unknown[first : first + _WORDS_PER_CALL]
+            for place, ids in zip(places, self._each([words[place] for place in places])):
+                packed[place] = ids
+        fitting = unknown[: REMEMBERED_WORDS - len(known)]
+        known.update((words[i], packed[i]) for i in fitting if len(words[i]) <= _LONGEST_REMEMBERED)
+        return packed
+
+    def _each(self, words: list[bytes]) -> list[bytes]:
+        """The packed ids of each word, from one call for all unless a word holds the divider."""
+        ids = self._ids(_DIVIDER.join([*words, b""]))
+        ends = np.flatnonzero(ids == self._divider_id) * ids.itemsize
+        if len(ends) != len(words):
+            return [self._ids(word).tobytes() for word in words]
+        starts = [0, *(ends + ids.itemsize).tolist()]
+        return list(map(ids.tobytes().__getitem__, map(slice, starts, ends.tolist())))
+
+    def _ids(self, text: bytes) -> np.ndarray:
         # Spark gives a task one core, on which the library's own threads would only spin.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [self._packed(encoding.ids) for encoding in encodings]
+        texts = [text.decode(errors="replace")]
+        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.array(encoding.ids, self.id_type)
+
 
-    def _packed(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{self.id_type.char}", *ids)
+def _as_bytes(texts: pa.Array) -> list[bytes]:
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
