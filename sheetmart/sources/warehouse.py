@@ -146,7 +146,8 @@ class Transaction:
 
     def replace(self, name: str, rows: DataFrame, key: str | None = None) -> None:
         """Make `rows` the table's only rows. With a `key`, each file gets one range of it."""
-        folder = self._write(name, rows.repartitionByRange(key) if key else rows, key)
+        ranged = rows.repartitionByRange(key) if key and not fits_broadcast(rows) else rows
+        folder = self._write(name, ranged, key)
         self.tables[name] = StoredTable(rows.schema.jsonValue(), [folder], key=key)
 
     def append(self, name: str, rows: DataFrame, key: str | None = None) -> None:
