@@ -7,11 +7,22 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sheetmart.llm.batches import Batches
-from sheetmart.llm.chat_template import parse_turns, rows_of, unescape
+from sheetmart.llm.chat_layouts import canonical_turns
+from sheetmart.llm.chat_template import (
+    SECTION_RECORDS,
+    format_conversations,
+    parse_turns,
+    rows_of,
+    section_of,
+    unescape,
+)
+from sheetmart.operators.joins import balanced_join
+from sheetmart.sources.scratch import materialize
 
 _DIGESTS = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -19,6 +30,27 @@ _DIGESTS = (
 _ROWS_PER_BATCH = 10_000
 
 
+def round_trip(records: DataFrame, section_records: int = SECTION_RECORDS) -> DataFrame:
+    """Convert and format chat records, and `read_back` the result.
+
+    A conversation of one section, as nearly all are, is read by the task that formats it, so its
+    text is shuffled once. Only the sections of longer ones have to be brought together again.
+    """
+
+    def formatted(rows: DataFrame) -> DataFrame:
+        return format_conversations(canonical_turns(rows), section_records=section_records)
+
+    records = records.select("conv_id", "position", "record")
+    sections = records.select("conv_id", section_of(section_records)).groupBy("conv_id")
+    is_split = (F.min("section") < F.max("section")).alias("is_split")
+    split = materialize(sections.agg(is_split).where("is_split"))
+    if split.isEmpty():
+        return _read_in_place(formatted(records))
+    marked = balanced_join(records, split, "conv_id", left_id="position", nulls_match=True)
+    short = _read_in_place(formatted(marked.where("is_split IS NULL")))
+    return short.union(read_back(formatted(marked.where("is_split"))))
+
+
 def read_back(formatted: DataFrame) -> DataFrame:
     """One row for each conversation, computed from nothing but its formatted text and loss spans.
 
@@ -26,6 +58,12 @@ def read_back(formatted: DataFrame) -> DataFrame:
     `loss_chars` and `loss_sha256` cover the unescaped text under the mask. A digest has to see its
     conversation in order, so the parts stream through it one at a time.
     """
+    together = formatted.repartition("conv_id")
+    return _read_in_place(together.sortWithinPartitions("conv_id", "section", "part"))
+
+
+def _read_in_place(formatted: DataFrame) -> DataFrame:
+    """The digests of conversations whose parts already follow each other in one partition."""
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -35,8 +73,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
         while ready := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(ready, arrow_schema)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    return ordered.mapInArrow(digest_all, schema)
+    return formatted.mapInArrow(digest_all, schema)
 
 
 def _digests(parts: Iterable[dict]) -> dict:

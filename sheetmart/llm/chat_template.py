@@ -12,7 +12,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,9 +44,7 @@ def format_conversations(
     Records without a position come last, and ties are ordered by their turns. Repeated records are
     each formatted, those with null turns add nothing, and a null `conv_id` is one conversation.
     """
-    position = F.coalesce("position", F.lit(2**63 - 1))
-    section = F.call_function("div", position, F.lit(section_records))
-    records = converted.select("conv_id", section.alias("section"), "position", "turns")
+    records = converted.select("conv_id", section_of(section_records), "position", "turns")
     ordered = records.repartition("conv_id", "section").sortWithinPartitions(
         "conv_id", "section", F.asc_nulls_last("position"), "turns"
     )
@@ -57,6 +55,12 @@ def format_conversations(
     return ordered.mapInArrow(render, schema)
 
 
+def section_of(section_records: int) -> Column:
+    """The `section` of its conversation that a record's `position` lies in."""
+    position = F.coalesce(F.col("position").cast("long"), F.lit(2**63 - 1))
+    return F.call_function("div", position, F.lit(section_records)).alias("section")
+
+
 def escape(text: str) -> str:
     """The text without any `<|`."""
     return text.replace("\\", "\\\\").replace("<|", "<\\|")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sheetmart import cli
 from sheetmart.llm import queries
-from sheetmart.llm.chat_audit import read_back
+from sheetmart.llm.chat_audit import read_back, round_trip
 from sheetmart.llm.chat_layouts import LAYOUTS, Layout, Turns, canonical_turns, layout_census
 from sheetmart.llm.chat_template import escape, format_conversations, parse_turns, unescape
 from sheetmart.sources.warehouse import Warehouse
@@ -107,6 +107,26 @@ def test_odd_and_long_conversations_are_read_back_exactly(spark, as_if_large):
     assert_same_rows(read_back(formatted).drop("formatted_chars"), expected)
 
 
+def test_round_trip_agrees_with_reading_back_whatever_is_split(spark, any_size):
+    places = {1: range(25), 2: [0, 1, 1], 3: [21, 20], 4: [0, None], 5: [None], None: [3, 30]}
+    rows = [
+        (conv_id, place, {"role": "assistant", "text": f"{place} {HOSTILE}"})
+        for conv_id in places
+        for place in places[conv_id]
+    ]
+    rows += [(6, place, {"prompt": str(place) * 700_000}) for place in range(5)]
+    given = records(spark, [*rows, (7, 0, None)]).withColumn("is_split", F.lit(True))
+    expected = read_back(format_conversations(canonical_turns(given))).collect()
+    assert len(expected) == 7
+    assert_same_rows(round_trip(given, section_records=10), expected)
+    assert round_trip(records(spark, [])).isEmpty()
+
+
+def test_round_trip_shuffles_short_conversations_once(spark, capsys):
+    round_trip(records(spark, [(i % 3, i, {"prompt": "Q"}) for i in range(9)])).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_command_line_formats_the_sample_conversations(spark, tiny_dir, tmp_path):
     cli.main(["chat_texts", tiny_dir, "--output", str(tmp_path)], [queries])
     stored = sorted(Warehouse(spark, tmp_path).read("chat_texts").collect())
