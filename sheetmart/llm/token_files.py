@@ -16,13 +16,15 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmart.llm.batches import Batches, as_lists, bounds_of, text_slices, whole_groups
 from sheetmart.llm.documents import texts_of
 from sheetmart.llm.seekable import SeekableReader, SeekableWriter
 from sheetmart.llm.tokenizing import TextEncoder
+from sheetmart.operators.joins import balanced_join
+from sheetmart.operators.sequences import along_order
 from sheetmart.session import broadcast_with_code
 from sheetmart.sources.files import SharedPath
 
@@ -57,7 +59,8 @@ def write_token_files(
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each file, with the number of ids in all files before it as `start`."""
     files = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    return files.withColumn("start", F.sum("tokens").over(Window.orderBy("file")) - F.col("tokens"))
+    summed = along_order(files, [], ["file"], sums=["tokens"])
+    return summed.select(*files.columns, (F.col("tokens_so_far") - F.col("tokens")).alias("start"))
 
 
 def read_token_files(
@@ -83,21 +86,20 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
 
 
 def _requests(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each wanted id with the manifest rows of the files that can hold it."""
-    bounds = files.select("file", "first_doc_id", "last_doc_id").toArrow().sort_by("file")
-    names, firsts, lasts = [column.to_numpy() for column in bounds.columns]
-
-    def locate(batches: Batches) -> Batches:
-        for batch in batches:
-            ids = batch["doc_id"].to_numpy()
-            places, ends = np.searchsorted(lasts, ids), np.searchsorted(firsts, ids, side="right")
-            while (inside := places < ends).any():
-                ids, places, ends = ids[inside], places[inside], ends[inside]
-                yield pa.record_batch({"doc_id": ids, "file": names[places]})
-                places = places + 1
+    """Each wanted id with the manifest rows of the files that can hold it.
 
+    Those are the last file to begin before the id, and any that begin with it.
+    """
     ids = wanted.select(F.col("doc_id").cast("long")).dropna().distinct()
-    return ids.mapInArrow(locate, "doc_id long, file string").join(files, "file")
+    beginnings = files.select(F.col("first_doc_id").alias("doc_id"), "file")
+    # An empty `place` sorts a wanted id before the files that begin with it.
+    mixed = beginnings.unionByName(ids, allowMissingColumns=True)
+    mixed = mixed.withColumn("place", F.coalesce("file", F.lit("")))
+    placed = along_order(mixed, [], ["doc_id", "place"], neighbours=["file"])
+    begun = placed.where("file IS NULL").select("doc_id", F.col("previous_file").alias("file"))
+    asked = begun.union(ids.join(beginnings, "doc_id"))
+    requests = balanced_join(asked, files, "file", "inner", left_id="doc_id")
+    return requests.where("doc_id <= last_doc_id")
 
 
 def _write_files(batches: Batches, folder: str, encoder: Broadcast, file_bytes: int) -> Batches:
