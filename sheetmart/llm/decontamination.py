@@ -19,6 +19,7 @@ from sheetmart.llm import spans
 from sheetmart.llm.batches import Batches, as_lists, ranges, text_slices
 from sheetmart.llm.documents import identified, texts_of, unused_name, without
 from sheetmart.llm.words import RunHashes, Words, ascii_except, word_rule
+from sheetmart.operators.columns import stacked
 from sheetmart.operators.joins import balanced_join
 from sheetmart.session import broadcast_with_code
 from sheetmart.sources.scratch import materialize
@@ -64,13 +65,7 @@ def find_overlaps(
     phrases = materialize(_phrases(benchmark, window))
     scanned = _scan_all(texts_of(docs), phrases, set_size)
     hits = reduce(DataFrame.unionAll, scanned).select("doc_id", F.inline("hits"))
-    verified = balanced_join(
-        hits, phrases.drop("hash"), "phrase", "inner", left_id="doc_id", right_id="item_id"
-    )
-    found = verified.groupBy("doc_id").agg(
-        F.collect_set(spans.span(F.col("start"), F.col("start") + F.col("words"))).alias("spans"),
-        F.collect_set("item_id").alias("item_ids"),
-    )
+    found = _verified(hits, phrases)
     lists = {name: F.sort_array(F.coalesce(name, F.array())) for name in ("spans", "item_ids")}
     overlaps = scanned[0].drop("hits").join(found, "doc_id", "left").withColumns(lists)
     return overlaps.withColumn("n_hit", spans.covered_words(F.col("spans")))
@@ -117,6 +112,22 @@ def _phrases(benchmark: DataFrame, window: int) -> DataFrame:
     return items.mapInArrow(split, schema).distinct()
 
 
+def _verified(hits: DataFrame, phrases: DataFrame) -> DataFrame:
+    """For each document, the `spans` of the hits that are phrases word for word, and `item_ids`.
+
+    Places and items are looked up apart. A phrase that fills a document and opens every item then
+    costs the sum of the two, and not their product.
+    """
+    known = materialize(phrases.select("phrase", "words").distinct())
+    placed = balanced_join(hits, known, "phrase", "inner", left_id="doc_id")
+    span = spans.span(F.col("start"), F.col("start") + F.col("words")).alias("span")
+    once, items = hits.select("doc_id", "phrase").distinct(), phrases.select("phrase", "item_id")
+    named = balanced_join(once, items, "phrase", "inner", left_id="doc_id", right_id="item_id")
+    found = stacked([placed.select("doc_id", span), named.drop("phrase")]).groupBy("doc_id")
+    lists = F.collect_set("span").alias("spans"), F.collect_set("item_id").alias("item_ids")
+    return found.agg(*lists)
+
+
 def _scan_all(texts: DataFrame, phrases: DataFrame, set_size: int) -> list[DataFrame]:
     """The documents with their unverified hits, once for each set of hashes."""
     counts = dict(phrases.groupBy("words").count().collect())

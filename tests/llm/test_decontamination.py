@@ -49,6 +49,14 @@ def test_a_benchmark_of_several_sets_and_colliding_hashes_change_nothing(
     assert_same_rows(found.select("doc_id", "n_hit", "item_ids"), expected)
 
 
+def test_a_phrase_that_fills_a_document_and_opens_every_item(spark):
+    items = [(i, f"{TWELVE} {i}") for i in range(20_000)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = corpora.documents(spark, [f"{TWELVE} " * 20_000])
+    (found,) = decontamination.find_overlaps(docs, benchmark).drop("spans").collect()
+    assert (found.n_hit, found.item_ids) == (240_000, list(range(20_000)))
+
+
 def test_dropping_and_cutting_keep_all_columns(spark, benchmark):
     docs = corpora.cluttered(corpora.documents(spark, ["Clean, text.", f"(A: {TWELVE}!) lone z"]))
     assert_same_rows(decontamination.drop_contaminated(docs, benchmark), docs.where("doc_id = 0"))
