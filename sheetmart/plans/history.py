@@ -1,6 +1,6 @@
 """The user dimension with its history: a slowly changing dimension of type 2."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmart.operators.cleaning import impute_categorical
@@ -82,16 +82,41 @@ def _line_periods(profiles: DataFrame, edits: DataFrame) -> DataFrame:
 def _first_lines(lines: DataFrame) -> DataFrame:
     """The `state` of each user's first line, or null, from every moment at which that may change.
 
-    A line that is never replaced stays in the race for good, so a running minimum serves those.
-    Only replaced contents are joined to the moments of their period.
+    A user's moments are numbered and grouped into blocks of 1, 2, 4 and so on, as in a segment
+    tree. A period marks two blocks of each size at most, and a moment asks one, so periods are
+    never paired with all the moments that they span.
     """
-    line = F.min(F.struct("row_id", "state"))
-    periods = lines.groupBy("user_id", "since", "until").agg(line.alias("line"))
-    lasting, passing = periods.where("until IS NULL"), periods.where("until IS NOT NULL")
+    line = F.min(F.struct("row_id", "state")).alias("line")
+    periods = lines.groupBy("user_id", "since", "until").agg(line)
+    moments = _numbered_moments(periods)
+    spans = periods.join(moments.toDF("user_id", "since", "first", "moments"), ["user_id", "since"])
+    ends = moments.drop("moments").toDF("user_id", "until", "end")
+    spans = spans.join(ends, ["user_id", "until"], "left")
+    spans = spans.withColumn("end", F.coalesce("end", "moments"))
+    lowest, highest = F.expr("(first + size - 1) div size"), F.expr("end div size - 1")
+    block = ["user_id", "size", "block"]
+    marked = (
+        spans.withColumn("size", _powers_of_two(F.col("end") - F.col("first")))
+        .where(lowest <= highest)
+        .withColumn("block", F.explode(F.array(lowest, highest)))
+        .groupBy(block)
+        .agg(F.min("line").alias("line"))
+    )
+    asked = moments.withColumn("size", _powers_of_two(F.col("moments")))
+    answers = asked.withColumn("block", F.expr("number div size")).join(marked, block, "left")
+    return answers.groupBy("user_id", "valid_from").agg(F.min("line")["state"].alias("state"))
+
+
+def _numbered_moments(periods: DataFrame) -> DataFrame:
+    """Each start or end of a user's periods, its `number` from 0, and the user's `moments`."""
     moment = F.explode(F.array_compact(F.array("since", "until"))).alias("valid_from")
-    moments = periods.select("user_id", moment).distinct()
-    within = moments.join(passing, "user_id").where("since <= valid_from AND valid_from < until")
-    starts = lasting.select("user_id", "since", "line").toDF("user_id", "valid_from", "lasting")
-    candidates = stacked([moments, within, starts]).groupBy("user_id", "valid_from")
-    so_far = F.min(F.min("lasting")).over(Window.partitionBy("user_id").orderBy("valid_from"))
-    return candidates.agg(F.least(F.min("line"), so_far)["state"].alias("state"))
+    of_user = Window.partitionBy("user_id")
+    number = F.row_number().over(of_user.orderBy("valid_from")) - 1
+    counts = {"number": number, "moments": F.count("*").over(of_user)}
+    return materialize(periods.select("user_id", moment).distinct().withColumns(counts))
+
+
+def _powers_of_two(limit: Column) -> Column:
+    """One row for each of 1, 2, 4 and so on, up to a positive limit."""
+    exponents = F.sequence(F.lit(0), F.length(F.bin(limit)) - 1)
+    return F.explode(F.transform(exponents, lambda exponent: F.pow(2, exponent).cast("long")))

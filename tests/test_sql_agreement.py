@@ -1,10 +1,14 @@
 """Every job that has a SQL statement returns that statement's rows."""
 
+import random
+from datetime import timedelta
+
 import pytest
 
 from sheetmart.cli import jobs
 from sheetmart.queries.sql import statement_names
 from tests.support.results import assert_same_rows, run_sql
+from tests.support.tables import START, profile, purchase, write_tables
 
 STATEMENTS = {name: name for name in statement_names()}
 STATEMENTS |= {"stream_dim_user": "dim_user", "stream_price_histogram": "price_histogram"}
@@ -29,3 +33,19 @@ def test_on_odd_skewed_rows_without_broadcasts(spark, odd_dir, as_if_large, conf
 @pytest.mark.parametrize("job", [job for job in STATEMENTS if job not in NEEDS_ROWS])
 def test_on_empty_tables(spark, empty_dir, job):
     check(spark, empty_dir, job)
+
+
+def test_history_of_users_whose_lines_change_all_the_time(spark, tmp_path):
+    chance = random.Random(0)
+
+    def edit(number: int) -> dict:
+        line, user = chance.randrange(7), chance.choice([1, 1, 2, None])
+        moment = START + timedelta(hours=number + chance.randrange(5))
+        return profile(line, user, region=str(number), update_id=number, loaded_at=moment)
+
+    tables = {
+        "revenue_rows": [purchase(1, 1), purchase(2, 2)],
+        "user_profiles": [profile(line, region="first") for line in range(9)],
+        "profile_updates": list(map(edit, range(600))),
+    }
+    check(spark, write_tables(tmp_path, tables), "dim_user_history")
