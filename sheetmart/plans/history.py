@@ -7,6 +7,7 @@ from sheetmart.operators.cleaning import impute_categorical
 from sheetmart.operators.columns import stacked
 from sheetmart.operators.dedupe import dedupe_first
 from sheetmart.operators.edits import unedited, users_of
+from sheetmart.operators.joins import balanced_join
 from sheetmart.operators.sequences import along_order
 from sheetmart.schema import KEY_COLUMNS, PRICE, UNKNOWN, USER_ATTRIBUTES, USER_COLUMNS
 from sheetmart.sources.scratch import materialize
@@ -25,13 +26,14 @@ def user_versions(purchases: DataFrame, profiles: DataFrame, edits: DataFrame) -
     unknown = F.struct(*[F.lit(UNKNOWN).alias(name) for name in USER_ATTRIBUTES])
     states = stacked([buyers, _first_lines(lines)])
     states = states.withColumn("state", F.coalesce("state", unknown))
-    in_time = Window.partitionBy("user_id").orderBy("valid_from")
-    changes = states.withColumn("before", F.lag("state").over(in_time))
-    return changes.where("before IS DISTINCT FROM state").select(
+    states = along_order(states, ["user_id"], ["valid_from"], neighbours=["state"])
+    changes = states.where("previous_state IS DISTINCT FROM state")
+    changes = changes.select("user_id", "valid_from", "state", F.lit(1).alias("changes"))
+    return along_order(changes, ["user_id"], ["valid_from"], ["changes"], ["valid_from"]).select(
         "user_id",
-        F.row_number().over(in_time).alias("version"),
+        F.col("changes_so_far").cast("int").alias("version"),
         "valid_from",
-        F.lead("valid_from").over(in_time).alias("valid_to"),
+        F.col("next_valid_from").alias("valid_to"),
         "state.*",
     )
 
@@ -110,10 +112,11 @@ def _first_lines(lines: DataFrame) -> DataFrame:
 def _numbered_moments(periods: DataFrame) -> DataFrame:
     """Each start or end of a user's periods, its `number` from 0, and the user's `moments`."""
     moment = F.explode(F.array_compact(F.array("since", "until"))).alias("valid_from")
-    of_user = Window.partitionBy("user_id")
-    number = F.row_number().over(of_user.orderBy("valid_from")) - 1
-    counts = {"number": number, "moments": F.count("*").over(of_user)}
-    return materialize(periods.select("user_id", moment).distinct().withColumns(counts))
+    moments = periods.select("user_id", moment).distinct().withColumn("seen", F.lit(1))
+    placed = along_order(moments, ["user_id"], ["valid_from"], ["seen"])
+    numbered = materialize(placed.selectExpr("user_id", "valid_from", "seen_so_far - 1 AS number"))
+    counts = numbered.groupBy("user_id").agg(F.count("*").alias("moments"))
+    return balanced_join(numbered, counts, "user_id", "inner", left_id="number")
 
 
 def _powers_of_two(limit: Column) -> Column:
