@@ -11,7 +11,8 @@ from tests.support import tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": os.environ.get("TEST_SPARK_MASTER", "local[*]"),
+        # All cores, and a second attempt for a task that fails.
+        "spark.master": os.environ.get("TEST_SPARK_MASTER", "local[*,2]"),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
