@@ -5,6 +5,8 @@ still decompress the whole file.
 """
 
 import struct
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import BinaryIO
 
 import numpy as np
@@ -25,34 +27,39 @@ class CorruptFile(ValueError):
     """A file is cut short, or a part of it does not match its checksum."""
 
 
+def frame_compressor(level: int = 3) -> zstandard.ZstdCompressor:
+    """Makes independent frames that state the size and the checksum of their content."""
+    return zstandard.ZstdCompressor(level, write_checksum=True, write_content_size=True)
+
+
 class SeekableWriter:
     """Appends frames to a stream. Nothing but the seek table is held in memory."""
 
-    def __init__(self, stream: BinaryIO, level: int = 3) -> None:
+    def __init__(self, stream: BinaryIO) -> None:
         self._stream = stream
-        self._compressor = zstandard.ZstdCompressor(level, write_checksum=True)
         self._table = bytearray()
         self.size = 0
 
-    def add(self, content: bytes) -> None:
-        """Write one frame that can be decompressed by itself."""
-        self._write(self._compressor.compress(content), content)
+    def add(self, frame: bytes) -> None:
+        """Write a frame of a `frame_compressor`. It ends in the checksum that the table takes."""
+        checksum = int.from_bytes(frame[-4:], "little")
+        self._write(frame, zstandard.frame_content_size(frame), checksum)
 
     def finish(self, index: bytes) -> None:
         """Write the caller's index and the seek table, which end the file."""
-        self._write(_skippable(_INDEX_MAGIC, self._compressor.compress(index)), b"")
+        self._write(_skippable(_INDEX_MAGIC, frame_compressor().compress(index)), 0, _checksum(b""))
         frames = len(self._table) // _ENTRY_SIZE
         footer = struct.pack(_FOOTER, frames, _HAS_CHECKSUMS, _FOOTER_MAGIC)
         self._stream.write(_skippable(_SEEK_TABLE_MAGIC, self._table + footer))
 
-    def _write(self, frame: bytes, content: bytes) -> None:
+    def _write(self, frame: bytes, content_size: int, checksum: int) -> None:
         self._stream.write(frame)
-        self._table += struct.pack(_ENTRY, len(frame), len(content), _checksum(content))
+        self._table += struct.pack(_ENTRY, len(frame), content_size, checksum)
         self.size += len(frame)
 
 
 class SeekableReader:
-    """Reads single frames of a file, and touches no byte of the others."""
+    """Reads chosen frames of a file, and touches no byte of the others."""
 
     def __init__(self, stream: BinaryIO) -> None:
         self._stream = stream
@@ -64,22 +71,28 @@ class SeekableReader:
             raise CorruptFile("the file does not end in a seek table with checksums")
         table = self._read(table_end - frames * _ENTRY_SIZE, frames * _ENTRY_SIZE)
         self._entries = np.frombuffer(table, "<u4").reshape(frames, 3)
-        self._ends = np.cumsum(self._entries[:, 0], dtype=np.int64)
+        self._starts = [0, *np.cumsum(self._entries[:, 0], dtype=np.int64).tolist()]
 
     def index(self) -> bytes:
         """The index that the writer finished the file with."""
-        return self._decompress(self._stored(-1)[_HEADER_SIZE:])
-
-    def frame(self, number: int) -> bytes:
-        """The content of one frame, checked against the seek table."""
-        content = self._decompress(self._stored(number))
-        if [len(content), _checksum(content)] != self._entries[number, 1:].tolist():
-            raise CorruptFile(f"frame {number} does not match its checksum")
-        return content
-
-    def _stored(self, number: int) -> bytes:
-        size = int(self._entries[number, 0])
-        return self._read(int(self._ends[number]) - size, size)
+        (stored,) = self._stored([len(self._entries) - 1])
+        return self._decompress(stored[_HEADER_SIZE:])
+
+    def contents(self, numbers: Sequence[int]) -> list[bytes]:
+        """The content of each of these frames, checked against the seek table."""
+        contents = list(map(self._decompress, self._stored(numbers)))
+        for number, content, entry in zip(numbers, contents, self._entries[numbers, 1:].tolist()):
+            if [len(content), _checksum(content)] != entry:
+                raise CorruptFile(f"frame {number} does not match its checksum")
+        return contents
+
+    def _stored(self, numbers: Sequence[int]) -> Iterator[bytes]:
+        """Neighbouring frames are fetched together, as an object store charges for each request."""
+        for run in filter(len, np.split(numbers, np.flatnonzero(np.diff(numbers) != 1) + 1)):
+            starts = self._starts[run[0] : run[-1] + 2]
+            fetched = self._read(starts[0], starts[-1] - starts[0])
+            for start, end in pairwise(starts):
+                yield fetched[start - starts[0] : end - starts[0]]
 
     def _read(self, start: int, size: int) -> bytes:
         if start < 0:

@@ -1,5 +1,6 @@
 """A corpus as token ids in seekable Zstandard files, with one frame for each document.
 
+Texts are encoded and compressed by the tasks that read them, and only the frames are put in order.
 A folder holds the files and a Parquet `manifest` that lists them in `doc_id` order. Every task
 attempt writes under names of its own, and Spark commits the manifest rows of one attempt only. A
 file left by a lost executor is therefore never read.
@@ -8,7 +9,6 @@ file left by a lost executor is therefore never read.
 import re
 import uuid
 from array import array
-from collections.abc import Iterator
 from functools import partial
 from itertools import chain, pairwise
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sheetmart.llm.batches import Batches, as_lists, bounds_of, text_slices, whole_groups
 from sheetmart.llm.documents import texts_of
-from sheetmart.llm.seekable import SeekableReader, SeekableWriter
+from sheetmart.llm.seekable import SeekableReader, SeekableWriter, frame_compressor
 from sheetmart.llm.tokenizing import TextEncoder
 from sheetmart.operators.joins import balanced_join
 from sheetmart.operators.sequences import along_order
@@ -31,6 +31,9 @@ from sheetmart.sources.files import SharedPath
 FILE_BYTES = 256 * 2**20
 _ENCODED_BYTES = 2**22
 _IDS_PER_BATCH = 2**20
+# The size of the sample that places the ranges. It decides on files, never on their joint content.
+_SAMPLED_PER_RANGE = 100
+_FRAMES = "range int, doc_id long, n_tokens long, frame binary"
 _MANIFEST = (
     "file string, first_doc_id long, last_doc_id long, documents long, tokens long, id_type string"
 )
@@ -44,15 +47,14 @@ def write_token_files(
     A null or empty text gives just the end id, and repeated rows are each written. The folder must
     be on a file system that PyArrow can open from every executor.
     """
-    spark = docs.sparkSession
-    write = partial(
-        _write_files,
-        folder=_arrow_uri(spark, folder),
-        # A broadcast value lasts as long as its worker, and so do the words that it remembers.
-        encoder=broadcast_with_code(spark, encoder),
-        file_bytes=file_bytes,
-    )
-    ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    spark, texts = docs.sparkSession, texts_of(docs)
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A broadcast value lasts as long as its worker, and so do the words that it remembers.
+    encode = partial(_frames, encoder=broadcast_with_code(spark, encoder))
+    frames = texts.mapInArrow(partial(encode, cuts=_range_cuts(texts, ranges)), _FRAMES)
+    ordered = frames.repartitionById(ranges, "range").sortWithinPartitions("doc_id", "frame")
+    uri = _arrow_uri(spark, folder)
+    write = partial(_write_files, folder=uri, id_type=encoder.id_type.str, file_bytes=file_bytes)
     ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
@@ -102,31 +104,53 @@ def _requests(files: DataFrame, wanted: DataFrame) -> DataFrame:
     return requests.where("doc_id <= last_doc_id")
 
 
-def _write_files(batches: Batches, folder: str, encoder: Broadcast, file_bytes: int) -> Batches:
+def _range_cuts(texts: DataFrame, ranges: int) -> np.ndarray:
+    """Ids that cut the documents into about equal ranges.
+
+    Spark's own range partitioning would encode all texts once more just to sample their ids.
+    """
+    ids = texts.select("doc_id")
+    share = min(1.0, _SAMPLED_PER_RANGE * ranges / max(ids.count(), 1))
+    sample = np.sort(ids.sample(share, seed=0).toArrow()["doc_id"].to_numpy())
+    return np.array([part[0] for part in np.array_split(sample, ranges)[1:] if len(part)], np.int64)
+
+
+def _frames(batches: Batches, encoder: Broadcast, cuts: np.ndarray) -> Batches:
+    compressor, id_bytes = frame_compressor(), encoder.value.id_type.itemsize
+    for batch in text_slices(batches, _ENCODED_BYTES):
+        encoded = encoder.value.encode(batch["text"])
+        yield pa.record_batch(
+            {
+                "range": np.searchsorted(cuts, batch["doc_id"], side="right").astype(np.int32),
+                "doc_id": batch["doc_id"],
+                "n_tokens": [len(ids) // id_bytes for ids in encoded],
+                "frame": list(map(compressor.compress, encoded)),
+            }
+        )
+
+
+def _write_files(batches: Batches, folder: str, id_type: str, file_bytes: int) -> Batches:
     system, root = FileSystem.from_uri(folder)
-    id_type = encoder.value.id_type
-    documents = _encoded(batches, encoder.value)
+    documents = chain.from_iterable(
+        zip(batch["doc_id"].to_pylist(), batch["n_tokens"].to_pylist(), batch["frame"])
+        for batch in batches
+    )
     for number, first in enumerate(documents):
         name = f"tokens-{TaskContext.get().partitionId():08}-{number:08}-{uuid.uuid4().hex}.zst"
         index = array("q")
         with system.open_output_stream(f"{root}/{name}", None, buffer_size=2**20) as stream:
             writer = SeekableWriter(stream)
-            for doc_id, ids in chain([first], documents):
-                writer.add(ids)
-                index.extend([doc_id, len(ids) // id_type.itemsize])
+            for doc_id, n_tokens, frame in chain([first], documents):
+                writer.add(frame.as_py())
+                index.extend([doc_id, n_tokens])
                 if writer.size >= file_bytes:
                     break
             writer.finish(np.array(index, "<i8").tobytes())
         row = {"file": name, "first_doc_id": index[0], "last_doc_id": index[-2]}
-        row |= {"documents": len(index) // 2, "tokens": sum(index[1::2]), "id_type": id_type.str}
+        row |= {"documents": len(index) // 2, "tokens": sum(index[1::2]), "id_type": id_type}
         yield pa.RecordBatch.from_pylist([row])
 
 
-def _encoded(batches: Batches, encoder: TextEncoder) -> Iterator[tuple[int, bytes]]:
-    for batch in text_slices(batches, _ENCODED_BYTES):
-        yield from zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))
-
-
 def _read_files(batches: Batches, folder: str, packed: bool) -> Batches:
     system, root = FileSystem.from_uri(folder)
     for batch in whole_groups(batches, "file"):
@@ -143,7 +167,7 @@ def _read_file(reader: SeekableReader, file: dict, packed: bool) -> Batches:
     chosen = np.flatnonzero(np.isin(doc_ids, file.get("doc_id_list", doc_ids)))
     cuts = np.flatnonzero(np.diff(np.cumsum(counts[chosen]) // _IDS_PER_BATCH)) + 1
     for frames in np.split(chosen, cuts):
-        ids = np.frombuffer(b"".join(map(reader.frame, frames)), file["id_type"]).astype("<i4")
+        ids = np.frombuffer(b"".join(reader.contents(frames)), file["id_type"]).astype("<i4")
         bounds = bounds_of(counts[frames])
         if packed:
             lists = pa.array([ids[a:b].tobytes() for a, b in pairwise(bounds)], pa.binary())
