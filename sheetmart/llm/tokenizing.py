@@ -1,5 +1,6 @@
 """Texts to token ids with a vocabulary of the `tokenizers` library."""
 
+import json
 import os
 from itertools import pairwise
 from pathlib import Path
@@ -14,6 +15,12 @@ REMEMBERED_WORDS = 1_300_000
 _LONGEST_REMEMBERED = 48
 _DIVIDER = b" ~ "
 _WORDS_PER_CALL = 48
+# Normaliser steps that treat each printable character below the combining marks by itself.
+_LETTERWISE_STEPS = [
+    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")),
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+_FIRST_COMBINING_MARK = 0x300
 
 
 class TextEncoder:
@@ -28,18 +35,22 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._stable = _stable_characters(self._tokenizer)
+        self._unnormalised = Tokenizer.from_str(self._tokenizer.to_str())
+        self._unnormalised.normalizer = None
         greatest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self.id_type = np.dtype("<u2" if greatest_id < 2**16 else "<u4")
         self._end = np.array(end_id, self.id_type).tobytes()
         self._by_word = by_word
-        divider = self._ids(_DIVIDER).tolist()
+        divider = self._ids(_DIVIDER, self._tokenizer).tolist()
         self._divider_id = divider[0] if len(divider) == 1 else -1
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, packed as `id_type`. A few megabytes at a time go fastest."""
         if not self._by_word:
-            return [self._ids(text).tobytes() + self._end for text in _as_bytes(texts)]
+            encoded = (self._ids(text, self._tokenizer) for text in _as_bytes(texts))
+            return [ids.tobytes() + self._end for ids in encoded]
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         packed = pa.array(self._looked_up(_as_bytes(coded.dictionary)), pa.large_binary())
@@ -51,30 +62,45 @@ class TextEncoder:
         known = self._known
         packed = list(map(known.get, words))
         unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._each([words[place] for place in places])):
-                packed[place] = ids
+        # Normalising is half the work, and most words come out of it as they went in.
+        stable, others = [], []
+        for place in unknown:
+            is_stable = self._stable.issuperset(words[place].decode(errors="replace"))
+            (stable if is_stable else others).append(place)
+        for tokenizer, alike in [(self._unnormalised, stable), (self._tokenizer, others)]:
+            for first in range(0, len(alike), _WORDS_PER_CALL):
+                places = alike[first : first + _WORDS_PER_CALL]
+                for place, ids in zip(places, self._each([words[i] for i in places], tokenizer)):
+                    packed[place] = ids
         fitting = unknown[: REMEMBERED_WORDS - len(known)]
         known.update((words[i], packed[i]) for i in fitting if len(words[i]) <= _LONGEST_REMEMBERED)
         return packed
 
-    def _each(self, words: list[bytes]) -> list[bytes]:
+    def _each(self, words: list[bytes], tokenizer: Tokenizer) -> list[bytes]:
         """The packed ids of each word, from one call for all unless a word holds the divider."""
-        ids = self._ids(_DIVIDER.join([*words, b""]))
+        ids = self._ids(_DIVIDER.join([*words, b""]), tokenizer)
         ends = np.flatnonzero(ids == self._divider_id) * ids.itemsize
         if len(ends) != len(words):
-            return [self._ids(word).tobytes() for word in words]
+            return [self._ids(word, tokenizer).tobytes() for word in words]
         starts = [0, *(ends + ids.itemsize).tolist()]
         return list(map(ids.tobytes().__getitem__, map(slice, starts, ends.tolist())))
 
-    def _ids(self, text: bytes) -> np.ndarray:
+    def _ids(self, text: bytes, tokenizer: Tokenizer) -> np.ndarray:
         # Spark gives a task one core, on which the library's own threads would only spin.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         texts = [text.decode(errors="replace")]
-        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        (encoding,) = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return np.array(encoding.ids, self.id_type)
 
 
+def _stable_characters(tokenizer: Tokenizer) -> frozenset[str]:
+    """Characters of which any word passes the normaliser unchanged; none if that is not known."""
+    described = json.loads(tokenizer.to_str())["normalizer"] or {}
+    if any(step not in _LETTERWISE_STEPS for step in described.get("normalizers", [described])):
+        return frozenset()
+    printable = filter(str.isprintable, map(chr, range(ord("!"), _FIRST_COMBINING_MARK)))
+    return frozenset(char for char in printable if tokenizer.normalizer.normalize_str(char) == char)
+
+
 def _as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
