@@ -2,7 +2,8 @@
 
 A vector is described by its nearest pivots in order. It is posted in an inverted list for every two
 of its very nearest. Vectors that meet in a list and share enough pivots are candidates, and a
-candidate pair is linked if its cosine, in double precision, reaches the threshold.
+candidate pair is linked if its cosine, in double precision, reaches the threshold. The lists hold
+only permutations, and a vector is fetched just for those lists in which it has a candidate.
 
 A huge group of copies costs no more than its size. Equal vectors are indexed once. Those within
 half the threshold's angle of a crowded list's centre form a *clique*: the triangle inequality links
@@ -10,6 +11,7 @@ them all, so they are counted and not compared.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, pairwise
@@ -75,10 +77,12 @@ def near_duplicate_vectors(
     rows = _with_identity(vectors)
     members = materialize(rows.groupBy("vec_id").agg(F.max("identity").alias("identity")))
     nodes = _with_cliques(materialize(_described(rows, members, index)), threshold, index)
-    tiles = _tiles(nodes, index).join(nodes.drop("identity", "space", "surely_linked"), "node")
+    tiles = _by_tile(_tiles(nodes, index))
+    shortlist = materialize(tiles.mapInArrow(partial(_shortlist, index=index), tiles.schema))
+    contents = nodes.select("node", "copies", "embedding")
+    fetched = _by_tile(shortlist.join(contents, "node"))
     verify = partial(_verify, threshold=threshold, index=index)
-    found = tiles.repartition("tile").sortWithinPartitions("tile", "side", "node")
-    found = materialize(found.mapInArrow(verify, "node long, root long, links long"))
+    found = materialize(fetched.mapInArrow(verify, "node long, root long, links long"))
     links = found.select("node", "root").union(nodes.select("node", "clique"))
     classes = (
         nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -177,7 +181,8 @@ def _tiles(nodes: DataFrame, index: PivotIndex) -> DataFrame:
     A longer list is cut into blocks, and every two blocks form a tile, so no pair is lost. A large
     clique gets blocks of its own, which meet all others but not each other.
     """
-    postings = _postings(nodes, index).select("node", "clique", "second", "list")
+    posted = ["second", "node", "clique", "permutation"]
+    postings = _postings(nodes, index).select("list", *posted)
     size = F.when(F.col("clique").isNotNull() & (F.col("count") > index.block), F.col("count"))
     lengths = postings.groupBy("list", "clique").count().groupBy("list").agg(
         F.max_by("clique", size).alias("largest"),
@@ -195,10 +200,14 @@ def _tiles(nodes: DataFrame, index: PivotIndex) -> DataFrame:
     return (
         balanced_join(postings, lengths, "list", "inner", left_id="node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .select(tile.alias("tile"), F.signum(own - other).alias("side"), "second", "node")
+        .select(tile.alias("tile"), F.signum(own - other).alias("side"), *posted)
     )
 
 
+def _by_tile(postings: DataFrame) -> DataFrame:
+    return postings.repartition("tile").sortWithinPartitions("tile", "side", "node")
+
+
 def _dot(left: str, right: str) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
 
@@ -207,30 +216,47 @@ def _key(*parts: Column | str) -> Column:
     return F.concat_ws(":", *parts)
 
 
+def _shortlist(batches: Batches, index: PivotIndex) -> Batches:
+    """The postings that have a candidate in their tile."""
+    for batch in whole_groups(batches, "tile"):
+        paired = np.zeros(len(batch), bool)
+        for tile, left, right in _open_pairs(batch, index):
+            paired[tile.start + left] = paired[tile.start + right] = True
+        yield batch.filter(paired)
+
+
 def _verify(batches: Batches, threshold: float, index: PivotIndex) -> Batches:
     """For each linked vector of a tile, its number of partners there and a link to their root."""
     for batch in whole_groups(batches, "tile"):
         nodes, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
-        cliques = batch["clique"].fill_null(batch["node"]).to_numpy()
-        sides, seconds = batch["side"].to_numpy(), batch["second"].to_numpy()
-        permutations, embeddings = to_matrix(batch["permutation"]), batch["embedding"]
         links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
-        for first, end in pairwise(group_bounds(batch["tile"])):
-            tile = slice(first, end)
-            left, right = _candidates(permutations[tile], sides[tile], seconds[first], index)
-            if len(left):
-                units = _unit(to_matrix(embeddings[tile]))
-                close = (units @ units.T)[left, right] >= threshold
-                close &= cliques[first + left] != cliques[first + right]
-                left, right, tile_roots = left[close], right[close], np.arange(end - first)
-                unite(tile_roots, left, right)
-                roots[tile] = first + tile_roots
-                np.add.at(links, first + left, copies[first + right])
-                np.add.at(links, first + right, copies[first + left])
+        for tile, left, right in _open_pairs(batch, index):
+            units = _unit(to_matrix(batch["embedding"][tile]))
+            close = (units @ units.T)[left, right] >= threshold
+            left, right, tile_roots = left[close], right[close], np.arange(len(units))
+            unite(tile_roots, left, right)
+            roots[tile] = tile.start + tile_roots
+            np.add.at(links[tile], left, copies[tile][right])
+            np.add.at(links[tile], right, copies[tile][left])
         found = pa.record_batch({"node": nodes, "root": nodes[roots], "links": links})
         yield found.filter(links > 0)
 
 
+def _open_pairs(
+    batch: pa.RecordBatch, index: PivotIndex
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The rows of each tile that has candidates from different cliques, and those pairs in it."""
+    cliques = batch["clique"].fill_null(batch["node"]).to_numpy()
+    sides, seconds = batch["side"].to_numpy(), batch["second"].to_numpy()
+    permutations = to_matrix(batch["permutation"])
+    for first, end in pairwise(group_bounds(batch["tile"])):
+        tile = slice(first, end)
+        left, right = _candidates(permutations[tile], sides[tile], seconds[first], index)
+        apart = cliques[first + left] != cliques[first + right]
+        if apart.any():
+            yield tile, left[apart], right[apart]
+
+
 def _candidates(
     permutations: np.ndarray, sides: np.ndarray, second: int, index: PivotIndex
 ) -> tuple[np.ndarray, np.ndarray]:

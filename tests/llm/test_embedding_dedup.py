@@ -76,6 +76,16 @@ def test_a_clique_is_compared_only_with_what_lies_around_it(spark, monkeypatch,
     assert tiles(*tiles.call_args.args).count() < 2 * rim_blocks * postings
 
 
+def test_a_vector_is_fetched_only_where_it_has_a_candidate(spark, monkeypatch):
+    chance = np.random.default_rng(0)
+    base = unit(chance.normal(size=(3000, 256)))
+    monkeypatch.setattr(embedding_dedup, "_by_tile", dealt := Mock(wraps=embedding_dedup._by_tile))
+    found, _ = search(spark, np.vstack([base, turned(base[:100], 0.999, chance)]), np.zeros(3100))
+    listed, fetched = [call.args[0] for call in dealt.call_args_list]
+    assert "embedding" not in listed.columns and listed.count() > 1500
+    assert found.n_links.sum() == 200 <= fetched.count() < 220
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
     rows = [(vector, "a") for vector in unusable * 2] + [([1.0, 2.0], None)] * 2
