@@ -55,13 +55,9 @@ class PivotIndex:
         length = vectors.shape[1]
         shape = max(self.nearest, min(self.pivots, 8 << length // 2)), length
         pivots = _unit(np.random.default_rng(self.seed).standard_normal(shape)).astype(np.float32)
-        found = []
-        for rows in np.array_split(vectors, len(vectors) * self.pivots // _SCORES_AT_ONCE + 1):
-            distances = -_unit(rows).astype(np.float32) @ pivots.T
-            near = np.argpartition(distances, self.nearest - 1)[:, : self.nearest]
-            order = np.argsort(np.take_along_axis(distances, near, 1))
-            found.append(np.take_along_axis(near, order, 1))
-        return np.concatenate(found)
+        parts = np.array_split(vectors, len(vectors) * self.pivots // _SCORES_AT_ONCE + 1)
+        distances = (-_unit(rows).astype(np.float32) @ pivots.T for rows in parts)
+        return np.concatenate([_least(part, self.nearest) for part in distances])
 
 
 def near_duplicate_vectors(
@@ -107,8 +103,9 @@ def _with_identity(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     space = F.concat(F.size(vector).cast("string"), F.lit(":"), F.col("label").cast("string"))
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    usable = finite & F.exists(vector, lambda x: x != 0)
-    digest = F.unhex(F.sha2(F.concat(F.col("embedding").cast("string"), space), 256))
+    usable = space.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
+    halves = [F.xxhash64(F.lit(half), space, "embedding") for half in ("high", "low")]
+    digest = F.unhex(F.format_string("%016x%016x", *halves))
     return vectors.where(F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long"),
         "embedding",
@@ -216,6 +213,19 @@ def _key(*parts: Column | str) -> Column:
     return F.concat_ws(":", *parts)
 
 
+def _least(distances: np.ndarray, count: int) -> np.ndarray:
+    """The columns of each row's `count` least values, in ascending order of those.
+
+    The minima of separate stretches of a row bound them, which leaves few values to be sorted.
+    """
+    columns = distances.shape[1]
+    stretches = np.arange(0, columns, max(1, columns // (4 * count)))
+    bound = np.sort(np.minimum.reduceat(distances, stretches, axis=1))[:, count - 1, None]
+    rows, near = np.divmod(np.flatnonzero(distances <= bound), columns)
+    near = near[np.lexsort((distances[rows, near], rows))]
+    return near[np.searchsorted(rows, np.arange(len(distances)))[:, None] + np.arange(count)]
+
+
 def _shortlist(batches: Batches, index: PivotIndex) -> Batches:
     """The postings that have a candidate in their tile."""
     for batch in whole_groups(batches, "tile"):

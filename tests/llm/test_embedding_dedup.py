@@ -76,6 +76,13 @@ def test_a_clique_is_compared_only_with_what_lies_around_it(spark, monkeypatch,
     assert tiles(*tiles.call_args.args).count() < 2 * rim_blocks * postings
 
 
+@pytest.mark.parametrize("columns", [12, 16, 100, 8192])
+def test_the_nearest_pivots_are_those_of_a_full_sort_even_with_ties(columns):
+    distances = np.random.default_rng(0).normal(size=(50, columns)).round(1)
+    expected = np.argsort(distances, kind="stable")[:, :12]
+    assert (embedding_dedup._least(distances, 12) == expected).all()
+
+
 def test_a_vector_is_fetched_only_where_it_has_a_candidate(spark, monkeypatch):
     chance = np.random.default_rng(0)
     base = unit(chance.normal(size=(3000, 256)))
