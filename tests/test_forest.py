@@ -80,6 +80,15 @@ def test_searched_trees_equal_trees_from_rows_wherever_they_grow(spark, task_cel
     assert 0 < grown.gains(0).sum() < 0.9 * spread < grown.gains(2).sum() < spread
 
 
+@pytest.mark.parametrize("task_cells", [TASK_CELLS, 1])
+def test_out_of_bag_error_counts_repeated_rows(spark, task_cells):
+    prices = np.repeat([0.0, 10.0, 30.0], [1, 12, 20])
+    rows = examples(spark, [5] * len(prices), prices)
+    grown = grow_forest(rows, rows.limit(0), (), [Stop()], ForestSettings(400), task_cells)
+    means_of_others = (prices.sum() - prices) / (len(prices) - 1)
+    assert grown.errors() == pytest.approx([((prices - means_of_others) ** 2).sum()], rel=0.02)
+
+
 def test_a_large_node_that_cannot_be_split_is_a_leaf(spark):
     rows, asked = examples(spark, [5] * 60, range(60)), examples(spark, [9], [0])
     one, other = [
