@@ -5,6 +5,7 @@ findings are held to a false-discovery rate over the whole corpus, separately fo
 length class, because the tests have far less power on short tokens than on long ones.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,9 @@ class Pattern(NamedTuple):
     min_length: int = 0
 
 
+# A token that cannot hold this many bits is no key, however random it looks.
+MIN_KEY_BITS = 80
+MIN_KEY_LENGTH = math.ceil(MIN_KEY_BITS / math.log2(max(map(len, randomness.ENCODINGS.values()))))
 RANDOM = "random"
 PATTERNS = (
     Pattern(
@@ -34,10 +38,10 @@ PATTERNS = (
     ),
     Pattern("access", "AKIA[A-Z0-9]{12,}"),
     Pattern("hex", "[0-9a-f]{32,}+"),
-    Pattern(RANDOM, "[A-Za-z0-9+/_-]{20,}+"),
+    Pattern(RANDOM, f"[A-Za-z0-9+/_-]{{{MIN_KEY_LENGTH},}}+"),
 )
-# A token that cannot hold this many bits is no key, however random it looks.
-MIN_KEY_BITS = 80
+# No encoding has both `+/` and `_-`. A run that does is cut at all four, and at either pair.
+_PIECES = [Pattern(RANDOM, f"[A-Za-z0-9{own}]{{{MIN_KEY_LENGTH},}}+") for own in ("", "+/", "_-")]
 FALSE_DISCOVERY_RATE = 0.01
 _STRATA = ["encoding", "length_class"]
 
@@ -47,14 +51,17 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFra
 
     Positions count code points from 0, and the end is exclusive. Matches of the known patterns
     always stay. Of the tokens dismissed as not random, about `rate` at most are random after all.
-    A null or empty text has no secrets, and repeated rows give one row.
+    Random tokens that overlap are one secret. A null or empty text has no secrets, and repeated
+    rows give one row.
     """
     found = materialize(candidates(docs))
     tested = found.where(F.col("step").isNotNull())
     # There is at most one cutoff for each of 9 encodings and 62 length classes.
     cutoffs = F.broadcast(randomness.discovery_cutoffs(tested, _STRATA, rate))
     dismissed = F.coalesce(F.col("step") >= F.col("cutoff"), F.lit(False))
-    secret = F.when(F.col("eligible") & ~dismissed, F.struct("start", "pattern", "end"))
+    kept_end = F.when(F.col("eligible") & ~dismissed, F.col("end")).alias("end")
+    spans = found.join(cutoffs, _STRATA, "left").select("doc_id", "pattern", "start", kept_end)
+    secret = F.when(F.col("end").isNotNull(), F.struct("start", "pattern", "end"))
     kinds = F.lit([pattern.kind for pattern in PATTERNS])
     secrets = F.transform(
         F.sort_array(F.collect_set(secret)),
@@ -62,35 +69,45 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFra
             F.lit("kind"), kinds[s.pattern], F.lit("start"), s.start, F.lit("end"), s.end
         ),
     )
-    return found.join(cutoffs, _STRATA, "left").groupBy("doc_id").agg(secrets.alias("secrets"))
+    return _united(spans).groupBy("doc_id").agg(secrets.alias("secrets"))
 
 
 def candidates(docs: DataFrame) -> DataFrame:
     """The place and test result of every match, and one empty row for a document without any.
 
-    The matched characters never leave the task that read them.
+    A run that fits no encoding is tested in pieces, each with a row of its own. The matched
+    characters never leave the task that read them.
     """
-    matches = F.concat(*[_matches(F.col("text"), number) for number in range(len(PATTERNS))])
+    matches = F.concat(*[_matches(F.col("text"), *numbered) for numbered in enumerate(PATTERNS)])
     rows = texts_of(docs).select("doc_id", F.inline_outer(matches))
     is_token = F.col("pattern") == [pattern.kind for pattern in PATTERNS].index(RANDOM)
+    rows = _with_pieces(rows, is_token)
+    # The first cut yields every piece without a sign, which must be tested only once.
+    is_new = (F.col("cut") <= 1) | F.col("secret").rlike("[+/_-]")
     rows = rows.withColumns(
         {
             "length": F.length("secret"),
-            "encoding": F.when(is_token, randomness.infer_encoding(F.col("secret"))),
+            "encoding": F.when(is_token & is_new, randomness.infer_encoding(F.col("secret"))),
         }
     ).withColumn("alphabet", randomness.alphabet_of(F.col("encoding")))
     roomy = F.col("length") * F.log2(F.length("alphabet")) >= MIN_KEY_BITS
     tests = F.when(roomy, randomness.battery(F.col("secret"), F.col("alphabet")))
     long_enough = F.col("length") >= F.lit([p.min_length for p in PATTERNS])[F.col("pattern")]
+    steps = "place", "advance", "cut", "piece_place", "piece_advance"
     rows = rows.withColumn("tests", tests).select(
-        *("doc_id", "pattern", "place", "advance", "length", "encoding"),
+        *("doc_id", "pattern", *steps, "length", "encoding"),
         F.floor(2 * F.log2("length")).alias("length_class"),
         F.when(roomy, randomness.grid_step(randomness.combined(F.col("tests")))).alias("step"),
         F.when(is_token, roomy).otherwise(long_enough).alias("eligible"),
     )
-    end = F.sum("advance").over(Window.partitionBy("doc_id", "pattern").orderBy("place"))
+    in_text = Window.partitionBy("doc_id", "pattern").orderBy("place")
+    in_match = Window.partitionBy("doc_id", "pattern", "place", "cut").orderBy("piece_place")
+    is_whole = F.col("cut") == 0
+    whole_end = F.sum(F.when(is_whole, F.col("advance"))).over(in_text)
+    whole_length = F.last(F.when(is_whole, F.col("length")), ignorenulls=True).over(in_text)
+    end = whole_end - whole_length + F.sum("piece_advance").over(in_match)
     once = rows.distinct().withColumns({"start": end - F.col("length"), "end": end})
-    return once.drop("place", "advance", "length")
+    return once.drop(*steps, "length")
 
 
 def redacted(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
@@ -108,9 +125,31 @@ def redacted(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
     )
 
 
-def _matches(text: Column, number: int) -> Column:
+def _with_pieces(rows: DataFrame, is_token: Column) -> DataFrame:
+    """Each secret whole as `cut` 0, then the `_PIECES` of a run that fits no encoding."""
+    secret = F.col("secret")
+    zeros = F.lit(0).alias("pattern"), F.lit(0).alias("place")
+    whole = F.array(F.struct(*zeros, F.length(secret).alias("advance"), secret))
+    cuts = [_matches(secret, *numbered) for numbered in enumerate(_PIECES, 1)]
+    is_mixed = is_token & secret.rlike("[+/]") & secret.rlike("[_-]")
+    pieces = F.inline(F.when(is_mixed, F.concat(whole, *cuts)).otherwise(whole))
+    rows = rows.select("*", pieces.alias("cut", "piece_place", "piece_advance", "piece"))
+    return rows.drop("secret").withColumnRenamed("piece", "secret")
+
+
+def _united(spans: DataFrame) -> DataFrame:
+    """One span for each group of a pattern's spans that overlap. A null `end` stands for none."""
+    so_far = Window.partitionBy("doc_id", "pattern").orderBy("start", "end")
+    reach = F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.col("end").isNotNull() & (F.col("start") >= F.coalesce(reach, F.lit(0)))
+    spans = spans.repartition("doc_id").withColumn("opening", F.when(opens, F.col("start")))
+    spans = spans.withColumn("start", F.max("opening").over(so_far))
+    return spans.groupBy("doc_id", "pattern", "start").agg(F.max("end").alias("end"))
+
+
+def _matches(text: Column, number: int, pattern: Pattern) -> Column:
     """A pattern's matches in order, each with how far its end lies behind the previous one's."""
-    regex, group = PATTERNS[number].regex, PATTERNS[number].group
+    regex, group = pattern.regex, pattern.group
 
     def described(parts: Column, place: Column) -> Column:
         return F.struct(
