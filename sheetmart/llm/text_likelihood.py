@@ -14,7 +14,6 @@ from sheetmart.llm.documents import texts_of
 from sheetmart.llm.words import Words, ascii_except, word_rule
 
 SAMPLE_PER_LANGUAGE = 1000
-MAX_LANGUAGES = 128
 _GRAM_BYTES = 4
 _BUCKET_BITS = 17
 # The share of a language's grams that is expected to be noise, names or quotations.
@@ -33,33 +32,29 @@ class TextModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(
-        cls,
-        labelled: DataFrame,
-        per_language: int = SAMPLE_PER_LANGUAGE,
-        max_languages: int = MAX_LANGUAGES,
-    ) -> "TextModel":
+    def fit(cls, labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> "TextModel":
         """Learn from the `lang` of documents; rows where it is null are passed over.
 
-        The sample is `per_language` documents, chosen by a hash of their ids, of each of the
-        `max_languages` most frequent languages. Without labelled rows the model knows no language.
+        The sample is `per_language` documents, chosen by a hash of their ids, of every language,
+        however rare. Without labelled rows the model knows no language.
         """
         rows = texts_of(labelled, "lang").where("lang IS NOT NULL")
         rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53)
-        last_draws = _last_draws(rows, per_language, max_languages)
+        last_draws = _last_draws(rows, per_language)
         languages = tuple(sorted(last_draws))
-        counts = np.zeros((len(languages), 2**_BUCKET_BITS))
+        weights = np.full((len(languages), 2**_BUCKET_BITS), np.log(_FOREIGN_SHARE), np.float32)
         if languages:
             number = F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1
             last_draw = F.get(F.lit([last_draws[name] for name in languages]), number)
             sample = rows.where(F.col("draw") <= last_draw).select("text", number.alias("number"))
             cells = sample.mapInArrow(_count_grams, "cell long, count long")
-            cells = cells.groupBy("cell").sum("count").toArrow()
-            counts.flat[cells[0].to_numpy()] = cells[1].to_numpy()
-        ratios = counts * 2**_BUCKET_BITS / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        weights = np.log((1 - _FOREIGN_SHARE) * ratios + _FOREIGN_SHARE)
+            cells, counts = map(np.asarray, cells.groupBy("cell").sum("count").toArrow().columns)
+            owners = cells >> _BUCKET_BITS
+            ratios = counts * 2**_BUCKET_BITS / np.bincount(owners, counts)[owners]
+            weights.flat[cells] = np.log((1 - _FOREIGN_SHARE) * ratios + _FOREIGN_SHARE)
         # Every byte is part of four grams, and should be evidence only once.
-        return cls(languages, (weights / _GRAM_BYTES).astype(np.float32))
+        weights /= _GRAM_BYTES
+        return cls(languages, weights)
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each whole text its log-likelihood in every language, and its number of grams.
@@ -74,13 +69,12 @@ class TextModel:
         return scores, counts
 
 
-def _last_draws(rows: DataFrame, per_language: int, max_languages: int) -> dict[str, float]:
-    """For each frequent language, the greatest of its `per_language` smallest draws.
+def _last_draws(rows: DataFrame, per_language: int) -> dict[str, float]:
+    """For each language, the greatest of its `per_language` smallest draws.
 
     Draws are uniform, so only about twice that many rows need to be ranked to find it.
     """
-    frequent = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    counted = rows.join(F.broadcast(frequent), "lang")
+    counted = rows.join(F.broadcast(rows.groupBy("lang").count()), "lang")
     likely = counted.where(F.col("draw") * F.col("count") <= 2 * per_language + 30)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     drawn = likely.withColumn("place", place).where(F.col("place") <= per_language)
