@@ -41,16 +41,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out or repeat each source's documents, up to three times, until it has its weight.
 
     Null and wordless texts go, the null source is one like any other, and repeated rows count once.
+    The rows come in the order of the mix, which interleaves the sources evenly.
     """
     return mixing.mixed_documents(docs, mixing.mix_report(docs, queries.SOURCE_WEIGHTS))
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's `shard`, and bring the rows of a shard together.
+    """Add each document's `shard`, and bring the rows of a shard together, keeping their order.
 
     Every row stays, rows of equal or null id share a shard, and an earlier `shard` is replaced.
     """
-    return sharding.grouped_by_shard(sharding.assign_shards(docs, queries.SHARDS))
+    return sharding.sharded_in_order(docs, queries.SHARDS)
 
 
 STAGES = [

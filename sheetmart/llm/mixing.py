@@ -2,7 +2,7 @@
 
 Each source's documents are shuffled, laid end to end for as many epochs as its target takes, and
 cut into blocks. A low-discrepancy schedule gives every slot of the mix to a source, and the n-th
-slot of a source is joined to its n-th block. Only ids and sizes are shuffled, never texts.
+slot of a source is joined to its n-th block. Only ids and sizes are shuffled to plan the mix.
 """
 
 from collections.abc import Sequence
@@ -102,33 +102,46 @@ def mix(
 
 
 def tokens_taken(sizes: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The sizes with `taken`, the tokens that the mix holds of each document, repeats counted."""
-    taken = pieces.groupBy("doc_id").agg(F.sum("tokens").alias("taken"))
-    return sizes.join(taken, "doc_id", "left").fillna(0, "taken")
+    """The sizes with `taken`, the tokens that the mix holds of each document, repeats counted.
+
+    `pieces` says where: structs of `slot`, `offset`, `first_token` and `tokens`, in mix order.
+    """
+    places = F.sort_array(F.collect_list(F.struct("slot", "offset", "first_token", "tokens")))
+    taken = pieces.groupBy("doc_id").agg(F.sum("tokens").alias("taken"), places.alias("pieces"))
+    joined = sizes.join(taken, "doc_id", "left").fillna(0, "taken")
+    return joined.withColumn("pieces", F.coalesce("pieces", F.array()))
 
 
 def mix_report(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
     """What a mix of the corpus's own size in words takes of each document, and its source's target.
 
-    The sources, in their order, get the `weights` by turns. Repeated rows count once.
+    The sources, in their order, get the `weights` by turns. Repeated rows count once. The `pieces`
+    of all documents, by slot and offset, are the mix itself.
     """
     sizes = word_sizes(docs)
     weight = F.lit(list(weights))[((F.col("source_no") - 1) % len(weights)).cast("int")]
     targets = with_targets(source_sizes(sizes).withColumn("weight", weight))
     taken = tokens_taken(sizes, mix(sizes, targets))
     report = balanced_join(taken, targets, "source", "inner", left_id="doc_id", nulls_match=True)
-    return report.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return report.select("doc_id", "size", "source_size", "target", "taken", "source", "pieces")
 
 
 def mixed_documents(docs: DataFrame, taken: DataFrame) -> DataFrame:
-    """Each document with all its columns, once for every time that the mix takes half or more."""
-    name = unused_name(docs, "copies")
-    copies = taken.where("size > 0 AND 2 * taken >= size").select(
-        "doc_id", F.expr("(2 * taken + size) div (2 * size)").alias(name)
-    )
+    """Each document with all its columns, once for every time that the mix takes half or more.
+
+    If `taken` has `pieces`, the copies come in the order in which they begin in the mix, and
+    otherwise epoch by epoch.
+    """
+    name = unused_name(docs, "place")
+    count = F.expr("(2 * taken + size) div (2 * size)").cast("int")
+    if "pieces" in taken.columns:
+        places = F.slice(F.filter("pieces", lambda piece: piece.first_token == 0), 1, count)
+    else:
+        places = F.sequence(F.lit(1), count)
+    copies = taken.where("size > 0 AND 2 * taken >= size").select("doc_id", places.alias(name))
     once = identified(docs).dropDuplicates(["doc_id"])
     chosen = once.join(copies, once["doc_id"] == copies["doc_id"]).drop(copies["doc_id"])
-    return chosen.withColumn(name, F.explode(F.sequence(F.lit(1), name))).drop(name)
+    return chosen.withColumn(name, F.explode(name)).orderBy(name).drop(name)
 
 
 def _laid_out(sizes: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:

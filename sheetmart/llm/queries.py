@@ -54,8 +54,15 @@ def tokenized_documents(
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources to their weights, and report how many words it takes of each document."""
-    return mixing.mix_report(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    """Mix the sources to their weights, and report how many words it takes of each document.
+
+    `slots` lists where they go, as `slot:offset:first_token:tokens` for each piece, in mix order.
+    """
+    report = mixing.mix_report(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    places = F.transform(
+        "pieces", lambda p: F.concat_ws(":", p.slot, p.offset, p.first_token, p.tokens)
+    )
+    return report.withColumn("slots", F.array_join(places, ",")).drop("pieces")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.llm.documents import unused_name
@@ -64,11 +64,33 @@ def grouped_by_shard(placed: DataFrame) -> DataFrame:
     return placed.hint("rebalance", "shard").sortWithinPartitions("shard")
 
 
+def sharded_in_order(rows: DataFrame, shards: int | Iterable[int]) -> DataFrame:
+    """The rows with their `shard`, shard by shard, and within each in the order that they had.
+
+    A large shard is spread over consecutive partitions, so no task has to sort all of it.
+    """
+    name = unused_name(rows, "place")
+    placed = assign_shards(rows.withColumn(name, _place(rows)), shards)
+    return placed.orderBy("shard", name).drop(name)
+
+
 def write_shards(placed: DataFrame, folder: str) -> DataFrame:
     """Write the rows to a new folder with one Parquet subfolder per shard, and read them back."""
     grouped_by_shard(placed).write.partitionBy("shard").parquet(folder)
     return placed.sparkSession.read.schema(placed.schema).parquet(folder)
 
 
+def _place(rows: DataFrame) -> Column:
+    """A value that ascends with the rows.
+
+    Spark reads the files of a stored table largest first, so their numbered names give its order.
+    """
+    number = F.monotonically_increasing_id()
+    if not (rows._jdf.queryExecution().analyzed().children().isEmpty() and rows.inputFiles()):
+        return number
+    file = rows.metadataColumn("_metadata")
+    return F.struct(F.length(file.file_name), file.file_name, file.file_block_start, number)
+
+
 def _is_prime(number: int) -> bool:
     return number > 1 and all(number % factor for factor in range(2, math.isqrt(number) + 1))

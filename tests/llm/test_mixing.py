@@ -82,6 +82,17 @@ def test_report_on_odd_texts_and_sources(spark, tmp_path, any_size):
         assert row.taken <= 3 * row["size"] and abs(taken[row.source] - row.target) <= 0.5
 
 
+def test_report_lays_the_documents_out_as_the_schedule_says(spark, tiny_dir):
+    blocks = {}
+    for row in queries.source_mix(spark, tiny_dir).collect():
+        pieces = [tuple(map(int, piece.split(":"))) for piece in row.slots.split(",") if piece]
+        assert sum(tokens for *_, tokens in pieces) == row.taken
+        assert all(blocks.setdefault(slot, row.source) == row.source for slot, *_ in pieces)
+    names, counts = zip(*sorted(Counter(blocks.values()).items()))
+    assert len(names) > 1
+    assert blocks == {slot: names[number] for slot, number, _ in plain_schedule(counts)}
+
+
 def test_blocks_are_full_and_take_no_token_twice_in_an_epoch(sizes, targets):
     pieces = mixing.mix(sizes, targets, 64).join(sizes, "doc_id").toArrow().to_pandas()
     pieces = pieces.sort_values(["slot", "offset"])

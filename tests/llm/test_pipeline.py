@@ -5,9 +5,10 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sheetmart.llm import queries
+from sheetmart.llm import mixing, queries
 from sheetmart.sources.scratch import materialize
 from sheetmart.sources.tables import read_table
 from tests.llm import corpora
@@ -43,6 +44,25 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny_dir, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, data_dir), docs)
 
 
+def test_mixed_rows_and_their_shards_are_in_mix_order(spark, tiny_dir, tmp_path, as_if_large):
+    docs = read_table(spark, tiny_dir, "documents")
+    sizes = mixing.word_sizes(docs)
+    sources = mixing.source_sizes(sizes).withColumn("weight", (F.col("source_no") - 1) % 3 + 1)
+    pieces = mixing.mix(sizes, mixing.with_targets(sources)).join(sizes, "doc_id")
+    taken = Counter()
+    for piece in pieces.orderBy("slot", "offset").collect():
+        taken[piece.doc_id, piece.epoch, piece["size"]] += piece.tokens
+    expected = [doc_id for (doc_id, _, size), tokens in taken.items() if 2 * tokens >= size]
+
+    mixed, folder = corpus_pipeline.mix_sources(spark, docs, tiny_dir), str(tmp_path / "mixed")
+    mixed.write.parquet(folder)
+    assert pq.read_table(folder)["doc_id"].to_pylist() == expected
+    for rows in (spark.read.parquet(folder), mixed):
+        placed = corpus_pipeline.place_on_shards(spark, rows, tiny_dir).collect()
+        shards = {row.doc_id: row.shard for row in placed}
+        assert [row.doc_id for row in placed] == sorted(expected, key=shards.get)
+
+
 @pytest.mark.parametrize(
     ("stage", "expected"),
     [
