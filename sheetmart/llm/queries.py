@@ -86,7 +86,7 @@ def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the credentials and random-looking tokens of every document."""
-    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"), whole_matches=True)
 
     def count(kind: str) -> Column:
         secrets = F.filter("secrets", lambda secret: secret.kind == kind)

@@ -46,15 +46,18 @@ FALSE_DISCOVERY_RATE = 0.01
 _STRATA = ["encoding", "length_class"]
 
 
-def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, whole_matches: bool = False
+) -> DataFrame:
     """For each `doc_id`, its `secrets`: structs of `kind`, `start` and `end`, by start and kind.
 
     Positions count code points from 0, and the end is exclusive. Matches of the known patterns
     always stay. Of the tokens dismissed as not random, about `rate` at most are random after all.
     Random tokens that overlap are one secret. A null or empty text has no secrets, and repeated
-    rows give one row.
+    rows give one row. The span of an assignment is its value, which suits `redacted`; with
+    `whole_matches` it starts at the name.
     """
-    found = materialize(candidates(docs))
+    found = materialize(candidates(docs, whole_matches))
     tested = found.where(F.col("step").isNotNull())
     # There is at most one cutoff for each of 9 encodings and 62 length classes.
     cutoffs = F.broadcast(randomness.discovery_cutoffs(tested, _STRATA, rate))
@@ -72,14 +75,14 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFra
     return _united(spans).groupBy("doc_id").agg(secrets.alias("secrets"))
 
 
-def candidates(docs: DataFrame) -> DataFrame:
+def candidates(docs: DataFrame, whole_matches: bool = False) -> DataFrame:
     """The place and test result of every match, and one empty row for a document without any.
 
     A run that fits no encoding is tested in pieces, each with a row of its own. The matched
     characters never leave the task that read them.
     """
-    matches = F.concat(*[_matches(F.col("text"), *numbered) for numbered in enumerate(PATTERNS)])
-    rows = texts_of(docs).select("doc_id", F.inline_outer(matches))
+    matches = [_matches(F.col("text"), *each, whole_matches) for each in enumerate(PATTERNS)]
+    rows = texts_of(docs).select("doc_id", F.inline_outer(F.concat(*matches)))
     is_token = F.col("pattern") == [pattern.kind for pattern in PATTERNS].index(RANDOM)
     rows = _with_pieces(rows, is_token)
     # The first cut yields every piece without a sign, which must be tested only once.
@@ -147,16 +150,22 @@ def _united(spans: DataFrame) -> DataFrame:
     return spans.groupBy("doc_id", "pattern", "start").agg(F.max("end").alias("end"))
 
 
-def _matches(text: Column, number: int, pattern: Pattern) -> Column:
-    """A pattern's matches in order, each with how far its end lies behind the previous one's."""
+def _matches(text: Column, number: int, pattern: Pattern, whole: bool = False) -> Column:
+    """A pattern's matches in order, each with how far its end lies behind the previous one's.
+
+    With `whole`, a secret that is long enough by itself is widened to all of its match.
+    """
     regex, group = pattern.regex, pattern.group
 
     def described(parts: Column, place: Column) -> Column:
+        secret = F.regexp_extract(parts[1], regex, group)
+        if whole and group:
+            secret = F.when(F.length(secret) >= pattern.min_length, parts[1]).otherwise(secret)
         return F.struct(
             F.lit(number).alias("pattern"),
             place.alias("place"),
             (F.length(parts[0]) + F.length(parts[1])).alias("advance"),
-            F.regexp_extract(parts[1], regex, group).alias("secret"),
+            secret.alias("secret"),
         )
 
     def located(matches: Column) -> Column:
