@@ -9,6 +9,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from sheetmart.functions.metrics import r2_score
+from sheetmart.models import growth
 from sheetmart.models.bootstrap import ForestSettings, cells_of, draw_counts, draws
 from sheetmart.models.forest import Forest, fit_forest, fit_trees
 from sheetmart.models.growth import TASK_CELLS, grow_forest
@@ -98,6 +99,29 @@ def test_a_large_node_that_cannot_be_split_is_a_leaf(spark):
     assert one.first()[PREDICTED] == pytest.approx(other.first()[PREDICTED])
 
 
+def test_large_nodes_are_split_without_storing_the_cells_per_tree(spark, monkeypatch):
+    chance, stored = np.random.default_rng(0), []
+    durations, kinds = chance.integers(0, 6, 3000) * 1.5, chance.integers(0, 3, 3000)
+    prices = 9 * durations + 30 * kinds + chance.normal(size=3000)
+    table = pd.DataFrame({DURATION: durations, "kind": kinds.astype(str), PRICE: prices})
+    rows = spark.createDataFrame(pa.table(table.assign(copies=chance.choice([1, 2, 500], 3000))))
+
+    def counted(frame):
+        copy = materialize(frame)
+        stored.append(copy.count())
+        return copy
+
+    monkeypatch.setattr(growth, "materialize", counted)
+    whole, spread = [
+        grow_forest(rows, rows.limit(0), ["kind"], [Stop(1), Stop(4)], ForestSettings(20), cells)
+        for cells in (TASK_CELLS, 2400)
+    ]
+    assert max(stored) < 2 * len(table)
+    assert spread.errors() == pytest.approx(whole.errors())
+    for stop in (0, 1):
+        assert spread.gains(stop) == pytest.approx(whole.gains(stop))
+
+
 @pytest.mark.parametrize("rows", [1, 7, 10**9])
 def test_a_cell_is_drawn_as_often_as_its_rows_would_be(rows):
     hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 500)
