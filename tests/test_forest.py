@@ -1,5 +1,7 @@
 """The forests against brute force, and their independence of partitioning and of size."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -9,10 +11,11 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from sheetmart.functions.metrics import r2_score
-from sheetmart.models import growth
+from sheetmart.models import growth, subtrees
 from sheetmart.models.bootstrap import ForestSettings, cells_of, draw_counts, draws
 from sheetmart.models.forest import Forest, fit_forest, fit_trees
 from sheetmart.models.growth import TASK_CELLS, grow_forest
+from sheetmart.models.routing import Block, Node
 from sheetmart.models.subtrees import Stop
 from sheetmart.schema import DURATION, PREDICTED, PRICE, SEED
 from sheetmart.sources.scratch import materialize
@@ -122,6 +125,24 @@ def test_large_nodes_are_split_without_storing_the_cells_per_tree(spark, monkeyp
         assert spread.gains(stop) == pytest.approx(whole.gains(stop))
 
 
+def test_a_deep_subtree_fits_every_cell_without_regrouping_them_at_each_level(monkeypatch):
+    chance = np.random.default_rng(0)
+    codes = np.unique(chance.integers(0, 200, (2000, 2)), axis=0).astype(float)
+    prices, hashes = chance.normal(size=len(codes)), np.arange(len(codes))
+    cells = {"hash": hashes, "codes": list(codes), PRICE: prices, "rows": [50] * len(codes)}
+    block, root = Block(pa.table(cells), {}), Node((0,), np.array([np.nan]))
+
+    def predictions():
+        (results,) = subtrees.finish(block, [root], [Stop()])
+        return [cell["sums"][0] / cell["trees"] for cell in results[: len(codes)].to_pylist()]
+
+    monkeypatch.setattr(np, "unique", Mock(wraps=np.unique))
+    assert predictions() == pytest.approx(prices)
+    assert np.unique.call_count <= len(block.values)
+    monkeypatch.setattr(subtrees, "_TABLE_BYTES", 0)
+    assert predictions() == pytest.approx(prices)
+
+
 @pytest.mark.parametrize("rows", [1, 7, 10**9])
 def test_a_cell_is_drawn_as_often_as_its_rows_would_be(rows):
     hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 500)
