@@ -104,18 +104,20 @@ def apply_edits(
                 applied = warehouse.read(name, near=rows.select("row_id"))
                 draft.merge(name, newer_edits(rows, applied), "row_id")
         _, revenue_lines = draft.before_and_after("revenue_edits")
-        edits = _Edits(warehouse, revenue_lines, *draft.before_and_after("profiles"))
+        old_profiles, new_profiles = draft.before_and_after("profiles")
         is_logged = all(f"{name}_changes" in warehouse.tables for name in log_changes)
-        if is_logged and edits.revenue_lines.isEmpty() and edits.new_profiles.isEmpty():
+        if is_logged and revenue_lines.isEmpty() and new_profiles.isEmpty():
             draft.discard()
             return
+        edits = _Edits(warehouse, revenue_lines, measured(old_profiles), new_profiles)
+        replaced = {"fact": edits.old_facts}
         merges = edits.merge_facts, edits.merge_users, edits.merge_products
         in_parallel(warehouse.spark, *[partial(merge, draft) for merge in merges])
         draft.progress["edited"] = True
         for name in log_changes:
             values = [column for column in STAR_TABLES[name] if column not in ROW_KEYS[name]]
-            changes = row_changes(*draft.before_and_after(name), ROW_KEYS[name], values)
-            draft.replace(f"{name}_changes", changes)
+            before, after = draft.before_and_after(name, replaced.get(name))
+            draft.replace(f"{name}_changes", row_changes(before, after, ROW_KEYS[name], values))
 
 
 def _mark(moment: datetime) -> str:
@@ -180,11 +182,31 @@ class _Edits:
     old_profiles: DataFrame
     new_profiles: DataFrame
 
-    def merge_facts(self, draft: Transaction) -> None:
-        """Facts depend on a profile's owner and duration only; other edits leave them alone."""
+    @cached_property
+    def old_facts(self) -> DataFrame:
+        """The stored facts that the edits replace, fetched once for the merges and the change log.
+
+        `edited` marks those of edited revenue lines, and `outdated` one copy of each purchase that
+        must meet its profiles anew. Facts depend on a profile's owner and duration only.
+        """
         versions = stacked([self.old_profiles, self.new_profiles])
         differing = versions.groupBy("row_id", "user_id", DURATION).count().where("count = 1")
-        outdated = self._untouched(_stored_purchases(self.warehouse, users_of(differing)))
+        copy = F.struct("user_id", "profile_row_id")
+        outdated = _stored_purchases(self.warehouse, users_of(differing))
+        marks = [
+            outdated.select(LINE, copy.alias("copy"), F.lit(False).alias("edited")),
+            self._row_ids.withColumn("edited", F.lit(True)),
+        ]
+        # One row per line, so that a repeated row id multiplies no facts.
+        per_line = F.max("edited").alias("edited"), F.collect_set("copy").alias("copies")
+        lines = measured(stacked(marks).groupBy(LINE).agg(*per_line))
+        facts = self.warehouse.read("fact", lambda rows: rows.join(lines, LINE), lines.select(LINE))
+        facts = facts.withColumn("outdated", F.array_contains("copies", copy))
+        return materialize(facts.drop("copies"))
+
+    def merge_facts(self, draft: Transaction) -> None:
+        """Join the edited lines and the outdated purchases to the profiles as they now are."""
+        outdated = self.old_facts.where("outdated AND NOT edited").select(LINE, *PURCHASE_COLUMNS)
         facts = _facts(self._purchases.unionByName(outdated), draft.read("profiles"))
         draft.merge("fact", facts, LINE, delete=self._row_ids)
 
@@ -200,8 +222,7 @@ class _Edits:
 
     def merge_users(self, draft: Transaction) -> None:
         """Users join with a purchase, leave with their last one, and follow their profiles."""
-        replaced = self.warehouse.read("fact", self._touched, near=self._row_ids)
-        replaced = measured(replaced.select(LINE, "user_id").distinct())
+        replaced = measured(self.old_facts.where("edited").select(LINE, "user_id").distinct())
         affected = users_of(replaced, self._purchases, self.old_profiles, self.new_profiles)
         known = _stored_users(self.warehouse, affected)
         buyers = _buyers(known, _tallied(replaced, -1), _tallied(self._purchases))
@@ -259,7 +280,7 @@ def _stored_purchases(warehouse: Warehouse, users: DataFrame) -> DataFrame:
         return owned.where(F.col("profile_row_id") == F.col("first_profile"))
 
     facts = warehouse.read("fact", first_copies, near=users.select("first_line", "last_line"))
-    return facts.select(LINE, *PURCHASE_COLUMNS)
+    return facts.select(*SOURCE_ORDER, *PURCHASE_COLUMNS)
 
 
 def _master(purchases: DataFrame, profiles: DataFrame) -> Master:

@@ -202,15 +202,21 @@ class Transaction:
         self.wait(name)
         return self.tables[name].rows(self._warehouse.spark, self._warehouse.path, near=near)
 
-    def before_and_after(self, name: str) -> tuple[DataFrame, DataFrame]:
-        """The rows that this transaction's merge takes out of a table, and those it puts in."""
+    def before_and_after(
+        self, name: str, before: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows that this transaction's merge takes out of a table, and those it puts in.
+
+        A caller that has fetched the former passes them as `before`, which spares the table a scan.
+        """
         self.wait(name)
         table, stored = self.tables[name], self._warehouse.read(name)
         if table.merged == self._warehouse.tables[name].merged:
             return stored.limit(0), stored.limit(0)
         written = table.scan(self._warehouse.spark, self._warehouse.path, table.merged[-1:])
-        keys = written.select(table.key)
-        before = self._warehouse.read(name, near=keys).join(keys, table.key, "left_semi")
+        if before is None:
+            keys = written.select(table.key)
+            before = self._warehouse.read(name, near=keys).join(keys, table.key, "left_semi")
         return before, written.where(F.col("_deleted").isNull()).drop("_version", "_deleted")
 
     def discard(self) -> None:

@@ -111,6 +111,26 @@ def test_merge_survives_a_stop_and_a_repeat(spark, odd_dir, tmp_path, name):
         assert Warehouse(spark, tmp_path).version == 2
 
 
+def test_edits_meet_repeated_ids_and_null_keys(spark, tmp_path, any_size):
+    twice, shared = [purchase(1, 1)] * 2 + [purchase(2, 1)] * 2, [purchase(3, 2), purchase(3, 3)]
+    tables = {
+        "revenue_rows": [*twice, *shared, purchase(4, None), purchase(5, 4)],
+        "user_profiles": [profile(1, 1), profile(2, 2), profile(3, 3), profile(4, None)],
+        "revenue_updates": [purchase(2, None, update_id=1), purchase(4, 4, None, update_id=2)] * 2,
+        "profile_updates": [profile(line, line, 50.0, update_id=line) for line in (1, 2, 3)],
+    }
+    counts = jobs.refresh_star_changes(spark, write_tables(tmp_path, tables), tmp_path / "star")
+    assert_same_rows(
+        counts.select("table_name", "inserted", "deleted"),
+        [("fact", 1, 2), ("dim_user", 0, 0), ("dim_product", 0, 0)],
+    )
+    facts = Warehouse(spark, tmp_path / "star").read("fact")
+    assert_same_rows(
+        facts.select("revenue_row_id", "user_id", "session_duration_min"),
+        [(1, 1, 50.0), (1, 1, 50.0), (3, 2, 50.0), (3, 3, 50.0), (4, 4, 0.0), (5, 4, 0.0)],
+    )
+
+
 def test_merge_writes_only_the_rows_it_changes(spark, sample_dir, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     incremental.create_star(warehouse, *read_sources(spark, sample_dir))
