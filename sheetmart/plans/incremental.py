@@ -76,14 +76,15 @@ def load_until(
     sources = dict(zip(SOURCES, (revenue, profiles)))
     with warehouse.transaction() as draft:
         if "revenue_edits" not in warehouse.tables:
-            _first_load(draft, *[lines.where(_landed_by(until)) for lines in sources.values()])
+            due = [lines.where(_landed_by(until)) for lines in sources.values()]
+            _first_load(draft, *_staged(*due))
         else:
             searches = [partial(_missed, warehouse, *source, done) for source in sources.items()]
             missed = in_parallel(warehouse.spark, *searches)
             if until <= done and all(lines.isEmpty() for lines in missed):
                 return
             due = [lines.where(_landed_by(until) & ~_landed_by(done)) for lines in sources.values()]
-            _next_load(warehouse, draft, *map(stacked, zip(due, missed)))
+            _next_load(warehouse, draft, *_staged(*map(stacked, zip(due, missed))))
         draft.progress["loaded_until"] = max(done, until)
 
 
@@ -141,6 +142,12 @@ def _missed(warehouse: Warehouse, source: str, lines: DataFrame, done: str) -> D
     return measured(passed.join(loaded, "row_id", "left_anti")) if unmatched[0] else lines.limit(0)
 
 
+def _staged(revenue: DataFrame, profiles: DataFrame) -> list[DataFrame]:
+    """A load's lines, set aside once so that its steps do not each search the sources for them."""
+    lines = _revenue_lines(revenue), _profile_lines(profiles)
+    return in_parallel(revenue.sparkSession, *[partial(measured, rows) for rows in lines])
+
+
 def _first_load(draft: Transaction, revenue: DataFrame, profiles: DataFrame) -> None:
     lines, profiles = _revenue_lines(revenue), _profile_lines(profiles)
     purchases = purchases_of(lines)
@@ -169,7 +176,7 @@ def _next_load(
 
     known = _stored_users(warehouse, users_of(purchases, new_profiles))
     draft.merge("dim_user", _users(_buyers(known, _tallied(purchases)), profiles), "user_id")
-    outdated = _stored_purchases(warehouse, users_of(new_profiles))
+    outdated = measured(_stored_purchases(warehouse, users_of(new_profiles)))
     draft.merge("fact", _facts(outdated, profiles), LINE)
 
 

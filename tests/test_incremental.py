@@ -1,5 +1,7 @@
 """A star that is grown and edited step by step equals one that is rebuilt, also after stops."""
 
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from sheetmart.sources.tables import read_sources, read_table
 from sheetmart.sources.warehouse import Warehouse
 from tests.support.results import assert_same_rows, run_sql
 from tests.support.stops import stopped_at_commit
-from tests.support.tables import odd_tables, profile, purchase, write_tables
+from tests.support.tables import START, odd_tables, profile, purchase, write_tables
 
 EDITS = {"revenue_rows": "revenue_updates", "user_profiles": "profile_updates"}
 
@@ -42,6 +44,18 @@ def test_loads_resume_after_a_stop_wherever_the_cuts_lie(spark, odd_dir, tmp_pat
     assert_star_of(Warehouse(spark, tmp_path), odd_dir)
 
 
+def test_loads_keep_repeated_lines_and_pass_over_an_empty_delivery(spark, tmp_path, as_if_large):
+    late = {"loaded_at": START + timedelta(days=9)}
+    tables = {
+        "revenue_rows": [purchase(1, 1), purchase(2, None), purchase(3, 2, None, **late)] * 2,
+        "user_profiles": [profile(1, None), profile(2, 1, **late)] * 2,
+    }
+    data_dir = write_tables(tmp_path, tables)
+    months = jobs.append_star_loads(spark, data_dir, tmp_path / "star")
+    assert_same_rows(months, run_sql(data_dir, "append_star_loads"))
+    assert_star_of(Warehouse(spark, tmp_path / "star"), data_dir)
+
+
 @pytest.mark.parametrize("seed", [2, 3])
 def test_edits_and_loads_may_come_in_any_order(spark, tmp_path, seed):
     tables = odd_tables(seed)
