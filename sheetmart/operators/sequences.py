dim_user_history: sort only hot users into ranges

Symptom: Four ordered steps each stored, range-sorted, summarised and rejoined the rows of all users, although only a few users are too large for one task.
Evidence: On 2.4 million revenue rows the job read 30,735,622 rows in 82 stages and shuffled 483 MB, at 1640 CPU seconds a GB; each step read its rows five times.
Fix: Find the hot users first, among profile lines, versions and purchase counts. Only they are split into ranges; all others go through one window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2010 -> 1177 s, shuffle 3.73 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.70 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 5337 -> 4309 s, shuffle 30.96 -> 15.18 GB, spill 0.08 -> 0.00 GB, read 19.69 -> 10.12 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1245 -> 1260 s, shuffle 3.68 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.88 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetmart.operators.columns import stacked
 from sheetmart.operators.joins import balanced_join
-from sheetmart.operators.sizes import fits_broadcast
+from sheetmart.operators.sizes import fits_broadcast, measured
 from sheetmart.sources.scratch import materialize
 
 
@@ -16,6 +17,7 @@ def along_order(
     order: Sequence[str],
     sums: Sequence[str] = (),
     neighbours: Sequence[str] = (),
+    crowded: Column | None = None,
 ) -> DataFrame:
     """Look along each group of `by` in an ascending `order` without ties. Keys must not be null.
 
@@ -24,18 +26,28 @@ def along_order(
 
     Only rows of a checked size are left to a plain window. Others are sorted into ranges, and each
     piece of a group learns from a one-row summary of the other pieces what lies beyond its ends.
+
+    A caller that knows which groups may be too large names them in `crowded`, a condition on `by`.
+    Only they are stored and sorted into ranges. The rest is read from `rows` again and stays whole.
     """
-    rows = materialize(rows)
-    if fits_broadcast(rows):
+    if crowded is None:
+        rows = large = materialize(rows)
+    else:
+        large = measured(rows.where(crowded))
+    if fits_broadcast(large):
         return rows.withColumns(_looks(by, order, sums, neighbours))
     # Storing the ranges fixes their numbers, even if a task is lost afterwards.
-    ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    ranged = large.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     ranged, piece = materialize(ranged), [*by, "_range"]
     beyond = materialize(_beyond_pieces(ranged, by, order, sums, neighbours))
     joined = balanced_join(
         ranged.withColumn("_piece", F.struct(*piece)), beyond, "_piece", "inner", left_id=order[0]
     )
     looks = _looks(piece, order, sums, neighbours)
+    if crowded is not None:
+        nothing = {name: F.lit(0 if name.endswith("_so_far") else None) for name in looks}
+        whole = rows.where(~crowded).withColumn("_beyond", F.struct(*_named(nothing)))
+        joined = stacked([joined, whole])
     for name, within in looks.items():
         outside = F.col("_beyond")[name]
         looks[name] = within + outside if name.endswith("_so_far") else F.coalesce(within, outside)

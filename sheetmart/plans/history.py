@@ -1,5 +1,7 @@
 """The user dimension with its history: a slowly changing dimension of type 2."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from sheetmart.operators.cleaning import impute_categorical
 from sheetmart.operators.columns import stacked
 from sheetmart.operators.dedupe import dedupe_first
 from sheetmart.operators.edits import unedited, users_of
-from sheetmart.operators.joins import balanced_join
+from sheetmart.operators.joins import HOT_SHARE, balanced_join, hot_keys
 from sheetmart.operators.sequences import along_order
 from sheetmart.schema import KEY_COLUMNS, PRICE, UNKNOWN, USER_ATTRIBUTES, USER_COLUMNS
 from sheetmart.sources.scratch import materialize
@@ -15,21 +17,29 @@ from sheetmart.sources.scratch import materialize
 PURCHASE_COLUMNS = ("revenue_row_id", *KEY_COLUMNS, PRICE, "product_category")
 
 
+def purchase_counts(purchases: DataFrame) -> DataFrame:
+    """Each buyer's `count` of purchases, stored: one pass tells who buys and who buys a lot."""
+    return materialize(purchases.groupBy("user_id").count())
+
+
 def user_versions(purchases: DataFrame, profiles: DataFrame, edits: DataFrame) -> DataFrame:
     """One row for each buyer and longest period in which none of their attributes changes.
 
     At any time a user has the attributes of the first profile line that then names them, and is
     'Unknown' without one. `valid_from` is inclusive, `valid_to` exclusive, and null is an open end.
+    `purchases` only says who the buyers are, so their `purchase_counts` will do.
     """
     buyers = materialize(users_of(purchases))
     lines = materialize(_line_periods(profiles, edits).join(buyers, "user_id", "left_semi"))
     unknown = F.struct(*[F.lit(UNKNOWN).alias(name) for name in USER_ATTRIBUTES])
-    states = stacked([buyers, _first_lines(lines)])
+    # A period gives a user two moments at most, so the same users are hot in every later step.
+    hot = _hot_users(lines)
+    states = stacked([buyers, _first_lines(lines, hot)])
     states = states.withColumn("state", F.coalesce("state", unknown))
-    states = along_order(states, ["user_id"], ["valid_from"], neighbours=["state"])
+    states = _along_time(states, hot, neighbours=["state"])
     changes = states.where("previous_state IS DISTINCT FROM state")
     changes = changes.select("user_id", "valid_from", "state", F.lit(1).alias("changes"))
-    return along_order(changes, ["user_id"], ["valid_from"], ["changes"], ["valid_from"]).select(
+    return _along_time(changes, hot, ["changes"], ["valid_from"]).select(
         "user_id",
         F.col("changes_so_far").cast("int").alias("version"),
         "valid_from",
@@ -38,18 +48,24 @@ def user_versions(purchases: DataFrame, profiles: DataFrame, edits: DataFrame) -
     )
 
 
-def book_purchases(purchases: DataFrame, versions: DataFrame) -> DataFrame:
+def book_purchases(
+    purchases: DataFrame, versions: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
     """Each purchase with the `version` of its user that was valid at its date.
 
     Purchases are sorted among the starts of the versions instead of joined to all of them, so a
     user with many of both costs their sum and not their product, and is spread over tasks.
+    `counts` are the `purchase_counts`, if the caller has them already.
     """
     starts = versions.where("version > 1").select(
         "user_id", F.col("valid_from").alias("date"), "version", F.lit(0).alias("turn")
     )
     events = stacked([purchases.select(*PURCHASE_COLUMNS, F.lit(1).alias("turn")), starts])
     order = ["date", "turn", "revenue_row_id"]
-    placed = along_order(events.fillna(0, order[-1]), ["user_id"], order, neighbours=["version"])
+    counts = purchase_counts(purchases) if counts is None else counts
+    crowded = F.col("user_id").isin(_hot_buyers(counts) + _hot_users(starts))
+    events = events.fillna(0, order[-1])
+    placed = along_order(events, ["user_id"], order, neighbours=["version"], crowded=crowded)
     version = F.coalesce("previous_version", F.lit(1)).alias("version")
     return placed.where("turn = 1").select(*PURCHASE_COLUMNS, version)
 
@@ -62,6 +78,27 @@ def version_totals(versions: DataFrame, booked: DataFrame) -> DataFrame:
     return joined.fillna(0, ["purchases", "revenue_pkr"])
 
 
+def _hot_users(rows: DataFrame) -> list[int]:
+    """The users with too many of the rows for one task: at most a few per shuffle partition."""
+    return hot_keys(rows, "user_id")["_hot_key"].to_pylist()
+
+
+def _hot_buyers(counts: DataFrame) -> list[int]:
+    """The same for purchases, told from their counts without reading them again."""
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    hot = counts.where(F.col("count") > total / partitions * HOT_SHARE)
+    return [buyer.user_id for buyer in hot.collect()]
+
+
+def _along_time(
+    rows: DataFrame, hot: list[int], sums: Sequence[str] = (), neighbours: Sequence[str] = ()
+) -> DataFrame:
+    """Look along each user's moments. With `hot` users the rows are read twice, so store them."""
+    rows, crowded = materialize(rows) if hot else rows, F.col("user_id").isin(hot)
+    return along_order(rows, ["user_id"], ["valid_from"], sums, neighbours, crowded)
+
+
 def _line_periods(profiles: DataFrame, edits: DataFrame) -> DataFrame:
     """Each content that a profile line has had, as `state`, from `since` to `until`.
 
@@ -81,7 +118,7 @@ def _line_periods(profiles: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
+def _first_lines(lines: DataFrame, hot: list[int]) -> DataFrame:
     """The `state` of each user's first line, or null, from every moment at which that may change.
 
     A user's moments are numbered and grouped into blocks of 1, 2, 4 and so on, as in a segment
@@ -90,7 +127,7 @@ def _first_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.min(F.struct("row_id", "state")).alias("line")
     periods = lines.groupBy("user_id", "since", "until").agg(line)
-    moments = _numbered_moments(periods)
+    moments = _numbered_moments(periods, hot)
     spans = periods.join(moments.toDF("user_id", "since", "first", "moments"), ["user_id", "since"])
     ends = moments.drop("moments").toDF("user_id", "until", "end")
     spans = spans.join(ends, ["user_id", "until"], "left")
@@ -109,11 +146,11 @@ def _first_lines(lines: DataFrame) -> DataFrame:
     return answers.groupBy("user_id", "valid_from").agg(F.min("line")["state"].alias("state"))
 
 
-def _numbered_moments(periods: DataFrame) -> DataFrame:
+def _numbered_moments(periods: DataFrame, hot: list[int]) -> DataFrame:
     """Each start or end of a user's periods, its `number` from 0, and the user's `moments`."""
     moment = F.explode(F.array_compact(F.array("since", "until"))).alias("valid_from")
     moments = periods.select("user_id", moment).distinct().withColumn("seen", F.lit(1))
-    placed = along_order(moments, ["user_id"], ["valid_from"], ["seen"])
+    placed = _along_time(moments, hot, ["seen"])
     numbered = materialize(placed.selectExpr("user_id", "valid_from", "seen_so_far - 1 AS number"))
     counts = numbered.groupBy("user_id").agg(F.count("*").alias("moments"))
     return balanced_join(numbered, counts, "user_id", "inner", left_id="number")

@@ -47,9 +47,10 @@ def dim_user_history(
     """Publish every version of each buyer, and book each purchase on the one valid at its date."""
     tables = read_tables(spark, data_dir, "revenue_rows", "user_profiles", "profile_updates")
     purchases, warehouse = purchases_of(tables[0]), Warehouse(spark, output_dir)
+    counts = history.purchase_counts(purchases)
     with warehouse.transaction() as draft:
-        draft.replace("dim_user_history", history.user_versions(purchases, *tables[1:]))
-        booked = history.book_purchases(purchases, draft.read("dim_user_history"))
+        draft.replace("dim_user_history", history.user_versions(counts, *tables[1:]))
+        booked = history.book_purchases(purchases, draft.read("dim_user_history"), counts)
         draft.replace("versioned_purchases", booked)
     return history.version_totals(*map(warehouse.read, ("dim_user_history", "versioned_purchases")))
 
